@@ -1,5 +1,7 @@
 """The reasons that a particulate value can be missing, and what each asks of the field team."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ OPC_DOWN = "opc_down"
 THERMAL_CUTOFF = "thermal_cutoff"
 NO_PM = "no_pm"
 
+# All that a live status depends on: when a sensor last reported, gave PM and was hot.
+EVIDENCE = ["last_seen", "last_pm", "last_hot"]
+
 # A thermal cut-off ends by itself, so it needs no action.
 FIELD_ACTIONS = {OFFLINE: "site_visit", OPC_DOWN: "service_call", NO_PM: "investigate"}
 
@@ -25,16 +30,23 @@ def pm_reason(has_pm: Column, counter_alive: Column, hot: Column) -> Column:
     return F.when(has_pm, OK).when(counter_alive, explained).otherwise(OPC_DOWN)
 
 
-def status_at(now: Column, settings: Settings) -> Column:
-    """A sensor's live status, judged from its `last_seen`, `last_pm` and `last_hot` times."""
+def evidence_of_reading(settings: Settings) -> list[Column]:
+    """What one reading adds to each time of `EVIDENCE`: its timestamp, or null."""
+    seen = F.col("timestamp")
+    hot = F.col("temp") >= settings.thermal_limit_c
+    return [seen, F.when(F.isnotnull("pm25"), seen), F.when(hot, seen)]
+
+
+def status_at(now: Column, settings: Settings, evidence: Iterable[Column] | None = None) -> Column:
+    """A sensor's live status, from the `EVIDENCE` columns or expressions in their place."""
+    last_seen, last_pm, last_hot = evidence or map(F.col, EVIDENCE)
     recent = now - F.lit(settings.recent_window)
     reason = pm_reason(
-        has_pm=F.col("last_pm") >= recent,
-        counter_alive=F.col("last_pm") >= now - F.lit(settings.recovery_window),
-        hot=F.col("last_hot") >= recent,
+        has_pm=last_pm >= recent,
+        counter_alive=last_pm >= now - F.lit(settings.recovery_window),
+        hot=last_hot >= recent,
     )
-    online = F.col("last_seen") >= now - F.lit(settings.offline_after)
-    return F.when(online, reason).otherwise(OFFLINE)
+    return F.when(last_seen >= now - F.lit(settings.offline_after), reason).otherwise(OFFLINE)
 
 
 def field_action(status: Column) -> Column:

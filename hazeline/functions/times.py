@@ -23,6 +23,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span as the text that triggers and watermarks take."""
+    return f"{span.total_seconds()} seconds"
+
+
 def last_dates(as_of: datetime, days: int) -> tuple[date, date]:
     """The first and last of the `days` UTC dates that end on the date of `as_of`."""
     today = utc(as_of).date()

@@ -16,7 +16,7 @@ from hazeline.operators.payloads import (
 from hazeline.schemas import CHANNELS, KEY
 
 # Delivery ids are unique, so ids that agree above this many bits form a slice of bounded size.
-SLICE_BITS = 20
+SLICE_BITS = 14
 
 
 def delivery_lags(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,7 +41,8 @@ def delivery_lags(deliveries: DataFrame, settings: Settings = DEFAULTS) -> DataF
     # A delivery that already has its predecessor is a partition of its own in the second window.
     settled = F.when(F.isnotnull("before"), F.col("delivery_id"))
     across_slices = Window.partitionBy(*KEY, settled).orderBy("slice")
-    compared = sliced.withColumn("before", F.coalesce("before", F.lag("closing").over(across_slices)))
+    handed_over = F.lag("closing").over(across_slices)
+    compared = sliced.withColumn("before", F.coalesce("before", handed_over))
 
     before, after = F.col("before"), F.col("sent")
     lags = compared.groupBy("lag_days").agg(
@@ -83,7 +84,9 @@ def match_provenance(readings: DataFrame, channel: str, candidates: DataFrame) -
     return scores.withColumn("best", F.row_number().over(closest_first) == 1)
 
 
-def finished_runs(parsed: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def finished_runs(
+    parsed: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per run that passed the health gate: its records, failures and hours of published history.
 
     `parsed` holds the runs' parsed pulls and `readings` the store before the first of them. An

@@ -175,9 +175,9 @@ def compare_calibrations(
 
 def calibration_version(curves: DataFrame, devices: DataFrame) -> str:
     """A label that changes whenever a curve or a flag does."""
-    lines, flags = (rows.select(F.to_json(F.struct("*")).alias("text")) for rows in (curves, devices))
-    digest = lines.union(flags).agg(F.bit_xor(F.xxhash64("text"))).first()[0]
-    return f"PM2.5 and O3 curves {(digest or 0) % 2**64:016x}"
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
+    digest = curves.select(row_hash).union(devices.select(row_hash)).agg(F.bit_xor("hash")).first()
+    return f"PM2.5 and O3 curves {(digest[0] or 0) % 2**64:016x}"
 
 
 def _with_optional_columns(curves: DataFrame) -> DataFrame:

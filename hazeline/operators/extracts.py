@@ -12,7 +12,8 @@ from hazeline.schemas import HISTORY, MINUTE_FEED, WIND_FEED
 
 def hourly_history(hours: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
     """The labelled, calibrated hours that start within the history window."""
-    return hours.where(within_last(settings.history_window, as_of, "hour_utc")).select(HISTORY.names)
+    recent = hours.where(within_last(settings.history_window, as_of, "hour_utc"))
+    return recent.select(HISTORY.names)
 
 
 def minute_feed(readings: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,7 @@ from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.stats import all_of
 from hazeline.operators.calibration import O3, PM25, POOL_ID, CurveModel
 from hazeline.operators.colocation import split_chronologically
-from hazeline.operators.least_squares import least_squares, moments
+from hazeline.operators.least_squares import group_moments, least_squares
 
 # Nested models: each rung names the channels that it adds to the one before.
 PM25_LADDER = {
@@ -24,19 +24,15 @@ O3_LADDER = {"baseline": ["o3"], "met": ["rh", "temp"], "all_gases": ["co", "no"
 
 def fit_curves(pairs: DataFrame, model: CurveModel, by: Sequence[str] = ("sn",)) -> DataFrame:
     """One curve per sensor, or one for all pairs if `by` is empty. Ambiguous fits are null."""
-    sample = moments(F.col(model.monitor), model.inputs())
+    usable = _complete(pairs, model.monitor, *model.weights.values())
+    fitted = F.col("fit.coefficients")
     return (
-        _complete(pairs, model.monitor, *model.weights.values())
-        .groupBy(*by)
-        .agg(F.count("*").alias("n_coloc_hours"), sample.alias("sample"))
-        .withColumn("fit", least_squares(F.col("sample"), range(len(model.weights))))
+        group_moments(usable, by, F.col(model.monitor), model.inputs())
+        .withColumn("fit", least_squares(F.col("moments"), len(model.weights)))
         .select(
             *by,
-            "n_coloc_hours",
-            *[
-                F.col("fit.coefficients")[place].alias(name)
-                for place, name in enumerate(model.coefficients)
-            ],
+            F.col("moments.n").alias("n_coloc_hours"),
+            *[fitted[place].alias(name) for place, name in enumerate(model.coefficients)],
             F.col("fit.train_r2").alias("insample_r2"),
         )
     )
@@ -47,7 +43,7 @@ def fit_pooled_curve(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     return fit_curves(pairs.join(devices.where("excluded"), "sn", "left_anti"), PM25, by=())
 
 
-def judge_own_curves(
+def assess_own_curves(
     pairs: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each registered sensor's own PM2.5 curve, and whether to use it or why not."""
@@ -62,12 +58,14 @@ def judge_own_curves(
     return fits.withColumn("decision", decision)
 
 
-def pooled_fallback(pairs: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def pooled_fallback(
+    pairs: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The PM2.5 coefficients that each registered sensor should get: its own, pooled or none."""
     decision, curve = F.col("decision"), F.struct(*PM25.coefficients)
     pooled = fit_pooled_curve(pairs, devices).select(curve).scalar()
     return (
-        judge_own_curves(pairs, devices, settings)
+        assess_own_curves(pairs, devices, settings)
         .withColumn("curve", F.when(decision == "own", curve).when(decision != "excluded", pooled))
         .select("sn", "n_coloc_hours", F.col("insample_r2").alias("own_r2"), decision, "curve.*")
     )
@@ -89,7 +87,7 @@ def deployable_curves(
             F.lit(model.units).alias("output_units"),
         )
 
-    own = judge_own_curves(pairs, devices, settings).where(F.col("decision") == "own")
+    own = assess_own_curves(pairs, devices, settings).where(F.col("decision") == "own")
     ozone = fit_curves(pairs, O3).where(F.isnotnull("b_intercept"))
     return (
         lines(own, PM25, F.col("sn"), "per sensor")
@@ -101,7 +99,7 @@ def deployable_curves(
 def holdout_scores(pairs: DataFrame, model: CurveModel, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sensor's accuracy on its later hours, with a curve fitted on its earlier ones."""
     usable = _complete(pairs, model.monitor, *model.weights.values())
-    fit = least_squares(F.col("train"), range(len(model.weights)), F.col("test"))
+    fit = least_squares(F.col("train"), len(model.weights), F.col("test"))
     return (
         _holdout_moments(usable, F.col(model.monitor), model.inputs(), settings)
         .withColumn("fit", fit)
@@ -131,23 +129,17 @@ def model_ladder(
     channels, fits = [], {}
     for rung, added in ladder.items():
         channels += added
-        fits[rung] = least_squares(F.col("train"), range(len(channels)), F.col("test"))
+        fits[rung] = least_squares(F.col("train"), len(channels), F.col("test"))
     usable = _complete(pairs, label, *channels)
     sensors = _holdout_moments(usable, F.col(label), [F.col(name) for name in channels], settings)
-    means = [
-        F.struct(
-            F.lit(rung).alias("model"),
-            F.count("*").alias("n_sensors"),
-            *[F.avg(f"{rung}.{score}").alias(f"mean_{score}") for score in scores],
-        )
-        for rung in ladder
-    ]
-    return (
-        sensors.withColumns(fits)
-        .where(all_of(F.isnotnull(f"{rung}.{score}") for rung in ladder for score in scores))
-        .agg(F.array(*means).alias("rungs"))
-        .select(F.inline("rungs"))
-    )
+    counts = all_of(F.isnotnull(f"{rung}.{score}") for rung in ladder for score in scores)
+
+    def summary(rung: str) -> Column:
+        means = [F.avg(F.when(counts, F.col(rung)[name])).alias(f"mean_{name}") for name in scores]
+        return F.struct(F.lit(rung).alias("model"), F.count_if(counts).alias("n_sensors"), *means)
+
+    fleet = sensors.withColumns(fits).agg(F.array(*map(summary, ladder)).alias("rungs"))
+    return fleet.select(F.inline("rungs"))
 
 
 def _complete(pairs: DataFrame, *columns: str) -> DataFrame:
@@ -158,14 +150,9 @@ def _holdout_moments(
     pairs: DataFrame, label: Column, inputs: Sequence[Column], settings: Settings
 ) -> DataFrame:
     """One row per sensor with the moments of its `train` and `test` hours."""
-    is_train, sample = F.col("is_train"), F.col("sample")
-    return (
-        split_chronologically(pairs, settings)
-        .groupBy("sn", is_train)
-        .agg(moments(label, inputs).alias("sample"))
-        .groupBy("sn")
-        .agg(
-            F.first(F.when(is_train, sample), ignorenulls=True).alias("train"),
-            F.first(F.when(~is_train, sample), ignorenulls=True).alias("test"),
-        )
+    is_train, moments = F.col("is_train"), F.col("moments")
+    parts = group_moments(split_chronologically(pairs, settings), ["sn", "is_train"], label, inputs)
+    return parts.groupBy("sn").agg(
+        F.first(F.when(is_train, moments), ignorenulls=True).alias("train"),
+        F.first(F.when(~is_train, moments), ignorenulls=True).alias("test"),
     )

@@ -67,7 +67,10 @@ def _forest() -> RandomForestRegressor:
 def _estimate(
     pairs: DataFrame, gas: str, learners: Mapping[str, Estimator], settings: Settings
 ) -> DataFrame:
-    """Add `subset` and one column of estimates per learner, null if there is nothing to learn."""
+    """Add `subset` and one column of estimates per learner, null if there is nothing to learn.
+
+    No model is trusted beyond the labels that it has seen, so estimates are held to their range.
+    """
     label, inputs = f"{gas}_ref", [gas, *WEATHER]
     usable = F.col("temp") <= settings.co_usable_max_c if gas == "co" else None
     subset = F.when(F.col("is_train"), "train").when(~F.col("is_train"), "test").otherwise("hot")
@@ -76,7 +79,7 @@ def _estimate(
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
     train = rows.where("is_train")
-    n_train = train.count()
+    n_train, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
     if not n_train:
         return rows.withColumns({name: F.lit(None).cast("double") for name in learners})
     # Bootstrap samples follow the row order, so a layout fixed by the keys makes fits repeatable.
@@ -84,5 +87,6 @@ def _estimate(
     train = train.repartition(tasks, "sn", "hour_utc").sortWithinPartitions("sn", "hour_utc")
     for name, learner in learners.items():
         model = learner.setParams(labelCol=label, predictionCol=name).fit(train)
-        rows = model.transform(rows).withColumn(name, F.when(F.isnotnull("is_train"), F.col(name)))
+        estimate = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
+        rows = model.transform(rows).withColumn(name, F.when(F.isnotnull("is_train"), estimate))
     return rows

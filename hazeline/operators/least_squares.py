@@ -5,11 +5,10 @@ combine before the shuffle, so no group is ever gathered, and Python sees one sh
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,84 +21,80 @@ FIT = schema(coefficients=ArrayType(DOUBLE), **doubles("train_r2", "test_r2", "t
 _RANK_TOLERANCE = 1e-12
 
 
-def moments(label: Column, inputs: Sequence[Column]) -> Column:
-    """An aggregate struct of the count, means and covariances of complete rows.
+def group_moments(
+    rows: DataFrame, keys: Sequence[str], label: Column, inputs: Sequence[Column]
+) -> DataFrame:
+    """Per group of complete rows, a struct `moments`: `n`, `means` and the matrix `covariances`.
 
-    The covariances are centred, which keeps them accurate for channels far from zero. A constant
-    has a variance of exactly 0.
+    The label is the first variable. Covariances are centred, which keeps them accurate for
+    channels far from zero, and those of a constant are exactly 0.
     """
     variables = [label, *inputs]
-
-    def covariance(row: int, column: int) -> Column:
-        left, right = variables[row], variables[column]
-        if row != column:
-            return F.covar_pop(left, right)
-        return F.when(varies(left), F.var_pop(left)).otherwise(0.0)
-
-    upper_triangle = combinations_with_replacement(range(len(variables)), 2)
-    summary = F.struct(
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, variables)).alias("means"),
-        F.array(*[covariance(*cell) for cell in upper_triangle]).alias("covariances"),
+    names = [f"variable_{place}" for place in range(len(variables))]
+    row = [F.when(varies("value"), F.covar_pop("value", name)).otherwise(0) for name in names]
+    # Each row of the matrix is a group of its own. The whole matrix in one aggregate would be too
+    # wide for Spark to compile into one loop, and many times slower.
+    matrix_rows = (
+        rows.select(*keys, *[value.alias(name) for value, name in zip(variables, names)])
+        .select("*", F.posexplode(F.array(*names)).alias("place", "value"))
+        .groupBy(*keys, "place")
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.array(row).alias("row"))
+    )
+    # The list has one entry per variable.
+    matrix = F.array_sort(F.collect_list(F.struct("place", "mean", "row")))
+    moments = F.struct(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        matrix["mean"].alias("means"),
+        F.flatten(matrix["row"]).alias("covariances"),
     )
-    return F.when(F.count("*") > 0, summary)
+    return matrix_rows.groupBy(*keys).agg(moments.alias("moments"))
 
 
-def least_squares(train: Column, inputs: Sequence[int], test: Column | None = None) -> Column:
+def least_squares(train: Column, n_inputs: int, test: Column | None = None) -> Column:
     """Fit the label with an intercept on the `train` moments and score it on the `test` moments.
 
-    `inputs` picks predictors by their place among those given to `moments`, so nested models
-    share one pass over the data. The coefficients start with the intercept. Every field is null
-    if the fit isn't unique, and an R² is null if its labels are constant.
+    Only the first `n_inputs` inputs are used, so nested models share one pass over the data. The
+    coefficients start with the intercept. Every field is null if the fit isn't unique, and an R²
+    is null if its labels are constant.
     """
-    used = [0, *[place + 1 for place in inputs]]
 
     @F.pandas_udf(FIT)
     def solve(train_moments: pd.DataFrame, test_moments: pd.DataFrame) -> pd.DataFrame:
-        means, covariances = _unpack(train_moments, used)
-        slopes = _slopes(covariances, train_moments["n"].fillna(0).to_numpy())
+        means, covariances = _unpack(train_moments, n_inputs + 1)
+        slopes = _slopes(covariances, (train_moments["n"] > n_inputs).to_numpy())
         intercepts = means[:, 0] - (slopes * means[:, 1:]).sum(axis=1)
         train_r2, _ = _score(intercepts, slopes, means, covariances)
-        test_r2, test_rmse = _score(intercepts, slopes, *_unpack(test_moments, used))
+        test_r2, test_rmse = _score(intercepts, slopes, *_unpack(test_moments, n_inputs + 1))
         fitted = np.column_stack([intercepts, slopes])
-        return pd.DataFrame(
-            {
-                "coefficients": [None if np.isnan(row[0]) else row for row in fitted],
-                "train_r2": train_r2,
-                "test_r2": test_r2,
-                "test_rmse": test_rmse,
-            }
-        )
+        coefficients = [None if np.isnan(row[0]) else row for row in fitted]
+        scores = {"train_r2": train_r2, "test_r2": test_r2, "test_rmse": test_rmse}
+        return pd.DataFrame({"coefficients": coefficients, **scores})
 
     return solve(train, train if test is None else test)
 
 
-def _unpack(groups: pd.DataFrame, used: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Stacked mean vectors and covariance matrices of the used variables; NaN without rows."""
-    means = np.full((len(groups), len(used)), np.nan)
-    covariances = np.full((len(groups), len(used), len(used)), np.nan)
-    present = groups["n"].notna().to_numpy()
-    if present.any():
-        all_means = np.stack(groups["means"][present].tolist())
-        size = all_means.shape[1]
-        cell = np.zeros((size, size), dtype=int)
-        cell[np.triu_indices(size)] = np.arange(size * (size + 1) // 2)
-        cell = np.maximum(cell, cell.T)[np.ix_(used, used)]
-        means[present] = all_means[:, used]
-        covariances[present] = np.stack(groups["covariances"][present].tolist())[:, cell]
+def _unpack(groups: pd.DataFrame, used: int) -> tuple[np.ndarray, np.ndarray]:
+    """Stacked means and covariance matrices of the first variables; NaN for an empty group."""
+    means = np.full((len(groups), used), np.nan)
+    covariances = np.full((len(groups), used, used), np.nan)
+    filled = (groups["n"] > 0).to_numpy()
+    if filled.any():
+        vectors = np.stack(groups["means"][filled].tolist())
+        matrices = np.stack(groups["covariances"][filled].tolist()).reshape(*vectors.shape, -1)
+        means[filled], covariances[filled] = vectors[:, :used], matrices[:, :used, :used]
     return means, covariances
 
 
-def _slopes(covariances: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _slopes(covariances: np.ndarray, enough_rows: np.ndarray) -> np.ndarray:
     """Solve the normal equations on standardised inputs; NaN where there is no unique solution."""
     spreads = np.sqrt(np.diagonal(covariances, axis1=1, axis2=2)[:, 1:])
     slopes = np.full(spreads.shape, np.nan)
-    groups = np.flatnonzero((counts > spreads.shape[1]) & (spreads > 0).all(axis=1))
+    groups = np.flatnonzero(enough_rows & (spreads > 0).all(axis=1))
     scale = spreads[groups]
     correlations = covariances[groups, 1:, 1:] / (scale[:, :, None] * scale[:, None, :])
-    independent = np.linalg.eigvalsh(correlations)[:, 0] > _RANK_TOLERANCE
+    independent = np.linalg.eigvalsh(np.nan_to_num(correlations))[:, 0] > _RANK_TOLERANCE
     groups, scale = groups[independent], scale[independent]
-    targets = (covariances[groups, 1:, 0] / scale)[:, :, None]
+    targets = (covariances[groups, 0, 1:] / scale)[:, :, None]
     slopes[groups] = np.linalg.solve(correlations[independent], targets)[:, :, 0] / scale
     return slopes
 

@@ -36,10 +36,8 @@ def first_versions(updates: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def upsert(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:
     """Apply updates after the stored rows. Values are overwritten; a position once held stays."""
-    merged = [
-        (F.coalesce("old", "new") if name in POSITION else F.coalesce("new", "old"))[name].alias(name)
-        for name in _values(stored)
-    ]
+    first, last = F.coalesce("old", "new"), F.coalesce("new", "old")
+    merged = [(first if name in POSITION else last)[name].alias(name) for name in _values(stored)]
     return _old_and_new(stored, updates, order).select(*KEY, *merged)
 
 
@@ -67,7 +65,7 @@ def absent_from(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def pair_by_key(values: Sequence[str], **sides: DataFrame) -> DataFrame:
-    """Match two keyed tables. Each side becomes a struct of `values`, null where it lacks the key."""
+    """Match two keyed tables. Each side is a struct of `values`, null where it lacks the key."""
     left, right = (rows.select(*KEY, F.struct(*values).alias(name)) for name, rows in sides.items())
     return left.join(right, KEY, "full")
 

@@ -73,6 +73,12 @@ def flatten_records(pulls: DataFrame, fields: KeyPaths) -> DataFrame:
     return parsed.select(*PULL_ORDER, "sn", "timestamp", *fields)
 
 
+def failed_pulls(parsed: DataFrame) -> DataFrame:
+    """The pulls that gave no usable payload, each with the reason and its last error."""
+    failed = parsed.where(F.isnotnull("failure"))
+    return failed.select("pull_id", "run_at", "sn", "pull_date", "failure", "last_error")
+
+
 def screen(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Drop rows without a time and null each implausible value; the rest of its row stays."""
     checks = _plausibility_checks(rows, settings)

@@ -49,7 +49,9 @@ def reporting_gaps(spans: DataFrame, as_of: datetime, settings: Settings = DEFAU
     return gaps.withColumn("gap_hours", hours_between(start, end))
 
 
-def reporting_sessions(spans: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def reporting_sessions(
+    spans: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stretches between silences, and whether each sensor's last one is still going."""
     in_order = Window.partitionBy("sn").orderBy("first_obs")
     deadline = F.lag("last_obs").over(in_order) + F.lit(settings.offline_after)

@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.labels import field_action, status_at
+from hazeline.functions.labels import EVIDENCE, evidence_of_reading, field_action, status_at
 from hazeline.functions.times import HOUR, hour_of, instant, next_whole_hour, within_last
 from hazeline.schemas import KEY, POSITION
 
-_LAST_TIMES = ["last_seen", "last_pm", "last_hot"]
-
 
 def status_window(settings: Settings = DEFAULTS) -> timedelta:
     """How far back the values of readings can affect a status."""
@@ -52,7 +50,9 @@ def sensor_status(
     )
 
 
-def latest_readings(readings: DataFrame, as_of: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_readings(
+    readings: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The newest whole row of each sensor that reported lately, nulls included."""
     values = [name for name in readings.columns if name != "sn"]
     return (
@@ -83,7 +83,7 @@ def status_history(
     known = news.select(
         "sn",
         F.sequence("known_from", known_until, F.lit(HOUR)).alias("ticks"),
-        *[F.max(name).over(so_far).alias(name) for name in _LAST_TIMES],
+        *[F.max(name).over(so_far).alias(name) for name in EVIDENCE],
     )
     return known.withColumn("tick", F.explode("ticks")).select(
         "sn", "tick", "last_seen", status_at(F.col("tick"), settings).alias("status")
@@ -129,9 +129,4 @@ def map_snapshot(latest: DataFrame, status: DataFrame, hours: DataFrame) -> Data
 
 def _last_times(settings: Settings) -> list[Column]:
     """The three times that decide a status. Maxima combine before the shuffle."""
-    seen = F.col("timestamp")
-    return [
-        F.max(seen).alias("last_seen"),
-        F.max(F.when(F.isnotnull("pm25"), seen)).alias("last_pm"),
-        F.max(F.when(F.col("temp") >= settings.thermal_limit_c, seen)).alias("last_hot"),
-    ]
+    return [F.max(time).alias(name) for name, time in zip(EVIDENCE, evidence_of_reading(settings))]

@@ -15,7 +15,7 @@ from hazeline.functions.times import date_of, instant
 from hazeline.operators.archive import REPLACE, WRITE, archive_drift, archive_plan, day_inventory
 from hazeline.operators.merge import absent_from
 from hazeline.schemas import KEY
-from hazeline.session import freeze
+from hazeline.session import freeze, small_frame
 from hazeline.sources.archive import Archive
 from hazeline.sources.tables import Dates, DayTable
 
@@ -27,11 +27,11 @@ DayReader = Callable[[Dates], DataFrame]
 
 @dataclass(frozen=True)
 class ArchiveReport:
-    """The action taken for each day, and the dates that were and were not written."""
+    """The action taken for each day, the dates that were written and the number that weren't."""
 
     plan: DataFrame
     written: list[date]
-    skipped: list[date]
+    skipped: int
 
 
 def day_reader(readings: DataFrame) -> DayReader:
@@ -55,13 +55,15 @@ def archive_days(
     covers are given, the archive's other days aren't looked at.
     """
     days = day_inventory(spans, today, settings)
-    plan = freeze(archive_plan(days, archive.row_counts(dates), today, include_today))
-    is_due = dict(plan.select("obs_date", F.col("action").isin(WRITE, REPLACE)).collect())
-    due = sorted(day for day in is_due if is_due[day])
+    plan = archive_plan(days, archive.row_counts(dates), today, include_today)
+    # The plan has one row per date, and must keep describing the archive as it was.
+    decided = plan.toArrow().sort_by("obs_date").to_pylist()
+    due = [day["obs_date"] for day in decided if day["action"] in (WRITE, REPLACE)]
     if due:
         archive.replace_days(read_days(due))
-    log.info("archive: %d days written, %d skipped", len(due), len(is_due) - len(due))
-    return ArchiveReport(plan, due, sorted(is_due.keys() - due))
+    skipped = len(decided) - len(due)
+    log.info("archive: %d days written, %d skipped", len(due), skipped)
+    return ArchiveReport(small_frame(archive.spark, decided, plan.schema), due, skipped)
 
 
 def archived_days(archive: Archive, dates: Dates | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def refresh_hourly(
     readings.recover()
     hourly.recover()
     versions = readings.day_versions()
-    rules = calibration_version(curves, devices), settings.thermal_limit_c, settings.complete_hour_obs
+    thresholds = settings.thermal_limit_c, settings.complete_hour_obs
+    rules = calibration_version(curves, devices), *thresholds
     inputs = small_frame(
         workspace.spark,
         [{"obs_date": day, "files": version} for day, version in versions.items()],

@@ -17,6 +17,7 @@ from hazeline.operators.payloads import (
     PROCESSED,
     PULL_ORDER,
     Feed,
+    failed_pulls,
     health_measures,
     parse_pulls,
     screen,
@@ -94,7 +95,11 @@ def ingest_pulls(
 
 
 def backfill(
-    workspace: Workspace, pulls: DataFrame, as_of: datetime, days: int, settings: Settings = DEFAULTS
+    workspace: Workspace,
+    pulls: DataFrame,
+    as_of: datetime,
+    days: int,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Merge the reading pulls of the last `days` dates and say what each sensor-day gained."""
     store = workspace.readings
@@ -132,10 +137,10 @@ def _take_stock(workspace: Workspace, feed: Feed, parsed: DataFrame) -> IngestRe
     report = IngestReport(**totals.asDict())
     log.info("%s feed: %d records staged", feed.name, report.staged_rows)
     if report.failures:
-        failed = parsed.where(F.isnotnull("failure")).withColumn("feed", F.lit(feed.name))
+        failed = failed_pulls(parsed).withColumn("feed", F.lit(feed.name))
         workspace.failed_pulls.append(failed.hint("rebalance"))
         where = workspace.failed_pulls.folder.path
-        log.info("%s feed: %d pulls failed, listed in %s", feed.name, report.failures, where)
+        log.warning("%s feed: %d pulls failed, listed in %s", feed.name, report.failures, where)
     return report
 
 

@@ -5,9 +5,9 @@ one that was interrupted needs only to be started again.
 """
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -29,10 +29,13 @@ from hazeline.sources.workspace import Workspace
 
 @dataclass(frozen=True)
 class RunInputs:
-    """The landed pulls of both feeds, the coefficient file and the device registry."""
+    """How to get each feed's pulls, the coefficient file and the device registry.
 
-    reading_pulls: DataFrame
-    wind_pulls: DataFrame
+    Wind is asked for only once the readings have passed the health gate.
+    """
+
+    reading_pulls: Callable[[], DataFrame]
+    wind_pulls: Callable[[], DataFrame]
     curves: DataFrame
     devices: DataFrame
 
@@ -65,12 +68,12 @@ def run_once(
     """
     started = time.monotonic()
     require_curve_columns(inputs.curves.columns)
-    ingest = collect_readings(workspace, inputs.reading_pulls, as_of, settings)
+    ingest = collect_readings(workspace, inputs.reading_pulls(), as_of, settings)
     ingest.check()
     air, wind = in_parallel(
         workspace.spark,
-        partial(_process_readings, workspace, inputs, utc(as_of), settings),
-        partial(_process_wind, workspace, inputs.wind_pulls, utc(as_of), settings),
+        lambda: _process_readings(workspace, inputs, utc(as_of), settings),
+        lambda: _process_wind(workspace, inputs.wind_pulls(), utc(as_of), settings),
     )
     summary = RunSummary(**air, **wind)
     record_run(workspace.ledger, as_of, ingest, summary.hourly_rows, started)
@@ -107,7 +110,7 @@ def _process_readings(
         "store_rows": manifest["n_records"],
         **{name: coverage[name] for name in ("n_hours", "pm25_cal_hours", "o3_cal_hours")},
         "days_written": len(archived.written),
-        "days_skipped": len(archived.skipped),
+        "days_skipped": archived.skipped,
         "latest_rows": manifest["rows"][LATEST.name],
         "status_rows": manifest["rows"][STATUS.name],
         "hourly_rows": manifest["rows"][HISTORY.name],

@@ -35,7 +35,9 @@ def restore_from_archive(
     return workspace.readings.read().join(held_before, KEY, "left").fillna({"restored": True})
 
 
-def cold_start_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def cold_start_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The store that a run builds from the archive and the repair window when it finds none."""
     tables = Snapshot(spark, data_dir)
     workspace = tables.workspace(archive=True)

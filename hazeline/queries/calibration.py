@@ -22,8 +22,8 @@ def load_calibration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def calibrate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly means with calibrated PM2.5 and ozone beside them."""
     tables, table = Snapshot(spark, data_dir), Workspace.scratch(spark).hourly
-    labelled = hourly_qc(tables["sensor_data"])
-    table.overwrite(calibration.calibrate(labelled, tables["calibration_curves"], tables["devices"]))
+    curves, devices = tables["calibration_curves"], tables["devices"]
+    table.overwrite(calibration.calibrate(hourly_qc(tables["sensor_data"]), curves, devices))
     hours = table.read()
     report_calibration(hours)
     inputs = ["pm25", "pm1", "pm10", "o3", "rh", "temp"]

@@ -12,6 +12,7 @@ from hazeline.operators.payloads import (
     PROCESSED,
     RAW,
     Feed,
+    failed_pulls,
     flatten_records,
     ingest_health,
     parse_pulls,
@@ -52,6 +53,13 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def list_failed_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pull of either feed that gave no usable payload, with the reason and its last error."""
+    return for_both_feeds(
+        Snapshot(spark, data_dir), lambda pulls, _: failed_pulls(parse_pulls(pulls, {}))
+    )
+
+
 def ingest_health_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures, records and the verdict of each run and feed."""
     return for_both_feeds(Snapshot(spark, data_dir), ingest_health)

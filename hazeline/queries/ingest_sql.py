@@ -48,6 +48,11 @@ INGEST_REJECT_REPORT = f"""
       AND bad_value NOT BETWEEN 0 AND CASE field WHEN 'ws' THEN 50 WHEN 'wd' THEN 360 ELSE 1000 END
     """
 
+LIST_FAILED_PULLS = f"""
+    SELECT feed, pull_id, run_at, sn, pull_date,
+           if(payload IS NULL, 'unanswered', 'unreadable') AS failure, errors[-1] AS last_error
+    FROM {_ALL_PULLS} WHERE NOT {IS_JSON_ARRAY}"""
+
 INGEST_HEALTH_GATE = f"""
     SELECT feed, run_at, attempted, failures, coalesce(staged, 0) AS staged_rows,
            CASE WHEN feed = 'raw' THEN 'not_gated'

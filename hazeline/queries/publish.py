@@ -69,7 +69,8 @@ def publish_dashboard_bundle(
 ) -> DataFrame:
     """`manifest.json`, written after the five air-quality files that it describes."""
     tables, workspace = Snapshot(spark, data_dir), Workspace.scratch(spark)
-    readings, curves, devices = tables["sensor_data"], tables["calibration_curves"], tables["devices"]
+    readings = tables["sensor_data"]
+    curves, devices = tables["calibration_curves"], tables["devices"]
     workspace.hourly.overwrite(calibrate(hourly_qc(readings), curves, devices))
     publish_dashboard(
         workspace.exports,

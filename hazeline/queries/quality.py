@@ -72,7 +72,9 @@ def flag_gas_channel_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.gas_validity(Snapshot(spark, data_dir)["sensor_data"])
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def reporting_gaps(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Every silence of a sensor that was long enough to count as offline."""
     readings = Snapshot(spark, data_dir)["sensor_data"]
     return spans.reporting_gaps(spans.unbroken_spans(readings), as_of)

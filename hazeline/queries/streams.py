@@ -12,7 +12,7 @@ from hazeline.queries.quality import ROLLUP_COLUMNS
 from hazeline.sources.exports import HISTORY
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming import fleet, hours, stores
+from hazeline.streaming import alerts, fleet, hours, stores
 from hazeline.streaming.inbox import replay
 
 
@@ -33,6 +33,13 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.hourly.read().select(ROLLUP_COLUMNS)
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor-hours that no timely reading can change any more, each emitted once."""
+    tables = Snapshot(spark, data_dir)
+    workspace = _deliver(tables, tables.workspace(), hours.log_closed_hours)
+    return workspace.closed_hours.read().select(ROLLUP_COLUMNS)
+
+
 def stream_hourly_qc_with_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled sensor-hours kept current through late and revised deliveries."""
     tables = Snapshot(spark, data_dir)
@@ -60,6 +67,12 @@ def stream_sensor_status(
     return workspace.status.read().select("sn", "last_seen", "status")
 
 
+def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each hour at which a sensor's status changed, by what was delivered by then."""
+    tables = Snapshot(spark, data_dir)
+    return _deliver(tables, tables.workspace(), alerts.log_status_changes).status_changes.read()
+
+
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

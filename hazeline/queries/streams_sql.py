@@ -25,6 +25,15 @@ STREAM_INGEST_WIND = f"SELECT * FROM {with_wind_pulls(days=None)}"
 
 STREAM_HOURLY_ROLLUP = f"SELECT {_ROLLUP} FROM {labelled_hours(_FIRST_COPIES)}"
 
+_BELIEVABLE = f"""(
+    SELECT DISTINCT ON (sn, timestamp) * FROM {SCREENED_DELIVERIES}
+    WHERE delivered_at BETWEEN timestamp - INTERVAL 24 HOUR AND timestamp + INTERVAL 72 HOUR
+    ORDER BY delivery_id)"""
+
+STREAM_CLOSED_HOURS = f"""
+    SELECT {_ROLLUP} FROM {labelled_hours(_BELIEVABLE)}
+    WHERE hour_utc + INTERVAL 97 HOUR <= (SELECT max(timestamp) FROM {_BELIEVABLE})"""
+
 STREAM_HOURLY_QC_WITH_REVISIONS = f"""
     SELECT {_ROLLUP}, pm_status, hour_complete FROM {labelled_hours(_DELIVERED)}"""
 
@@ -34,6 +43,19 @@ STREAM_SENSOR_STATUS = f"""
     SELECT sn, max(timestamp) AS last_seen, {status_label(AS_OF)} AS status
     FROM {_DELIVERED} GROUP BY 1"""
 
+STREAM_STATUS_CHANGES = f"""
+    WITH ticks AS (
+        SELECT unnest(generate_series(date_trunc('hour', min(delivered_at)),
+                                      max(delivered_at) - INTERVAL 15 MINUTE,
+                                      INTERVAL 1 HOUR)) AS changed_at
+        FROM {SCREENED_DELIVERIES})
+    SELECT sn, changed_at,
+           lag(status, 1, 'offline') OVER (PARTITION BY sn ORDER BY changed_at) AS previous_status,
+           status
+    FROM (SELECT sn, changed_at, {status_label("changed_at")} AS status
+          FROM ticks JOIN {SCREENED_DELIVERIES} ON delivered_at <= changed_at GROUP BY 1, 2)
+    QUALIFY status <> previous_status"""
+
 STREAM_LATEST_READINGS = f"""
     SELECT sn, timestamp, geo_lat, geo_lon, pm1, pm25, pm10, o3, co, no2, rh, temp
     FROM {newest_readings(_DELIVERED)}"""

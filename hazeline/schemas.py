@@ -100,6 +100,8 @@ STATUS = schema(
     status=STRING,
 )
 
+STATUS_CHANGES = schema(sn=STRING, changed_at=TIMESTAMP, previous_status=STRING, status=STRING)
+
 LATEST = schema(
     sn=STRING,
     timestamp=TIMESTAMP,

@@ -11,7 +11,7 @@ from hazeline.functions.times import date_of
 from hazeline.schemas import BOOLEAN, DATE, KEY, LONG, STRING, TIMESTAMP, schema
 from hazeline.session import small_frame
 from hazeline.sources.files import Location
-from hazeline.sources.tables import Dates, DayTable, conform, counted, date_in_path
+from hazeline.sources.tables import Dates, DayTable, conform, counted, file_id
 
 ROW_COUNTS = schema(obs_date=DATE, n_rows=LONG)
 AUDIT = schema(file_date=DATE, file_state=STRING, n_rows=LONG, n_sensors=LONG, last_obs=TIMESTAMP)
@@ -34,28 +34,27 @@ class Archive(DayTable):
     def row_counts(self, dates: Dates | None = None) -> DataFrame:
         """Rows per archived day by the files' footers; null if a file of the day is unreadable."""
         days = self.dates() if dates is None else self.dates().intersection(dates)
+        # Spark doesn't list files of zero bytes, so the days themselves come from folder names.
+        named = small_frame(self.spark, [{"obs_date": day} for day in days], ROW_COUNTS)
         if not days:
-            return small_frame(self.spark, [], ROW_COUNTS)
-        file = F.col("_metadata.file_path").alias("file")
-        files = self._files(self._places(days))
-        with_rows = self.salvage(days).groupBy(file).agg(F.count("*").alias("n_rows"))
+            return named
+        with_rows = self.salvage(days).groupBy(file_id()).agg(F.count("*").alias("n_rows"))
         # To Spark's scan, a file without rows looks just like a damaged one.
         without_rows = (
-            files.where(F.col("length") <= _LARGEST_EMPTY_FILE)
-            .select(file, "content")
+            self._files(days)
+            .where(F.col("length") <= _LARGEST_EMPTY_FILE)
+            .select(file_id(), "content")
             .where(F.arrow_udf(_are_empty_parquet_files, BOOLEAN)("content"))
-            .select("file", F.lit(0).alias("n_rows"))
+            .select("file_id", F.lit(0).alias("n_rows"))
         )
-        all_readable = F.bool_and(F.isnotnull("n_rows"))
-        counts = (
-            files.select(file)
-            .join(with_rows.unionByName(without_rows), "file", "left")
-            .groupBy(date_in_path(F.col("file")))
-            .agg(F.when(all_readable, F.sum("n_rows")).alias("n_rows"))
+        all_opened = F.count("n_rows") == F.count("file_id")
+        return (
+            self._file_dates(days)
+            .join(with_rows.unionByName(without_rows), "file_id", "left")
+            .unionByName(named, allowMissingColumns=True)
+            .groupBy("obs_date")
+            .agg(F.when(all_opened, F.sum("n_rows")).alias("n_rows"))
         )
-        # Spark doesn't list files of zero bytes, so their days come from the folder names.
-        listed = small_frame(self.spark, [{"obs_date": day} for day in days], schema(obs_date=DATE))
-        return listed.join(counts, "obs_date", "left")
 
     def audit(self) -> DataFrame:
         """One row per calendar date of the archive's span: absent, unreadable or readable.
@@ -65,28 +64,35 @@ class Archive(DayTable):
         days = self.dates()
         if not days:
             return small_frame(self.spark, [], AUDIT)
-        contents = F.struct(
-            F.greatest(*map(F.count, self.schema.names)).alias("n_rows"),
-            F.count_distinct("sn").alias("n_sensors"),
-            F.max("timestamp").alias("last_obs"),
-        )
-        file_date = date_in_path(F.col("_metadata.file_path"))
-        decoded = self.salvage().groupBy(file_date).agg(contents.alias("decoded"))
-        promised = self.row_counts().withColumn("listed", F.lit(True))
         calendar = self.spark.range(1).select(
             F.explode(F.sequence(F.lit(min(days)), F.lit(max(days)))).alias("obs_date")
         )
-        readable = F.col("n_rows") == F.coalesce("decoded.n_rows", F.lit(0))
+        readable = F.col("n_rows") == F.coalesce("n_decoded", F.lit(0))
         state = F.when(readable, "readable").when(F.col("listed"), "unreadable").otherwise("absent")
         return (
-            calendar.join(promised, "obs_date", "left")
-            .join(decoded, "obs_date", "left")
+            calendar.join(self.row_counts().withColumn("listed", F.lit(True)), "obs_date", "left")
+            .join(self._decoded(days), "obs_date", "left")
+            .fillna({"n_sensors": 0})
             .select(
                 F.col("obs_date").alias("file_date"),
                 state.alias("file_state"),
-                F.when(readable, F.col("n_rows")).alias("n_rows"),
-                F.when(readable, F.coalesce("decoded.n_sensors", F.lit(0))).alias("n_sensors"),
-                F.when(readable, F.col("decoded.last_obs")).alias("last_obs"),
+                *[F.when(readable, F.col(name)).alias(name) for name in AUDIT.names[2:]],
+            )
+        )
+
+    def _decoded(self, days: Dates) -> DataFrame:
+        """Per day, the rows, sensors and last reading that decoding all columns gives."""
+        fullest_column = F.greatest(*map(F.count, self.schema.names))
+        return (
+            self.salvage(days)
+            .groupBy(file_id(), "sn")
+            .agg(fullest_column.alias("n_decoded"), F.max("timestamp").alias("last_obs"))
+            .join(self._file_dates(days), "file_id")
+            .groupBy("obs_date")
+            .agg(
+                F.sum("n_decoded").alias("n_decoded"),
+                F.count_distinct("sn").alias("n_sensors"),
+                F.max("last_obs").alias("last_obs"),
             )
         )
 

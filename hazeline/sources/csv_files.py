@@ -1,4 +1,4 @@
-"""CSV as spreadsheets and dashboards expect it: UTF-8, a header, doubled quotes, nothing trimmed."""
+"""CSV as spreadsheets expect it: UTF-8, a header, doubled quotes, nothing trimmed."""
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -19,9 +19,12 @@ def write_csv(writer: DataFrameWriter, path: str, null: str = "") -> None:
     writer.csv(path, nullValue=null, compression=compression, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, columns: StructType | None, null: str = "") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: StructType | None, null: str = ""
+) -> DataFrame:
     """Read a file or a folder of parts. A cell that doesn't fit its type is an error."""
-    return spark.read.csv(path, columns, nullValue=null, multiLine=True, mode="FAILFAST", **_DIALECT)
+    reader = spark.read.options(nullValue=null, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return reader.csv(path, columns)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

@@ -32,6 +32,10 @@ class Location:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def glob(self, pattern: str) -> list[Location]:
         """What matches a pattern below this folder; nothing if the folder is missing."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []

@@ -9,6 +9,7 @@ from hazeline import schemas
 from hazeline.operators.payloads import PROCESSED, RAW, Feed
 from hazeline.schemas import LONG, STRING, TIMESTAMP, doubles, schema
 from hazeline.session import configure, in_parallel
+from hazeline.sources.files import Location
 from hazeline.sources.workspace import Workspace
 
 # The clock of the snapshot queries when the caller gives none.
@@ -22,7 +23,6 @@ TABLES = {
     "wind_pulls": schemas.PULLS,
     "reading_deliveries": schemas.DELIVERIES,
     "archive_rows": schemas.READINGS,
-    "calibration_curves": schemas.CURVES,
     "coloc_hours": schema(
         sn=STRING, hour_utc=TIMESTAMP, monitor_id=LONG, n_obs=LONG, **doubles(*schemas.CHANNELS)
     ),
@@ -34,20 +34,24 @@ TABLES = {
 }
 _PULL_TABLES = {PROCESSED.name: "reading_pulls", RAW.name: "wind_pulls"}
 _STORE_TABLES = {PROCESSED.name: "sensor_data", RAW.name: "sensor_wind"}
+_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 class Snapshot:
     """Gives each table by name, as in `snapshot["devices"]`, with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = configure(spark), str(folder).rstrip("/")
+        self.spark, self.folder = configure(spark), Location(spark, str(folder))
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
         if name == "calibration_curves":
             # A declared schema would fill in missing columns, which calibration has to refuse.
-            return self.spark.read.parquet(path)
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+            return self.spark.read.parquet(self.place(name).path)
+        return self.spark.read.schema(TABLES[name]).parquet(self.place(name).path)
+
+    def place(self, name: str) -> Location:
+        """Where a table is kept."""
+        return self.folder / f"{name}.parquet"
 
     def pulls(self, feed: Feed) -> DataFrame:
         """A feed's pulls, ready to be parsed on all cores.
@@ -55,9 +59,10 @@ class Snapshot:
         Payloads compress about tenfold, so a table too small for Spark to split still holds
         seconds of parsing. Only such a table is shuffled.
         """
-        pulls = self[_PULL_TABLES[feed.name]]
-        cores = self.spark.sparkContext.defaultParallelism
-        return pulls.repartition(cores, "pull_id") if pulls.rdd.getNumPartitions() < cores else pulls
+        name, cores = _PULL_TABLES[feed.name], self.spark.sparkContext.defaultParallelism
+        if self.place(name).size() < cores * _SMALLEST_SPLIT:
+            return self[name].repartition(cores, "pull_id")
+        return self[name]
 
     def workspace(self, *feeds: Feed, archive: bool = False) -> Workspace:
         """A scratch workspace with a copy of those feeds' stores and, if asked, of the archive."""

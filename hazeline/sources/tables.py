@@ -12,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from hazeline.functions.times import date_of, utc
 from hazeline.session import small_frame
@@ -28,13 +28,15 @@ _CREATED, _READY, _APPLIED = "_CREATED", "_READY", "_APPLIED"
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types. Those that the rows lack are null."""
-    present = set(rows.columns)
-    return rows.select(
-        *[
-            (F.col(name) if name in present else F.lit(None)).cast(schema[name].dataType).alias(name)
-            for name in schema.names
-        ]
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def column(name: str, wanted: DataType) -> str:
+        if types.get(name) == wanted:
+            return f"`{name}`"
+        value = f"`{name}`" if name in types else "NULL"
+        return f"CAST({value} AS {wanted.simpleString()}) AS `{name}`"
+
+    return rows.selectExpr(*[column(field.name, field.dataType) for field in schema])
 
 
 class Table:
@@ -110,7 +112,9 @@ class Table:
 class DayTable(Table):
     """A table with a folder per UTC date, so that reads and updates touch only their dates."""
 
-    def __init__(self, folder: Location, schema: StructType, time_column: str = "timestamp") -> None:
+    def __init__(
+        self, folder: Location, schema: StructType, time_column: str = "timestamp"
+    ) -> None:
         super().__init__(folder, schema)
         self.time_column = time_column
 
@@ -149,11 +153,9 @@ class DayTable(Table):
 
     def day_versions(self) -> dict[date, int]:
         """Per date, a number that changes whenever its files do. No file is opened."""
-        places = self._places(None)
-        if not places:
+        if not self.dates():
             return {}
-        versions = self._files(places).groupBy(date_in_path(F.col("path")))
-        return dict(versions.agg(F.bit_xor(F.xxhash64("_metadata.file_name"))).collect())
+        return dict(self._file_dates().groupBy("obs_date").agg(F.bit_xor("file_id")).collect())
 
     def _days(self) -> dict[date, Location]:
         return {date.fromisoformat(day.name[-10:]): day for day in self.folder.glob("obs_date=*")}
@@ -162,9 +164,14 @@ class DayTable(Table):
         days = self._days()
         return [days[day] for day in sorted(days if dates is None else days.keys() & dates)]
 
-    def _files(self, places: Collection[Location]) -> DataFrame:
+    def _files(self, dates: Dates | None) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load([place.path for place in places])
+        return reader.load([place.path for place in self._places(dates)])
+
+    def _file_dates(self, dates: Dates | None = None) -> DataFrame:
+        """Each data file with the date that its own name, or its folder's, ends in."""
+        day = F.regexp_extract("path", r"(\d{4}-\d\d-\d\d)(\.parquet)?(/[^/]*)?$", 1)
+        return self._files(dates).select(file_id(), day.try_cast("date").alias("obs_date"))
 
     def _writer(self, rows: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
         # Unlike `repartition`, rebalancing splits a large date over as many tasks as it needs.
@@ -179,7 +186,6 @@ def counted(rows: DataFrame, counter: Observation | None) -> DataFrame:
     return rows.observe(counter, F.count("*").alias("rows")) if counter else rows
 
 
-def date_in_path(path: Column) -> Column:
-    """The date that a data file's own name or its folder's name ends in, as `obs_date`."""
-    text = F.regexp_extract(path, r"(\d{4}-\d\d-\d\d)(\.parquet)?(/[^/]*)?$", 1)
-    return text.try_cast("date").alias("obs_date")
+def file_id() -> Column:
+    """A hash of the file that a row is read from. Grouping by the long path is far slower."""
+    return F.xxhash64("_metadata.file_path").alias("file_id")

@@ -47,6 +47,8 @@ class Workspace:
         self.latest = Table(self.live / "latest", schemas.LATEST)
         self.status = Table(self.live / "status", schemas.STATUS)
         self.sessions = Table(self.live / "sessions", schemas.SESSIONS)
+        self.closed_hours = Table(self.live / "closed_hours", schemas.HOURLY)
+        self.status_changes = Table(self.live / "status_changes", schemas.STATUS_CHANGES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:

@@ -57,7 +57,7 @@ def keep_latest_readings(
 def keep_sensor_status(
     inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Keep `workspace.status` current. Every batch judges all sensors, so silent ones go offline.
+    """Keep `workspace.status` current. Every poll assesses all sensors, even if none sent data.
 
     A revision can withdraw the only PM value that kept a sensor `ok`, so the readings of the
     status window are kept. Of older ones, only when each sensor was last seen is remembered.
@@ -68,13 +68,13 @@ def keep_sensor_status(
         now = utc(clock())
         merge_deliveries(recent, deliveries.where(within_last(window, now)), settings)
 
-        def judge(previous: DataFrame) -> DataFrame:
+        def assess(previous: DataFrame) -> DataFrame:
             seen = deliveries.select(KEY).dropna().union(previous.select("sn", "last_seen"))
             return sensor_status(recent.read_from(now - window), now, settings, sightings=seen)
 
-        workspace.status.rewrite(judge)
+        workspace.status.rewrite(assess)
 
-    return inbox.start(inbox.read(DELIVERIES), handle)
+    return inbox.start(inbox.read_with_heartbeat(DELIVERIES), handle)
 
 
 def keep_reporting_sessions(

@@ -1,5 +1,6 @@
 """Streams that keep sensor-hours current."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,20 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.times import utc
+from hazeline.functions.times import interval_text, utc
 from hazeline.operators.calibration import calibrate
 from hazeline.operators.extracts import hourly_history
-from hazeline.operators.hourly import hourly_qc, hourly_rollup
+from hazeline.operators.hourly import hourly_measures, hourly_qc, hourly_rollup
 from hazeline.operators.merge import absent_from, first_versions
 from hazeline.operators.payloads import screen
 from hazeline.plans.hourly import repair_hours
 from hazeline.plans.ingest import DELIVERY_ORDER, dates_in, merge_deliveries
-from hazeline.schemas import DELIVERIES
+from hazeline.schemas import CHANNELS, DELIVERIES, POSITION
 from hazeline.sources.exports import HISTORY
 from hazeline.sources.tables import Change
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.inbox import Clock, Inbox, wall_clock
 
+MAX_CLOCK_LEAD = timedelta(days=1)
+
 
 def keep_first_copy_hours(
     inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
@@ -30,8 +33,7 @@ def keep_first_copy_hours(
     Lateness is each delivery's own delay, not a watermark, so a sensor with a fast clock can't
     make the others' readings late. Counted readings are only ever appended to the store.
     """
-    store, allowed_delay = workspace.readings, F.make_dt_interval(F.lit(settings.repair_days))
-    in_time = F.col("delivered_at") <= F.col("timestamp") + allowed_delay
+    store = workspace.readings
 
     def handle(deliveries: DataFrame) -> None:
         dates = dates_in(deliveries)
@@ -40,7 +42,32 @@ def keep_first_copy_hours(
         store.extend_days(dates, lambda stored: absent_from(stored, firsts))
         workspace.hourly.replace_days(hourly_rollup(store.read(dates)))
 
-    return inbox.start(screen(inbox.read(DELIVERIES), settings).where(in_time), handle)
+    return inbox.start(_timely_deliveries(inbox, settings), handle)
+
+
+def log_closed_hours(
+    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+) -> StreamingQuery:
+    """Append each hour of `keep_first_copy_hours` to `workspace.closed_hours` once it is final.
+
+    This suits consumers that can't take a correction. A watermark bounds the state to the open
+    hours. Readings dated over `MAX_CLOCK_LEAD` after their delivery are left out, because one
+    broken clock would otherwise close every other sensor's hours too early.
+    """
+    delay = timedelta(days=settings.repair_days) + MAX_CLOCK_LEAD
+    hours = (
+        _timely_deliveries(inbox, settings)
+        .where(F.col("timestamp") <= F.col("delivered_at") + F.lit(MAX_CLOCK_LEAD))
+        .withWatermark("timestamp", interval_text(delay))
+        # `dropDuplicates` would keep any one of the copies that share a batch, not the first.
+        .groupBy("sn", F.window("timestamp", "1 hour"), F.unix_micros("timestamp").alias("micros"))
+        .agg(F.min_by(F.struct(*POSITION, *CHANNELS), "delivery_id").alias("first"))
+        .select("sn", "window", F.timestamp_micros("micros").alias("timestamp"), "first.*")
+        .groupBy("sn", "window")
+        .agg(*hourly_measures())
+        .withColumn("hour_utc", F.col("window.start"))
+    )
+    return inbox.append_to(workspace.closed_hours, hours.drop("window"))
 
 
 def keep_labelled_hours(
@@ -74,6 +101,11 @@ def keep_calibrated_history(
     return inbox.start(inbox.read(DELIVERIES), handle)
 
 
+def _timely_deliveries(inbox: Inbox, settings: Settings) -> DataFrame:
+    deadline = F.col("timestamp") + F.lit(timedelta(days=settings.repair_days))
+    return screen(inbox.read(DELIVERIES), settings).where(F.col("delivered_at") <= deadline)
+
+
 def _merge_and_summarise(
     workspace: Workspace, summarise: Change, settings: Settings, deliveries: DataFrame
 ) -> None:

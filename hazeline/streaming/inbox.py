@@ -7,10 +7,12 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from hazeline.functions.times import interval_text
 from hazeline.sources.files import Location
+from hazeline.sources.tables import Table, conform
 
 Clock = Callable[[], datetime]
 
@@ -37,18 +39,29 @@ class Inbox:
         reader = self.folder.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.path)
 
+    def read_with_heartbeat(self, schema: StructType) -> DataFrame:
+        """The same stream, but every poll gives a batch, even if nothing has landed."""
+        pulse = self.folder.spark.readStream.format("rate-micro-batch")
+        no_rows = pulse.options(rowsPerBatch=1, numPartitions=1).load().where(F.col("value") < 0)
+        return self.read(schema).union(conform(no_rows, schema))
+
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame], object], output_mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch of a stream to `handle`, which may get its last one again on restart."""
-        writer = stream.writeStream.outputMode(output_mode)
-        if self.every:
-            writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", self.checkpoint.path)
+        writer = self._writer(stream).outputMode(output_mode)
         return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
+    def append_to(self, log: Table, stream: DataFrame) -> StreamingQuery:
+        """Append each row of a stream exactly once to a table that nothing else writes."""
+        return self._writer(stream).format("parquet").start(log.folder.path)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint.path)
+        if self.every:
+            return writer.trigger(processingTime=interval_text(self.every))
+        return writer.trigger(availableNow=True)
+
 
 def replay(
     recorded: DataFrame,

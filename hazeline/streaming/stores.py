@@ -1,6 +1,7 @@
 """Streams that keep the stores and the archive current."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def keep_ingesting(
     inbox: Inbox, workspace: Workspace, feed: Feed, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Merge pulls into their feed's store as they land. No pull is too old."""
-    return inbox.start(inbox.read(PULLS), lambda pulls: ingest_pulls(workspace, feed, pulls, settings))
+    return inbox.start(inbox.read(PULLS), partial(ingest_pulls, workspace, feed, settings=settings))
 
 
 def keep_archiving(

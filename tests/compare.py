@@ -1,7 +1,6 @@
 """Comparing Spark results with each other and with DuckDB, whatever the order of their rows."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -30,7 +29,7 @@ def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
 def rows_of(result: Result, *columns: str) -> list[tuple]:
     """Sorted tuples of some or all columns, with times as naive UTC."""
     table = _as_table(result.select(list(columns)) if columns else result)
-    rows = zip(*[map(_plain, column.to_pylist()) for column in table.columns])
+    rows = zip(*[_without_zone(column).to_pylist() for column in table.columns])
     return sorted(rows, key=_sort_key)
 
 
@@ -53,8 +52,8 @@ def _as_table(result: Result) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
 
-def _plain(value):
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+def _without_zone(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 
 
 def _same(got, wanted, tolerance: float) -> bool:
