@@ -75,11 +75,29 @@ def status_histogram(hours: DataFrame) -> DataFrame:
 def fill_offline_hours(
     hours: DataFrame, devices: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An unbroken series per registered sensor, up to the current hour; empty hours are offline."""
+    """An unbroken series per registered sensor, up to the current hour; empty hours are offline.
+
+    The empty hours are generated from the gaps after the last shuffle, so they are never moved.
+    """
+    hour, step = F.col("hour_utc"), F.lit(HOUR)
     last = F.date_trunc("hour", instant(as_of))
-    first = last - F.lit(settings.history_window - HOUR)
-    grid = devices.select("sn", F.explode(F.sequence(first, last, F.lit(HOUR))).alias("hour_utc"))
-    return grid.join(hours, ["sn", "hour_utc"], "left").fillna({"n_obs": 0, "pm_status": OFFLINE})
+    before_first = last - F.lit(settings.history_window)
+    reported = hours.where((hour > before_first) & (hour <= last)).join(devices, "sn", "left_semi")
+    anchors = devices.select("sn", before_first.alias("hour_utc"))
+    gap_end = F.coalesce(F.lead(hour).over(Window.partitionBy("sn").orderBy(hour)) - step, last)
+    values = [name for name in hours.columns if name not in ("sn", "hour_utc")]
+    return (
+        reported.unionByName(anchors, allowMissingColumns=True)
+        .withColumn("slots", F.sequence(hour, gap_end, step))
+        .withColumn("slot", F.explode("slots"))
+        .where(F.col("slot") > before_first)
+        .select(
+            "sn",
+            F.col("slot").alias("hour_utc"),
+            *[F.when(F.col("slot") == hour, F.col(name)).alias(name) for name in values],
+        )
+        .fillna({"n_obs": 0, "pm_status": OFFLINE})
+    )
 
 
 def outage_episodes(readings: DataFrame) -> DataFrame:

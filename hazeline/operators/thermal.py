@@ -12,7 +12,9 @@ from hazeline.session import freeze, small_frame
 
 CUTOFF_CURVE = schema(n_rows=LONG, n_pm25=LONG, **doubles("b0", "b1", "temp_at_50", "temp_at_90"))
 
-_TOLERANCE = 1e-10
+# Near the maximum each step doubles the correct digits, so one this small can be the last.
+_LAST_STEP = 1e-6
+_NOISE = 1e-11
 _MAX_PASSES = 200
 
 
@@ -61,7 +63,7 @@ def fit_cutoff_curve(readings: DataFrame, from_temp: float = 45.0) -> DataFrame:
             (F.col("temp") - sample.centre) / sample.width,
             start=_logit(sample.n_pm25 / sample.n_rows),
         )
-        b1 = slope / sample.width
+        b1 = slope / sample.width if abs(slope) > _NOISE else 0.0
         b0 = level - b1 * sample.centre
         result |= {"b0": b0, "b1": b1}
         if b1:
@@ -89,13 +91,13 @@ def _maximise_likelihood(counts: DataFrame, x: Column, start: float) -> list[flo
     for _ in range(_MAX_PASSES):
         likelihood, gradient, curvature = _likelihood_at(counts, x, *(best + step).tolist())
         # Log-likelihoods are negative, so this allows a loss as small as summation noise.
-        if likelihood < best_likelihood * (1 + _TOLERANCE):
+        if likelihood < best_likelihood * (1 + _NOISE):
             step /= 2
             continue
         best, best_likelihood = best + step, likelihood
         step = np.linalg.solve(curvature, gradient)
-        if np.abs(step).max() <= _TOLERANCE * max(1.0, np.abs(best).max()):
-            return best.tolist()
+        if np.abs(step).max() <= _LAST_STEP * max(1.0, np.abs(best).max()):
+            return (best + step).tolist()
     raise ArithmeticError(f"the cut-off curve did not converge in {_MAX_PASSES} passes")
 
 

@@ -4,9 +4,12 @@ An hour depends only on its own sensor's readings of that UTC date, so recomputi
 changed is exact.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,48 +18,51 @@ from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import date_of
 from hazeline.operators.calibration import calibrate, calibration_coverage, calibration_version
 from hazeline.operators.hourly import hourly_qc
-from hazeline.schemas import DATE, LONG, schema
-from hazeline.session import small_frame
+from hazeline.session import in_parallel
 from hazeline.sources.tables import Dates, DayTable
 from hazeline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The dates that were rebuilt, and the version of the calibration that all hours now have."""
+
+    dates: set[date]
+    calibration: str
+
+
 def refresh_hourly(
     workspace: Workspace, curves: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
-) -> set[date]:
-    """Bring the labelled, calibrated hours up to date and return the dates that were rebuilt.
+) -> Refresh:
+    """Bring the labelled, calibrated hours up to date.
 
-    A date is rebuilt if its readings' files, the calibration or the thresholds are not those that
-    its hours were built from. Nothing has to remember what changed, so this also catches up after
-    a crash, a restore or a backfill.
+    Each date of hours is tagged with a fingerprint of the readings' files, the calibration and
+    the thresholds that it was built from, and is rebuilt when that no longer matches. No job has
+    to remember what it changed, so this also catches up after a crash, a restore or a backfill.
     """
     readings, hourly = workspace.readings, workspace.hourly
     readings.recover()
     hourly.recover()
-    versions = readings.day_versions()
-    thresholds = settings.thermal_limit_c, settings.complete_hour_obs
-    rules = calibration_version(curves, devices), *thresholds
-    inputs = small_frame(
+    versions, calibration, built_from = in_parallel(
         workspace.spark,
-        [{"obs_date": day, "files": version} for day, version in versions.items()],
-        schema(obs_date=DATE, files=LONG),
-    ).select("obs_date", F.xxhash64("files", *map(F.lit, rules)).alias("built_from"))
-
-    def build(dates: Dates) -> DataFrame:
-        hours = calibrate(hourly_qc(readings.read(dates), settings), curves, devices)
-        # `inputs` has one row per date.
-        return hours.select("*", date_of("hour_utc")).join(F.broadcast(inputs), "obs_date")
-
-    if not hourly.exists() or hourly.dates() - versions.keys():
-        hourly.overwrite(build(versions))
-        return set(versions)
-    built = hourly.read().select(date_of("hour_utc"), "built_from").distinct()
-    stale = {row.obs_date for row in inputs.join(built, inputs.columns, "left_anti").collect()}
-    if stale:
-        hourly.replace_days(build(stale))
-    return stale
+        readings.day_versions,
+        partial(calibration_version, curves, devices),
+        hourly.tags,
+    )
+    rules = calibration, settings.thermal_limit_c, settings.complete_hour_obs
+    inputs = {day: _fingerprint(files, *rules) for day, files in versions.items()}
+    # Hours of a date that left the store can only be shed by writing the table anew.
+    orphaned = hourly.dates() - inputs.keys()
+    stale = {day for day in inputs if orphaned or built_from.get(day) != inputs[day]}
+    if stale or orphaned:
+        write = hourly.overwrite if orphaned else hourly.replace_days
+        write(calibrate(hourly_qc(readings.read(stale), settings), curves, devices))
+    for day in stale:
+        hourly.tag(day, inputs[day])
+    log.info("rebuilt the hours of %d of %d dates", len(stale), len(inputs))
+    return Refresh(stale, calibration)
 
 
 def repair_hours(
@@ -102,3 +108,7 @@ def report_calibration(hours: DataFrame) -> dict[str, float]:
     coverage = calibration_coverage(hours).first().asDict()
     log.info("calibration coverage: %s", coverage)
     return coverage
+
+
+def _fingerprint(*parts: object) -> str:
+    return hashlib.blake2b(repr(parts).encode(), digest_size=8).hexdigest()

@@ -24,9 +24,9 @@ from hazeline.operators.payloads import (
 )
 from hazeline.operators.pulls import Source, fetch, in_repair_window, number_requests, pull_plan
 from hazeline.schemas import PULLS
-from hazeline.session import cached, freeze
+from hazeline.session import cached, freeze, in_parallel
 from hazeline.sources.files import Location
-from hazeline.sources.tables import DayTable, Table
+from hazeline.sources.tables import DayTable, land
 from hazeline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -61,9 +61,8 @@ def land_pulls(
     requests: DataFrame, source: Source, folder: Location, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fetch requests into a folder and read them from there, so the source is asked only once."""
-    landed = Table(folder, PULLS)
-    landed.append(fetch(requests, source, settings))
-    return landed.read()
+    land(fetch(requests, source, settings), folder)
+    return folder.spark.read.schema(PULLS).parquet(folder.path)
 
 
 def pull_repair_window(
@@ -86,11 +85,8 @@ def ingest_pulls(
 ) -> IngestReport:
     """Merge the records of pulls into their feed's store. Failed pulls are logged and skipped."""
     with cached(parse_pulls(pulls, feed.fields)) as parsed:
-        report = _take_stock(workspace, feed, parsed)
-        updates = _pulled_updates(parsed, settings)
-        workspace.store_of(feed).rewrite_days(
-            report.dates, lambda stored: upsert(stored, updates, PULL_ORDER)
-        )
+        report = _take_stock(parsed, feed)
+        _merge_pulls(workspace, feed, parsed, report, settings)
     return report
 
 
@@ -105,10 +101,9 @@ def backfill(
     store = workspace.readings
     store.recover()
     with cached(parse_pulls(in_repair_window(pulls, as_of, days), PROCESSED.fields)) as parsed:
-        dates = _take_stock(workspace, PROCESSED, parsed).dates
-        updates = _pulled_updates(parsed, settings)
-        gains = freeze(upsert_gains(store.read(dates), updates, PULL_ORDER))
-        store.rewrite_days(dates, lambda stored: upsert(stored, updates, PULL_ORDER))
+        report, updates = _take_stock(parsed, PROCESSED), _pulled_updates(parsed, settings)
+        gains = freeze(upsert_gains(store.read(report.dates), updates, PULL_ORDER))
+        _merge_pulls(workspace, PROCESSED, parsed, report, settings)
     return gains
 
 
@@ -132,16 +127,27 @@ def failure_log(workspace: Workspace) -> DataFrame:
     return workspace.failed_pulls.read().distinct()
 
 
-def _take_stock(workspace: Workspace, feed: Feed, parsed: DataFrame) -> IngestReport:
-    totals = parsed.agg(*health_measures(feed), F.collect_set(date_of()).alias("dates")).first()
-    report = IngestReport(**totals.asDict())
-    log.info("%s feed: %d records staged", feed.name, report.staged_rows)
-    if report.failures:
-        failed = failed_pulls(parsed).withColumn("feed", F.lit(feed.name))
-        workspace.failed_pulls.append(failed.hint("rebalance"))
-        where = workspace.failed_pulls.folder.path
-        log.warning("%s feed: %d pulls failed, listed in %s", feed.name, report.failures, where)
-    return report
+def _take_stock(parsed: DataFrame, feed: Feed) -> IngestReport:
+    totals = parsed.agg(*health_measures(feed), F.collect_set(date_of()).alias("dates"))
+    return IngestReport(**totals.first().asDict())
+
+
+def _merge_pulls(
+    workspace: Workspace, feed: Feed, parsed: DataFrame, report: IngestReport, settings: Settings
+) -> None:
+    def merge() -> None:
+        store, updates = workspace.store_of(feed), _pulled_updates(parsed, settings)
+        store.rewrite_days(report.dates, lambda stored: upsert(stored, updates, PULL_ORDER))
+        log.info("%s feed: %d records merged", feed.name, report.staged_rows)
+
+    def log_failures() -> None:
+        if report.failures:
+            failed = failed_pulls(parsed).withColumn("feed", F.lit(feed.name))
+            workspace.failed_pulls.append(failed.hint("rebalance"))
+            where = workspace.failed_pulls.folder.path
+            log.warning("%s feed: %d pulls failed, see %s", feed.name, report.failures, where)
+
+    in_parallel(workspace.spark, merge, log_failures)
 
 
 def _pulled_updates(parsed: DataFrame, settings: Settings) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import utc
-from hazeline.operators.calibration import calibration_version, require_curve_columns
+from hazeline.operators.calibration import require_curve_columns
 from hazeline.operators.payloads import PROCESSED, RAW
 from hazeline.operators.pulls import in_repair_window
 from hazeline.operators.spans import point_spans
@@ -92,9 +92,8 @@ def collect_readings(
 def _process_readings(
     workspace: Workspace, inputs: RunInputs, now: datetime, settings: Settings
 ) -> dict[str, int]:
-    refresh_hourly(workspace, inputs.curves, inputs.devices, settings)
+    version = refresh_hourly(workspace, inputs.curves, inputs.devices, settings).calibration
     store, hours = workspace.readings, workspace.hourly.read()
-    version = calibration_version(inputs.curves, inputs.devices)
     archived, manifest, coverage, _ = in_parallel(
         workspace.spark,
         lambda: archive_days(

@@ -69,7 +69,6 @@ DELIVERIES = schema(
 )
 
 # `first_obs` and `last_obs` let whole-history summaries read hours instead of minutes.
-# `built_from` fingerprints the files, curves and thresholds that a row was computed from.
 HOURLY = schema(
     sn=STRING,
     hour_utc=TIMESTAMP,
@@ -82,7 +81,6 @@ HOURLY = schema(
     hour_complete=BOOLEAN,
     pm25_cal=DOUBLE,
     o3_cal=DOUBLE,
-    built_from=LONG,
 )
 
 SPANS = schema(sn=STRING, first_obs=TIMESTAMP, last_obs=TIMESTAMP, n_obs=LONG)

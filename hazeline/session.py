@@ -24,6 +24,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every expression slows plan building severalfold.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One run or batch compiles more than the default 100 classes, and the next reuses them.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(conf or {}),
         }
     )

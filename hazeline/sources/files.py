@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -49,10 +50,6 @@ class Location:
         finally:
             stream.close()
 
-    def delete(self) -> None:
-        """Remove a file or folder. Only for scratch data that the caller has just written."""
-        self._file_system.delete(self._hadoop_path, True)
-
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -60,3 +57,15 @@ class Location:
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class ScratchFolder(Location):
+    """A folder with a new, unique name. It is the only kind of location that can be removed."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, (parent / uuid.uuid4().hex).path)
+
+    def discard(self, marker: str) -> None:
+        """Remove the folder, starting with the marker that says its content is whole."""
+        for place in (self / marker, self):
+            self._file_system.delete(place._hadoop_path, True)

@@ -6,7 +6,6 @@ therefore first written beside the table, and the next writer finishes it if nee
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Collection
 from datetime import date, datetime
 
@@ -16,14 +15,16 @@ from pyspark.sql.types import DataType, StructType
 
 from hazeline.functions.times import date_of, utc
 from hazeline.session import small_frame
-from hazeline.sources.files import Location
+from hazeline.sources.files import Location, ScratchFolder
 
 log = logging.getLogger(__name__)
 
 Change = Callable[[DataFrame], DataFrame]
 Dates = Collection[date]
 
-_CREATED, _READY, _APPLIED = "_CREATED", "_READY", "_APPLIED"
+# Marker files. Parquet readers skip names that start with an underscore.
+_CREATED, _READY, _APPLIED, _TAG = "_CREATED", "_READY", "_APPLIED", "_TAG_"
+_LANDING_ROW_GROUP = 4 * 1024 * 1024
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -83,13 +84,11 @@ class Table:
                 (staged / _APPLIED).write_bytes(b"")
 
     def _stage_and_replace(self, rows: DataFrame) -> None:
-        staged = self._staging / uuid.uuid4().hex
+        staged = ScratchFolder(self._staging)
         conform(rows, self.schema).write.parquet(staged.path)
         (staged / _READY).write_bytes(b"")
         self._replace(self._scan([staged]))
-        # The marker goes first, so a half-removed copy can't be mistaken for a pending update.
-        (staged / _READY).delete()
-        staged.delete()
+        staged.discard(_READY)
 
     def _replace(self, rows: DataFrame) -> None:
         self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
@@ -157,6 +156,15 @@ class DayTable(Table):
             return {}
         return dict(self._file_dates().groupBy("obs_date").agg(F.bit_xor("file_id")).collect())
 
+    def tag(self, day: date, text: str) -> None:
+        """Attach a note to a stored date. It goes away when that date is replaced."""
+        (self.folder / f"obs_date={day}" / f"{_TAG}{text}").write_bytes(b"")
+
+    def tags(self) -> dict[date, str]:
+        """The note of each date that has one."""
+        notes = (marker.path.rpartition(f"/{_TAG}") for marker in self.folder.glob(f"*/{_TAG}*"))
+        return {date.fromisoformat(folder[-10:]): text for folder, _, text in notes}
+
     def _days(self) -> dict[date, Location]:
         return {date.fromisoformat(day.name[-10:]): day for day in self.folder.glob("obs_date=*")}
 
@@ -181,6 +189,15 @@ class DayTable(Table):
         return ordered.write.partitionBy("obs_date")
 
 
+def land(rows: DataFrame, folder: Location) -> None:
+    """Add files of arriving rows to a folder.
+
+    Spark decodes thousands of rows of a row group at once. Small row groups keep that in bounds
+    when each row holds a payload of megabytes.
+    """
+    rows.write.option("parquet.block.size", _LANDING_ROW_GROUP).parquet(folder.path, mode="append")
+
+
 def counted(rows: DataFrame, counter: Observation | None) -> DataFrame:
     """Count rows as they are written. Use it after the last shuffle, where retries count once."""
     return rows.observe(counter, F.count("*").alias("rows")) if counter else rows

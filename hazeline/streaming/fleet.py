@@ -1,4 +1,7 @@
-"""Streams that keep a live view of the fleet: newest readings, status and online sessions."""
+"""Streams that keep a live view of the fleet: newest readings, status and online sessions.
+
+These views age with the clock, so each poll renews them even if the whole feed is silent.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +41,7 @@ def keep_latest_readings(
     last_delivery = F.struct("timestamp", "delivery_id")
     first_delivery = F.struct("timestamp", F.bitwise_not("delivery_id"))
     newest = (
-        screen(inbox.read(DELIVERIES), settings)
+        screen(inbox.read_with_heartbeat(DELIVERIES), settings)
         .groupBy("sn")
         .agg(
             F.max("timestamp").alias("timestamp"),
@@ -57,7 +60,7 @@ def keep_latest_readings(
 def keep_sensor_status(
     inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Keep `workspace.status` current. Every poll assesses all sensors, even if none sent data.
+    """Keep `workspace.status` current. Every poll assesses all sensors, so silent ones go offline.
 
     A revision can withdraw the only PM value that kept a sensor `ok`, so the readings of the
     status window are kept. Of older ones, only when each sensor was last seen is remembered.
@@ -94,4 +97,4 @@ def keep_reporting_sessions(
         spans.replace_days(unbroken_spans(keys.read(dates), settings))
         workspace.sessions.overwrite(reporting_sessions(spans.read(), clock(), settings))
 
-    return inbox.start(inbox.read(DELIVERIES).select(KEY).dropna(), handle)
+    return inbox.start(inbox.read_with_heartbeat(DELIVERIES).select(KEY).dropna(), handle)

@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import interval_text, utc
-from hazeline.operators.calibration import calibrate
 from hazeline.operators.extracts import hourly_history
 from hazeline.operators.hourly import hourly_measures, hourly_qc, hourly_rollup
 from hazeline.operators.merge import absent_from, first_versions
 from hazeline.operators.payloads import screen
-from hazeline.plans.hourly import repair_hours
+from hazeline.plans.hourly import refresh_hourly, repair_hours
 from hazeline.plans.ingest import DELIVERY_ORDER, dates_in, merge_deliveries
 from hazeline.schemas import CHANNELS, DELIVERIES, POSITION
 from hazeline.sources.exports import HISTORY
-from hazeline.sources.tables import Change
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.inbox import Clock, Inbox, wall_clock
 
@@ -74,8 +72,16 @@ def keep_labelled_hours(
     inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Merge late and revised readings, and relabel every sensor-day that they touch."""
+    readings, hourly = workspace.readings, workspace.hourly
     summarise = partial(hourly_qc, settings=settings)
-    handle = partial(_merge_and_summarise, workspace, summarise, settings)
+
+    def handle(deliveries: DataFrame) -> None:
+        dates = merge_deliveries(readings, deliveries, settings)
+        if hourly.exists():
+            repair_hours(readings, hourly, deliveries, dates, summarise)
+        else:
+            hourly.overwrite(summarise(readings.read()))
+
     return inbox.start(inbox.read(DELIVERIES), handle)
 
 
@@ -89,11 +95,9 @@ def keep_calibrated_history(
 ) -> StreamingQuery:
     """Keep the hours labelled and calibrated, and publish their history after every batch."""
 
-    def summarise(readings: DataFrame) -> DataFrame:
-        return calibrate(hourly_qc(readings, settings), curves, devices)
-
     def handle(deliveries: DataFrame) -> None:
-        _merge_and_summarise(workspace, summarise, settings, deliveries)
+        merge_deliveries(workspace.readings, deliveries, settings)
+        refresh_hourly(workspace, curves, devices, settings)
         now = utc(clock())
         hours = workspace.hourly.read_from(now - settings.history_window)
         workspace.exports.publish(HISTORY, hourly_history(hours, now, settings))
@@ -104,14 +108,3 @@ def keep_calibrated_history(
 def _timely_deliveries(inbox: Inbox, settings: Settings) -> DataFrame:
     deadline = F.col("timestamp") + F.lit(timedelta(days=settings.repair_days))
     return screen(inbox.read(DELIVERIES), settings).where(F.col("delivered_at") <= deadline)
-
-
-def _merge_and_summarise(
-    workspace: Workspace, summarise: Change, settings: Settings, deliveries: DataFrame
-) -> None:
-    readings, hourly = workspace.readings, workspace.hourly
-    dates = merge_deliveries(readings, deliveries, settings)
-    if hourly.exists():
-        repair_hours(readings, hourly, deliveries, dates, summarise)
-    else:
-        hourly.overwrite(summarise(readings.read()))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from hazeline.functions.times import interval_text
 from hazeline.sources.files import Location
-from hazeline.sources.tables import Table, conform
+from hazeline.sources.tables import Table, conform, land
 
 Clock = Callable[[], datetime]
 
@@ -80,5 +80,5 @@ def replay(
     for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):
         batch = recorded if after is None else recorded.where(position > after)
         batch = batch if through is None else batch.where(position <= through)
-        batch.write.parquet(inbox.folder.path, mode="append")
+        land(batch, inbox.folder)
         job(inbox).awaitTermination()

@@ -114,7 +114,7 @@ def test_a_late_reading_relabels_its_sensor_day_and_no_other(make, workspace):
     store, hourly = workspace.readings, workspace.hourly
     hot = [reading(at(day, 0, 10), sn, temp=50.0) for sn in "AB" for day in (8, 9)]
     store.append(make.readings(*hot))
-    hourly.overwrite(hourly_qc(store.read()).withColumn("built_from", F.lit(7)))
+    hourly.overwrite(hourly_qc(store.read()).withColumn("o3_cal", F.lit(7.0)))
 
     late = make.deliveries(reading(at(9, 2), pm25=3.0), reading(None, "B"))
     repair_hours(store, hourly, late, merge_deliveries(store, late), hourly_qc)
@@ -122,7 +122,7 @@ def test_a_late_reading_relabels_its_sensor_day_and_no_other(make, workspace):
     rebuilt = hourly_qc(store.read())
     assert_same_rows(hourly.read().select(rebuilt.columns), rebuilt)
     assert labels(rebuilt) == ["opc_down", "thermal_cutoff", "ok", "opc_down", "opc_down"]
-    assert hourly.read().where("built_from = 7").count() == 3
+    assert hourly.read().where("o3_cal = 7").count() == 3
 
 
 def test_refresh_rebuilds_exactly_the_dates_whose_inputs_changed(make, workspace):
@@ -130,7 +130,7 @@ def test_refresh_rebuilds_exactly_the_dates_whose_inputs_changed(make, workspace
     store.append(make.readings(*[reading(at(day), **ALL_INPUTS) for day in (7, 8, 9)]))
 
     def refreshed(curves, settings=DEFAULTS):
-        dates = refresh_hourly(workspace, curves, devices, settings)
+        dates = refresh_hourly(workspace, curves, devices, settings).dates
         rebuilt = calibrate(hourly_qc(store.read(), settings), curves, devices)
         assert_same_rows(workspace.hourly.read().select(rebuilt.columns), rebuilt)
         return sorted(date.day for date in dates)
@@ -139,6 +139,8 @@ def test_refresh_rebuilds_exactly_the_dates_whose_inputs_changed(make, workspace
     assert refreshed(curves) == []
     merge_deliveries(store, make.deliveries(reading(at(8), pm25=6.0)))
     assert refreshed(curves) == [8]
+    workspace.hourly.replace_days(hourly_qc(store.read([at(9).date()])))
+    assert refreshed(curves) == [9]
     revised = make.curves(pm_curve("A", 2.0))
     assert refreshed(revised) == [7, 8, 9]
     assert refreshed(revised, replace(DEFAULTS, complete_hour_obs=1)) == [7, 8, 9]
