@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import utc
 from hazeline.operators.colocation import pair_with_monitors
-from hazeline.operators.payloads import PROCESSED, RAW, Feed
+from hazeline.operators.payloads import PROCESSED, RAW
 from hazeline.operators.spans import point_spans
 from hazeline.plans.archive import archive_days, refresh_revised_days, restore
 from hazeline.plans.ingest import IngestFailed, pull_repair_window
@@ -79,15 +79,10 @@ def _run(args: argparse.Namespace) -> None:
         archive_wind=args.archive_wind,
     )
     devices = read_devices(workspace.spark, args.devices)
-    secret = os.environ.get(AUTHORIZATION_VARIABLE)
-
-    def fetcher(feed: Feed, template: str) -> Callable[[], DataFrame]:
-        source = UrlSource(template, {"Authorization": secret} if secret else {})
-        return partial(pull_repair_window, workspace, feed, source, devices, as_of, settings)
-
+    pull = partial(pull_repair_window, workspace, devices=devices, as_of=as_of, settings=settings)
     inputs = RunInputs(
-        reading_pulls=fetcher(PROCESSED, args.readings_url),
-        wind_pulls=fetcher(RAW, args.wind_url),
+        reading_pulls=partial(pull, PROCESSED, args.readings_url),
+        wind_pulls=partial(pull, RAW, args.wind_url),
         curves=read_curves(workspace.spark, args.curves),
         devices=devices,
     )
@@ -136,7 +131,8 @@ def _stream(args: argparse.Namespace) -> None:
     if needs_calibration:
         curves, devices = read_curves(spark, args.curves), read_devices(spark, args.devices)
         job = partial(job, curves=curves, devices=devices)
-    inbox = Inbox(Location(spark, args.inbox), workspace.root / "progress" / args.job, args.every)
+    checkpoint = workspace.root / "progress" / args.job
+    inbox = Inbox(Location(spark, args.inbox), checkpoint, args.every, args.state_partitions)
     job(inbox, workspace).awaitTermination()
 
 
@@ -182,6 +178,13 @@ def _parser() -> argparse.ArgumentParser:
     def instant(text: str) -> datetime:
         return utc(datetime.fromisoformat(text))
 
+    def source(template: str) -> UrlSource:
+        secret = os.environ.get(AUTHORIZATION_VARIABLE)
+        try:
+            return UrlSource(template, {"Authorization": secret} if secret else {})
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(error) from error
+
     folders, clock = (argparse.ArgumentParser(add_help=False) for _ in range(2))
     folders.add_argument("--root", required=True, help="the workspace folder")
     folders.add_argument("--archive-dir", help="default: ROOT/archive")
@@ -200,8 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_run, folders, clock)
     option("--devices", required=True, help="the registry, as CSV or Parquet")
     option("--curves", required=True, help="the coefficient file")
-    option("--readings-url", required=True, help="the processed feed, with {sn} and {date}")
-    option("--wind-url", required=True, help="the raw feed, with {sn} and {date}")
+    option("--readings-url", type=source, required=True, help="processed feed: {sn} and {date}")
+    option("--wind-url", type=source, required=True, help="raw feed: {sn} and {date}")
     option("--days", type=count, default=DEFAULTS.repair_days, help="dates to fetch, up to today")
     option("--connections", type=count, default=DEFAULTS.fetch_connections, help="requests at once")
     option("--retry-wait", type=seconds, default=DEFAULTS.retry_wait, help="seconds, times the try")
@@ -224,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="the folder that files land in")
     option("--every", type=seconds, help="seconds between polls; default: drain and stop")
+    option("--state-partitions", type=count, help="for the latest, closed-hours and alerts jobs")
     option("--devices", help="for the history job")
     option("--curves", help="for the history job")
 

@@ -36,7 +36,15 @@ class ArchiveReport:
 
 def day_reader(readings: DataFrame) -> DayReader:
     """Read by date from readings that aren't in a `DayTable`."""
-    return lambda dates: readings.where(F.to_date("timestamp").isin(list(dates)))
+    day = F.to_date("timestamp")
+
+    def read(dates: Dates) -> DataFrame:
+        if not dates:
+            return readings.limit(0)
+        # Parquet statistics can act on the range, but not on the list.
+        return readings.where(day.between(min(dates), max(dates)) & day.isin(list(dates)))
+
+    return read
 
 
 def archive_days(

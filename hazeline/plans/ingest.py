@@ -47,10 +47,11 @@ class IngestReport:
     staged_rows: int
     verdict: str
     dates: list[date]
+    last_failure: str | None
 
     def check(self) -> None:
         """Raise after a total failure and warn if most pulls failed."""
-        share = f"{self.failures} of {self.attempted} pulls failed"
+        share = f"{self.failures} of {self.attempted} pulls failed (the last: {self.last_failure})"
         if self.verdict == FATAL:
             raise IngestFailed(f"no readings were collected: {share}")
         if self.verdict == DEGRADED:
@@ -128,7 +129,12 @@ def failure_log(workspace: Workspace) -> DataFrame:
 
 
 def _take_stock(parsed: DataFrame, feed: Feed) -> IngestReport:
-    totals = parsed.agg(*health_measures(feed), F.collect_set(date_of()).alias("dates"))
+    failed_id = F.when(F.isnotnull("failure"), F.col("pull_id"))
+    totals = parsed.agg(
+        *health_measures(feed),
+        F.collect_set(date_of()).alias("dates"),
+        F.max_by(F.concat_ws(", ", "failure", "last_error"), failed_id).alias("last_failure"),
+    )
     return IngestReport(**totals.first().asDict())
 
 

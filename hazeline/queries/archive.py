@@ -30,9 +30,13 @@ def restore_from_archive(
     """The store after the archived rows that it lacked are restored, with those rows marked."""
     tables = Snapshot(spark, data_dir)
     workspace = tables.workspace(PROCESSED, archive=True)
-    restore(workspace.readings, workspace.archive, as_of)
-    held_before = tables["sensor_data"].select(*KEY, F.lit(False).alias("restored"))
-    return workspace.readings.read().join(held_before, KEY, "left").fillna({"restored": True})
+    store, archived = workspace.readings, workspace.archive.dates()
+    restore(store, workspace.archive, as_of)
+
+    not_restored = F.lit(False).alias("restored")
+    held_before = day_reader(tables["sensor_data"])(archived).select(*KEY, not_restored)
+    marked = store.read(archived).join(held_before, KEY, "left").fillna({"restored": True})
+    return marked.unionByName(store.read(store.dates() - archived).select("*", not_restored))
 
 
 def cold_start_run(

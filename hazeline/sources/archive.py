@@ -4,14 +4,13 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import date_of
-from hazeline.schemas import BOOLEAN, DATE, KEY, LONG, STRING, TIMESTAMP, schema
+from hazeline.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema
 from hazeline.session import small_frame
 from hazeline.sources.files import Location
-from hazeline.sources.tables import Dates, DayTable, conform, counted, file_id
+from hazeline.sources.tables import Dates, DayTable, file_id
 
 ROW_COUNTS = schema(obs_date=DATE, n_rows=LONG)
 AUDIT = schema(file_date=DATE, file_state=STRING, n_rows=LONG, n_sensors=LONG, last_obs=TIMESTAMP)
@@ -21,7 +20,7 @@ _LARGEST_EMPTY_FILE = 64 * 1024
 
 
 class Archive(DayTable):
-    """Days are written to `year=YYYY/obs_date=YYYY-MM-DD/`, in as many files as their size needs.
+    """Days are written to `year=YYYY/obs_date=YYYY-MM-DD/`.
 
     Days kept as single files, `YYYY/YYYY-MM-DD.parquet`, are read too. Such a file is never
     changed: once its day is written again, the new folder takes its place.
@@ -104,12 +103,8 @@ class Archive(DayTable):
             **{date.fromisoformat(folder.name[-10:]): folder for folder in folders},
         }
 
-    def _writer(self, rows: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
-        # A range sort keeps a day in key order across its files and splits a busy sensor by time.
-        dated = conform(rows, self.schema).select("*", F.year("timestamp").alias("year"), date_of())
-        ordered = dated.repartitionByRange("obs_date", *KEY)
-        ordered = counted(ordered, counter).sortWithinPartitions("year", "obs_date", *KEY)
-        return ordered.write.partitionBy("year", "obs_date")
+    def _folder_columns(self) -> dict[str, Column]:
+        return {"year": F.year(self.time_column), **super()._folder_columns()}
 
 
 def _are_empty_parquet_files(contents: pa.Array) -> pa.Array:

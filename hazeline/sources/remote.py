@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import Formatter
 from typing import Any
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -19,6 +20,11 @@ class UrlSource:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
 
+    def __post_init__(self) -> None:
+        fields = {name for _, name, _, _ in Formatter().parse(self.template) if name is not None}
+        if fields != {"sn", "date"}:
+            raise ValueError("a URL template must have the fields {sn} and {date} and no others")
+
     def __call__(self, request: Mapping[str, Any], attempt: int) -> str:
         call = Request(self.template.format(sn=quote(request["sn"], ""), date=request["pull_date"]))
         for name, value in self.headers.items():

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from hazeline.functions.times import date_of, utc
+from hazeline.functions.times import utc
 from hazeline.session import small_frame
 from hazeline.sources.files import Location, ScratchFolder
 
@@ -109,7 +109,10 @@ class Table:
 
 
 class DayTable(Table):
-    """A table with a folder per UTC date, so that reads and updates touch only their dates."""
+    """A table with a folder per UTC date, so that reads and updates touch only their dates.
+
+    A date is written in as many files as its size needs, sorted by sensor and time across them.
+    """
 
     def __init__(
         self, folder: Location, schema: StructType, time_column: str = "timestamp"
@@ -182,11 +185,15 @@ class DayTable(Table):
         return self._files(dates).select(file_id(), day.try_cast("date").alias("obs_date"))
 
     def _writer(self, rows: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
-        # Unlike `repartition`, rebalancing splits a large date over as many tasks as it needs.
-        dated = conform(rows, self.schema).select("*", date_of(self.time_column))
-        balanced = counted(dated.hint("rebalance", "obs_date"), counter)
-        ordered = balanced.sortWithinPartitions("obs_date", "sn", self.time_column)
-        return ordered.write.partitionBy("obs_date")
+        # Ranges split a large date, or a busy sensor, evenly over tasks. They also keep a sensor's
+        # readings together, so files compress well and later rollups shrink before their shuffle.
+        folders, key = self._folder_columns(), ["sn", self.time_column]
+        dated = conform(rows, self.schema).withColumns(folders)
+        ranges = counted(dated.repartitionByRange("obs_date", *key), counter)
+        return ranges.sortWithinPartitions(*folders, *key).write.partitionBy(*folders)
+
+    def _folder_columns(self) -> dict[str, Column]:
+        return {"obs_date": F.to_date(self.time_column)}
 
 
 def land(rows: DataFrame, folder: Location) -> None:

@@ -54,7 +54,7 @@ def keep_latest_readings(
     def handle(fleet: DataFrame) -> None:
         workspace.latest.overwrite(fleet.where(within_last(settings.latest_window, clock())))
 
-    return inbox.start(newest, handle, output_mode="complete")
+    return inbox.start_aggregation(newest, handle)
 
 
 def keep_sensor_status(

@@ -15,6 +15,9 @@ from hazeline.sources.files import Location
 from hazeline.sources.tables import Table, conform, land
 
 Clock = Callable[[], datetime]
+Handler = Callable[[DataFrame], object]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def wall_clock() -> datetime:
@@ -28,11 +31,16 @@ class Inbox:
 
     With `every`, a job keeps polling. Without, it takes what has landed and stops, which suits a
     cluster that is started on a schedule.
+
+    Spark never merges the partitions of streaming state, as it does those of a batch shuffle. Set
+    `state_partitions` if the session's shuffle partitions are too many for that; the number is
+    fixed when the checkpoint is created.
     """
 
     folder: Location
     checkpoint: Location
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def read(self, schema: StructType) -> DataFrame:
         """The arriving files as a stream."""
@@ -40,21 +48,37 @@ class Inbox:
         return reader.parquet(self.folder.path)
 
     def read_with_heartbeat(self, schema: StructType) -> DataFrame:
-        """The same stream, but every poll gives a batch, even if nothing has landed."""
+        """The same stream, but every poll gives a batch, even if nothing has landed.
+
+        A polling job on it is never idle, so `processAllAvailable` would wait for ever.
+        """
         pulse = self.folder.spark.readStream.format("rate-micro-batch")
         no_rows = pulse.options(rowsPerBatch=1, numPartitions=1).load().where(F.col("value") < 0)
         return self.read(schema).union(conform(no_rows, schema))
 
-    def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame], object], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
         """Hand each batch of a stream to `handle`, which may get its last one again on restart."""
-        writer = self._writer(stream).outputMode(output_mode)
-        return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+        return self._writer(stream).foreachBatch(lambda batch, _: handle(batch)).start()
+
+    def start_aggregation(self, totals: DataFrame, handle: Handler) -> StreamingQuery:
+        """Hand the whole result of a streaming aggregation to `handle` after each batch."""
+        writer = self._writer(totals).outputMode("complete")
+        return self._start_with_state(writer.foreachBatch(lambda batch, _: handle(batch)))
 
     def append_to(self, log: Table, stream: DataFrame) -> StreamingQuery:
-        """Append each row of a stream exactly once to a table that nothing else writes."""
-        return self._writer(stream).format("parquet").start(log.folder.path)
+        """Append each row of a stateful stream exactly once to a table that nothing else writes."""
+        writer = self._writer(stream).format("parquet").option("path", log.folder.path)
+        return self._start_with_state(writer)
+
+    def _start_with_state(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query copies the session's settings when it starts.
+        conf = self.folder.spark.conf
+        for_batches = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or for_batches)
+        try:
+            return writer.start()
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, for_batches)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint.path)
@@ -74,7 +98,8 @@ def replay(
 
     The job stops after each batch and resumes from its checkpoint under `folder`.
     """
-    inbox, position = Inbox(folder / "inbox", folder / "progress"), F.col(id_column)
+    cores, position = folder.spark.sparkContext.defaultParallelism, F.col(id_column)
+    inbox = Inbox(folder / "inbox", folder / "progress", state_partitions=cores)
     shares = [part / batches for part in range(1, batches + 1)]
     ends = recorded.agg(F.percentile_approx(position, shares)).first()[0] or []
     for after, through in pairwise([None, *sorted(set(ends[:-1])), None]):

@@ -28,23 +28,22 @@ def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
 
 def rows_of(result: Result, *columns: str) -> list[tuple]:
     """Sorted tuples of some or all columns, with times as naive UTC."""
-    table = _as_table(result.select(list(columns)) if columns else result)
-    rows = zip(*[_without_zone(column).to_pylist() for column in table.columns])
-    return sorted(rows, key=_sort_key)
+    return sorted(_tuples(result.select(list(columns)) if columns else result), key=_sort_key)
 
 
 def assert_same_rows(actual: Result, expected: Result, tolerance: float = 1e-9) -> None:
     """Both have the same columns in the same order, and the same rows up to float noise."""
     actual, expected = _as_table(actual), _as_table(expected)
     assert actual.column_names == expected.column_names
-    assert_close(rows_of(actual), rows_of(expected), tolerance)
+    assert_close(_tuples(actual), _tuples(expected), tolerance)
 
 
 def assert_close(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Two lists hold the same tuples, in any order and up to float noise."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        same = all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        values = zip(got, wanted, strict=True)
+        same = got == wanted or all(_same(a, b, tolerance) for a, b in values)
         assert same, f"{got} instead of {wanted}"
 
 
@@ -52,6 +51,10 @@ def _as_table(result: Result) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
 
+def _tuples(result: Result) -> list[tuple]:
+    return list(zip(*[_without_zone(column).to_pylist() for column in _as_table(result).columns]))
+
+
 def _without_zone(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
 

@@ -8,12 +8,16 @@ import pytest
 from hazeline import build_session
 from hazeline.sources.workspace import Workspace
 from tests.builders import Frames
+from tests.hostile import HostileSnapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        # The tests are thousands of tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -42,6 +46,16 @@ def sample(snapshots):
     return str(snapshots / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile(tmp_path_factory):
+    return HostileSnapshot(seed=1).write(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def snapshot(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def spark_conf(spark):
     """Sets session options for one test."""

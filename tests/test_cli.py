@@ -46,6 +46,13 @@ def test_run_then_audit_then_restore_elsewhere(spark, run_arguments, tmp_path, c
 def test_a_run_that_collects_nothing_exits_with_an_error(run_arguments, caplog):
     assert main(run_arguments) == 1
     assert "3 of 3 pulls failed" in caplog.text
+    assert "No such file" in caplog.text
+
+
+def test_a_url_template_with_a_wrong_field_is_refused_at_once(run_arguments, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main([*run_arguments, "--wind-url=file:///{serial}/{date}"])
+    assert "must have the fields {sn} and {date}" in capsys.readouterr().err
 
 
 def test_stream_drains_an_inbox(make, workspace, tmp_path):

@@ -111,15 +111,16 @@ def awkward_pairs(make):
     return pair_with_monitors(sensors, make.table("monitor_hours", *monitor_hours))
 
 
-@pytest.fixture(scope="module", params=["awkward", "sample"])
-def pairs(request, spark, sample):
+@pytest.fixture(scope="module", params=["awkward", "sample", "hostile"])
+def pairs(request, spark):
     """The same pairs for Spark and for pandas."""
     if request.param == "awkward":
         frame = request.getfixturevalue("awkward_pairs")
         return frame, frame.toArrow().to_pandas()
-    tables = Snapshot(spark, sample)
+    folder = request.getfixturevalue(request.param)
+    tables = Snapshot(spark, folder)
     frame = pair_with_monitors(tables["coloc_hours"], tables["monitor_hours"])
-    return frame, sql_result(sample, MONITOR_PAIRS).to_pandas()
+    return frame, sql_result(folder, MONITOR_PAIRS).to_pandas()
 
 
 def test_planted_coefficients_are_recovered_and_ambiguous_fits_are_null(awkward_pairs):
@@ -164,7 +165,7 @@ def test_ladder_averages_the_sensors_that_every_rung_can_score(pairs, label, lad
         ]
         if not any(None in rung for rung in scores):
             counted.append(scores)
-    means = np.mean(counted, axis=0).tolist()
+    means = np.mean(counted, axis=0).tolist() if counted else [(None, None)] * len(ladder)
     expected = [(name, len(counted), *mean) for name, mean in zip(ladder, means)]
     actual = fitting.model_ladder(pairs[0], label, ladder, ["train_r2", "test_r2"])
     assert_close(rows_of(actual), expected, TOLERANCE)

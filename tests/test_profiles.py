@@ -23,10 +23,10 @@ def test_local_days_start_at_07_00_utc_and_a_minute_counts_once(make):
     ]
 
 
-def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, sample):
-    readings = sql_result(sample, "SELECT sn, pm1, pm25, pm10, o3, temp FROM sensor_data")
+def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, snapshot):
+    readings = sql_result(snapshot, "SELECT sn, pm1, pm25, pm10, o3, temp FROM sensor_data")
     groups = readings.to_pandas().melt("sn").dropna().groupby(["sn", "variable"])["value"]
-    estimates = quality.approx_channel_quantiles(spark, sample).collect()
+    estimates = quality.approx_channel_quantiles(spark, snapshot).collect()
     assert len(estimates) == groups.ngroups
     for row in estimates:
         values = np.sort(groups.get_group((row.sn, row.channel)))
@@ -36,9 +36,9 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, sample):
             assert np.abs(places - share * len(values)).min() <= 0.005 * len(values) + 1
 
 
-def test_fleet_activity_is_near_the_exact_counts(spark, sample):
-    estimates = rows_of(quality.approx_fleet_activity(spark, sample))
-    exact = rows_of(sql_result(sample, EXACT_FLEET_ACTIVITY))
+def test_fleet_activity_is_near_the_exact_counts(spark, snapshot):
+    estimates = rows_of(quality.approx_fleet_activity(spark, snapshot))
+    exact = rows_of(sql_result(snapshot, EXACT_FLEET_ACTIVITY))
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert all(all(map(is_near, got[2:], wanted[2:])) for got, wanted in zip(estimates, exact))
 

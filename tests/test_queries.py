@@ -62,6 +62,11 @@ def test_batch_query_equals_its_sql_on_patchy_data(spark, patchy, name):
     assert_same_rows(QUERIES[name](spark, patchy), sql_result(patchy, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql_on_edge_cases(spark, hostile, name):
+    assert_same_rows(QUERIES[name](spark, hostile), sql_result(hostile, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty, name):
     result = QUERIES[name](spark, empty).toArrow()
@@ -69,16 +74,16 @@ def test_query_copes_with_empty_tables(spark, empty, name):
         assert_same_rows(result, sql_result(empty, STATEMENTS[name]))
 
 
-def test_ledger_counts_equal_their_sql(spark, sample):
-    ledger = ingest.append_run_ledger(spark, sample)
-    assert_same_rows(ledger.drop("elapsed_min"), sql_result(sample, ingest_sql.LEDGER_COUNTS))
+def test_ledger_counts_equal_their_sql(spark, snapshot):
+    ledger = ingest.append_run_ledger(spark, snapshot)
+    assert_same_rows(ledger.drop("elapsed_min"), sql_result(snapshot, ingest_sql.LEDGER_COUNTS))
     assert all(0 <= run.elapsed_min == round(run.elapsed_min, 1) for run in ledger.collect())
 
 
-def test_manifest_figures_equal_their_sql(spark, sample):
-    manifest = publish.publish_dashboard_bundle(spark, sample)
+def test_manifest_figures_equal_their_sql(spark, snapshot):
+    manifest = publish.publish_dashboard_bundle(spark, snapshot)
     figures = manifest.drop("calibration", "artifacts")
-    assert_same_rows(figures, sql_result(sample, publish_sql.MANIFEST_FIGURES))
+    assert_same_rows(figures, sql_result(snapshot, publish_sql.MANIFEST_FIGURES))
     assert manifest.first().calibration
     assert manifest.first().artifacts == [
         "latest.csv",

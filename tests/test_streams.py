@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, repeated batches and late data."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from hazeline.operators.payloads import PROCESSED
 from hazeline.sources.exports import HISTORY
+from hazeline.sources.tables import land
 from hazeline.streaming import alerts, fleet, hours, stores
 from hazeline.streaming.inbox import Inbox
 from tests.builders import NOW, ago, at, o3_curve, pull, reading, record
@@ -32,7 +34,7 @@ class Feeder:
         self.next_id += len(rows)
 
     def land(self, batch):
-        batch.write.parquet(self.inbox.folder.path, mode="append")
+        land(batch, self.inbox.folder)
         self.poll()
         commits = Path(self.inbox.checkpoint.path, "commits")
         last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
@@ -163,17 +165,29 @@ def test_a_silent_sensor_raises_its_alert_through_the_others_deliveries(workspac
     ]
 
 
+def wait_until_read(job, rows):
+    deadline = time.monotonic() + 60
+    while rows > sum(
+        source.numInputRows
+        for batch in job.recentProgress
+        for source in batch.sources
+        if "inbox" in source.description
+    ):
+        assert job.isActive and time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_a_polling_job_picks_up_files_that_land_while_it_runs(make, workspace):
-    inbox = Inbox(workspace.root / "inbox", workspace.root / "progress", timedelta(seconds=0.2))
-    make.deliveries(reading(NOW, pm25=1.0)).write.parquet(inbox.folder.path)
+    inbox = Inbox(workspace.root / "inbox", workspace.root / "progress", timedelta(seconds=0.5))
+    land(make.deliveries(reading(NOW, pm25=1.0)), inbox.folder)
     job = fleet.keep_latest_readings(inbox, workspace, lambda: NOW)
     try:
-        job.processAllAvailable()
-        revision = make.deliveries(reading(NOW, pm25=2.0), first_id=2)
-        revision.write.parquet(inbox.folder.path, mode="append")
-        # A poll that began before the files landed must not count as having seen them.
-        time.sleep(0.5)
-        job.processAllAvailable()
+        wait_until_read(job, 1)
+        land(make.deliveries(reading(NOW, pm25=2.0), first_id=2), inbox.folder)
+        wait_until_read(job, 2)
     finally:
         job.stop()
+    # The stop may have cut into a batch, which a restart finishes.
+    restarted = fleet.keep_latest_readings(replace(inbox, every=None), workspace, lambda: NOW)
+    assert restarted.awaitTermination(60)
     assert rows_of(workspace.latest.read(), "pm25") == [(2.0,)]

@@ -1,5 +1,6 @@
 """Stored tables: what an update touches, and what a killed update leaves."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,10 +85,12 @@ def test_a_flat_table_recovers_too(make, workspace, monkeypatch):
     assert rows_of(table.read(), "pm25") == [(20.0,)]
 
 
-def test_a_large_date_is_written_by_several_tasks(spark, spark_conf, workspace):
-    spark_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    one_sensor_day = spark.range(100_000, numPartitions=8).select(
-        F.lit("A").alias("sn"), F.timestamp_micros("id").alias("timestamp"), F.rand(1).alias("pm25")
+def test_one_busy_sensor_day_is_split_evenly_over_tasks(spark, spark_conf, workspace):
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one_sensor_day = spark.range(100_000, numPartitions=1).select(
+        F.lit("A").alias("sn"), F.timestamp_micros("id").alias("timestamp")
     )
     assert workspace.readings.append(one_sensor_day) == 100_000
-    assert len(data_files(workspace.readings.folder)) == 8
+    sizes = [pq.read_metadata(file).num_rows for file in data_files(workspace.readings.folder)]
+    assert len(sizes) == 8
+    assert max(sizes) < 20_000
