@@ -59,8 +59,7 @@ def refresh_hourly(
     if stale or orphaned:
         write = hourly.overwrite if orphaned else hourly.replace_days
         write(calibrate(hourly_qc(readings.read(stale), settings), curves, devices))
-    for day in stale:
-        hourly.tag(day, inputs[day])
+    hourly.tag({day: inputs[day] for day in stale})
     log.info("rebuilt the hours of %d of %d dates", len(stale), len(inputs))
     return Refresh(stale, calibration)
 

@@ -67,6 +67,7 @@ def publish_dashboard(
         "feed_rows": rows[FEED.name],
         "artifacts": list(rows),
         "rows": rows,
+        "parts": {artifact.name: exports.parts(artifact) for artifact in contents},
     }
     exports.write_manifest(manifest)
     log.info("published rows: %s", rows)

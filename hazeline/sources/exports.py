@@ -67,6 +67,10 @@ class ExportFolder:
             write_csv(text.write.mode("overwrite"), path, _NULL)
         return written.get.get("rows", 0)
 
+    def parts(self, artifact: Artifact) -> list[str]:
+        """The names of an artifact's files in sort order, for clients that can't list a folder."""
+        return sorted(part.name for part in (self.folder / artifact.name).glob("part-*"))
+
     def read(self, artifact: Artifact) -> DataFrame:
         """The published rows. Times in a CSV stay text."""
         path = (self.folder / artifact.name).path

@@ -6,7 +6,7 @@ therefore first written beside the table, and the next writer finishes it if nee
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
@@ -159,9 +159,11 @@ class DayTable(Table):
             return {}
         return dict(self._file_dates().groupBy("obs_date").agg(F.bit_xor("file_id")).collect())
 
-    def tag(self, day: date, text: str) -> None:
-        """Attach a note to a stored date. It goes away when that date is replaced."""
-        (self.folder / f"obs_date={day}" / f"{_TAG}{text}").write_bytes(b"")
+    def tag(self, notes: Mapping[date, str]) -> None:
+        """Attach a note to each of some stored dates. It goes away when its date is replaced."""
+        days = self._days()
+        for day, text in notes.items():
+            (days[day] / f"{_TAG}{text}").write_bytes(b"")
 
     def tags(self) -> dict[date, str]:
         """The note of each date that has one."""

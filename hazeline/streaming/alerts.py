@@ -5,9 +5,11 @@ the three times that decide its status, plus the news of ticks that are still op
 take evidence back here; `keep_sensor_status` is the job for that.
 """
 
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +32,7 @@ GRACE = timedelta(minutes=15)
 
 _STEP = micros(HOUR)
 _NEVER = 0
+_NO_EVIDENCE = [_NEVER] * len(EVIDENCE)
 _EARLIER = [f"earlier_{name}" for name in EVIDENCE]
 _NEWS = schema(sn=STRING, tick=LONG, delivered_at=TIMESTAMP, **dict.fromkeys(EVIDENCE, LONG))
 _STATE = schema(**dict.fromkeys(["tick", *EVIDENCE], ArrayType(LONG)))
@@ -91,31 +94,34 @@ def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _close_ticks(
     offline_after: int, key: tuple[str], news: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Give the evidence at, and just before, each tick that the watermark has newly passed."""
-    known = _known_evidence(news, state)
-    reported = int(known.index[0])
-    closed = max(reported, state.getCurrentWatermarkMs() * 1000 // _STEP * _STEP)
-    timeline = known.reindex(range(reported, closed + 1, _STEP), method="ffill")
-
-    kept = pd.concat([timeline.tail(1), known[known.index > closed]])
-    state.update((kept.index.tolist(), *[kept[name].tolist() for name in EVIDENCE]))
+    """Give the evidence at, and just before, each tick that the watermark has newly passed.
+
+    The state's first entry is the last closed tick; the others are the news of open ticks.
+    """
+    held = list(zip(*state.get)) if state.exists else []
+    arrived = (zip(*[part[name].tolist() for name in _STATE.names]) for part in news)
+    upcoming = _by_tick(chain(held[1:], chain.from_iterable(arrived)))
+    tick, *evidence = held[0] if held else (upcoming[0][0] - _STEP, *_NO_EVIDENCE)
+
+    closed, watermark = [], state.getCurrentWatermarkMs() * 1000
+    while tick + _STEP <= watermark:
+        tick, earlier = tick + _STEP, evidence
+        while upcoming and upcoming[0][0] <= tick:
+            evidence = list(map(max, evidence, upcoming.popleft()[1:]))
+        closed.append((*key, tick, *evidence, *earlier))
+
+    state.update(tuple(map(list, zip((tick, *evidence), *upcoming))))
     # An offline sensor stays offline until there is news, so it needs no alarm.
-    if len(kept) > 1 or kept["last_seen"].max() + offline_after >= closed:
-        state.setTimeoutTimestamp((closed + _STEP) // 1000 - 1)
-
-    earlier = timeline.shift(fill_value=_NEVER).set_axis(_EARLIER, axis="columns")
-    yield timeline.join(earlier).iloc[1:].reset_index(names="tick").assign(sn=key[0])
-
-
-def _known_evidence(news: Iterator[pd.DataFrame], state: GroupState) -> pd.DataFrame:
-    """Running maxima by tick. The first row is the last tick that was reported."""
-    columns = _STATE.names
-    parts = [part[columns].groupby("tick", as_index=False).max() for part in news if len(part)]
-    if state.exists:
-        held = pd.DataFrame(dict(zip(columns, state.get)))
-    else:
-        before_first = min(part["tick"].min() for part in parts) - _STEP
-        held = pd.DataFrame([[before_first, *[_NEVER] * len(EVIDENCE)]], columns=columns)
-    first_open = held["tick"].iloc[0] + _STEP
-    fresh = [part.assign(tick=part["tick"].clip(lower=first_open)) for part in parts]
-    return pd.concat([held, *fresh]).groupby("tick").max().cummax()
+    last_seen = evidence[0]
+    if upcoming or last_seen + offline_after >= tick:
+        state.setTimeoutTimestamp((tick + _STEP) // 1000 - 1)
+    if closed:
+        yield pd.DataFrame(closed, columns=_CLOSED.names)
+
+
+def _by_tick(news: Iterable[tuple[int, ...]]) -> deque[tuple[int, ...]]:
+    """One entry per tick, in order, each with the latest of its times."""
+    latest = {}
+    for tick, *times in news:
+        latest[tick] = list(map(max, latest.get(tick, _NO_EVIDENCE), times))
+    return deque((tick, *latest[tick]) for tick in sorted(latest))
