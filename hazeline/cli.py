@@ -6,13 +6,13 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hazeline.config import DEFAULTS, Settings
+from hazeline.config import DEFAULTS, read_settings
 from hazeline.functions.times import utc
 from hazeline.operators.colocation import pair_with_monitors
 from hazeline.operators.payloads import PROCESSED, RAW
@@ -72,12 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: argparse.Namespace) -> None:
     """Fetch the repair window, then merge, calibrate, archive and publish."""
     workspace, as_of = _workspace(args), args.as_of or wall_clock()
-    settings = Settings(
-        repair_days=args.days,
-        fetch_connections=args.connections,
-        retry_wait=args.retry_wait,
-        archive_wind=args.archive_wind,
-    )
+    settings = replace(args.settings, repair_days=args.days) if args.days else args.settings
     devices = read_devices(workspace.spark, args.devices)
     pull = partial(pull_repair_window, workspace, devices=devices, as_of=as_of, settings=settings)
     inputs = RunInputs(
@@ -95,7 +90,7 @@ def _archive(args: argparse.Namespace) -> None:
     store, archive = workspace.readings, workspace.archive
     store.recover()
     spans = point_spans(store.read())
-    archive_days(archive, spans, store.read, today, include_today=args.include_today)
+    archive_days(archive, spans, store.read, today, args.settings, include_today=args.include_today)
     if args.revisions:
         _show_all(refresh_revised_days(archive, store.read).where("rewritten"))
 
@@ -117,7 +112,8 @@ def _refit(args: argparse.Namespace) -> None:
     spark = build_session()
     sensors, monitors = map(spark.read.parquet, (args.sensor_hours, args.monitor_hours))
     devices = read_devices(spark, args.devices)
-    curves = refit_curves(pair_with_monitors(sensors, monitors), devices, args.output)
+    pairs = pair_with_monitors(sensors, monitors, args.settings)
+    curves = refit_curves(pairs, devices, args.output, args.settings)
     log.info("wrote %d curves to %s", curves.count(), args.output)
 
 
@@ -133,7 +129,7 @@ def _stream(args: argparse.Namespace) -> None:
         job = partial(job, curves=curves, devices=devices)
     checkpoint = workspace.root / "progress" / args.job
     inbox = Inbox(Location(spark, args.inbox), checkpoint, args.every, args.state_partitions)
-    job(inbox, workspace).awaitTermination()
+    job(inbox, workspace, settings=args.settings).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -166,30 +162,50 @@ def _show_all(by_date: DataFrame) -> None:
         print(json.dumps(day, default=str))
 
 
-def _parser() -> argparse.ArgumentParser:
-    def seconds(text: str) -> timedelta:
-        return timedelta(seconds=float(text))
-
-    def count(text: str) -> int:
-        if int(text) < 1:
-            raise ValueError(text)
-        return int(text)
+def _explained(convert: Callable[[str], object]) -> Callable[[str], object]:
+    """An argument type whose own error message reaches the user."""
 
-    def instant(text: str) -> datetime:
-        return utc(datetime.fromisoformat(text))
-
-    def source(template: str) -> UrlSource:
-        secret = os.environ.get(AUTHORIZATION_VARIABLE)
+    def checked(text: str) -> object:
         try:
-            return UrlSource(template, {"Authorization": secret} if secret else {})
-        except ValueError as error:
+            return convert(text)
+        except (ValueError, TypeError, OSError) as error:
             raise argparse.ArgumentTypeError(error) from error
 
-    folders, clock = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    return checked
+
+
+@_explained
+def _count(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError("must be at least 1")
+    return int(text)
+
+
+@_explained
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+@_explained
+def _instant(text: str) -> datetime:
+    return utc(datetime.fromisoformat(text))
+
+
+@_explained
+def _source(template: str) -> UrlSource:
+    secret = os.environ.get(AUTHORIZATION_VARIABLE)
+    return UrlSource(template, {"Authorization": secret} if secret else {})
+
+
+def _parser() -> argparse.ArgumentParser:
+    folders, clock, rules = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     folders.add_argument("--root", required=True, help="the workspace folder")
     folders.add_argument("--archive-dir", help="default: ROOT/archive")
     folders.add_argument("--export-dir", help="default: ROOT/export")
-    clock.add_argument("--as-of", type=instant, help="the ISO time to work at; UTC unless it says")
+    clock.add_argument("--as-of", type=_instant, help="the ISO time to work at; UTC unless it says")
+    rules.add_argument(
+        "--settings", type=_explained(read_settings), default=DEFAULTS, help="a TOML file"
+    )
 
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -200,34 +216,31 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=action)
         return sub.add_argument
 
-    option = command(_run, folders, clock)
+    option = command(_run, folders, clock, rules)
     option("--devices", required=True, help="the registry, as CSV or Parquet")
     option("--curves", required=True, help="the coefficient file")
-    option("--readings-url", type=source, required=True, help="processed feed: {sn} and {date}")
-    option("--wind-url", type=source, required=True, help="raw feed: {sn} and {date}")
-    option("--days", type=count, default=DEFAULTS.repair_days, help="dates to fetch, up to today")
-    option("--connections", type=count, default=DEFAULTS.fetch_connections, help="requests at once")
-    option("--retry-wait", type=seconds, default=DEFAULTS.retry_wait, help="seconds, times the try")
-    option("--archive-wind", action="store_true", help="give wind an archive too")
-
-    option = command(_archive, folders, clock)
+    option("--readings-url", type=_source, required=True, help="processed feed: {sn} and {date}")
+    option("--wind-url", type=_source, required=True, help="raw feed: {sn} and {date}")
+    option("--days", type=_count, help="dates to fetch up to today; default: the repair window")
+
+    option = command(_archive, folders, clock, rules)
     option("--include-today", action="store_true", help="also a day that is complete but not over")
     option("--revisions", action="store_true", help="also rewrite days whose values were revised")
 
     command(_restore, folders, clock)
     command(_audit, folders)
 
-    option = command(_refit)
+    option = command(_refit, rules)
     option("--sensor-hours", required=True, help="Parquet: hourly means beside a monitor")
     option("--monitor-hours", required=True, help="Parquet: the monitors' hourly values")
     option("--devices", required=True, help="the registry, as CSV or Parquet")
     option("--output", required=True, help="a path that doesn't exist yet")
 
-    option = command(_stream, folders)
+    option = command(_stream, folders, rules)
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="the folder that files land in")
-    option("--every", type=seconds, help="seconds between polls; default: drain and stop")
-    option("--state-partitions", type=count, help="for the latest, closed-hours and alerts jobs")
+    option("--every", type=_seconds, help="seconds between polls; default: drain and stop")
+    option("--state-partitions", type=_count, help="for the latest, closed-hours and alerts jobs")
     option("--devices", help="for the history job")
     option("--curves", help="for the history job")
 

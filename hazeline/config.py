@@ -1,8 +1,11 @@
 """Thresholds and windows that every job shares."""
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import time, timedelta
+from pathlib import Path
+from typing import Any
 
 # Inclusive limits of what an instrument can really measure: µg/m³, m/s and degrees.
 PLAUSIBLE_RANGES = {
@@ -59,3 +62,27 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def read_settings(path: str) -> Settings:
+    """The defaults, changed by the keys of a TOML file.
+
+    A duration is a table such as `{ hours = 2 }`. Ranges under `plausible` add to the default ones.
+    """
+    changes = tomllib.loads(Path(path).read_text())
+    return Settings(**{name: _as_setting(name, value) for name, value in changes.items()})
+
+
+def _as_setting(name: str, value: Any) -> Any:
+    if name not in vars(DEFAULTS):
+        raise ValueError(f"there is no setting {name}")
+    wanted = type(getattr(DEFAULTS, name))
+    if wanted is timedelta and isinstance(value, dict):
+        return timedelta(**value)
+    if wanted is float and isinstance(value, int):
+        return float(value)
+    if not isinstance(value, wanted):
+        raise ValueError(f"{name} must be of type {wanted.__name__}")
+    if name == "plausible":
+        return PLAUSIBLE_RANGES | {channel: (low, high) for channel, (low, high) in value.items()}
+    return value

@@ -39,14 +39,23 @@ def within_last(span: timedelta, as_of: datetime, column: str = "timestamp") ->
     return F.col(column) >= instant(utc(as_of) - span)
 
 
+def start_of(span: timedelta, column: Column | str) -> Column:
+    """The start of the stretch of length `span`, counted from the epoch, that holds a time.
+
+    `date_trunc` consults the time zone for every row, which costs a rollup a third of its time.
+    """
+    moment = F.unix_micros(column)
+    return F.timestamp_micros(moment - F.pmod(moment, F.lit(micros(span))))
+
+
 def hour_of(column: Column | str = "timestamp") -> Column:
     """The start of the hour, named `hour_utc`."""
-    return F.date_trunc("hour", column).alias("hour_utc")
+    return start_of(HOUR, column).alias("hour_utc")
 
 
 def next_whole_hour(column: str) -> Column:
     """The first whole hour at or after a time."""
-    return F.date_trunc("hour", F.col(column) + F.lit(HOUR - timedelta(microseconds=1)))
+    return start_of(HOUR, F.timestamp_micros(F.unix_micros(column) + (micros(HOUR) - 1)))
 
 
 def date_of(column: Column | str = "timestamp") -> Column:

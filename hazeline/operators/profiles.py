@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.times import date_of
+from hazeline.functions.times import HOUR, date_of, start_of
 from hazeline.schemas import CHANNELS
 
 MINUTES_PER_DAY = 1440
@@ -39,7 +39,7 @@ def daily_completeness(readings: DataFrame, settings: Settings = DEFAULTS) -> Da
     local = F.from_utc_timestamp("timestamp", settings.local_zone)
     # One bit per minute counts distinct minutes without shuffling a row for each.
     minute_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.minute(local))
-    hours = readings.groupBy("sn", F.date_trunc("hour", local).alias("local_hour")).agg(
+    hours = readings.groupBy("sn", start_of(HOUR, local).alias("local_hour")).agg(
         F.count("*").alias("n_obs"), F.bit_or(minute_bit).alias("minutes")
     )
     n_minutes = F.sum(F.bit_count("minutes"))

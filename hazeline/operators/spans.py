@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.times import as_text, date_of, hours_between, instant, micros, within_last
+from hazeline.functions.times import as_text, date_of, hours_between, instant, start_of, within_last
 from hazeline.schemas import SPANS
 
 
@@ -27,8 +27,7 @@ def unbroken_spans(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     Ordering these rather than the readings keeps a busy sensor to a few rows a day.
     """
-    slot = F.floor(F.unix_micros("timestamp") / micros(settings.offline_after))
-    slots = readings.groupBy("sn", date_of(), slot).agg(
+    slots = readings.groupBy("sn", date_of(), start_of(settings.offline_after, "timestamp")).agg(
         F.min("timestamp").alias("first_obs"),
         F.max("timestamp").alias("last_obs"),
         F.count("*").alias("n_obs"),

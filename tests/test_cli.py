@@ -17,6 +17,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def run_arguments(tmp_path):
     (tmp_path / "devices.csv").write_text("sn\nA\n")
     (tmp_path / "curves.csv").write_text("sensor_id,pollutant,b_intercept,b_o3_ppm\nA,O3,0,2\n")
+    (tmp_path / "settings.toml").write_text("retry_wait = { seconds = 0 }")
     return [
         "run",
         f"--root={tmp_path / 'fleet'}",
@@ -25,7 +26,7 @@ def run_arguments(tmp_path):
         f"--readings-url={tmp_path.as_uri()}/{{sn}}-{{date}}.json",
         f"--wind-url={tmp_path.as_uri()}/raw-{{sn}}-{{date}}.json",
         f"--as-of={NOW.isoformat()}",
-        "--retry-wait=0",
+        f"--settings={tmp_path / 'settings.toml'}",
     ]
 
 

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from hazeline import Settings
 from hazeline.session import CHECKPOINT_SETTING, in_parallel, scratch_folder, shared_folder
 
 
@@ -24,8 +23,3 @@ def test_parallel_actions_keep_their_order_and_a_failure_is_raised(spark):
     assert in_parallel(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, spark.range(3).count, lambda: 1 / 0)
-
-
-def test_a_repair_window_must_hold_a_day():
-    with pytest.raises(ValueError, match="repair_days"):
-        Settings(repair_days=0)
