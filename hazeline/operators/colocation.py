@@ -1,14 +1,14 @@
 """Sensors beside regulatory monitors: pairing their hours and measuring how well they agree."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.stats import correlation, r_squared, rmse
-from hazeline.functions.times import instant
+from hazeline.functions.times import instant, start_of
 from hazeline.operators.calibration import O3, PM25, apply_curves, assign_curves
 
 # What each monitor column is multiplied by to give the sensor's units.
@@ -34,15 +34,23 @@ def split_chronologically(
 ) -> DataFrame:
     """Add `is_train`, true for each sensor's earliest pairs and null for those not `usable`.
 
-    Neighbouring hours resemble each other, so a random split would flatter every model. A sensor
-    has one pair an hour at most, which bounds the window at 8,784 rows per year of study.
+    Neighbouring hours resemble each other, so a random split would flatter every model. Only each
+    sensor's first test hour is looked up; its pairs are never sorted or brought into one task.
     """
     usable = F.lit(True) if usable is None else usable
-    so_far = Window.partitionBy("sn").orderBy("hour_utc")
-    whole_study = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place, total = F.count_if(usable).over(so_far), F.count_if(usable).over(whole_study)
-    is_train = place * 100 <= total * settings.train_percent
-    return pairs.withColumn("is_train", F.when(usable, is_train))
+    # A block lists 168 hours at most, and the window sees one row per block.
+    blocks = (
+        pairs.where(usable)
+        .groupBy("sn", start_of(timedelta(weeks=1), "hour_utc").alias("week"))
+        .agg(F.sort_array(F.collect_list("hour_utc")).alias("hours"))
+    )
+    sensor, size = Window.partitionBy("sn"), F.size("hours")
+    n_train = F.floor(F.sum(size).over(sensor) * settings.train_percent / 100)
+    n_earlier = F.sum(size).over(sensor.orderBy("week")) - size
+    first_test = F.get("hours", (n_train - n_earlier).cast("int")).alias("first_test")
+    cuts = blocks.select("sn", first_test).where(F.isnotnull("first_test"))
+    is_train = F.when(usable, F.col("hour_utc") < F.col("first_test"))
+    return pairs.join(cuts, "sn", "left").withColumn("is_train", is_train).drop("first_test")
 
 
 def monthly_agreement(pairs: DataFrame) -> DataFrame:

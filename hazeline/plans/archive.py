@@ -116,7 +116,7 @@ def restore(store: DayTable, archive: Archive, as_of: datetime) -> int:
     """
 
     def insert(archived: DataFrame) -> int:
-        offered = archived.dropDuplicates(KEY).withColumn("ingested_at", instant(as_of))
+        offered = archived.withColumn("ingested_at", instant(as_of))
         return store.extend_days(archive.dates(), lambda stored: absent_from(stored, offered))
 
     archive.recover()
@@ -128,7 +128,8 @@ def restore(store: DayTable, archive: Archive, as_of: datetime) -> int:
         if not damaged:
             raise
         log.warning("archived days are damaged: %s", ", ".join(map(str, sorted(damaged))))
-        restored = insert(archive.read(archive.dates() - damaged).union(archive.salvage(damaged)))
+        salvaged = archive.salvage(damaged).dropDuplicates(KEY)
+        restored = insert(archive.read(archive.dates() - damaged).unionByName(salvaged))
     log.info("restored %d rows from the archive", restored)
     return restored
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema
+from hazeline.schemas import BOOLEAN, DATE, KEY, LONG, STRING, TIMESTAMP, schema
 from hazeline.session import small_frame
 from hazeline.sources.files import Location
 from hazeline.sources.tables import Dates, DayTable, file_id
@@ -26,6 +26,13 @@ class Archive(DayTable):
     changed: once its day is written again, the new folder takes its place.
     """
 
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """One row per archived key. Only single files, which other tools wrote, need a shuffle."""
+        places = self._places(dates)
+        single_files = [place for place in places if place.name.endswith(".parquet")]
+        folders = [place for place in places if not place.name.endswith(".parquet")]
+        return self._scan(folders).unionByName(self._scan(single_files).dropDuplicates(KEY))
+
     def salvage(self, dates: Dates | None = None) -> DataFrame:
         """Whatever rows can still be read, skipping damaged files."""
         return self._scan(self._places(dates), ignoreCorruptFiles=True)

@@ -50,7 +50,7 @@ class HostileSnapshot:
         }
         for name, rows in tables.items():
             self.dice.shuffle(rows)
-            columns = to_arrow_schema(TABLES.get(name, CURVES))
+            columns = to_arrow_schema(TABLES[name])
             pq.write_table(pa.Table.from_pylist(rows, columns), folder / f"{name}.parquet")
         return str(folder)
 

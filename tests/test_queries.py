@@ -18,7 +18,6 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-ALL_TABLES = [*TABLES, "calibration_curves"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +33,7 @@ def patchy(snapshots, tmp_path_factory):
         return row | dict.fromkeys(lost)
 
     folder = tmp_path_factory.mktemp("patchy")
-    for name in ALL_TABLES:
+    for name in TABLES:
         table = pq.read_table(snapshots / "sf0.001" / f"{name}.parquet")
         rows = list(map(blanked, table.to_pylist()))
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
@@ -44,7 +43,7 @@ def patchy(snapshots, tmp_path_factory):
 @pytest.fixture(scope="module")
 def empty(snapshots, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name in ALL_TABLES:
+    for name in TABLES:
         columns = pq.read_schema(snapshots / "sf0.001" / f"{name}.parquet")
         pq.write_table(columns.empty_table(), folder / f"{name}.parquet")
     return str(folder)
