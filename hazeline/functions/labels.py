@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.config import Settings
 
+# The labels as the dashboard knows them. An OPC is an optical particle counter.
 OK = "ok"
 OFFLINE = "offline"
 OPC_DOWN = "opc_down"

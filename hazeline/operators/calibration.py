@@ -7,7 +7,7 @@ Curves and flags grow with the fleet, so no join here forces a broadcast. Spark
 while they are under its size threshold and shuffles the hourly rows beyond it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.stats import parity
 
+# The `sensor_id` under which a coefficient file holds the fleet-wide curve.
 POOL_ID = "NETWORK_POOL"
 REQUIRED_CURVE_COLUMNS = ["sensor_id", "pollutant", "b_intercept"]
 
@@ -129,11 +130,11 @@ def calibrate(hours: DataFrame, curves: DataFrame, devices: DataFrame) -> DataFr
     return apply_curves(assigned).drop("pm_source", "pm_curve", "o3_curve")
 
 
-def calibration_coverage(hours: DataFrame) -> DataFrame:
-    """One row: how many hours have each calibrated value, also in percent."""
+def calibration_coverage(hours: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """How many hours have each calibrated value, also in percent: in all, or per group."""
     total = F.count("*")
     counts = {model.output: F.count(model.output) for model in MODELS}
-    return hours.agg(
+    return hours.groupBy(*by).agg(
         total.alias("n_hours"),
         *[count.alias(f"{name}_hours") for name, count in counts.items()],
         *[

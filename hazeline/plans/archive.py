@@ -40,7 +40,7 @@ def day_reader(readings: DataFrame) -> DayReader:
 
     def read(dates: Dates) -> DataFrame:
         if not dates:
-            return readings.limit(0)
+            return readings.where(F.lit(False))
         # Parquet statistics can act on the range, but not on the list.
         return readings.where(day.between(min(dates), max(dates)) & day.isin(list(dates)))
 
@@ -62,6 +62,7 @@ def archive_days(
     `spans` summarises the stored readings; the hourly table will do. If the `dates` that it
     covers are given, the archive's other days aren't looked at.
     """
+    archive.recover()
     days = day_inventory(spans, today, settings)
     plan = archive_plan(days, archive.row_counts(dates), today, include_today)
     # The plan has one row per date, and must keep describing the archive as it was.

@@ -1,14 +1,20 @@
 """Applying the deployed curves to the stored readings."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import date_of
 from hazeline.operators import calibration
 from hazeline.operators.hourly import hourly_qc, hourly_rollup
-from hazeline.plans.hourly import report_calibration
+from hazeline.operators.payloads import PROCESSED
+from hazeline.plans.hourly import refresh_hourly, report_calibration
+from hazeline.plans.run import collect_readings
 from hazeline.session import scratch_folder
 from hazeline.sources.curve_file import read_curves, write_curves
-from hazeline.sources.snapshot import Snapshot
+from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from hazeline.sources.workspace import Workspace
 
 
@@ -30,6 +36,20 @@ def calibrate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("sn", "hour_utc", *inputs, "pm25_cal", "o3_cal")
 
 
+def refresh_changed_hours(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Calibrated hours per date after the next run's merge, and which dates it had to rebuild."""
+    tables = Snapshot(spark, data_dir)
+    workspace = tables.workspace(PROCESSED)
+    refresh = partial(refresh_hourly, workspace, tables["calibration_curves"], tables["devices"])
+    refresh()
+    collect_readings(workspace, tables.pulls(PROCESSED), as_of)
+    rebuilt = F.col("obs_date").isin(list(refresh().dates))
+    days = calibration.calibration_coverage(workspace.hourly.read(), by=[date_of("hour_utc")])
+    return days.withColumn("rebuilt", rebuilt)
+
+
 def resolve_sensor_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the coefficient file that each registered or reporting sensor really gets."""
     tables = Snapshot(spark, data_dir)

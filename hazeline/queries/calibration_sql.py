@@ -1,6 +1,6 @@
 """The results of the calibration queries, stated in DuckDB SQL."""
 
-from hazeline.queries.common_sql import calibrated, labelled_hours
+from hazeline.queries.common_sql import calibrated, labelled_hours, records, with_reading_pulls
 
 _HOURS = labelled_hours("sensor_data")
 
@@ -33,11 +33,19 @@ RESOLVE_SENSOR_CURVES = """
     FROM (SELECT sn FROM devices UNION SELECT sn FROM sensor_data)
     LEFT JOIN devices d USING (sn) LEFT JOIN first_lines USING (sn), pool"""
 
-CALIBRATION_COVERAGE = f"""
-    SELECT count(*) AS n_hours, count(pm25_cal) AS pm25_cal_hours, count(o3_cal) AS o3_cal_hours,
-           100 * pm25_cal_hours / greatest(n_hours, 1) AS pm25_cal_pct,
-           100 * o3_cal_hours / greatest(n_hours, 1) AS o3_cal_pct
-    FROM {calibrated(_HOURS)}"""
+_COVERAGE = """
+    count(*) AS n_hours, count(pm25_cal) AS pm25_cal_hours, count(o3_cal) AS o3_cal_hours,
+    100 * pm25_cal_hours / greatest(n_hours, 1) AS pm25_cal_pct,
+    100 * o3_cal_hours / greatest(n_hours, 1) AS o3_cal_pct"""
+
+CALIBRATION_COVERAGE = f"SELECT {_COVERAGE} FROM {calibrated(_HOURS)}"
+
+REFRESH_CHANGED_HOURS = f"""
+    SELECT hour_utc::DATE AS obs_date, {_COVERAGE}, bool_or(pulled IS NOT NULL) AS rebuilt
+    FROM {calibrated(labelled_hours(with_reading_pulls("sensor_data", days=3)))}
+    LEFT JOIN (SELECT DISTINCT timestamp::DATE AS pulled FROM {records("reading_pulls", {}, 3)})
+      ON pulled = hour_utc::DATE
+    GROUP BY 1"""
 
 RECALIBRATE_AFTER_CURVE_REVISION = f"""
     SELECT sn, pollutant, count(*) AS n_hours, count(new - old) AS n_compared,

@@ -42,6 +42,7 @@ class Artifact:
         return [field.name for field in self.columns if field.dataType == TIMESTAMP]
 
 
+# The names that the dashboard asks for.
 LATEST = Artifact("latest.csv", schemas.LATEST, ("sn",))
 STATUS = Artifact("status.csv", schemas.STATUS, ("sn",))
 HISTORY = Artifact("hourly_30d.csv", schemas.HISTORY, ("sn", "hour_utc"))

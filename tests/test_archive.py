@@ -161,3 +161,18 @@ def test_refresh_takes_revisions_and_loses_no_archived_row(make, archive):
     ]
     assert data_files(archive.folder)[1:] == unchanged
     assert refresh_revised_days(archive, day_reader(stored)).where("rewritten").isEmpty()
+
+
+def test_a_day_lost_in_a_killed_refresh_is_not_mistaken_for_a_new_one(make, archive, monkeypatch):
+    def killed_after_the_delete(table, rows):
+        for file in data_files(archive.folder):
+            file.unlink()
+        raise InterruptedError
+
+    archive.append(make.readings(*full_day(1, 3)))
+    stored = make.readings(*full_day(1, 1, pm25=2.0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(archive), "_replace", killed_after_the_delete)
+        refresh_revised_days(archive, day_reader(stored))
+    assert run_archive(archive, stored).written == []
+    assert archive.read().count() == 3

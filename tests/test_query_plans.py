@@ -10,6 +10,7 @@ from hazeline.operators.hourly import hourly_qc
 from hazeline.operators.merge import upsert
 from hazeline.operators.payloads import PROCESSED, parse_pulls, screen
 from hazeline.operators.status import sensor_status
+from hazeline.plans.archive import day_reader
 from hazeline.queries.catalogue import snapshot_queries
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
@@ -57,6 +58,11 @@ def test_a_time_window_reaches_the_parquet_scan(tables, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp", plan)
 
 
+def test_a_list_of_dates_reaches_the_parquet_scan_as_a_range(tables, plan_of):
+    plan = plan_of(day_reader(tables["sensor_data"])([DEFAULT_AS_OF.date()]), "formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*LessThan\(timestamp", plan)
+
+
 def test_status_is_one_aggregation(tables, plan_of):
     plan = plan_of(sensor_status(tables["sensor_data"], DEFAULT_AS_OF))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
