@@ -1,8 +1,8 @@
 """Alerts: an append-only log of status changes, raised even when a sensor sends nothing.
 
-The feed's delivery times are the clock and it ticks every whole hour. Per sensor, the state is
-the three times that decide its status, plus the news of ticks that are still open. Revisions can't
-take evidence back here; `keep_sensor_status` is the job for that.
+The feed's delivery times are the clock, so they must not run backwards; it ticks every whole hour.
+Per sensor, the state is the three times that decide its status, plus the news of ticks that are
+still open. Revisions can't take evidence back here; `keep_sensor_status` is the job for that.
 """
 
 from collections import deque

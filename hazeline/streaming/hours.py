@@ -49,8 +49,8 @@ def log_closed_hours(
     """Append each hour of `keep_first_copy_hours` to `workspace.closed_hours` once it is final.
 
     This suits consumers that can't take a correction. A watermark bounds the state to the open
-    hours. Readings dated over `MAX_CLOCK_LEAD` after their delivery are left out, because one
-    broken clock would otherwise close every other sensor's hours too early.
+    hours, so delivery times must not run backwards. Readings dated over `MAX_CLOCK_LEAD` after
+    their delivery are left out, or one broken clock would close every sensor's hours too early.
     """
     delay = timedelta(days=settings.repair_days) + MAX_CLOCK_LEAD
     hours = (
