@@ -65,7 +65,7 @@ class ScratchFolder(Location):
     def __init__(self, parent: Location) -> None:
         super().__init__(parent.spark, (parent / uuid.uuid4().hex).path)
 
-    def discard(self, marker: str) -> None:
-        """Remove the folder, starting with the marker that says its content is whole."""
-        for place in (self / marker, self):
+    def discard(self, *markers: str) -> None:
+        """Remove the folder, starting with any markers that say its content is whole."""
+        for place in (*[self / marker for marker in markers], self):
             self._file_system.delete(place._hadoop_path, True)
