@@ -4,10 +4,13 @@ Large outputs such as ids and texts are returned as counts and digests, which ar
 compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import bpe, packing, quality, token_shards
+from hazeline.llm import bpe, packing, quality, repeats, secret_scan, token_shards, toxicity
+from hazeline.llm.minhash import MinHash
+from hazeline.llm.near_duplicates import near_duplicate_classes
+from hazeline.llm.top_k import top_inner_products
 from hazeline.session import scratch_folder
 
 SHARD_END_ID = 2
@@ -39,6 +42,15 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess(docs).drop("text")
 
 
+def recurrent_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = toxicity.is_held_out()
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,3 +60,58 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def markov_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings as `kind:start:end`, with counts and a digest of the patterns'."""
+    docs = read_table(spark, data_dir, "documents")
+    model = secret_scan.train(secret_scan.labelled_samples(docs))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found.kind.isin(*kinds))
+
+    def listed(*kinds: str) -> Column:
+        spans = F.transform(of_kind(*kinds), lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
+
+    patterns = ("assign", "access", "hex")
+    return secret_scan.scan(docs, model).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns],
+        F.sha2(listed(*patterns), 256).alias("base_sha256"),
+        listed(*secret_scan.KINDS).alias("spans"),
+    )
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 80 % of their two-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, MinHash(shingle_words=2))
+
+
+def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, with components in steps of 1/256.
+
+    A component that is not finite becomes null, which keeps its vector out of the search.
+    """
+
+    def quantise(component: Column) -> Column:
+        scaled = component.cast("double") * 256
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantise).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.find_repeats(docs).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("remainder")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
