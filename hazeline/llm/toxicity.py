@@ -50,7 +50,8 @@ def train(
         .toArrow()
     )
     sample = _without_near_copies(sample.sort_by("doc_id"))
-    return fit(Ragged.from_arrow(sample["text"]), sample["toxic"].to_numpy(), training)
+    odds = totals.get(True, 0) / totals.get(False, 1)
+    return fit(Ragged.from_arrow(sample["text"]), sample["toxic"].to_numpy(), training, odds)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -25,13 +25,17 @@ _WINDOWS_AT_ONCE, _LETTERS_AT_ONCE = 512, 1 << 16
 
 @dataclass(frozen=True)
 class Training:
-    """Each of `steps` updates looks at whole texts, so many toxic and so many clean ones."""
+    """Each of `steps` updates looks at whole texts, so many toxic and so many clean ones.
+
+    In each, a share `word_dropout` of the words is known by its characters alone, as a new word is.
+    """
 
     steps: int = 150
     toxic_per_step: int = 8
     clean_per_step: int = 16
     rate: float = 0.02
     embedding_rate: float = 0.1
+    word_dropout: float = 0.5
     seed: int = 0
 
 
@@ -78,9 +82,12 @@ class ToxicityModel:
         return np.tanh(np.hstack([self.word_table.take(features.words, axis=0), spelt]))
 
 
-def fit(texts: Ragged, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
+def fit(
+    texts: Ragged, toxic: np.ndarray, training: Training = Training(), odds: float | None = None
+) -> ToxicityModel:
     """Learn from texts and their boolean labels.
 
+    Training sees more toxic texts than a corpus has. Given its true `odds`, scores allow for that.
     Unless both labels occur among texts with words, the model gives all of those the same score.
     """
     random = np.random.default_rng(training.seed)
@@ -102,15 +109,18 @@ def fit(texts: Ragged, toxic: np.ndarray, training: Training = Training()) -> To
         batch = words.texts.take(rows)
         used, renumbered = np.unique(batch.values, return_inverse=True)
         seen, batch = features.take(used), Ragged(renumbered, batch.offsets)
-        vectors = model.embed(seen)
+        vectors, known = model.embed(seen), random.random(len(used)) >= training.word_dropout
+        vectors[~known, :_WIDTH] = 0
         gradients, of_vectors = _gradients(model, vectors, batch, toxic[rows])
 
         decay = 1 - step / training.steps
         optimiser.step(gradients, training.rate * decay)
         moves = training.embedding_rate * decay * of_vectors * (1 - vectors * vectors)
-        np.subtract.at(model.word_table, seen.words, moves[:, :_WIDTH])
+        np.subtract.at(model.word_table, seen.words[known], moves[known, :_WIDTH])
         per_ngram = np.repeat(_NGRAM_SCALE * moves[:, _WIDTH:], seen.ngrams.lengths, axis=0)
         np.subtract.at(model.ngram_table, seen.ngrams.values, per_ngram)
+    if odds:
+        model.network["bias"] += np.log(odds * training.clean_per_step / training.toxic_per_step)
     return model
 
 
