@@ -45,24 +45,24 @@ def near_duplicate_classes(
     with intermediates(docs.sparkSession) as store:
         sketches = store(convert_column(texts, "text", partial(_sketch, minhash), sketch))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("original")))
-        matched = linkable.join(originals, "digest")
-        members = store(_shared_buckets(matched.where("doc_id = original")))
+        per_set = [F.min("doc_id").alias("original"), F.first("buckets").alias("buckets")]
+        originals = store(linkable.groupBy("digest").agg(*per_set))
+        copies = linkable.join(originals, "digest").select("doc_id", "original")
+        members = store(_shared_buckets(originals))
 
         candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         details = "n_shingles long, signature binary, shingles binary"
         sets = convert_column(candidates.distinct(), "text", partial(_details, minhash), details)
         sets = store(sets)
 
-        links = matched.select("doc_id", "original").union(_leader_links(members, sets, minhash))
-        roots = connected_components(links, store)
+        roots = connected_components(copies.union(_leader_links(members, sets, minhash)), store)
         classes = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         classes = _follow(classes, roots)
         if (tiles := _open_tiles(members, sets, roots, block_shingles, store)) is not None:
             links = tiles.mapInArrow(partial(_search_tiles, minhash), _LINK)
             classes = _follow(classes, connected_components(links, store))
-        kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-        return materialize(classes.select("doc_id", "n_shingles", "component_id", kept.alias("kept")))
+        kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        return materialize(classes.select("doc_id", "n_shingles", "component_id", kept))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -99,9 +99,9 @@ def _unpack(signatures: pa.Array, shingles: pa.Array) -> tuple[np.ndarray, Ragge
     return minima, Ragged.from_arrow(shingles, np.uint64)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of each bucket that holds several documents, with its smallest id as `leader`."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
+    entries = originals.select("original", F.explode("buckets")).toDF("doc_id", "bucket")
     leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id"))
     shared = leaders.where(F.col("leader") < F.col("max(doc_id)")).select("bucket", "leader")
     return entries.join(shared, "bucket")

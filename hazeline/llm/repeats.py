@@ -87,7 +87,7 @@ def _cut(docs: DataFrame, length: int, crowded: int, whole_characters: bool = Fa
         spans = materialize(
             segments.join(_repeats_in_segments(segments, parser, length, crowded, store), "digest")
             .groupBy(_ROW_KEY)
-            .agg(F.flatten(F.collect_list(F.expr("array(offset + start, offset + stop)"))))
+            .agg(F.flatten(F.collect_set(F.expr("array(offset + start, offset + stop)"))))
             .toDF(*_ROW_KEY, "bounds")
         )
     kind = "spans array<struct<start: long, stop: long>>, remainder binary"

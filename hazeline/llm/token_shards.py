@@ -13,7 +13,6 @@ The last four are little-endian unsigned 32-bit integers.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ from hazeline.llm.tokenizer import library_encoder
 from hazeline.schemas import LONG, schema
 from hazeline.session import small_frame
 
+_NO_END = (1 << 63) - 1
 _GRAMMAR_ARRAYS = ("left", "right", "lengths", "symbols")
 SHARD = schema(
     part=LONG,
@@ -84,17 +84,26 @@ def write_shards(
     write_table(ordered.mapInArrow(encode, SHARD), path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The shards, each with its `start` in the whole stream.
+def read_shards(spark: SparkSession, path: str, start: int = 0, stop: int = _NO_END) -> DataFrame:
+    """The shards that hold the stream from `start` up to `stop`, each with its own `start` in it.
 
     The totals that are collected and broadcast are one row for each task that wrote the corpus.
+    Parquet's statistics let the scan skip the files of parts outside the range.
     """
-    shards = spark.read.schema(SHARD).parquet(path)
-    totals = dict(sorted(shards.groupBy("part").sum("n_tokens").collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0))
-    rows = [{"part": part, "start": start} for part, start in starts]
+    shards, rows, before = spark.read.schema(SHARD).parquet(path), [], 0
+    for part, n_tokens in sorted(shards.groupBy("part").sum("n_tokens").collect()):
+        if before < stop and before + n_tokens > start:
+            rows.append({"part": part, "start": before})
+        before += n_tokens
+    wanted = F.col("part").between(rows[0]["part"], rows[-1]["part"]) if rows else F.lit(False)
     parts = F.broadcast(small_frame(spark, rows, schema(part=LONG, start=LONG)))
-    return shards.join(parts, "part").withColumn("start", F.col("start") + F.col("start_in_part"))
+    first, end = F.col("start"), F.col("start") + F.col("n_tokens")
+    return (
+        shards.where(wanted)
+        .join(parts, "part")
+        .withColumn("start", first + F.col("start_in_part"))
+        .where(F.greatest(first, F.lit(start)) < F.least(end, F.lit(stop)))
+    )
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -127,9 +136,7 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
             ids = grammar.extract(start - shard["start"], stop - shard["start"])
             yield pa.record_batch({"start": [max(start, shard["start"])], "ids": [ids.tobytes()]})
 
-    first, end = F.col("start"), F.col("start") + F.col("n_tokens")
-    overlaps = F.greatest(first, F.lit(start)) < F.least(end, F.lit(stop))
-    return read_shards(spark, path).where(overlaps).mapInArrow(extract, "start long, ids binary")
+    return read_shards(spark, path, start, stop).mapInArrow(extract, "start long, ids binary")
 
 
 def _open(batches: Batches) -> Iterator[tuple[dict, Grammar]]:
