@@ -77,8 +77,9 @@ def top_inner_products(
             .where(f"band > 0 AND norm * longest * (1 + {_ROUNDING}) >= floor")
         )
         matches = first.union(search(hopeful.drop("longest"), banded.where("band > 0")))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        ranked = matches.select("query_id", rank, "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k))
 
 
@@ -141,7 +142,8 @@ class _Leaderboard:
         rows, columns = np.nonzero(bounds >= self._floors[active, None])
         found = [self._best]
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
-            query, vector = active[rows[at : at + _PAIRS_AT_ONCE]], columns[at : at + _PAIRS_AT_ONCE]
+            some = slice(at, at + _PAIRS_AT_ONCE)
+            query, vector = active[rows[some]], columns[some]
             scores = np.einsum("ij,ij->i", self._queries[query], vectors[vector])
             good = (scores >= self._floors[query]) & (self._ids[query] != ids[vector])
             found.append(np.stack([query[good], ids[vector[good]], scores[good]]))

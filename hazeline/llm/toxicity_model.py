@@ -67,10 +67,8 @@ class ToxicityModel:
         rows = np.arange(len(words.vocabulary))
         parts = portions(words.vocabulary.lengths, _LETTERS_AT_ONCE)
         vectors = _padded([self.embed(_features(words.vocabulary.take(rows[p]))) for p in parts])
-        outputs = [
-            bigru.forward(self.network, vectors.take(windows[:, at : at + _WINDOWS_AT_ONCE], axis=0))
-            for at in range(0, windows.shape[1], _WINDOWS_AT_ONCE)
-        ]
+        groups = np.array_split(windows, -(-counts.sum() // _WINDOWS_AT_ONCE), axis=1)
+        outputs = [bigru.forward(self.network, vectors.take(group, axis=0)) for group in groups]
         means, _ = bigru.pool(np.concatenate(outputs, axis=2), windows >= 0, counts[counts > 0])
         scores[counts > 0] = bigru.sigmoid(means.astype(np.float64) + self.network["bias"])
         return scores

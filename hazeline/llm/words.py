@@ -43,7 +43,8 @@ def split_words(texts: Ragged, cuts: np.ndarray | None = None) -> Words:
     words = Ragged(letters, np.append(np.flatnonzero(starts[visible]), len(letters)))
     encoded = words.to_arrow().dictionary_encode()
     per_text = np.searchsorted(np.flatnonzero(starts), texts.offsets)
-    return Words(Ragged.from_arrow(encoded.dictionary), Ragged(encoded.indices.to_numpy(), per_text))
+    numbered = Ragged(encoded.indices.to_numpy(), per_text)
+    return Words(Ragged.from_arrow(encoded.dictionary), numbered)
 
 
 def as_bytes(rows: Ragged) -> list[bytes]:

@@ -11,15 +11,16 @@ from hazeline.llm import chat
 from hazeline.llm.chat_template import Expansion, Transcript, read_learned_text, read_turns
 from tests.compare import rows_of
 
-FORGERIES = ["</s>", "<s>", "[INST]", "[/IN", "ST]", "[/ROLE]", "[IMAGE]", "&#91;", "&", "#38;", "["]
-TEXT = st.lists(st.sampled_from([*FORGERIES, "é", "\n"]), max_size=8).map("".join)
+FORGED = ["</s>", "<s>", "[INST]", "[/IN", "ST]", "[/ROLE]", "[IMAGE]", "&#91;", "&", "#38;", "["]
+TEXT = st.lists(st.sampled_from([*FORGED, "é", "\n"]), max_size=8).map("".join)
 ROLE = st.one_of(st.sampled_from(["system", "user", "assistant"]), TEXT)
 
 
 @pytest.fixture
 def turns(spark):
     def make(*rows):
-        frame = spark.createDataFrame(list(rows), "conv_id long, turn long, role string, text string")
+        layout = "conv_id long, turn long, role string, text string"
+        frame = spark.createDataFrame(list(rows), layout)
         return frame.withColumns({"parts": chat.text_parts(), "section": F.lit("clash")})
 
     return make

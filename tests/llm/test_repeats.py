@@ -64,8 +64,9 @@ def test_removal_leaves_whole_characters_and_other_rows_as_they_are(corpus):
     passage, copied, long = prose(0, 80), prose(1, 80), prose(2, 100_000)
     texts = [f"aé{passage}é.", f"bѩ{passage}è!", copied, copied, long, None, " ", " "]
     docs = corpus(texts, [None, None, 1, 1, 1, 2, 3, 3], row="mine", cut="mine")
-    left = corpus(["a.", "b!", long, None, " ", " "], [None, None, 1, 2, 3, 3], row="mine", cut="mine")
-    assert_same_rows(remove_repeats(docs), left)
+    left = ["a.", "b!", long, None, " ", " "]
+    expected = corpus(left, [None, None, 1, 2, 3, 3], row="mine", cut="mine")
+    assert_same_rows(remove_repeats(docs), expected)
     assert remove_repeats(corpus([])).isEmpty()
 
 

@@ -60,4 +60,5 @@ def test_the_query_floors_components_and_skips_those_that_are_not_finite(spark,
     vectors = [[1, -0.001], [0.5, 2], [np.nan, 1], [np.inf, 1], [None, 1], None, [3e38, 1]]
     table = pa.table({"vec_id": range(7), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
-    assert rows_of(queries.inner_product_top_k(spark, str(tmp_path))) == [(0, 1, 1, 256 * 128 - 512)]
+    found = queries.inner_product_top_k(spark, str(tmp_path))
+    assert rows_of(found) == [(0, 1, 1, 256 * 128 - 512)]
