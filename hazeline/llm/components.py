@@ -7,7 +7,7 @@ neighbour comes from an aggregate and is joined back, so no task gathers a neigh
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.frames import Store, materialize
+from hazeline.llm.frames import Store, join_back, materialize
 
 
 def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
@@ -26,14 +26,14 @@ def connected_components(links: DataFrame, store: Store = materialize) -> DataFr
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node in its neighbourhood."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(lowest, "root", "left")
+    moved = join_back(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join_back(edges, _lowest_neighbours(edges), "node")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Intermediate tables that survive lost executors, and samples of bounded size."""
+"""Intermediate tables that survive lost executors, joins that survive skew, and samples."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -46,6 +46,15 @@ def intermediates(spark: SparkSession) -> Iterator[Store]:
         folder.discard()
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. An aggregate
+    is partitioned by its key already and would get none, so it is dealt out anew.
+    """
+    return rows.join(per_key.hint("rebalance"), key, how)
+
+
 def bounded_sample(rows: DataFrame, size: int, lot: Column, total: int) -> DataFrame:
     """At most `size` of the `total` rows: those whose hash `lot` is smallest.
 

@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 from hazeline.llm.arrays import Ragged
 from hazeline.llm.batches import Batches, Columns, by_key, convert_column
 from hazeline.llm.components import connected_components
-from hazeline.llm.frames import Store, intermediates, materialize
+from hazeline.llm.frames import Store, intermediates, join_back, materialize
 from hazeline.llm.minhash import BAND_MASK, MinHash
 
 BLOCK_SHINGLES = 1 << 20
@@ -104,7 +104,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     entries = originals.select("original", F.explode("buckets")).toDF("doc_id", "bucket")
     leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id"))
     shared = leaders.where(F.col("leader") < F.col("max(doc_id)")).select("bucket", "leader")
-    return entries.join(shared, "bucket")
+    return join_back(entries, shared, "bucket")
 
 
 def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
