@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import near_duplicates, packing, quality, repeats, secret_scan
-from hazeline.llm.frames import materialize
+from hazeline.llm.frames import intermediates, materialize
 from hazeline.llm.queries import PACKING_END_ID, read_table
 
 # About fifty short words.
@@ -54,9 +54,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. No documents give no sequences."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with intermediates(spark) as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _recount(docs: DataFrame) -> DataFrame:
