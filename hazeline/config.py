@@ -42,6 +42,7 @@ class Settings:
     history_window: timedelta = timedelta(days=30)
     feed_window: timedelta = timedelta(days=8)
     wind_window: timedelta = timedelta(days=30)
+    export_stale_after: timedelta = timedelta(hours=6)
 
     # A day is archived only if the fleet's readings reach this UTC time of day.
     day_complete_from: time = time(23)
@@ -54,9 +55,11 @@ class Settings:
     min_own_r2: float = 0.3
     min_gas_r2: float = 0.4
     co_usable_max_c: float = 30.7
+    # The tasks that share a forest's training. Its bootstrap samples depend on this number.
+    forest_tasks: int = 8
 
     def __post_init__(self) -> None:
-        for name in ("repair_days", "fetch_tries", "fetch_connections"):
+        for name in ("repair_days", "fetch_tries", "fetch_connections", "forest_tasks"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 

@@ -30,7 +30,10 @@ def pair_with_monitors(
 
 
 def split_chronologically(
-    pairs: DataFrame, settings: Settings = DEFAULTS, usable: Column | None = None
+    pairs: DataFrame,
+    settings: Settings = DEFAULTS,
+    usable: Column | None = None,
+    by: Sequence[str] = ("sn",),
 ) -> DataFrame:
     """Add `is_train`, true for each sensor's earliest pairs and null for those not `usable`.
 
@@ -41,16 +44,16 @@ def split_chronologically(
     # A block lists 168 hours at most, and the window sees one row per block.
     blocks = (
         pairs.where(usable)
-        .groupBy("sn", start_of(timedelta(weeks=1), "hour_utc").alias("week"))
+        .groupBy(*by, start_of(timedelta(weeks=1), "hour_utc").alias("week"))
         .agg(F.sort_array(F.collect_list("hour_utc")).alias("hours"))
     )
-    sensor, size = Window.partitionBy("sn"), F.size("hours")
+    sensor, size = Window.partitionBy(*by), F.size("hours")
     n_train = F.floor(F.sum(size).over(sensor) * settings.train_percent / 100)
     n_earlier = F.sum(size).over(sensor.orderBy("week")) - size
     first_test = F.get("hours", (n_train - n_earlier).cast("int")).alias("first_test")
-    cuts = blocks.select("sn", first_test).where(F.isnotnull("first_test"))
+    cuts = blocks.select(*by, first_test).where(F.isnotnull("first_test"))
     is_train = F.when(usable, F.col("hour_utc") < F.col("first_test"))
-    return pairs.join(cuts, "sn", "left").withColumn("is_train", is_train).drop("first_test")
+    return pairs.join(cuts, list(by), "left").withColumn("is_train", is_train).drop("first_test")
 
 
 def monthly_agreement(pairs: DataFrame) -> DataFrame:

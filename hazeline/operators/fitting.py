@@ -1,15 +1,17 @@
 """Fitting and validating calibration curves on hours paired with a regulatory monitor."""
 
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.stats import all_of
-from hazeline.operators.calibration import O3, PM25, POOL_ID, CurveModel
+from hazeline.functions.stats import all_of, varies
+from hazeline.operators.calibration import MODELS, O3, PM25, POOL_ID, CurveModel
 from hazeline.operators.colocation import split_chronologically
-from hazeline.operators.least_squares import group_moments, least_squares
+from hazeline.operators.least_squares import group_moments, least_squares, pool_moments
+from hazeline.session import freeze
 
 # Nested models: each rung names the channels that it adds to the one before.
 PM25_LADDER = {
@@ -25,28 +27,22 @@ O3_LADDER = {"baseline": ["o3"], "met": ["rh", "temp"], "all_gases": ["co", "no"
 def fit_curves(pairs: DataFrame, model: CurveModel, by: Sequence[str] = ("sn",)) -> DataFrame:
     """One curve per sensor, or one for all pairs if `by` is empty. Ambiguous fits are null."""
     usable = _complete(pairs, model.monitor, *model.weights.values())
-    fitted = F.col("fit.coefficients")
-    return (
-        group_moments(usable, by, F.col(model.monitor), model.inputs())
-        .withColumn("fit", least_squares(F.col("moments"), len(model.weights)))
-        .select(
-            *by,
-            F.col("moments.n").alias("n_coloc_hours"),
-            *[fitted[place].alias(name) for place, name in enumerate(model.coefficients)],
-            F.col("fit.train_r2").alias("insample_r2"),
-        )
-    )
-
-
-def fit_pooled_curve(pairs: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row: the PM2.5 curve of all sensors that are not excluded, every pair weighing alike."""
-    return fit_curves(pairs.join(devices.where("excluded"), "sn", "left_anti"), PM25, by=())
+    if len(model.weights) == 1:
+        return _fit_lines(usable, model, by)
+    return _solve(group_moments(usable, by, F.col(model.monitor), model.inputs()), model, by)
 
 
-def assess_own_curves(
+def own_and_pooled_curves(
     pairs: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Each registered sensor's own PM2.5 curve, and whether to use it or why not."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each registered sensor's own PM2.5 curve with the `decision` on it, and the fleet's curve.
+
+    The fleet's curve weighs every pair of the sensors that are not excluded alike. It follows from
+    the sensors' moments, so the pairs are read once.
+    """
+    usable = _complete(pairs, PM25.monitor, *PM25.weights.values())
+    moments = freeze(group_moments(usable, ["sn"], F.col(PM25.monitor), PM25.inputs()))
+    pooled = pool_moments(moments.join(devices.where("excluded"), "sn", "left_anti"))
     decision = (
         F.when(F.col("excluded"), "excluded")
         .when(F.col("force_pool"), "pool_forced")
@@ -54,8 +50,8 @@ def assess_own_curves(
         .when(F.col("insample_r2") >= settings.min_own_r2, "own")
         .otherwise("pool_weak_fit")
     )
-    fits = devices.join(fit_curves(pairs, PM25), "sn", "left").fillna({"n_coloc_hours": 0})
-    return fits.withColumn("decision", decision)
+    own = devices.join(_solve(moments, PM25, ["sn"]), "sn", "left").fillna({"n_coloc_hours": 0})
+    return own.withColumn("decision", decision), _solve(pooled, PM25, [])
 
 
 def pooled_fallback(
@@ -63,10 +59,11 @@ def pooled_fallback(
 ) -> DataFrame:
     """The PM2.5 coefficients that each registered sensor should get: its own, pooled or none."""
     decision, curve = F.col("decision"), F.struct(*PM25.coefficients)
-    pooled = fit_pooled_curve(pairs, devices).select(curve).scalar()
+    own, fleet = own_and_pooled_curves(pairs, devices, settings)
+    pooled = fleet.select(curve).scalar()
+    chosen = F.when(decision == "own", curve).when(decision != "excluded", pooled)
     return (
-        assess_own_curves(pairs, devices, settings)
-        .withColumn("curve", F.when(decision == "own", curve).when(decision != "excluded", pooled))
+        own.withColumn("curve", chosen)
         .select("sn", "n_coloc_hours", F.col("insample_r2").alias("own_r2"), decision, "curve.*")
     )
 
@@ -87,25 +84,44 @@ def deployable_curves(
             F.lit(model.units).alias("output_units"),
         )
 
-    own = assess_own_curves(pairs, devices, settings).where(F.col("decision") == "own")
+    own, pooled = own_and_pooled_curves(pairs, devices, settings)
     ozone = fit_curves(pairs, O3).where(F.isnotnull("b_intercept"))
     return (
-        lines(own, PM25, F.col("sn"), "per sensor")
-        .unionByName(lines(fit_pooled_curve(pairs, devices), PM25, F.lit(POOL_ID), "whole fleet"))
+        lines(own.where(F.col("decision") == "own"), PM25, F.col("sn"), "per sensor")
+        .unionByName(lines(pooled, PM25, F.lit(POOL_ID), "whole fleet"))
         .unionByName(lines(ozone, O3, F.col("sn"), "per sensor"), allowMissingColumns=True)
     )
 
 
-def holdout_scores(pairs: DataFrame, model: CurveModel, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each sensor's accuracy on its later hours, with a curve fitted on its earlier ones."""
-    usable = _complete(pairs, model.monitor, *model.weights.values())
-    fit = least_squares(F.col("train"), len(model.weights), F.col("test"))
+def holdout_scores(
+    pairs: DataFrame, models: Sequence[CurveModel] = MODELS, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each sensor's accuracy on its later hours, with curves fitted on its earlier ones.
+
+    The pairs are built once, as a row per model, and all models share each later pass. A model with
+    fewer inputs is padded with zeros, which its fit doesn't look at.
+    """
+    inputs = [f"input_{place}" for place in range(max(len(model.weights) for model in models))]
+
+    def case(model: CurveModel) -> Column:
+        values = zip_longest(model.inputs(), inputs, fillvalue=F.lit(0.0))
+        return F.struct(
+            F.lit(model.pollutant).alias("pollutant"),
+            F.col(model.monitor).alias("label"),
+            *[value.alias(name) for value, name in values],
+        )
+
+    def fit(model: CurveModel) -> Column:
+        scores = least_squares(F.col("train"), len(model.weights), F.col("test"))
+        return F.when(F.col("pollutant") == model.pollutant, scores)
+
+    cases = freeze(pairs.select("sn", "hour_utc", F.inline(F.array(*map(case, models)))).dropna())
+    by = ["sn", "pollutant"]
     return (
-        _holdout_moments(usable, F.col(model.monitor), model.inputs(), settings)
-        .withColumn("fit", fit)
+        _holdout_moments(cases, F.col("label"), list(map(F.col, inputs)), settings, by)
+        .withColumn("fit", F.coalesce(*map(fit, models)))
         .select(
-            "sn",
-            F.lit(model.pollutant).alias("pollutant"),
+            *by,
             F.coalesce("train.n", F.lit(0)).alias("n_train"),
             F.coalesce("test.n", F.lit(0)).alias("n_test"),
             "fit.test_r2",
@@ -146,13 +162,39 @@ def _complete(pairs: DataFrame, *columns: str) -> DataFrame:
     return pairs.where(all_of(map(F.isnotnull, columns)))
 
 
+def _solve(groups: DataFrame, model: CurveModel, by: Sequence[str]) -> DataFrame:
+    fitted = F.col("fit.coefficients")
+    return groups.withColumn("fit", least_squares(F.col("moments"), len(model.weights))).select(
+        *by,
+        F.col("moments.n").alias("n_coloc_hours"),
+        *[fitted[place].alias(name) for place, name in enumerate(model.coefficients)],
+        F.col("fit.train_r2").alias("insample_r2"),
+    )
+
+
+def _fit_lines(pairs: DataFrame, model: CurveModel, by: Sequence[str]) -> DataFrame:
+    """Spark's own regression aggregates fit a single input without any Python."""
+    label, (value,) = F.col(model.monitor), model.inputs()
+    fitted = zip((F.regr_intercept, F.regr_slope), model.coefficients)
+    return pairs.groupBy(*by).agg(
+        F.count("*").alias("n_coloc_hours"),
+        *[F.when(varies(value), fit(label, value)).alias(name) for fit, name in fitted],
+        F.when(varies(value) & varies(label), F.regr_r2(label, value)).alias("insample_r2"),
+    )
+
+
 def _holdout_moments(
-    pairs: DataFrame, label: Column, inputs: Sequence[Column], settings: Settings
+    pairs: DataFrame,
+    label: Column,
+    inputs: Sequence[Column],
+    settings: Settings,
+    by: Sequence[str] = ("sn",),
 ) -> DataFrame:
-    """One row per sensor with the moments of its `train` and `test` hours."""
+    """One row per group with the moments of its `train` and `test` hours."""
     is_train, moments = F.col("is_train"), F.col("moments")
-    parts = group_moments(split_chronologically(pairs, settings), ["sn", "is_train"], label, inputs)
-    return parts.groupBy("sn").agg(
+    split = split_chronologically(pairs, settings, by=by)
+    parts = group_moments(split, [*by, "is_train"], label, inputs)
+    return parts.groupBy(*by).agg(
         F.first(F.when(is_train, moments), ignorenulls=True).alias("train"),
         F.first(F.when(~is_train, moments), ignorenulls=True).alias("test"),
     )

@@ -14,17 +14,19 @@ from hazeline.operators.colocation import split_chronologically
 from hazeline.session import freeze
 
 WEATHER = ["rh", "temp"]
-_ROWS_PER_TRAINING_TASK = 250_000
-_MIN_TRAINING_TASKS = 8
 
 
 def forest_calibration(pairs: DataFrame, gas: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair with a random forest's estimate, learnt from the sensors' earlier hours only.
 
     The CO cell breaks down in heat, so its hot hours are neither learnt from nor estimated.
+    A forest averages labels, so holding its estimates to their range only undoes float error.
     """
     estimated = _estimate(pairs, gas, {f"{gas}_cal": _forest()}, settings)
-    return estimated.select("sn", "hour_utc", "subset", gas, f"{gas}_ref", f"{gas}_cal")
+    label, estimate = F.col(f"{gas}_ref"), F.col(f"{gas}_cal")
+    lowest, highest = estimated.where("is_train").agg(F.min(label), F.max(label)).first()
+    held = F.when(estimate < lowest, lowest).when(estimate > highest, highest).otherwise(estimate)
+    return estimated.select("sn", "hour_utc", "subset", gas, label, held.alias(f"{gas}_cal"))
 
 
 def compare_models(pairs: DataFrame, gas: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,10 +69,7 @@ def _forest() -> RandomForestRegressor:
 def _estimate(
     pairs: DataFrame, gas: str, learners: Mapping[str, Estimator], settings: Settings
 ) -> DataFrame:
-    """Add `subset` and one column of estimates per learner, null if there is nothing to learn.
-
-    No model is trusted beyond the labels that it has seen, so estimates are held to their range.
-    """
+    """Add `subset` and one column of estimates per learner, null if there is nothing to learn."""
     label, inputs = f"{gas}_ref", [gas, *WEATHER]
     usable = F.col("temp") <= settings.co_usable_max_c if gas == "co" else None
     subset = F.when(F.col("is_train"), "train").when(~F.col("is_train"), "test").otherwise("hot")
@@ -79,14 +78,12 @@ def _estimate(
     rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
 
     train = rows.where("is_train")
-    n_train, lowest, highest = train.agg(F.count("*"), F.min(label), F.max(label)).first()
-    if not n_train:
+    if train.isEmpty():
         return rows.withColumns({name: F.lit(None).cast("double") for name in learners})
     # Bootstrap samples follow the row order, so a layout fixed by the keys makes fits repeatable.
-    tasks = max(_MIN_TRAINING_TASKS, n_train // _ROWS_PER_TRAINING_TASK)
-    train = train.repartition(tasks, "sn", "hour_utc").sortWithinPartitions("sn", "hour_utc")
+    key = ["sn", "hour_utc"]
+    train = train.repartition(settings.forest_tasks, *key).sortWithinPartitions(key)
     for name, learner in learners.items():
         model = learner.setParams(labelCol=label, predictionCol=name).fit(train)
-        estimate = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
-        rows = model.transform(rows).withColumn(name, F.when(F.isnotnull("is_train"), estimate))
+        rows = model.transform(rows).withColumn(name, F.when(F.isnotnull("is_train"), F.col(name)))
     return rows

@@ -32,13 +32,14 @@ def group_moments(
     variables = [label, *inputs]
     names = [f"variable_{place}" for place in range(len(variables))]
     row = [F.when(varies("value"), F.covar_pop("value", name)).otherwise(0) for name in names]
+    mean = F.when(varies("value"), F.avg("value")).otherwise(F.min("value"))
     # Each row of the matrix is a group of its own. The whole matrix in one aggregate would be too
     # wide for Spark to compile into one loop, and many times slower.
     matrix_rows = (
         rows.select(*keys, *[value.alias(name) for value, name in zip(variables, names)])
         .select("*", F.posexplode(F.array(*names)).alias("place", "value"))
         .groupBy(*keys, "place")
-        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.array(row).alias("row"))
+        .agg(F.count("*").alias("n"), mean.alias("mean"), F.array(row).alias("row"))
     )
     # The list has one entry per variable.
     matrix = F.array_sort(F.collect_list(F.struct("place", "mean", "row")))
@@ -50,6 +51,38 @@ def group_moments(
     return matrix_rows.groupBy(*keys).agg(moments.alias("moments"))
 
 
+def pool_moments(groups: DataFrame) -> DataFrame:
+    """One row with the `moments` of all groups' rows together, from the groups' own moments.
+
+    Means are measured from those of one group, so that no large numbers cancel.
+    """
+    origin = groups.agg(F.min("moments.means")).scalar()
+    width, n = F.size("origin"), F.col("moments.n")
+    row, column = (F.col("cell") / width).cast("int"), F.col("cell") % width
+    down, across = (F.col("moments.means")[at] - F.col("origin")[at] for at in (row, column))
+
+    def mean(value: Column) -> Column:
+        return F.sum(n * value) / F.sum(n)
+
+    cells = (
+        groups.withColumn("origin", origin)
+        .select("*", F.posexplode("moments.covariances").alias("cell", "within"))
+        .groupBy("cell")
+        .agg(
+            F.sum(n).alias("n"),
+            (F.first(F.when(row == 0, F.col("origin")[column])) + mean(across)).alias("mean"),
+            (mean(F.col("within") + down * across) - mean(down) * mean(across)).alias("covariance"),
+        )
+    )
+    matrix = F.array_sort(F.collect_list(F.struct("cell", "mean", "covariance")))
+    moments = F.struct(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+        F.array_compact(matrix["mean"]).alias("means"),
+        matrix["covariance"].alias("covariances"),
+    )
+    return cells.agg(moments.alias("moments"))
+
+
 def least_squares(train: Column, n_inputs: int, test: Column | None = None) -> Column:
     """Fit the label with an intercept on the `train` moments and score it on the `test` moments.
 

@@ -23,12 +23,9 @@ def availability_by_temp(readings: DataFrame) -> DataFrame:
 
     A counter is live on a UTC date if it gave any PM2.5 that date.
     """
-    cells = readings.groupBy("sn", date_of(), F.floor("temp").alias("temp_bin")).agg(
-        F.count("*").alias("n_rows"), F.count("pm25").alias("n_pm25")
-    )
-    live = F.sum("n_pm25").over(Window.partitionBy("sn", "obs_date")) > 0
     return (
-        cells.withColumn("n_live_rows", F.when(live, F.col("n_rows")).otherwise(0))
+        _day_cells(readings, F.floor("temp").alias("temp_bin"))
+        .withColumn("n_live_rows", F.when(F.col("live"), F.col("n_rows")).otherwise(0))
         .where(F.isnotnull("temp_bin"))
         .groupBy("temp_bin")
         .agg(
@@ -41,20 +38,24 @@ def availability_by_temp(readings: DataFrame) -> DataFrame:
     )
 
 
+def warm_counts(readings: DataFrame, from_temp: float) -> DataFrame:
+    """Per temperature from `from_temp` on, the readings of live counters and those with PM2.5."""
+    warm = F.when(F.col("temp") >= from_temp, F.col("temp")).alias("temp")
+    return (
+        _day_cells(readings, warm)
+        .where("live AND temp IS NOT NULL")
+        .groupBy("temp")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_pm25").alias("n_pm25"))
+    )
+
+
 def fit_cutoff_curve(readings: DataFrame, from_temp: float = 45.0) -> DataFrame:
     """A logistic curve of the chance that a live counter reports, fitted to the warm readings.
 
     The readings are reduced once to counts per temperature, and each Newton step aggregates
     those. The estimates are null if the likelihood has no unique finite maximum.
     """
-    live_days = readings.where(F.isnotnull("pm25")).select("sn", date_of()).distinct()
-    counts = freeze(
-        readings.where(F.col("temp") >= from_temp)
-        .select("sn", date_of(), "temp", "pm25")
-        .join(live_days, ["sn", "obs_date"], "left_semi")
-        .groupBy("temp")
-        .agg(F.count("*").alias("n_rows"), F.count("pm25").alias("n_pm25"))
-    )
+    counts = freeze(warm_counts(readings, from_temp))
     sample = _describe(counts)
     result = {"n_rows": sample.n_rows or 0, "n_pm25": sample.n_pm25 or 0}
     if sample.outcomes_overlap:
@@ -71,6 +72,14 @@ def fit_cutoff_curve(readings: DataFrame, from_temp: float = 45.0) -> DataFrame:
     return small_frame(readings.sparkSession, [result], CUTOFF_CURVE)
 
 
+def _day_cells(readings: DataFrame, cell: Column) -> DataFrame:
+    """Counts per sensor, date and `cell`, made before any shuffle, and if that day was `live`."""
+    cells = readings.groupBy("sn", date_of(), cell).agg(
+        F.count("*").alias("n_rows"), F.count("pm25").alias("n_pm25")
+    )
+    return cells.withColumn("live", F.sum("n_pm25").over(Window.partitionBy("sn", "obs_date")) > 0)
+
+
 def _describe(counts: DataFrame) -> Row:
     temp = F.col("temp")
     working = F.when(F.col("n_pm25") > 0, temp)

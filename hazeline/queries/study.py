@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import colocation, fitting, gas_models
-from hazeline.operators.calibration import MODELS, O3, PM25, calibrate
+from hazeline.operators.calibration import O3, PM25, calibrate
 from hazeline.operators.hourly import hourly_qc
 from hazeline.plans.refit import refit_curves
 from hazeline.session import in_parallel
@@ -55,9 +55,7 @@ def fit_pooled_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's PM2.5 and ozone accuracy on the last 30 % of its hours."""
-    pairs = _pairs(Snapshot(spark, data_dir))
-    pm25, o3 = (fitting.holdout_scores(pairs, model) for model in MODELS)
-    return pm25.unionByName(o3)
+    return fitting.holdout_scores(_pairs(Snapshot(spark, data_dir)))
 
 
 def pm25_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:

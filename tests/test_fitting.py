@@ -148,7 +148,7 @@ def test_holdout_scores_equal_scoring_the_test_rows(pairs, model):
         train, test = split(rows)
         scores = score(fit(train, *terms(model)), test, *terms(model))
         expected.append((sn, model.pollutant, len(train), len(test), *scores))
-    assert_close(rows_of(fitting.holdout_scores(pairs[0], model)), expected, TOLERANCE)
+    assert_close(rows_of(fitting.holdout_scores(pairs[0], [model])), expected, TOLERANCE)
 
 
 @pytest.mark.parametrize(

@@ -72,3 +72,14 @@ def test_a_gas_is_deployed_only_if_its_better_model_holds_up(pairs):
         ("random_forest", True, "deploy"),
     ]
     assert rows_of(verdicts.where("gas = 'no2'"), "n_train", "decision") == [(629, "drop")] * 2
+
+
+def test_the_line_is_scored_as_it_is_where_it_leaves_the_training_labels(pairs):
+    hours = F.unix_seconds("hour_utc") / 3600 - at(1).timestamp() / 3600
+    drifting = pairs.withColumn("no2", hours).withColumn("no2_ref", F.least("no2", F.lit(650)))
+    rows = drifting.orderBy("hour_utc").select(F.lit(1), "no2", "rh", "temp", "no2_ref").dropna()
+    train, test = np.split(np.array(rows.collect()), [629])
+    line = np.linalg.lstsq(train[:, :-1], train[:, -1])[0]
+    expected = np.sqrt(np.mean((test[:, :-1] @ line - test[:, -1]) ** 2))
+    linear = compare_models(drifting, "no2").where("model = 'linear'").first()
+    assert linear.test_rmse == pytest.approx(expected, rel=1e-6)

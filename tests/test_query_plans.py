@@ -10,8 +10,10 @@ from hazeline.operators.hourly import hourly_qc
 from hazeline.operators.merge import upsert
 from hazeline.operators.payloads import PROCESSED, parse_pulls, screen
 from hazeline.operators.status import sensor_status
+from hazeline.operators.thermal import warm_counts
 from hazeline.plans.archive import day_reader
 from hazeline.queries.catalogue import snapshot_queries
+from hazeline.session import freeze
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
 WINDOWS_OVER_THE_STORE = [
@@ -85,3 +87,26 @@ def test_readings_are_aggregated_before_any_shuffle_or_window(spark, sample, pla
     plan = plan_of(snapshot_queries()[name](spark, sample))
     assert plan.count("FileScan") == 1
     assert plan.rindex("partial_") > plan.rindex("Exchange") > plan.rindex("Window")
+
+
+def test_the_thermal_fit_aggregates_one_scan_before_any_shuffle(tables, plan_of):
+    plan = plan_of(warm_counts(tables["sensor_data"], 45.0))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 0)
+    assert plan.rindex("partial_") > plan.rindex("Exchange")
+
+
+@pytest.mark.parametrize("name", ["holdout_scores", "fit_pooled_fallback"])
+def test_a_study_joins_the_monitors_once(spark, sample, plan_of, monkeypatch, name):
+    plans = []
+
+    def recording_freeze(rows):
+        plans.append(plan_of(rows))
+        return freeze(rows)
+
+    monkeypatch.setattr("hazeline.operators.fitting.freeze", recording_freeze)
+    plans.append(plan_of(snapshot_queries()[name](spark, sample)))
+    assert len(re.findall(r"Join \[monitor_id", "".join(plans))) == 1
+
+
+def test_ozone_lines_are_fitted_without_python(spark, sample, plan_of):
+    assert "Python" not in plan_of(snapshot_queries()["fit_o3_curves"](spark, sample))
