@@ -25,18 +25,33 @@ def json_records(text: Column, record: StructType) -> Column:
     """The elements of a JSON array as structs, or null unless the whole text is such an array.
 
     One element that is not an object makes Spark give up on the array. Only then is the text
-    parsed again element by element, so that the stray one spoils none of its neighbours.
+    parsed again element by element, so that the stray one spoils none of its neighbours. The
+    record's first field must be text.
     """
-    one_by_one = F.transform(
-        _json_array(text, StringType()), lambda element: F.from_json(element, record, _STRICT_JSON)
-    )
+
+    def parse(element: Column, value: Column) -> Column:
+        # As text, a string that holds JSON looks just like an object.
+        is_string = F.schema_of_variant(value).eqNullSafe("STRING")
+        return F.when(~is_string, F.from_json(element, record, _STRICT_JSON))
+
+    values = F.coalesce(F.try_parse_json(text).try_cast("array<variant>"), F.array())
+    one_by_one = F.zip_with(_json_array(text, StringType()), values, parse)
     return F.coalesce(_json_array(text, record), one_by_one)
 
 
 def _json_array(text: Column, element: DataType) -> Column:
     # At the top level `from_json` wraps a lone object and ignores trailing text. As the first of
-    # two nested arrays the text gets neither favour.
-    pair = F.concat(F.lit("["), text, F.lit(",[]]"))
+    # two nested arrays the text gets neither favour. The second holds a seal, the text's own hash,
+    # so the text can't close the outer array early and pass for both.
+    seal = F.xxhash64(text).cast("string")
+    field = element.names[0] if isinstance(element, StructType) else None
+    sealed = F.format_string(f'{{"{field}":"%s"}}' if field else '"%s"', seal)
+    pair = F.concat(F.lit("["), text, F.lit(",["), sealed, F.lit("]]"))
     parsed = F.from_json(pair, ArrayType(ArrayType(element)), _STRICT_JSON)
+
+    def is_whole(arrays: Column) -> Column:
+        second = F.get(F.get(arrays, 1), 0)
+        return (second[field] if field else second) == seal
+
     # Unlike `when`, `filter` tests the value and returns it with a single evaluation.
-    return F.get(F.filter(F.array(parsed), lambda arrays: F.size(arrays) == 2), 0)[0]
+    return F.get(F.filter(F.array(parsed), is_whole), 0)[0]

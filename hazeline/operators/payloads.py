@@ -52,7 +52,7 @@ def parse_pulls(pulls: DataFrame, fields: KeyPaths) -> DataFrame:
     paths = [("sn",), ("timestamp",), *fields.values()]
     records = json_records(F.col("payload"), _record_type(paths))
     failure = F.when(F.isnull("payload"), UNANSWERED).when(F.isnull("records"), UNREADABLE)
-    last_error = F.when(F.isnull("records"), F.try_element_at("errors", F.lit(-1)))
+    last_error = F.when(F.isnull("records"), F.try_element_at(F.array_compact("errors"), F.lit(-1)))
     request = ["pull_id", "run_at", "pull_date", "failure", "last_error"]
     return (
         pulls.withColumn("records", records)

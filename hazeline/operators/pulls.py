@@ -72,6 +72,7 @@ def number_requests(plan: DataFrame, as_of: datetime, connections: int) -> DataF
 def fetch(requests: DataFrame, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Send each request with retries, giving a pull with its payload and every error met.
 
+    An answer of None is a failed try without a message, and is tried again without a wait.
     A request that keeps failing yields a null payload and the others go on. Write the result
     before using it: every action on it calls the source again.
     """
@@ -96,7 +97,7 @@ def fetch_outcomes(pulls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         "pull_date",
         F.least(F.size("errors") + 1, F.lit(settings.fetch_tries)).alias("attempts"),
         F.isnotnull("payload").alias("fetched"),
-        F.try_element_at("errors", F.lit(-1)).alias("last_error"),
+        F.try_element_at(F.array_compact("errors"), F.lit(-1)).alias("last_error"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
     )
 
@@ -107,11 +108,14 @@ def _try_source(
     errors = []
     for attempt in range(1, tries + 1):
         try:
-            return {"errors": errors, "payload": source(request, attempt)}
-        except SourceError as error:
-            errors.append(error.message)
+            payload = source(request, attempt)
         except Exception as error:
             # Whatever a client library raises, one sensor-day must not fail the whole task.
-            errors.append(f"{type(error).__name__}: {error}")
-        time.sleep(wait * attempt)
+            refused = isinstance(error, SourceError)
+            errors.append(error.message if refused else f"{type(error).__name__}: {error}")
+            time.sleep(wait * attempt)
+            continue
+        if payload is not None:
+            return {"errors": errors, "payload": payload}
+        errors.append(None)
     return {"errors": errors, "payload": None}

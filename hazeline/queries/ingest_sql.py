@@ -50,7 +50,8 @@ INGEST_REJECT_REPORT = f"""
 
 LIST_FAILED_PULLS = f"""
     SELECT feed, pull_id, run_at, sn, pull_date,
-           if(payload IS NULL, 'unanswered', 'unreadable') AS failure, errors[-1] AS last_error
+           if(payload IS NULL, 'unanswered', 'unreadable') AS failure,
+           [error FOR error IN errors IF error IS NOT NULL][-1] AS last_error
     FROM {_ALL_PULLS} WHERE NOT {IS_JSON_ARRAY}"""
 
 INGEST_HEALTH_GATE = f"""

@@ -35,7 +35,6 @@ TABLES = {
 }
 _PULL_TABLES = {PROCESSED.name: "reading_pulls", RAW.name: "wind_pulls"}
 _STORE_TABLES = {PROCESSED.name: "sensor_data", RAW.name: "sensor_wind"}
-_SMALLEST_SPLIT = 4 * 1024 * 1024
 
 
 class Snapshot:
@@ -57,13 +56,11 @@ class Snapshot:
     def pulls(self, feed: Feed) -> DataFrame:
         """A feed's pulls, ready to be parsed on all cores.
 
-        Payloads compress about tenfold, so a table too small for Spark to split still holds
-        seconds of parsing. Only such a table is shuffled.
+        Parsing a payload costs far more than moving it, and a busy sensor's large payloads tend to
+        share a file. The pulls are therefore dealt out by id; filters still reach the scan.
         """
-        name, cores = _PULL_TABLES[feed.name], self.spark.sparkContext.defaultParallelism
-        if self.place(name).size() < cores * _SMALLEST_SPLIT:
-            return self[name].repartition(cores, "pull_id")
-        return self[name]
+        cores = self.spark.sparkContext.defaultParallelism
+        return self[_PULL_TABLES[feed.name]].repartition(cores, "pull_id")
 
     def workspace(self, *feeds: Feed, archive: bool = False) -> Workspace:
         """A scratch workspace with a copy of those feeds' stores and, if asked, of the archive."""

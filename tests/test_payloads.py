@@ -55,9 +55,14 @@ def test_stray_elements_and_misshapen_objects_spoil_nothing_else(make):
     assert parsed_values(make, PROCESSED, records, "pm25") == [None, 1.0, None, None, None, 2.0]
 
 
+def test_a_string_that_holds_json_is_no_record(make):
+    assert parsed_values(make, PROCESSED, ['{"pm25": 9}', {"pm25": 1}], "pm25") == [None, 1.0]
+
+
 def test_a_pull_fails_unless_its_whole_payload_is_one_json_array(make):
     broken = ["", "[", '[{"pm25": 1}, {"pm', "<html>", '{"pm25": 1}', "null", "5", "[] trailing"]
     broken += ["[][]", "[]]", "[],[]", "[{'pm25': 1}]", '[{"pm25": NaN}]', "[{},]"]
+    broken += ['[{"pm25": 1}],[]]<html>', '[7],[]] tail']
     unanswered = pull(None, errors=["a", "b"])
     pulls = make.pulls(pull("[]"), pull(" [{}]\n"), unanswered, *map(pull, broken))
     failures = failed_pulls(parse_pulls(pulls, PROCESSED.fields))

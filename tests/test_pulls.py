@@ -89,3 +89,16 @@ def test_credentials_stay_out_of_a_sources_description():
     # The token is made up for the test.
     source = UrlSource("https://example.org/{sn}/{date}", {"Authorization": "Bearer not-real"})
     assert "not-real" not in repr(source)
+
+
+def test_an_answer_of_none_is_a_failed_try_without_a_message_or_a_wait(make):
+    def source(request, attempt):
+        return "[]" if attempt == int(request["sn"]) else None
+
+    patient = replace(DEFAULTS, retry_wait=timedelta(hours=1))
+    requests = number_requests(pull_plan(make.devices("2", "4"), NOW, 1), NOW, 1)
+    outcomes = fetch_outcomes(fetch(requests, source, patient))
+    assert rows_of(outcomes, "attempts", "fetched", "last_error") == [
+        (2, True, None),
+        (3, False, None),
+    ]
