@@ -37,9 +37,11 @@ def histogram_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures of repetition, and whether it is good enough to keep."""
+    """Each document's basic counts and verdict, followed by the characters that it repeats."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.assess(docs).drop("text")
+    assessed = quality.assess(docs).drop("text")
+    details = [name for name in assessed.columns if name.startswith("dup_")]
+    return assessed.select(*assessed.drop(*details).columns, *details)
 
 
 def recurrent_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,20 +26,24 @@ REPETITION_QUALITY = f"""
                      length(array_to_string(regexp_extract_all(line, {_WORD}), '')) AS chars
               FROM (SELECT doc_id, unnest(string_split(body, chr(10))) AS line FROM texts)
               GROUP BY doc_id, line)
-        WHERE chars > 0 GROUP BY 1)
-    SELECT doc_id, len(words) AS n_words,
-           coalesce(length(array_to_string(words, '')), 0) AS word_chars,
-           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-           coalesce(extra_lines, 0)::BIGINT AS n_dup_lines,
-           coalesce(extra_chars, 0)::BIGINT AS dup_line_chars,
-           coalesce(in_3, 0) AS n_repeat_words, coalesce(in_5, 0)::BIGINT AS dup_5gram_chars,
-           coalesce(in_7, 0)::BIGINT AS dup_7gram_chars,
-           coalesce(in_10, 0)::BIGINT AS dup_10gram_chars,
+        WHERE chars > 0 GROUP BY 1),
+    measured AS (
+        SELECT doc_id, len(words) AS n_words,
+               coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+               len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+               coalesce(extra_lines, 0)::BIGINT AS n_dup_lines, coalesce(in_3, 0) AS n_repeat_words,
+               coalesce(extra_chars, 0)::BIGINT AS dup_line_chars,
+               coalesce(in_5, 0)::BIGINT AS dup_5gram_chars,
+               coalesce(in_7, 0)::BIGINT AS dup_7gram_chars,
+               coalesce(in_10, 0)::BIGINT AS dup_10gram_chars
+        FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN lines USING (doc_id))
+    SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
            n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
            NOT (base_failed OR 4 * n_symbols > n_words OR dup_line_chars > 0.3e0 * word_chars
                 OR dup_5gram_chars > 0.5e0 * word_chars OR dup_7gram_chars > 0.45e0 * word_chars
-                OR dup_10gram_chars > 0.4e0 * word_chars) AS kept
-    FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN lines USING (doc_id)"""
+                OR dup_10gram_chars > 0.4e0 * word_chars) AS kept,
+           dup_line_chars, dup_5gram_chars, dup_7gram_chars, dup_10gram_chars
+    FROM measured"""
 
 MINHASH_NEAR_DUPLICATES = f"""
     WITH RECURSIVE texts AS (
