@@ -25,6 +25,7 @@ from hazeline.queries.catalogue import snapshot_queries
 from hazeline.session import build_session
 from hazeline.sources.curve_file import read_curves
 from hazeline.sources.files import Location
+from hazeline.sources.lease import WriterBusy
 from hazeline.sources.registry import read_devices
 from hazeline.sources.remote import UrlSource
 from hazeline.sources.workspace import Workspace
@@ -37,6 +38,7 @@ AUTHORIZATION_VARIABLE = "HAZELINE_AUTHORIZATION"
 STREAMS = {
     "readings": partial(stores.keep_ingesting, feed=PROCESSED),
     "wind": partial(stores.keep_ingesting, feed=RAW),
+    "deliveries": stores.keep_merging,
     "archive": stores.keep_archiving,
     "first-copy-hours": hours.keep_first_copy_hours,
     "closed-hours": hours.log_closed_hours,
@@ -54,7 +56,7 @@ class UsageError(Exception):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 if a run collected nothing."""
+    """Run one command. The exit status is 1 if a run collected nothing or met another writer."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -63,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except UsageError as error:
         parser.error(str(error))
-    except IngestFailed as error:
+    except (IngestFailed, WriterBusy) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -240,7 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("--inbox", required=True, help="the folder that files land in")
     option("--every", type=_seconds, help="seconds between polls; default: drain and stop")
-    option("--state-partitions", type=_count, help="for the latest, closed-hours and alerts jobs")
+    option("--state-partitions", type=_count, help="for the latest job")
     option("--devices", help="for the history job")
     option("--curves", help="for the history job")
 

@@ -13,6 +13,7 @@ OFFLINE = "offline"
 OPC_DOWN = "opc_down"
 THERMAL_CUTOFF = "thermal_cutoff"
 NO_PM = "no_pm"
+PM_REASONS = (OK, OPC_DOWN, THERMAL_CUTOFF, NO_PM)
 
 # All that a live status depends on: when a sensor last reported, gave PM and was hot.
 EVIDENCE = ["last_seen", "last_pm", "last_hot"]

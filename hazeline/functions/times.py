@@ -53,7 +53,7 @@ def hour_of(column: Column | str = "timestamp") -> Column:
     return start_of(HOUR, column).alias("hour_utc")
 
 
-def next_whole_hour(column: str) -> Column:
+def next_whole_hour(column: Column | str) -> Column:
     """The first whole hour at or after a time."""
     return start_of(HOUR, F.timestamp_micros(F.unix_micros(column) + (micros(HOUR) - 1)))
 

@@ -175,9 +175,13 @@ def compare_calibrations(
 
 
 def calibration_version(curves: DataFrame, devices: DataFrame) -> str:
-    """A label that changes whenever a curve or a flag does."""
+    """A label that changes with the coefficients in use and the flags, and with nothing else."""
+    in_use = [_first_curve(m).dropFields("line_no", "expected_field_r2") for m in MODELS]
+    coefficients = _with_optional_columns(curves).groupBy("sensor_id").agg(*in_use)
+    used = coefficients.toDF("sn", "pm", "o3").dropna(how="all", subset=["pm", "o3"])
+    flagged = devices.where("force_pool OR excluded").select("sn", "force_pool", "excluded")
     row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
-    digest = curves.select(row_hash).union(devices.select(row_hash)).agg(F.bit_xor("hash")).first()
+    digest = used.select(row_hash).union(flagged.select(row_hash)).agg(F.bit_xor("hash")).first()
     return f"PM2.5 and O3 curves {(digest[0] or 0) % 2**64:016x}"
 
 

@@ -6,7 +6,7 @@ a key delivered a billion times costs one row per input task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import date_of
@@ -41,6 +41,31 @@ def upsert(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataF
     return _old_and_new(stored, updates, order).select(*KEY, *merged)
 
 
+def changed_rows(stored: DataFrame, latest: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The rows that applying `latest`, which has one per key, would insert or alter.
+
+    As in `upsert`, a position once held stays. `is_news` is false if only `ingested_at` differs.
+    Columns that only `stored` has are passed on, and are null for a new key.
+    """
+    values = [name for name in latest.columns if name not in key]
+    revisable = [name for name in values if name not in POSITION]
+    held = [name for name in stored.columns if name not in key]
+    is_new = F.isnull("old")
+
+    def differs(names: Sequence[str]) -> Column:
+        return is_new | (F.struct(*names) != F.struct(*[f"old.{name}" for name in names]))
+
+    def merged(name: str) -> Column:
+        if name in revisable:
+            return F.col(name)
+        first = F.col(name) if name in values else None
+        return F.when(is_new, first).otherwise(F.col(f"old.{name}")).alias(name)
+
+    is_news = differs([name for name in revisable if name != "ingested_at"]).alias("is_news")
+    paired = latest.join(stored.select(*key, F.struct(*held).alias("old")), list(key), "left")
+    return paired.where(differs(revisable)).select(*key, *map(merged, held), is_news)
+
+
 def upsert_gains(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:
     """What `upsert` would insert and change in each sensor-day that has an update."""
     old, new = (F.struct(*[f"{side}.{name}" for name in CHANNELS]) for side in ("old", "new"))

@@ -71,10 +71,9 @@ def reporting_sessions(
 
 
 def store_extent(spans: DataFrame) -> DataFrame:
-    """One row: the exact number of readings and sensors, and the first and last time as text."""
+    """One row: the exact number of readings, and the first and last time as text."""
     return spans.agg(
         F.coalesce(F.sum("n_obs"), F.lit(0)).alias("n_records"),
-        F.count_distinct("sn").alias("n_sensors"),
         as_text(F.min("first_obs")).alias("first_obs"),
         as_text(F.max("last_obs")).alias("last_obs"),
     )

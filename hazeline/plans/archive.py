@@ -118,7 +118,7 @@ def restore(store: DayTable, archive: Archive, as_of: datetime) -> int:
 
     def insert(archived: DataFrame) -> int:
         offered = archived.withColumn("ingested_at", instant(as_of))
-        return store.extend_days(archive.dates(), lambda stored: absent_from(stored, offered))
+        return store.insert_absent(archive.dates(), offered)
 
     archive.recover()
     try:
@@ -136,5 +136,5 @@ def restore(store: DayTable, archive: Archive, as_of: datetime) -> int:
 
 
 def restore_if_missing(store: DayTable, archive: Archive, as_of: datetime) -> int:
-    """Rebuild a store that doesn't exist; leave one that does alone."""
+    """Rebuild a store that doesn't exist, or whose restore broke off; leave any other alone."""
     return 0 if store.exists() else restore(store, archive, as_of)

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import date_of
-from hazeline.operators.calibration import calibrate, calibration_coverage, calibration_version
+from hazeline.operators.calibration import (
+    MODELS,
+    calibrate,
+    calibration_coverage,
+    calibration_version,
+)
 from hazeline.operators.hourly import hourly_qc
+from hazeline.plans.ingest import dates_in
 from hazeline.session import in_parallel
 from hazeline.sources.tables import Dates, DayTable
 from hazeline.sources.workspace import Workspace
@@ -27,9 +33,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Refresh:
-    """The dates that were rebuilt, and the version of the calibration that all hours now have."""
+    """The dates rolled up anew, those only recalibrated, and the calibration of all hours."""
 
     dates: set[date]
+    recalibrated: set[date]
     calibration: str
 
 
@@ -38,30 +45,39 @@ def refresh_hourly(
 ) -> Refresh:
     """Bring the labelled, calibrated hours up to date.
 
-    Each date of hours is tagged with a fingerprint of the readings' files, the calibration and
-    the thresholds that it was built from, and is rebuilt when that no longer matches. No job has
-    to remember what it changed, so this also catches up after a crash, a restore or a backfill.
+    Each date of hours is tagged with a fingerprint of the readings and thresholds that it was built
+    from, and is rolled up again when that no longer matches. No job has to remember what it
+    changed, so this also catches up after a crash, a restore or a backfill. New coefficients are
+    applied to the stored means, without reading any minutes.
     """
     readings, hourly = workspace.readings, workspace.hourly
     readings.recover()
-    hourly.recover()
-    versions, calibration, built_from = in_parallel(
-        workspace.spark,
-        readings.day_versions,
-        partial(calibration_version, curves, devices),
-        hourly.tags,
-    )
-    rules = calibration, settings.thermal_limit_c, settings.complete_hour_obs
-    inputs = {day: _fingerprint(files, *rules) for day, files in versions.items()}
-    # Hours of a date that left the store can only be shed by writing the table anew.
-    orphaned = hourly.dates() - inputs.keys()
-    stale = {day for day in inputs if orphaned or built_from.get(day) != inputs[day]}
-    if stale or orphaned:
-        write = hourly.overwrite if orphaned else hourly.replace_days
-        write(calibrate(hourly_qc(readings.read(stale), settings), curves, devices))
-    hourly.tag({day: inputs[day] for day in stale})
-    log.info("rebuilt the hours of %d of %d dates", len(stale), len(inputs))
-    return Refresh(stale, calibration)
+    with hourly.writing():
+        versions, calibration, built_from = in_parallel(
+            workspace.spark,
+            readings.value_versions,
+            partial(calibration_version, curves, devices),
+            hourly.tags,
+        )
+        rules = settings.thermal_limit_c, settings.complete_hour_obs
+        inputs = {day: _fingerprint(files, *rules) for day, files in versions.items()}
+        # Hours of a date that left the store can only be shed by writing the table anew.
+        orphaned = hourly.dates() - inputs.keys()
+        stale = {day for day in inputs if orphaned or built_from.get(day) != inputs[day]}
+
+        # The note is blank while dates differ in their calibration, in case the job stops there.
+        note, recalibrated = hourly.notes / "calibration.json", set()
+        if is_new_calibration := note.read_json().get("version") != calibration:
+            note.write_json({})
+            recalibrated = _recalibrate(hourly, inputs.keys() - stale, curves, devices)
+        if stale or orphaned:
+            write = hourly.overwrite if orphaned else hourly.replace_days
+            write(calibrate(hourly_qc(readings.read(stale), settings), curves, devices))
+        hourly.tag({day: inputs[day] for day in stale | recalibrated})
+        if is_new_calibration:
+            note.write_json({"version": calibration})
+    log.info("of %d dates, %d rolled up, %d recalibrated", *map(len, (inputs, stale, recalibrated)))
+    return Refresh(stale, recalibrated, calibration)
 
 
 def repair_hours(
@@ -75,13 +91,7 @@ def repair_hours(
 
     `summarise` turns whole sensor-days of readings into hours. All other hours stay as they are.
     """
-    fresh = of_sensor_days(summarise(readings.read(dates)), arrivals)
-
-    def swap_in(stored: DataFrame) -> DataFrame:
-        kept = of_sensor_days(stored, arrivals, how="left_anti")
-        return kept.unionByName(fresh, allowMissingColumns=True)
-
-    hourly.rewrite_days(dates, swap_in)
+    hourly.patch(dates, of_sensor_days(summarise(readings.read(dates)), arrivals))
 
 
 def of_sensor_days(hours: DataFrame, arrivals: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -109,5 +119,19 @@ def report_calibration(hours: DataFrame) -> dict[str, float]:
     return coverage
 
 
+def _recalibrate(
+    hourly: DayTable, dates: Dates, curves: DataFrame, devices: DataFrame
+) -> set[date]:
+    """Rewrite those of the dates on which the curves change a value, and return them."""
+    if not dates:
+        return set()
+    values = F.struct(*[model.output for model in MODELS])
+    both = calibrate(hourly.read(dates).withColumn("before", values), curves, devices)
+    changed = dates_in(both.where(values != F.col("before")), "hour_utc")
+    if changed:
+        hourly.rewrite_days(changed, lambda stored: calibrate(stored, curves, devices))
+    return set(changed)
+
+
 def _fingerprint(*parts: object) -> str:
     return hashlib.blake2b(repr(parts).encode(), digest_size=8).hexdigest()

@@ -1,4 +1,7 @@
-"""Bringing pulls and deliveries into the stores. Only the dates that they touch are rewritten."""
+"""Bringing pulls and deliveries into the stores. Only the files that they change are rewritten.
+
+Whichever job first finds a store missing restores it from the archive before it merges.
+"""
 
 import logging
 import uuid
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import date_of, utc
-from hazeline.operators.merge import upsert, upsert_gains
+from hazeline.operators.merge import latest_versions, upsert_gains
 from hazeline.operators.payloads import (
     DEGRADED,
     FATAL,
@@ -23,6 +26,7 @@ from hazeline.operators.payloads import (
     screen,
 )
 from hazeline.operators.pulls import Source, fetch, in_repair_window, number_requests, pull_plan
+from hazeline.plans.archive import restore_if_missing
 from hazeline.schemas import PULLS
 from hazeline.session import cached, freeze, in_parallel
 from hazeline.sources.files import Location
@@ -82,9 +86,14 @@ def pull_repair_window(
 
 
 def ingest_pulls(
-    workspace: Workspace, feed: Feed, pulls: DataFrame, settings: Settings = DEFAULTS
+    workspace: Workspace,
+    feed: Feed,
+    pulls: DataFrame,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
 ) -> IngestReport:
     """Merge the records of pulls into their feed's store. Failed pulls are logged and skipped."""
+    restore_if_missing(workspace.store_of(feed), workspace.archive_of(feed), as_of)
     with cached(parse_pulls(pulls, feed.fields)) as parsed:
         report = _take_stock(parsed, feed)
         _merge_pulls(workspace, feed, parsed, report, settings)
@@ -101,6 +110,7 @@ def backfill(
     """Merge the reading pulls of the last `days` dates and say what each sensor-day gained."""
     store = workspace.readings
     store.recover()
+    restore_if_missing(store, workspace.archive, as_of)
     with cached(parse_pulls(in_repair_window(pulls, as_of, days), PROCESSED.fields)) as parsed:
         report, updates = _take_stock(parsed, PROCESSED), _pulled_updates(parsed, settings)
         gains = freeze(upsert_gains(store.read(report.dates), updates, PULL_ORDER))
@@ -108,19 +118,27 @@ def backfill(
     return gains
 
 
+def ingest_deliveries(
+    workspace: Workspace, deliveries: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
+) -> list[date]:
+    """Merge deliveries into the store of readings and return the dates they touched."""
+    restore_if_missing(workspace.readings, workspace.archive, as_of)
+    return merge_deliveries(workspace.readings, deliveries, settings)
+
+
 def merge_deliveries(
     store: DayTable, deliveries: DataFrame, settings: Settings = DEFAULTS
 ) -> list[date]:
     """Merge flattened readings, however late or repeated, and return the dates they touched."""
     updates = screen(deliveries, settings).withColumnRenamed("delivered_at", "ingested_at")
     dates = dates_in(updates)
-    store.rewrite_days(dates, lambda stored: upsert(stored, updates, DELIVERY_ORDER))
+    _merge(store, dates, updates, DELIVERY_ORDER)
     return dates
 
 
-def dates_in(readings: DataFrame) -> list[date]:
-    """The distinct UTC dates of some readings."""
-    return readings.agg(F.collect_set(date_of())).first()[0]
+def dates_in(rows: DataFrame, time_column: str = "timestamp") -> list[date]:
+    """The distinct UTC dates of some rows."""
+    return rows.agg(F.collect_set(date_of(time_column))).first()[0]
 
 
 def failure_log(workspace: Workspace) -> DataFrame:
@@ -128,6 +146,10 @@ def failure_log(workspace: Workspace) -> DataFrame:
     return workspace.failed_pulls.read().distinct()
 
 
+def _merge(store: DayTable, dates: list[date], updates: DataFrame, order: list[str]) -> None:
+    store.patch(dates, latest_versions(updates.select(*store.schema.names, *order), order))
+
+
 def _take_stock(parsed: DataFrame, feed: Feed) -> IngestReport:
     failed_id = F.when(F.isnotnull("failure"), F.col("pull_id"))
     totals = parsed.agg(
@@ -143,7 +165,7 @@ def _merge_pulls(
 ) -> None:
     def merge() -> None:
         store, updates = workspace.store_of(feed), _pulled_updates(parsed, settings)
-        store.rewrite_days(report.dates, lambda stored: upsert(stored, updates, PULL_ORDER))
+        _merge(store, report.dates, updates, PULL_ORDER)
         log.info("%s feed: %d records merged", feed.name, report.staged_rows)
 
     def log_failures() -> None:

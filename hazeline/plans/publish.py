@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from hazeline.functions.times import utc
 from hazeline.operators.extracts import hourly_history, minute_feed, wind_feed
 from hazeline.operators.spans import store_extent
 from hazeline.operators.status import latest_readings, sensor_status, status_window
+from hazeline.plans.summary import History
 from hazeline.session import in_parallel
 from hazeline.sources.exports import (
     FEED,
@@ -22,6 +23,7 @@ from hazeline.sources.exports import (
     LATEST,
     STATUS,
     WIND_FEED,
+    Artifact,
     ExportFolder,
 )
 from hazeline.sources.tables import DayTable
@@ -36,6 +38,7 @@ def publish_dashboard(
     exports: ExportFolder,
     readings_from: ReadFrom,
     hourly: DayTable,
+    history: History,
     as_of: datetime,
     calibration: str,
     settings: Settings = DEFAULTS,
@@ -43,10 +46,9 @@ def publish_dashboard(
     """Replace the five air-quality files for one `as_of`, then write and return their manifest.
 
     Each file reads only its own window of readings. What needs the whole history, such as when a
-    silent sensor was last seen, comes from the hourly table, which must be up to date.
+    silent sensor was last seen, comes from its summary, which must be up to date.
     """
-    now, hours = utc(as_of), hourly.read()
-    sightings = hours.select("sn", F.col("last_obs").alias("timestamp"))
+    now, sightings = utc(as_of), history.last_seen
     feed = minute_feed(readings_from(now - settings.feed_window), now, settings)
     contents = {
         LATEST: latest_readings(readings_from(now - settings.latest_window), now, settings),
@@ -57,20 +59,12 @@ def publish_dashboard(
         FEED: feed,
         FEED_CSV: feed,
     }
-    writes = [partial(exports.publish, artifact, rows) for artifact, rows in contents.items()]
-    extent, *counts = in_parallel(exports.spark, store_extent(hours).first, *writes)
-    rows = {artifact.name: count for artifact, count in zip(contents, counts)}
-    manifest = {
-        "generated_utc": f"{now:%Y-%m-%dT%H:%M:%SZ}",
-        **extent.asDict(),
-        "calibration": calibration,
-        "feed_rows": rows[FEED.name],
-        "artifacts": list(rows),
-        "rows": rows,
-        "parts": {artifact.name: exports.parts(artifact) for artifact in contents},
-    }
-    exports.write_manifest(manifest)
-    log.info("published rows: %s", rows)
+    totals = store_extent(history.days)
+    extent, n_sensors = in_parallel(exports.spark, totals.first, sightings.count)
+    with exports.publishing(contents, now) as manifest:
+        manifest.update(extent.asDict(), n_sensors=n_sensors, calibration=calibration)
+        manifest["feed_rows"] = manifest["rows"][FEED.name]
+    log.info("published rows: %s", manifest["rows"])
     return manifest
 
 
@@ -78,6 +72,23 @@ def publish_wind(
     exports: ExportFolder, wind: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> int:
     """Replace the wind file and return its number of rows."""
-    count = exports.publish(WIND_FEED, wind_feed(wind, as_of, settings))
+    count = exports.publish(WIND_FEED, wind_feed(wind, as_of, settings), as_of)
     log.info("published %d wind rows", count)
     return count
+
+
+def client_view(exports: ExportFolder, now: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """What a client that knows only the fixed paths finds: each file's age, rows and sensors."""
+
+    def view(artifact: Artifact) -> DataFrame:
+        generated = exports.announcement(artifact)["generated_utc"]
+        age = utc(now) - datetime.fromisoformat(generated)
+        return exports.read(artifact).agg(
+            F.lit(artifact.name).alias("artifact"),
+            F.lit(generated).alias("generated_utc"),
+            F.lit(age > settings.export_stale_after).alias("stale"),
+            F.count("*").alias("n_rows"),
+            F.count_distinct("sn").alias("n_sensors"),
+        )
+
+    return reduce(DataFrame.union, map(view, (LATEST, STATUS, HISTORY, FEED, FEED_CSV, WIND_FEED)))

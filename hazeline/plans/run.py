@@ -4,8 +4,10 @@ Every step works out what is due from what is stored. A run that is repeated cha
 one that was interrupted needs only to be started again.
 """
 
+import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,14 +20,17 @@ from hazeline.operators.payloads import PROCESSED, RAW
 from hazeline.operators.pulls import in_repair_window
 from hazeline.operators.spans import point_spans
 from hazeline.plans.archive import archive_days, restore_if_missing
-from hazeline.plans.hourly import refresh_hourly, report_calibration, report_labels
+from hazeline.plans.hourly import refresh_hourly
 from hazeline.plans.ingest import IngestReport, ingest_pulls
 from hazeline.plans.ledger import record_run
 from hazeline.plans.publish import publish_dashboard, publish_wind
+from hazeline.plans.summary import stored_rows, summarise_history
 from hazeline.session import in_parallel
 from hazeline.sources.exports import FEED, HISTORY, LATEST, STATUS
 from hazeline.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunInputs:
@@ -42,10 +47,13 @@ class RunInputs:
 
 @dataclass(frozen=True)
 class RunSummary:
-    """What the stores, the archive and the dashboard's files hold after a run."""
+    """What the stores, the archive and the dashboard's files hold after a run.
+
+    The two wind figures are None if the wind store couldn't be read or published.
+    """
 
     store_rows: int
-    wind_store_rows: int
+    wind_store_rows: int | None
     n_hours: int
     pm25_cal_hours: int
     o3_cal_hours: int
@@ -55,7 +63,7 @@ class RunSummary:
     status_rows: int
     hourly_rows: int
     feed_rows: int
-    wind_rows: int
+    wind_rows: int | None
 
 
 def run_once(
@@ -64,7 +72,7 @@ def run_once(
     """Ingest the last `settings.repair_days` dates, then calibrate, archive, publish and log.
 
     Raises `IngestFailed`, having published nothing, if the reading pulls gave only failures.
-    Failed wind pulls never stop a run.
+    Nothing that goes wrong with wind stops a run; the wind already stored is published.
     """
     started = time.monotonic()
     require_curve_columns(inputs.curves.columns)
@@ -73,7 +81,7 @@ def run_once(
     air, wind = in_parallel(
         workspace.spark,
         lambda: _process_readings(workspace, inputs, utc(as_of), settings),
-        lambda: _process_wind(workspace, inputs.wind_pulls(), utc(as_of), settings),
+        lambda: _process_wind(workspace, inputs, utc(as_of), settings),
     )
     summary = RunSummary(**air, **wind)
     record_run(workspace.ledger, as_of, ingest, summary.hourly_rows, started)
@@ -84,30 +92,27 @@ def collect_readings(
     workspace: Workspace, pulls: DataFrame, as_of: datetime, settings: Settings = DEFAULTS
 ) -> IngestReport:
     """Rebuild the store from the archive if it was lost, then merge the repair window into it."""
-    restore_if_missing(workspace.readings, workspace.archive, as_of)
     recent = in_repair_window(pulls, as_of, settings.repair_days)
-    return ingest_pulls(workspace, PROCESSED, recent, settings)
+    return ingest_pulls(workspace, PROCESSED, recent, as_of, settings)
 
 
 def _process_readings(
     workspace: Workspace, inputs: RunInputs, now: datetime, settings: Settings
 ) -> dict[str, int]:
     version = refresh_hourly(workspace, inputs.curves, inputs.devices, settings).calibration
-    store, hours = workspace.readings, workspace.hourly.read()
-    archived, manifest, coverage, _ = in_parallel(
+    store, history = workspace.readings, summarise_history(workspace)
+    archived, manifest = in_parallel(
         workspace.spark,
         lambda: archive_days(
-            workspace.archive, hours, store.read, now.date(), settings, dates=store.dates()
+            workspace.archive, history.days, store.read, now.date(), settings, dates=store.dates()
         ),
         lambda: publish_dashboard(
-            workspace.exports, store.read_from, workspace.hourly, now, version, settings
+            workspace.exports, store.read_from, workspace.hourly, history, now, version, settings
         ),
-        lambda: report_calibration(hours),
-        lambda: report_labels(hours),
     )
     return {
         "store_rows": manifest["n_records"],
-        **{name: coverage[name] for name in ("n_hours", "pm25_cal_hours", "o3_cal_hours")},
+        **{name: history.hours[name] for name in ("n_hours", "pm25_cal_hours", "o3_cal_hours")},
         "days_written": len(archived.written),
         "days_skipped": archived.skipped,
         "latest_rows": manifest["rows"][LATEST.name],
@@ -118,17 +123,29 @@ def _process_readings(
 
 
 def _process_wind(
-    workspace: Workspace, pulls: DataFrame, now: datetime, settings: Settings
-) -> dict[str, int]:
+    workspace: Workspace, inputs: RunInputs, now: datetime, settings: Settings
+) -> dict[str, int | None]:
     store, archive = workspace.wind, workspace.wind_archive
-    restore_if_missing(store, archive, now)
-    ingest_pulls(workspace, RAW, in_repair_window(pulls, now, settings.repair_days), settings)
-    stored = store.read()
+    counts = dict.fromkeys(["wind_store_rows", "wind_rows"])
+    with _reported("collecting wind"):
+        restore_if_missing(store, archive, now)
+        pulls = in_repair_window(inputs.wind_pulls(), now, settings.repair_days)
+        ingest_pulls(workspace, RAW, pulls, now, settings)
     if settings.archive_wind:
-        spans = point_spans(stored)
-        archive_days(archive, spans, store.read, now.date(), settings, dates=store.dates())
-    recent = store.read_from(now - settings.wind_window)
-    return {
-        "wind_store_rows": stored.count(),
-        "wind_rows": publish_wind(workspace.exports, recent, now, settings),
-    }
+        with _reported("archiving wind"):
+            spans = point_spans(store.read())
+            archive_days(archive, spans, store.read, now.date(), settings, dates=store.dates())
+    with _reported("publishing wind"):
+        recent = store.read_from(now - settings.wind_window)
+        counts["wind_rows"] = publish_wind(workspace.exports, recent, now, settings)
+        counts["wind_store_rows"] = stored_rows(store)
+    return counts
+
+
+@contextmanager
+def _reported(step: str) -> Iterator[None]:
+    """Log the failure of a step that the run can do without."""
+    try:
+        yield
+    except Exception:
+        log.exception("%s failed; the run goes on", step)

@@ -3,6 +3,7 @@
 from hazeline.queries.common_sql import (
     AS_OF,
     CHANNELS,
+    RESTORED_STORE,
     TODAY,
     records,
     store_days,
@@ -10,7 +11,6 @@ from hazeline.queries.common_sql import (
 )
 
 _FIELDS = f"geo_lat, geo_lon, {CHANNELS}"
-_RESTORED = f"(SELECT * REPLACE ({AS_OF} AS ingested_at) FROM archive_rows)"
 _SIDE_BY_SIDE = f"""(
     SELECT timestamp::DATE AS obs_date, in_store, in_archive
     FROM (SELECT sn, timestamp, [{_FIELDS}] AS in_store FROM sensor_data)
@@ -24,10 +24,11 @@ ARCHIVE_DAY_INVENTORY = f"""
 
 RESTORE_FROM_ARCHIVE = f"""
     SELECT DISTINCT ON (sn, timestamp) *
-    FROM (SELECT *, false AS restored FROM sensor_data UNION ALL SELECT *, true FROM {_RESTORED})
+    FROM (SELECT *, false AS restored FROM sensor_data
+          UNION ALL SELECT *, true FROM {RESTORED_STORE})
     ORDER BY restored"""
 
-COLD_START_RUN = f"SELECT * FROM {with_reading_pulls(_RESTORED, days=3)}"
+COLD_START_RUN = f"SELECT * FROM {with_reading_pulls(RESTORED_STORE, days=3)}"
 
 ARCHIVE_AND_RESTORE_WIND = f"""
     SELECT * REPLACE ({AS_OF} AS ingested_at) FROM sensor_wind

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import date_of
-from hazeline.operators import calibration
+from hazeline.operators import calibration, daily
 from hazeline.operators.hourly import hourly_qc, hourly_rollup
+from hazeline.operators.merge import absent_from
 from hazeline.operators.payloads import PROCESSED
 from hazeline.plans.hourly import refresh_hourly, report_calibration
 from hazeline.plans.run import collect_readings
@@ -78,3 +79,12 @@ def recalibrate_after_curve_revision(spark: SparkSession, data_dir: str) -> Data
     revised = calibration.latest_revisions(deployed)
     hours = hourly_rollup(tables["sensor_data"])
     return calibration.compare_calibrations(hours, deployed, revised, tables["devices"])
+
+
+def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean PM2.5 and peak eight-hour ozone over the store and the archive together."""
+    tables = Snapshot(spark, data_dir)
+    stored = tables["sensor_data"]
+    hours = hourly_rollup(stored.unionByName(absent_from(stored, tables["archive_rows"])))
+    calibrated = calibration.calibrate(hours, tables["calibration_curves"], tables["devices"])
+    return daily.daily_air_quality(calibrated)

@@ -1,6 +1,6 @@
 """The results of the calibration queries, stated in DuckDB SQL."""
 
-from hazeline.queries.common_sql import calibrated, labelled_hours, records, with_reading_pulls
+from hazeline.queries.common_sql import calibrated, labelled_hours, with_reading_pulls
 
 _HOURS = labelled_hours("sensor_data")
 
@@ -40,11 +40,15 @@ _COVERAGE = """
 
 CALIBRATION_COVERAGE = f"SELECT {_COVERAGE} FROM {calibrated(_HOURS)}"
 
+_MERGED = with_reading_pulls("sensor_data", days=3)
+
 REFRESH_CHANGED_HOURS = f"""
-    SELECT hour_utc::DATE AS obs_date, {_COVERAGE}, bool_or(pulled IS NOT NULL) AS rebuilt
-    FROM {calibrated(labelled_hours(with_reading_pulls("sensor_data", days=3)))}
-    LEFT JOIN (SELECT DISTINCT timestamp::DATE AS pulled FROM {records("reading_pulls", {}, 3)})
-      ON pulled = hour_utc::DATE
+    SELECT hour_utc::DATE AS obs_date, {_COVERAGE}, bool_or(changed IS NOT NULL) AS rebuilt
+    FROM {calibrated(labelled_hours(_MERGED))}
+    LEFT JOIN (SELECT DISTINCT timestamp::DATE AS changed
+               FROM (SELECT * EXCLUDE (ingested_at) FROM {_MERGED}
+                     EXCEPT SELECT * EXCLUDE (ingested_at) FROM sensor_data))
+      ON changed = hour_utc::DATE
     GROUP BY 1"""
 
 RECALIBRATE_AFTER_CURVE_REVISION = f"""
@@ -57,3 +61,23 @@ RECALIBRATE_AFTER_CURVE_REVISION = f"""
           FROM {calibrated(_HOURS, line="min")} deployed
           JOIN {calibrated(_HOURS, line="max")} revised USING (sn, hour_utc))
     GROUP BY 1, 2"""
+
+_WHOLE_RECORD = """(
+    SELECT * FROM sensor_data
+    UNION ALL SELECT * FROM archive_rows ANTI JOIN sensor_data USING (sn, timestamp))"""
+
+DAILY_AIR_QUALITY = f"""
+    WITH counted AS (
+        SELECT sn, hour_utc::TIMESTAMP - INTERVAL 7 HOUR AS local_hour, pm25_cal, o3_cal
+        FROM {calibrated(labelled_hours(_WHOLE_RECORD))} WHERE n_obs >= 45),
+    days AS (
+        SELECT sn, local_hour::DATE AS local_date, count(pm25_cal) AS pm25_hours,
+               avg(pm25_cal) AS pm25_mean, pm25_hours >= 18 AS pm25_complete
+        FROM counted GROUP BY 1, 2),
+    windows AS (
+        SELECT sn, local_date, avg(o3_cal) AS o3
+        FROM (SELECT sn, local_date, local_date + to_hours(unnest(range(24))) AS start FROM days)
+        JOIN counted USING (sn) WHERE local_hour BETWEEN start AND start + INTERVAL 7 HOUR
+        GROUP BY sn, local_date, start HAVING count(o3_cal) >= 6)
+    SELECT days.*, count(o3) AS o3_windows, max(o3) AS o3_max_8h
+    FROM days LEFT JOIN windows USING (sn, local_date) GROUP BY ALL"""

@@ -68,6 +68,7 @@ def merged(store: str, updates: str, stamp: str, order: str, values: str = CHANN
 
 SCREENED_DELIVERIES = screened("reading_deliveries", pm1=1000, pm25=1000, pm10=1000)
 EMPTY_STORE = "(SELECT * FROM sensor_data WHERE false)"
+RESTORED_STORE = f"(SELECT * REPLACE ({AS_OF} AS ingested_at) FROM archive_rows)"
 
 
 def with_reading_pulls(store: str, days: int | None) -> str:

@@ -19,7 +19,7 @@ from hazeline.operators.payloads import (
     rejects,
 )
 from hazeline.operators.pulls import in_repair_window, pull_plan, pull_progress
-from hazeline.plans.ingest import backfill, ingest_pulls, merge_deliveries
+from hazeline.plans.ingest import backfill, ingest_deliveries, ingest_pulls
 from hazeline.plans.ledger import record_landed_runs
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from hazeline.sources.workspace import Workspace
@@ -93,12 +93,14 @@ def backfill_run(
     return backfill(tables.workspace(PROCESSED), tables.pulls(PROCESSED), as_of, days)
 
 
-def upsert_reading_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_reading_deliveries(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """The store of readings after all deliveries are merged."""
     tables = Snapshot(spark, data_dir)
-    store = tables.workspace(PROCESSED).readings
-    merge_deliveries(store, tables["reading_deliveries"])
-    return store.read()
+    workspace = tables.workspace(PROCESSED)
+    ingest_deliveries(workspace, tables["reading_deliveries"], as_of)
+    return workspace.readings.read()
 
 
 def append_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +134,5 @@ def for_both_feeds(tables: Snapshot, report: Callable[[DataFrame, Feed], DataFra
 
 def _ingest_window(tables: Snapshot, feed: Feed, as_of: datetime, days: int) -> DataFrame:
     workspace = tables.workspace(feed)
-    ingest_pulls(workspace, feed, in_repair_window(tables.pulls(feed), as_of, days))
+    ingest_pulls(workspace, feed, in_repair_window(tables.pulls(feed), as_of, days), as_of)
     return workspace.store_of(feed).read()

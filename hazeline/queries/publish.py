@@ -12,6 +12,7 @@ from hazeline.operators.extracts import hourly_history, minute_feed
 from hazeline.operators.hourly import hourly_qc, recent_hourly_qc
 from hazeline.operators.status import latest_readings, sensor_status
 from hazeline.plans.publish import publish_dashboard, publish_wind
+from hazeline.plans.summary import summarise_history
 from hazeline.sources.exports import FEED, FEED_CSV, HISTORY, LATEST, STATUS, WIND_FEED, Artifact
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from hazeline.sources.workspace import Workspace
@@ -21,14 +22,16 @@ def publish_latest_readings(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """`latest.csv`: the newest reading of each sensor heard from in the last 12 hours."""
-    return _published(LATEST, latest_readings(Snapshot(spark, data_dir)["sensor_data"], as_of))
+    readings = Snapshot(spark, data_dir)["sensor_data"]
+    return _published(LATEST, latest_readings(readings, as_of), as_of)
 
 
 def publish_sensor_status(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """`status.csv`: each sensor's live status and the evidence for it."""
-    return _published(STATUS, sensor_status(Snapshot(spark, data_dir)["sensor_data"], as_of))
+    readings = Snapshot(spark, data_dir)["sensor_data"]
+    return _published(STATUS, sensor_status(readings, as_of), as_of)
 
 
 def publish_hourly_history(
@@ -38,21 +41,23 @@ def publish_hourly_history(
     tables = Snapshot(spark, data_dir)
     hours = recent_hourly_qc(tables["sensor_data"], as_of, DEFAULTS.history_window)
     calibrated = calibrate(hours, tables["calibration_curves"], tables["devices"])
-    return _published(HISTORY, hourly_history(calibrated, as_of))
+    return _published(HISTORY, hourly_history(calibrated, as_of), as_of)
 
 
 def publish_minute_feed(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """`app_feed.parquet`: eight days of readings with typed timestamps."""
-    return _published(FEED, minute_feed(Snapshot(spark, data_dir)["sensor_data"], as_of))
+    readings = Snapshot(spark, data_dir)["sensor_data"]
+    return _published(FEED, minute_feed(readings, as_of), as_of)
 
 
 def publish_minute_feed_csv(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """`app_feed.csv.gz`: the same eight days for clients that can't read Parquet."""
-    return _published(FEED_CSV, minute_feed(Snapshot(spark, data_dir)["sensor_data"], as_of))
+    readings = Snapshot(spark, data_dir)["sensor_data"]
+    return _published(FEED_CSV, minute_feed(readings, as_of), as_of)
 
 
 def publish_wind_feed(
@@ -69,20 +74,27 @@ def publish_dashboard_bundle(
 ) -> DataFrame:
     """`manifest.json`, written after the five air-quality files that it describes."""
     tables, workspace = Snapshot(spark, data_dir), Workspace.scratch(spark)
-    readings = tables["sensor_data"]
+    publish_edition(workspace, tables, tables["sensor_data"], as_of)
+    return workspace.exports.read_manifest()
+
+
+def publish_edition(
+    workspace: Workspace, tables: Snapshot, readings: DataFrame, as_of: datetime
+) -> None:
+    """Build the hours of readings that aren't in a store, and publish the air-quality files."""
     curves, devices = tables["calibration_curves"], tables["devices"]
     workspace.hourly.overwrite(calibrate(hourly_qc(readings), curves, devices))
     publish_dashboard(
         workspace.exports,
         lambda start: readings.where(F.col("timestamp") >= instant(start)),
         workspace.hourly,
+        summarise_history(workspace),
         as_of,
         calibration_version(curves, devices),
     )
-    return workspace.exports.read_manifest()
 
 
-def _published(artifact: Artifact, rows: DataFrame) -> DataFrame:
+def _published(artifact: Artifact, rows: DataFrame, as_of: datetime) -> DataFrame:
     exports = Workspace.scratch(rows.sparkSession).exports
-    exports.publish(artifact, rows)
+    exports.publish(artifact, rows, as_of)
     return exports.read(artifact)

@@ -4,11 +4,16 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.functions.times import instant
 from hazeline.operators.payloads import PROCESSED, RAW, Feed
 from hazeline.plans.archive import archived_days
+from hazeline.plans.ingest import backfill
+from hazeline.queries.ingest import BACKFILL_DAYS
 from hazeline.queries.quality import ROLLUP_COLUMNS
+from hazeline.session import in_parallel
 from hazeline.sources.exports import HISTORY
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 from hazeline.sources.workspace import Workspace
@@ -67,10 +72,20 @@ def stream_sensor_status(
     return workspace.status.read().select("sn", "last_seen", "status")
 
 
-def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_changes(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """An alert for each hour at which a sensor's status changed, by what was delivered by then."""
-    tables = Snapshot(spark, data_dir)
-    return _deliver(tables, tables.workspace(), alerts.log_status_changes).status_changes.read()
+    tables, workspace = Snapshot(spark, data_dir), Workspace.scratch(spark)
+
+    def replayed_time() -> datetime:
+        """When the next recorded delivery is due, or `as_of` after the last."""
+        landed = spark.read.parquet((workspace.root / "inbox").path).agg(F.max("delivery_id"))
+        waiting = tables["reading_deliveries"].where(F.col("delivery_id") > landed.scalar())
+        return waiting.agg(F.least(F.min("delivered_at"), instant(as_of))).toArrow()[0][0].as_py()
+
+    _deliver(tables, workspace, alerts.log_status_changes, replayed_time)
+    return workspace.status_changes.read()
 
 
 def stream_latest_readings(
@@ -98,6 +113,25 @@ def stream_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archived_days(workspace.archive)
 
 
+def restore_before_ingest(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The store that a backfill, or else a stream, leaves if it is the first to find it lost."""
+    tables = Snapshot(spark, data_dir)
+
+    def by_backfill() -> DataFrame:
+        workspace = tables.workspace(archive=True)
+        backfill(workspace, tables.pulls(PROCESSED), as_of, BACKFILL_DAYS)
+        return workspace.readings.read().select(F.lit("backfill").alias("route"), "*")
+
+    def by_stream() -> DataFrame:
+        workspace = tables.workspace(archive=True)
+        _deliver(tables, workspace, stores.keep_merging, lambda: as_of)
+        return workspace.readings.read().select(F.lit("stream").alias("route"), "*")
+
+    return DataFrame.union(*in_parallel(spark, by_backfill, by_stream))
+
+
 def _ingested(tables: Snapshot, feed: Feed) -> DataFrame:
     workspace = tables.workspace(feed)
     replay(

@@ -3,6 +3,7 @@
 from hazeline.queries.common_sql import (
     AS_OF,
     EMPTY_STORE,
+    RESTORED_STORE,
     SCREENED_DELIVERIES,
     hourly_history,
     labelled_hours,
@@ -25,14 +26,9 @@ STREAM_INGEST_WIND = f"SELECT * FROM {with_wind_pulls(days=None)}"
 
 STREAM_HOURLY_ROLLUP = f"SELECT {_ROLLUP} FROM {labelled_hours(_FIRST_COPIES)}"
 
-_BELIEVABLE = f"""(
-    SELECT DISTINCT ON (sn, timestamp) * FROM {SCREENED_DELIVERIES}
-    WHERE delivered_at BETWEEN timestamp - INTERVAL 24 HOUR AND timestamp + INTERVAL 72 HOUR
-    ORDER BY delivery_id)"""
-
 STREAM_CLOSED_HOURS = f"""
-    SELECT {_ROLLUP} FROM {labelled_hours(_BELIEVABLE)}
-    WHERE hour_utc + INTERVAL 97 HOUR <= (SELECT max(timestamp) FROM {_BELIEVABLE})"""
+    {STREAM_HOURLY_ROLLUP}
+    WHERE hour_utc + INTERVAL 73 HOUR <= (SELECT max(delivered_at) FROM reading_deliveries)"""
 
 STREAM_HOURLY_QC_WITH_REVISIONS = f"""
     SELECT {_ROLLUP}, pm_status, hour_complete FROM {labelled_hours(_DELIVERED)}"""
@@ -46,8 +42,7 @@ STREAM_SENSOR_STATUS = f"""
 STREAM_STATUS_CHANGES = f"""
     WITH ticks AS (
         SELECT unnest(generate_series(date_trunc('hour', min(delivered_at)),
-                                      max(delivered_at) - INTERVAL 15 MINUTE,
-                                      INTERVAL 1 HOUR)) AS changed_at
+                                      {AS_OF}, INTERVAL 1 HOUR)) AS changed_at
         FROM {SCREENED_DELIVERIES})
     SELECT sn, changed_at,
            lag(status, 1, 'offline') OVER (PARTITION BY sn ORDER BY changed_at) AS previous_status,
@@ -79,3 +74,7 @@ STREAM_DAILY_ARCHIVE = f"""
     FROM {with_deliveries("sensor_data")}
     WHERE timestamp::DATE < (SELECT max(delivered_at)::DATE FROM reading_deliveries)
     GROUP BY 1 HAVING hour(last_obs) = 23"""
+
+RESTORE_BEFORE_INGEST = f"""
+    SELECT 'backfill' AS route, * FROM {with_reading_pulls(RESTORED_STORE, days=14)}
+    UNION ALL SELECT 'stream', * FROM {with_deliveries(RESTORED_STORE)}"""

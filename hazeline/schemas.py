@@ -83,6 +83,8 @@ HOURLY = schema(
     o3_cal=DOUBLE,
 )
 
+SIGHTINGS = schema(sn=STRING, timestamp=TIMESTAMP)
+
 SPANS = schema(sn=STRING, first_obs=TIMESTAMP, last_obs=TIMESTAMP, n_obs=LONG)
 
 SESSIONS = schema(

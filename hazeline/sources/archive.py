@@ -1,6 +1,7 @@
 """The durable copy of the readings: finished days as sorted zstd Parquet, by year and date."""
 
 from datetime import date
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.schemas import BOOLEAN, DATE, KEY, LONG, STRING, TIMESTAMP, schema
-from hazeline.session import small_frame
+from hazeline.session import in_parallel, small_frame
 from hazeline.sources.files import Location
 from hazeline.sources.tables import Dates, DayTable, file_id
 
 ROW_COUNTS = schema(obs_date=DATE, n_rows=LONG)
 AUDIT = schema(file_date=DATE, file_state=STRING, n_rows=LONG, n_sensors=LONG, last_obs=TIMESTAMP)
 
-# A Parquet file without rows is only a footer, so a larger file that yields none is damaged.
-_LARGEST_EMPTY_FILE = 64 * 1024
+_SOUND_ROWS = "sound_rows"
 
 
 class Archive(DayTable):
@@ -38,69 +38,71 @@ class Archive(DayTable):
         return self._scan(self._places(dates), ignoreCorruptFiles=True)
 
     def row_counts(self, dates: Dates | None = None) -> DataFrame:
-        """Rows per archived day by the files' footers; null if a file of the day is unreadable."""
+        """Rows per archived day; null if any part of the day can't be decoded.
+
+        A day is decoded once for each version of its files, and again by every `audit`.
+        """
         days = self.dates() if dates is None else self.dates().intersection(dates)
-        # Spark doesn't list files of zero bytes, so the days themselves come from folder names.
-        named = small_frame(self.spark, [{"obs_date": day} for day in days], ROW_COUNTS)
-        if not days:
-            return named
-        with_rows = self.salvage(days).groupBy(file_id()).agg(F.count("*").alias("n_rows"))
-        # To Spark's scan, a file without rows looks just like a damaged one.
-        without_rows = (
-            self._files(days)
-            .where(F.col("length") <= _LARGEST_EMPTY_FILE)
-            .select(file_id(), "content")
-            .where(F.arrow_udf(_are_empty_parquet_files, BOOLEAN)("content"))
-            .select("file_id", F.lit(0).alias("n_rows"))
-        )
-        all_opened = F.count("n_rows") == F.count("file_id")
-        return (
-            self._file_dates(days)
-            .join(with_rows.unionByName(without_rows), "file_id", "left")
-            .unionByName(named, allowMissingColumns=True)
-            .groupBy("obs_date")
-            .agg(F.when(all_opened, F.sum("n_rows")).alias("n_rows"))
-        )
+        sound = self.per_day(_SOUND_ROWS, lambda stale: _counts(self._sound_days(stale)), days)
+        rows = [{"obs_date": day, "n_rows": sound.get(day)} for day in days]
+        return small_frame(self.spark, rows, ROW_COUNTS)
 
     def audit(self) -> DataFrame:
         """One row per calendar date of the archive's span: absent, unreadable or readable.
 
-        Every column is decoded, which also finds damage behind an intact footer.
+        Every column is decoded, which also finds damage behind an intact footer. The outcome is
+        noted beside the archive, so that the next archive job replaces what has decayed.
         """
-        days = self.dates()
-        if not days:
-            return small_frame(self.spark, [], AUDIT)
-        calendar = self.spark.range(1).select(
-            F.explode(F.sequence(F.lit(min(days)), F.lit(max(days)))).alias("obs_date")
-        )
-        readable = F.col("n_rows") == F.coalesce("n_decoded", F.lit(0))
-        state = F.when(readable, "readable").when(F.col("listed"), "unreadable").otherwise("absent")
-        return (
-            calendar.join(self.row_counts().withColumn("listed", F.lit(True)), "obs_date", "left")
-            .join(self._decoded(days), "obs_date", "left")
-            .fillna({"n_sensors": 0})
-            .select(
-                F.col("obs_date").alias("file_date"),
-                state.alias("file_state"),
-                *[F.when(readable, F.col(name)).alias(name) for name in AUDIT.names[2:]],
-            )
+        days, rows = self.dates(), []
+        if days:
+            sound = self._sound_days(days)
+            self.per_day(_SOUND_ROWS, lambda _: _counts(sound), afresh=True)
+            calendar = range(min(days).toordinal(), max(days).toordinal() + 1)
+            for day in map(date.fromordinal, calendar):
+                state = "readable" if day in sound else "unreadable" if day in days else "absent"
+                rows.append({"file_date": day, "file_state": state, **sound.get(day, {})})
+        return small_frame(self.spark, rows, AUDIT)
+
+    def _sound_days(self, days: Dates) -> dict[date, dict[str, Any]]:
+        """Rows, sensors and last reading of each day whose files give all that they promise."""
+        promised = self.salvage(days).groupBy(file_id()).count()
+        silent = F.collect_list(F.when(F.isnull("count"), F.col("path")))
+        footers = self._file_dates(days).join(promised, "file_id", "left").groupBy("obs_date")
+        claims, decoded = in_parallel(
+            self.spark, footers.agg(F.sum("count"), silent).collect, lambda: self._decoded(days)
         )
+        empty = self._empty_files([path for *_, paths in claims for path in paths])
+        found = {day: decoded.get(day, {"n_rows": 0, "n_sensors": 0}) for day, *_ in claims}
+        return {
+            day: found[day]
+            for day, n_rows, paths in claims
+            if found[day]["n_rows"] == (n_rows or 0) and empty.issuperset(paths)
+        }
 
-    def _decoded(self, days: Dates) -> DataFrame:
+    def _decoded(self, days: Dates) -> dict[date, dict[str, Any]]:
         """Per day, the rows, sensors and last reading that decoding all columns gives."""
         fullest_column = F.greatest(*map(F.count, self.schema.names))
-        return (
+        totals = (
             self.salvage(days)
             .groupBy(file_id(), "sn")
-            .agg(fullest_column.alias("n_decoded"), F.max("timestamp").alias("last_obs"))
+            .agg(fullest_column.alias("n_rows"), F.max("timestamp").alias("last_obs"))
             .join(self._file_dates(days), "file_id")
             .groupBy("obs_date")
             .agg(
-                F.sum("n_decoded").alias("n_decoded"),
+                F.sum("n_rows").alias("n_rows"),
                 F.count_distinct("sn").alias("n_sensors"),
                 F.max("last_obs").alias("last_obs"),
             )
         )
+        return {day.pop("obs_date"): day for day in totals.toArrow().to_pylist()}
+
+    def _empty_files(self, paths: list[str]) -> set[str]:
+        """To Spark's scan a file without rows looks like a damaged one, so executors open each."""
+        if not paths:
+            return set()
+        files = self.spark.read.format("binaryFile").load(paths)
+        empty = files.where(F.arrow_udf(_are_empty_parquet_files, BOOLEAN)("content"))
+        return {file.path for file in empty.select("path").collect()}
 
     def _days(self) -> dict[date, Location]:
         files = self.folder.glob("[0-9][0-9][0-9][0-9]/????-??-??.parquet")
@@ -114,6 +116,10 @@ class Archive(DayTable):
         return {"year": F.year(self.time_column), **super()._folder_columns()}
 
 
+def _counts(days: dict[date, dict[str, Any]]) -> dict[date, int]:
+    return {day: figures["n_rows"] for day, figures in days.items()}
+
+
 def _are_empty_parquet_files(contents: pa.Array) -> pa.Array:
     def is_empty(content: pa.Scalar) -> bool:
         try:

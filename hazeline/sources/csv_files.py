@@ -13,16 +13,16 @@ _DIALECT = {
 }
 
 
-def write_csv(writer: DataFrameWriter, path: str, null: str = "") -> None:
-    """Write a folder of CSV parts, compressed if its name ends in `.gz`."""
-    compression = "gzip" if path.endswith(".gz") else "none"
+def write_csv(writer: DataFrameWriter, path: str, null: str = "", gzip: bool = False) -> None:
+    """Write a folder of CSV parts, compressed if asked or if its name ends in `.gz`."""
+    compression = "gzip" if gzip or path.endswith(".gz") else "none"
     writer.csv(path, nullValue=null, compression=compression, **_DIALECT)
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: StructType | None, null: str = ""
+    spark: SparkSession, path: str | list[str], columns: StructType | None, null: str = ""
 ) -> DataFrame:
-    """Read a file or a folder of parts. A cell that doesn't fit its type is an error."""
+    """Read files or a folder of parts. A cell that doesn't fit its type is an error."""
     reader = spark.read.options(nullValue=null, multiLine=True, mode="FAILFAST", **_DIALECT)
     return reader.csv(path, columns)
 

@@ -1,27 +1,41 @@
 """The folder that the dashboard reads.
 
 Each table is a folder of parts whose names follow the sort order, so no task has to hold a whole
-file. The manifest is a single file.
+file. A client finds the parts in an index at a fixed path: `manifest.json` for tables that are
+published together, and `NAME/index.json` for one that is published alone, as wind is.
+
+A table has two places for its parts. A new edition is written to the one that its index doesn't
+name, and the index is then replaced in one step. Wherever a publish stops, all that is announced
+is whole, and the next publish writes over what was abandoned.
 """
 
-import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from hazeline import schemas
-from hazeline.functions.times import as_text
+from hazeline.functions.times import as_text, utc
 from hazeline.schemas import STRING, TIMESTAMP, schema
+from hazeline.session import in_parallel, small_frame
 from hazeline.sources.csv_files import read_csv, write_csv
-from hazeline.sources.files import Location
+from hazeline.sources.files import Location, ScratchFolder
+from hazeline.sources.lease import Lease
 from hazeline.sources.tables import counted
 
 MANIFEST_NAME = "manifest.json"
+INDEX_NAME = "index.json"
 _NULL = "NA"
 
+# The editions that this run wrote, by the path of their first part. Once superseded, these are
+# removed. One from an earlier run stays until the next publish needs its place.
+_own_editions: dict[str, ScratchFolder] = {}
+
 
 @dataclass(frozen=True)
 class Artifact:
@@ -57,36 +71,88 @@ class ExportFolder:
     def __init__(self, folder: Location) -> None:
         self.folder, self.spark = folder, folder.spark
 
-    def publish(self, artifact: Artifact, rows: DataFrame) -> int:
+    def publish(self, artifact: Artifact, rows: DataFrame, as_of: datetime) -> int:
         """Replace one artifact, leaving the others alone, and return its number of rows."""
-        path, written = (self.folder / artifact.name).path, Observation()
-        ordered = counted(rows.select(artifact.columns.names).orderBy(*artifact.order), written)
-        if artifact.is_parquet:
-            ordered.write.parquet(path, mode="overwrite", compression="zstd")
-        else:
-            text = ordered.withColumns({name: as_text(name) for name in artifact.time_columns})
-            write_csv(text.write.mode("overwrite"), path, _NULL)
-        return written.get.get("rows", 0)
-
-    def parts(self, artifact: Artifact) -> list[str]:
-        """The names of an artifact's files in sort order, for clients that can't list a folder."""
-        return sorted(part.name for part in (self.folder / artifact.name).glob("part-*"))
+        with self._edition(self._own_index(artifact), {artifact: rows}, as_of) as index:
+            return index["rows"][artifact.name]
+
+    @contextmanager
+    def publishing(
+        self, contents: Mapping[Artifact, DataFrame], as_of: datetime
+    ) -> Iterator[dict[str, Any]]:
+        """Write several artifacts and give their manifest. It is announced when the block ends."""
+        with self._edition(self.folder / MANIFEST_NAME, contents, as_of) as manifest:
+            yield manifest
+
+    def announce(self, index: Location, content: dict[str, Any]) -> None:
+        """Switch clients over to an edition that is written in full."""
+        index.write_json(content)
+
+    def announcement(self, artifact: Artifact) -> dict[str, Any]:
+        """The newest index that names an artifact."""
+        indexes = (self._own_index(artifact).read_json(), (self.folder / MANIFEST_NAME).read_json())
+        naming = [index for index in indexes if artifact.name in index.get("parts", {})]
+        if not naming:
+            raise FileNotFoundError(f"{artifact.name} was never published in {self.folder.path}")
+        return max(naming, key=lambda index: index["generated_utc"])
 
     def read(self, artifact: Artifact) -> DataFrame:
-        """The published rows. Times in a CSV stay text."""
-        path = (self.folder / artifact.name).path
+        """The announced rows, found without listing a folder. Times in a CSV stay text."""
+        parts = self.announcement(artifact)["parts"][artifact.name]
+        paths = [(self.folder / artifact.name / part).path for part in parts]
         if artifact.is_parquet:
-            return self.spark.read.schema(artifact.columns).parquet(path)
+            return self.spark.read.schema(artifact.columns).parquet(*paths)
         types = {field.name: field.dataType for field in artifact.columns}
         columns = schema(**types | dict.fromkeys(artifact.time_columns, STRING))
         # A serial is never missing, so one that reads as null was spelt like the null marker.
-        return read_csv(self.spark, path, columns, _NULL).fillna({"sn": _NULL})
-
-    def write_manifest(self, manifest: Mapping[str, Any]) -> None:
-        """Replace the manifest. Write it last: it vouches for the files that it names."""
-        (self.folder / MANIFEST_NAME).write_bytes(f"{json.dumps(manifest, indent=2)}\n".encode())
+        return read_csv(self.spark, paths, columns, _NULL).fillna({"sn": _NULL})
 
     def read_manifest(self) -> DataFrame:
         """The manifest as one row."""
-        path = (self.folder / MANIFEST_NAME).path
-        return self.spark.read.json(path, schemas.MANIFEST, multiLine=True, mode="FAILFAST")
+        manifest = (self.folder / MANIFEST_NAME).read_json()
+        return small_frame(self.spark, [manifest] if manifest else [], schemas.MANIFEST)
+
+    def _own_index(self, artifact: Artifact) -> Location:
+        return self.folder / artifact.name / INDEX_NAME
+
+    @contextmanager
+    def _edition(
+        self, index: Location, contents: Mapping[Artifact, DataFrame], as_of: datetime
+    ) -> Iterator[dict[str, Any]]:
+        names, series = [artifact.name for artifact in contents], index.name.removesuffix(".json")
+        with Lease(self.folder.with_suffix(".notes") / f"{series}-{names[0]}").held():
+            live = index.read_json()
+            place = f"{series}-b" if live.get("edition") == f"{series}-a" else f"{series}-a"
+            folders = {name: ScratchFolder(self.folder / name, place) for name in names}
+            writes = [partial(_write, a, rows, folders[a.name]) for a, rows in contents.items()]
+            counts = in_parallel(self.spark, *writes)
+            parts = {
+                name: sorted(f"{place}/{part.name}" for part in folder.glob("part-*"))
+                for name, folder in folders.items()
+            }
+            content = {
+                "generated_utc": f"{utc(as_of):%Y-%m-%dT%H:%M:%SZ}",
+                "edition": place,
+                "artifacts": names,
+                "rows": dict(zip(names, counts)),
+                "parts": parts,
+            }
+            yield content
+            self.announce(index, content)
+            _own_editions.update(zip(self._first_parts(content), folders.values()))
+            for superseded in _own_editions.keys() & self._first_parts(live):
+                _own_editions.pop(superseded).discard()
+
+    def _first_parts(self, index: Mapping[str, Any]) -> list[str]:
+        return [(self.folder / name / p[0]).path for name, p in index.get("parts", {}).items()]
+
+
+def _write(artifact: Artifact, rows: DataFrame, folder: Location) -> int:
+    written = Observation()
+    ordered = counted(rows.select(artifact.columns.names).orderBy(*artifact.order), written)
+    if artifact.is_parquet:
+        ordered.write.parquet(folder.path, mode="overwrite", compression="zstd")
+    else:
+        text = ordered.withColumns({name: as_text(name) for name in artifact.time_columns})
+        write_csv(text.write.mode("overwrite"), folder.path, _NULL, artifact.name.endswith(".gz"))
+    return written.get.get("rows", 0)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,9 +35,10 @@ class Location:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def modified(self) -> float | None:
+        """When this was last written, in seconds of the file system's clock; None if missing."""
+        found = self._file_system.globStatus(self._hadoop_path)
+        return found[0].getModificationTime() / 1000 if found else None
 
     def glob(self, pattern: str) -> list[Location]:
         """What matches a pattern below this folder; nothing if the folder is missing."""
@@ -43,13 +46,64 @@ class Location:
         return [Location(self.spark, match.getPath().toString()) for match in matches]
 
     def write_bytes(self, content: bytes) -> None:
-        """Create or replace a small file, such as a marker or a manifest."""
+        """Create or replace a small file, such as a marker."""
         stream = self._file_system.create(self._hadoop_path)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def read_json(self) -> dict[str, Any]:
+        """The content of a small JSON file; nothing if it is missing."""
+        if not self.exists():
+            return {}
+        stream = self._unchecked_file_system.open(self._hadoop_path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, content: dict[str, Any]) -> None:
+        """Create or replace a small JSON file in one step, so that no reader finds half of it."""
+        drafts = ScratchFolder(self._parent)
+        (drafts / self.name).write_bytes(f"{json.dumps(content, indent=2)}\n".encode())
+        (drafts / self.name).install_as(self)
+        drafts.discard()
+
+    def install_as(self, target: Location) -> None:
+        """Make this finished file the new version of `target`, in one step.
+
+        If this is interrupted while the file is still here, it can be repeated.
+        """
+        files = self._unchecked_file_system
+        files.mkdirs(target._hadoop_path.getParent())
+        if self._is_local and self._checksum.exists():
+            files.rename(self._checksum._hadoop_path, target._checksum._hadoop_path)
+        if not files.rename(self._hadoop_path, target._hadoop_path):
+            # HDFS replaces an existing file only if it is asked to.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+            context.rename(self._hadoop_path, target._hadoop_path, options)
+
+    @property
+    def _parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    @cached_property
+    def _checksum(self) -> Location:
+        """On a local disk, Hadoop keeps a file's checksum in a hidden file beside it."""
+        return self._parent / f".{self.name}.crc"
+
+    @cached_property
+    def _is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
+    @cached_property
+    def _unchecked_file_system(self) -> JavaObject:
+        return self._file_system.getRawFileSystem() if self._is_local else self._file_system
+
     @cached_property
     def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -60,10 +114,13 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A folder with a new, unique name. It is the only kind of location that can be removed."""
+    """A folder that this run makes. It is the only kind of location that can be removed.
+
+    Its name is new and unique, unless the run is about to write a folder of a fixed `name` anew.
+    """
 
-    def __init__(self, parent: Location) -> None:
-        super().__init__(parent.spark, (parent / uuid.uuid4().hex).path)
+    def __init__(self, parent: Location, name: str | None = None) -> None:
+        super().__init__(parent.spark, (parent / (name or uuid.uuid4().hex)).path)
 
     def discard(self, *markers: str) -> None:
         """Remove the folder, starting with any markers that say its content is whole."""

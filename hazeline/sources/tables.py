@@ -6,16 +6,20 @@ therefore first written beside the table, and the next writer finishes it if nee
 """
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from hazeline.functions.times import utc
-from hazeline.session import small_frame
+from hazeline.functions.times import date_of, utc
+from hazeline.operators.merge import changed_rows
+from hazeline.session import cached, small_frame
 from hazeline.sources.files import Location, ScratchFolder
+from hazeline.sources.lease import Lease
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +28,9 @@ Dates = Collection[date]
 
 # Marker files. Parquet readers skip names that start with an underscore.
 _CREATED, _READY, _APPLIED, _TAG = "_CREATED", "_READY", "_APPLIED", "_TAG_"
+_PATCH, _REVISION = "_PATCH", "_REVISION"
+# In a staged patch, the folder of the rows that belong to no stored file.
+_NEW_FILE = "new"
 _LANDING_ROW_GROUP = 4 * 1024 * 1024
 
 
@@ -45,7 +52,9 @@ class Table:
 
     def __init__(self, folder: Location, schema: StructType) -> None:
         self.folder, self.schema, self.spark = folder, schema, folder.spark
+        self.notes = folder.with_suffix(".notes")
         self._staging = folder.with_suffix(".staged")
+        self._lease = Lease(self.notes / "writers")
 
     def exists(self) -> bool:
         """Whether any write has finished. A first load that broke off doesn't count."""
@@ -57,39 +66,59 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        self.recover()
         written = Observation()
-        self._save(self._writer(rows, written).mode("append"))
+        with self.writing():
+            self._save(self._writer(rows, written).mode("append"))
         return written.get.get("rows", 0)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that don't derive from it."""
-        self.recover()
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static"))
+        with self.writing():
+            writer = self._writer(rows).mode("overwrite")
+            self._save(writer.option("partitionOverwriteMode", "static"))
 
     def rewrite(self, change: Change) -> None:
         """Replace the stored rows by what `change` makes of them."""
-        self.recover()
-        self._stage_and_replace(change(self.read()))
+        with self.writing():
+            self._stage_and_replace(change(self.read()))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer of a table that has no unfinished update, or raise `WriterBusy`."""
+        with self._lease.held():
+            self.recover()
+            yield
 
     def recover(self) -> None:
         """Finish an update that an earlier job staged in full but may not have applied.
 
         That job's staged copy is only marked as applied; it is safe to remove from then on.
         """
-        for staged in self._staging.glob("*"):
-            if (staged / _READY).exists() and not (staged / _APPLIED).exists():
+        if not self._unfinished():
+            return
+        with self._lease.held():
+            for staged in self._unfinished():
                 log.warning("finishing the interrupted update in %s", staged.path)
-                self._replace(self._scan([staged]))
+                self._apply(staged)
                 (staged / _APPLIED).write_bytes(b"")
 
+    def _unfinished(self) -> list[Location]:
+        ready = (staged for staged in self._staging.glob("*") if (staged / _READY).exists())
+        return [staged for staged in ready if not (staged / _APPLIED).exists()]
+
     def _stage_and_replace(self, rows: DataFrame) -> None:
         staged = ScratchFolder(self._staging)
         conform(rows, self.schema).write.parquet(staged.path)
+        self._commit(staged)
+
+    def _commit(self, staged: ScratchFolder) -> None:
         (staged / _READY).write_bytes(b"")
-        self._replace(self._scan([staged]))
+        self._apply(staged)
         staged.discard(_READY)
 
+    def _apply(self, staged: Location) -> None:
+        self._replace(self._scan([staged]))
+
     def _replace(self, rows: DataFrame) -> None:
         self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
 
@@ -112,13 +141,14 @@ class DayTable(Table):
     """A table with a folder per UTC date, so that reads and updates touch only their dates.
 
     A date is written in as many files as its size needs, sorted by sensor and time across them.
+    Keys that arrive later go into files of their own.
     """
 
     def __init__(
         self, folder: Location, schema: StructType, time_column: str = "timestamp"
     ) -> None:
         super().__init__(folder, schema)
-        self.time_column = time_column
+        self.time_column, self.key = time_column, ["sn", time_column]
 
     def dates(self) -> set[date]:
         """The dates that the table holds, from folder names alone."""
@@ -135,29 +165,70 @@ class DayTable(Table):
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each date that occurs in rows that don't derive from this table."""
-        self.recover()
-        self._replace(rows)
+        with self.writing():
+            self._replace(rows)
 
     def rewrite_days(self, dates: Dates, change: Change) -> None:
         """Replace the given dates by what `change` makes of their stored rows."""
-        self.recover()
-        places = self._places(dates)
-        rows = change(self._scan(places))
-        if places:
-            self._stage_and_replace(rows)
-        else:
-            self._replace(rows)
+        with self.writing():
+            self._stage_and_replace(change(self.read(dates)))
 
-    def extend_days(self, dates: Dates, additions: Change) -> int:
-        """Append what `additions` returns for the stored rows of those dates. No file changes."""
-        self.recover()
-        return self.append(additions(self.read(dates)))
+    def insert_absent(self, dates: Dates, rows: DataFrame) -> int:
+        """Append those rows, all on `dates`, whose key isn't stored. No stored file changes."""
+        with self.writing():
+            if self.exists() and not dates:
+                return 0
+            return self.append(rows.join(self.read(dates), self.key, "left_anti"))
 
-    def day_versions(self) -> dict[date, int]:
+    def patch(self, dates: Dates, rows: DataFrame) -> None:
+        """Insert or revise rows, one per key and all on `dates`. A position once stored stays.
+
+        Only files with a row that really changes are written again, and only once: each staged
+        file takes the place of its predecessor in a single step.
+        """
+        with self.writing():
+            places = self._places(dates)
+            if not places:
+                self.insert_absent(dates, rows)
+                return
+            stored = self._scan_with_files(places)
+            with cached(changed_rows(stored, conform(rows, self.schema), self.key)) as changes:
+                touched = changes.groupBy(date_of(self.time_column), "file")
+                if files := touched.agg(F.bool_or("is_news")).collect():
+                    self._commit(self._stage_patch(changes.drop("is_news"), files))
+
+    def day_versions(self, dates: Dates | None = None) -> dict[date, int]:
         """Per date, a number that changes whenever its files do. No file is opened."""
-        if not self.dates():
-            return {}
-        return dict(self._file_dates().groupBy("obs_date").agg(F.bit_xor("file_id")).collect())
+        return self._versions(dates, F.xxhash64("file_id", "length", "modificationTime"))
+
+    def value_versions(self) -> dict[date, tuple[int, str | None]]:
+        """Like `day_versions`, but unmoved by merges that only renewed `ingested_at`."""
+        days = self._days()
+        return {
+            day: (names, (days[day] / _REVISION).read_json().get("patch"))
+            for day, names in self._versions(None, F.col("file_id")).items()
+        }
+
+    def per_day(
+        self,
+        topic: str,
+        work_out: Callable[[Dates], Mapping[date, Any]],
+        dates: Dates | None = None,
+        *,
+        afresh: bool = False,
+    ) -> dict[date, Any]:
+        """A small JSON value for each stored date, worked out once per version of its files.
+
+        Dates for which `work_out` has no value are left out.
+        """
+        note, versions = self.notes / f"{topic}.json", self.day_versions(dates)
+        known = {date.fromisoformat(day): entry for day, entry in note.read_json().items()}
+        stale = {d for d in versions if afresh or d not in known or known[d][0] != versions[d]}
+        if stale:
+            found = work_out(stale)
+            known |= {day: (versions[day], found.get(day)) for day in stale}
+            note.write_json({day.isoformat(): known[day] for day in sorted(known)})
+        return {day: known[day][1] for day in versions if known[day][1] is not None}
 
     def tag(self, notes: Mapping[date, str]) -> None:
         """Attach a note to each of some stored dates. It goes away when its date is replaced."""
@@ -170,6 +241,43 @@ class DayTable(Table):
         notes = (marker.path.rpartition(f"/{_TAG}") for marker in self.folder.glob(f"*/{_TAG}*"))
         return {date.fromisoformat(folder[-10:]): text for folder, _, text in notes}
 
+    def _stage_patch(self, changes: DataFrame, files: Collection[tuple]) -> ScratchFolder:
+        """`files` has the date and name of each changed file, and whether a measurement changed."""
+        days, staged, file = self._days(), ScratchFolder(self._staging), F.col("file")
+        day = date_of(self.time_column)
+        added = changes.where(file.isNull()).fillna({"file": _NEW_FILE}).select("*", day)
+        rows = added.repartitionByRange("obs_date", *self.key)
+        if revised := [days[on] / name for on, name, _ in files if name]:
+            kept = self._scan_with_files(revised).join(changes, self.key, "left_anti")
+            whole_files = kept.unionByName(changes.where(file.isNotNull())).select("*", day)
+            rows = rows.unionByName(whole_files.repartition("obs_date", "file"))
+        writer = rows.sortWithinPartitions("obs_date", "file", *self.key).write
+        writer.option("maxRecordsPerFile", 0).parquet(
+            staged.path, partitionBy=["obs_date", "file"], compression="zstd"
+        )
+        for on in {on for on, _, is_news in files if is_news}:
+            marker = staged / f"obs_date={on}" / f"file={_REVISION}" / "part-0"
+            marker.write_bytes(f'{{"patch": "{staged.name}"}}'.encode())
+        (staged / _PATCH).write_bytes(b"")
+        return staged
+
+    def _apply(self, staged: Location) -> None:
+        if not (staged / _PATCH).exists():
+            super()._apply(staged)
+            return
+        for file in staged.glob("obs_date=*/file=*/part-*"):
+            day, folder, own_name = file.path.split("/")[-3:]
+            name = folder.removeprefix("file=")
+            file.install_as(self.folder / day / (own_name if name == _NEW_FILE else name))
+
+    def _scan_with_files(self, places: Collection[Location]) -> DataFrame:
+        return self._scan(places).select("*", F.col("_metadata.file_name").alias("file"))
+
+    def _versions(self, dates: Dates | None, of_file: Column) -> dict[date, int]:
+        if not self._places(dates):
+            return {}
+        return dict(self._file_dates(dates).groupBy("obs_date").agg(F.bit_xor(of_file)).collect())
+
     def _days(self) -> dict[date, Location]:
         return {date.fromisoformat(day.name[-10:]): day for day in self.folder.glob("obs_date=*")}
 
@@ -184,12 +292,13 @@ class DayTable(Table):
     def _file_dates(self, dates: Dates | None = None) -> DataFrame:
         """Each data file with the date that its own name, or its folder's, ends in."""
         day = F.regexp_extract("path", r"(\d{4}-\d\d-\d\d)(\.parquet)?(/[^/]*)?$", 1)
-        return self._files(dates).select(file_id(), day.try_cast("date").alias("obs_date"))
+        details = ["path", "length", "modificationTime", day.try_cast("date").alias("obs_date")]
+        return self._files(dates).select(file_id(), *details)
 
     def _writer(self, rows: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
         # Ranges split a large date, or a busy sensor, evenly over tasks. They also keep a sensor's
         # readings together, so files compress well and later rollups shrink before their shuffle.
-        folders, key = self._folder_columns(), ["sn", self.time_column]
+        folders, key = self._folder_columns(), self.key
         dated = conform(rows, self.schema).withColumns(folders)
         ranges = counted(dated.repartitionByRange("obs_date", *key), counter)
         return ranges.sortWithinPartitions(*folders, *key).write.partitionBy(*folders)

@@ -14,7 +14,7 @@ from hazeline.sources.tables import DayTable, Table
 
 
 class Workspace:
-    """The tables under one root. Only one job at a time may write to each.
+    """The tables under one root. Each refuses a second writer while one is at work.
 
     The store is a cache that the archive and the source can rebuild, so the archive is often
     given a safer home than the root, and the exports a public one.
@@ -36,6 +36,7 @@ class Workspace:
         self.readings = DayTable(store / "readings", schemas.READINGS)
         self.wind = DayTable(store / "wind", schemas.WIND)
         self.hourly = DayTable(store / "hourly", schemas.HOURLY, "hour_utc")
+        self.last_seen = Table(store / "last_seen", schemas.SIGHTINGS)
         self.archive = Archive(archive, schemas.READINGS)
         self.wind_archive = Archive(archive.with_suffix("_wind"), schemas.WIND)
         self.exports = ExportFolder(exports)
@@ -47,8 +48,8 @@ class Workspace:
         self.latest = Table(self.live / "latest", schemas.LATEST)
         self.status = Table(self.live / "status", schemas.STATUS)
         self.sessions = Table(self.live / "sessions", schemas.SESSIONS)
-        self.closed_hours = Table(self.live / "closed_hours", schemas.HOURLY)
-        self.status_changes = Table(self.live / "status_changes", schemas.STATUS_CHANGES)
+        self.closed_hours = DayTable(self.live / "closed_hours", schemas.HOURLY, "hour_utc")
+        self.status_changes = DayTable(self.live / "alerts", schemas.STATUS_CHANGES, "changed_at")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
@@ -58,3 +59,7 @@ class Workspace:
     def store_of(self, feed: Feed) -> DayTable:
         """The table that a feed's records are merged into."""
         return {PROCESSED.name: self.readings, RAW.name: self.wind}[feed.name]
+
+    def archive_of(self, feed: Feed) -> Archive:
+        """The archive from which a feed's store can be restored."""
+        return {PROCESSED.name: self.archive, RAW.name: self.wind_archive}[feed.name]

@@ -1,127 +1,78 @@
-"""Alerts: an append-only log of status changes, raised even when a sensor sends nothing.
+"""Alerts: an append-only log of status changes, raised even when the whole feed is silent.
 
-The feed's delivery times are the clock, so they must not run backwards; it ticks every whole hour.
-Per sensor, the state is the three times that decide its status, plus the news of ticks that are
-still open. Revisions can't take evidence back here; `keep_sensor_status` is the job for that.
+Statuses are judged at every whole hour that the job's clock has passed, by what was delivered by
+then. A delivery that lands after its hour was judged counts from the next one. Per sensor, the
+state is the three times that decide its status, plus the news of ticks that are still open.
+Revisions can't take evidence back here; `keep_sensor_status` is the job for that.
 """
 
-from collections import deque
-from collections.abc import Iterable, Iterator
-from datetime import timedelta
-from functools import partial
-from itertools import chain
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.labels import EVIDENCE, evidence_of_reading, status_at
-from hazeline.functions.times import HOUR, interval_text, micros, next_whole_hour
+from hazeline.functions.labels import EVIDENCE, OFFLINE, evidence_of_reading, status_at
+from hazeline.functions.times import HOUR, instant, next_whole_hour
 from hazeline.operators.payloads import screen
-from hazeline.schemas import DELIVERIES, LONG, STRING, TIMESTAMP, schema
+from hazeline.plans.ingest import dates_in
+from hazeline.schemas import BOOLEAN, DELIVERIES, STRING, TIMESTAMP, schema
+from hazeline.session import cached
+from hazeline.sources.tables import Table
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.inbox import Inbox
-
-# A tick closes when the feed is this far past it, so the files of one poll may land apart.
-GRACE = timedelta(minutes=15)
+from hazeline.streaming.inbox import Clock, Inbox, wall_clock
 
-_STEP = micros(HOUR)
-_NEVER = 0
-_NO_EVIDENCE = [_NEVER] * len(EVIDENCE)
-_EARLIER = [f"earlier_{name}" for name in EVIDENCE]
-_NEWS = schema(sn=STRING, tick=LONG, delivered_at=TIMESTAMP, **dict.fromkeys(EVIDENCE, LONG))
-_STATE = schema(**dict.fromkeys(["tick", *EVIDENCE], ArrayType(LONG)))
-_CLOSED = schema(sn=STRING, **dict.fromkeys(["tick", *EVIDENCE, *_EARLIER], LONG))
+_STATE = schema(sn=STRING, **dict.fromkeys(["tick", *EVIDENCE], TIMESTAMP), judged=BOOLEAN)
 
 
 def log_status_changes(
-    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Append a row to `workspace.status_changes` for each tick that changes a sensor's status."""
-    ticks = (
-        _news(inbox.read(DELIVERIES), settings)
-        .withWatermark("delivered_at", interval_text(GRACE))
-        .groupBy("sn")
-        .applyInPandasWithState(
-            partial(_close_ticks, micros(settings.offline_after)),
-            _CLOSED,
-            _STATE,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-    def status(tick: Column, evidence: list[str]) -> Column:
-        return status_at(F.timestamp_micros(tick), settings, map(F.timestamp_micros, evidence))
-
-    statuses = ticks.select(
+    state, alerts = Table(workspace.live / "alert_evidence", _STATE), workspace.status_changes
+
+    def handle(deliveries: DataFrame) -> None:
+        state.recover()
+        last_judged = state.read().where("judged").agg(F.unix_micros(F.max("tick"))).first()[0]
+        done = F.timestamp_micros(F.lit(last_judged).cast("long"))
+        through = F.greatest(next_whole_hour(instant(clock())) - F.lit(HOUR), done)
+        tick = F.greatest(next_whole_hour("delivered_at"), done + F.lit(HOUR))
+        evidence = evidence_of_reading(settings)
+        news = screen(deliveries, settings).select("sn", tick, *evidence, F.lit(False))
+
+        # The log is written first and skips rows that it has, so a repeated batch adds nothing.
+        with cached(_changes(state.read().union(news), through, settings)) as changes:
+            alerts.insert_absent(dates_in(changes, "changed_at"), changes)
+        state.rewrite(lambda known: _carry_over(known.union(news), through))
+
+    return inbox.start(inbox.read_with_heartbeat(DELIVERIES), handle)
+
+
+def _changes(evidence: DataFrame, through: Column, settings: Settings) -> DataFrame:
+    """The changes of status at the ticks up to `through` that weren't judged before."""
+    so_far, step = Window.partitionBy("sn").orderBy("tick"), F.lit(HOUR)
+    until = F.least(F.lead("tick").over(so_far) - step, through)
+    known = _per_tick(evidence.where(F.col("tick") <= through)).select(
         "sn",
-        F.timestamp_micros("tick").alias("changed_at"),
-        status(F.col("tick") - _STEP, _EARLIER).alias("previous_status"),
-        status(F.col("tick"), EVIDENCE).alias("status"),
+        F.when(F.col("judged"), F.col("tick")).alias("judged_at"),
+        F.sequence("tick", until, step).alias("ticks"),
+        *[F.max(name).over(so_far).alias(name) for name in EVIDENCE],
+    )
+    return (
+        known.withColumn("tick", F.explode("ticks"))
+        .withColumn("status", status_at(F.col("tick"), settings))
+        .withColumn("previous_status", F.lag("status", 1, OFFLINE).over(so_far))
+        .where("status != previous_status AND tick IS DISTINCT FROM judged_at")
+        .select("sn", F.col("tick").alias("changed_at"), "previous_status", "status")
     )
-    changes = statuses.where(F.col("status") != F.col("previous_status"))
-    return inbox.append_to(workspace.status_changes, changes)
-
-
-def _news(deliveries: DataFrame, settings: Settings) -> DataFrame:
-    """The evidence that deliveries bring for each sensor and tick, in microseconds."""
-    evidence = [
-        F.coalesce(F.unix_micros(time), F.lit(_NEVER)).alias(name)
-        for name, time in zip(EVIDENCE, evidence_of_reading(settings))
-    ]
-    tick = F.unix_micros(next_whole_hour("delivered_at")).alias("tick")
-    rows = screen(deliveries, settings).select("sn", tick, "delivered_at", *evidence)
-    # Spark allows no aggregation before this kind of state, so each task reduces its own rows.
-    # Otherwise all deliveries of a busy sensor would be sent to the task that holds its state.
-    return rows.mapInArrow(_combine, _NEWS)
-
-
-def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, times = _NEWS.names[:2], _NEWS.names[2:]
-    for batch in batches:
-        groups = pa.table(batch).group_by(keys, use_threads=False)
-        latest = groups.aggregate([(name, "max") for name in times])
-        ordered = latest.select([*keys, *[f"{name}_max" for name in times]])
-        yield from ordered.rename_columns(_NEWS.names).to_batches()
-
-
-def _close_ticks(
-    offline_after: int, key: tuple[str], news: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Give the evidence at, and just before, each tick that the watermark has newly passed.
-
-    The state's first entry is the last closed tick; the others are the news of open ticks.
-    """
-    held = list(zip(*state.get)) if state.exists else []
-    arrived = (zip(*[part[name].tolist() for name in _STATE.names]) for part in news)
-    upcoming = _by_tick(chain(held[1:], chain.from_iterable(arrived)))
-    tick, *evidence = held[0] if held else (upcoming[0][0] - _STEP, *_NO_EVIDENCE)
 
-    closed, watermark = [], state.getCurrentWatermarkMs() * 1000
-    while tick + _STEP <= watermark:
-        tick, earlier = tick + _STEP, evidence
-        while upcoming and upcoming[0][0] <= tick:
-            evidence = list(map(max, evidence, upcoming.popleft()[1:]))
-        closed.append((*key, tick, *evidence, *earlier))
 
-    state.update(tuple(map(list, zip((tick, *evidence), *upcoming))))
-    # An offline sensor stays offline until there is news, so it needs no alarm.
-    last_seen = evidence[0]
-    if upcoming or last_seen + offline_after >= tick:
-        state.setTimeoutTimestamp((tick + _STEP) // 1000 - 1)
-    if closed:
-        yield pd.DataFrame(closed, columns=_CLOSED.names)
+def _carry_over(evidence: DataFrame, through: Column) -> DataFrame:
+    """Fold all ticks up to `through` into that one."""
+    tick = F.col("tick")
+    folded = evidence.withColumns({"tick": F.greatest(tick, through), "judged": tick <= through})
+    return _per_tick(folded)
 
 
-def _by_tick(news: Iterable[tuple[int, ...]]) -> deque[tuple[int, ...]]:
-    """One entry per tick, in order, each with the latest of its times."""
-    latest = {}
-    for tick, *times in news:
-        latest[tick] = list(map(max, latest.get(tick, _NO_EVIDENCE), times))
-    return deque((tick, *latest[tick]) for tick in sorted(latest))
+def _per_tick(evidence: DataFrame) -> DataFrame:
+    latest = [F.max(name).alias(name) for name in (*EVIDENCE, "judged")]
+    return evidence.groupBy("sn", "tick").agg(*latest)

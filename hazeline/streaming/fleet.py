@@ -6,37 +6,31 @@ These views age with the clock, so each poll renews them even if the whole feed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import utc, within_last
-from hazeline.operators.merge import absent_from
+from hazeline.operators.merge import upsert
 from hazeline.operators.payloads import screen
 from hazeline.operators.spans import reporting_sessions, unbroken_spans
 from hazeline.operators.status import sensor_status, status_window
-from hazeline.plans.ingest import dates_in, merge_deliveries
-from hazeline.schemas import (
-    CHANNELS,
-    DELIVERIES,
-    KEY,
-    POSITION,
-    READINGS,
-    SPANS,
-    STRING,
-    TIMESTAMP,
-    schema,
-)
-from hazeline.sources.tables import DayTable
+from hazeline.plans.ingest import DELIVERY_ORDER, dates_in
+from hazeline.schemas import CHANNELS, DELIVERIES, KEY, POSITION, SIGHTINGS, SPANS
+from hazeline.session import cached
+from hazeline.sources.tables import DayTable, Table
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.inbox import Clock, Inbox, wall_clock
 
+_STATUS_INPUTS = StructType([DELIVERIES[name] for name in (*KEY, "pm25", "temp")])
+
 
 def keep_latest_readings(
     inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep each live sensor's newest reading in `workspace.latest`.
 
-    This is a streaming aggregation whose state is one row per sensor. As in the store, the last
-    delivery of a reading gives its values and the first its position.
+    This is a streaming aggregation whose state is one row per sensor; it passes on only the sensors
+    with news. As in the store, a reading's last delivery gives its values and the first its place.
     """
     last_delivery = F.struct("timestamp", "delivery_id")
     first_delivery = F.struct("timestamp", F.bitwise_not("delivery_id"))
@@ -51,8 +45,13 @@ def keep_latest_readings(
         .select(*KEY, "position.*", "channels.*")
     )
 
-    def handle(fleet: DataFrame) -> None:
-        workspace.latest.overwrite(fleet.where(within_last(settings.latest_window, clock())))
+    def handle(news: DataFrame) -> None:
+        def renew(stored: DataFrame) -> DataFrame:
+            fleet = stored.join(news, "sn", "left_anti").unionByName(news.select(stored.columns))
+            return fleet.where(within_last(settings.latest_window, clock()))
+
+        with cached(news):
+            workspace.latest.rewrite(renew)
 
     return inbox.start_aggregation(newest, handle)
 
@@ -65,15 +64,18 @@ def keep_sensor_status(
     A revision can withdraw the only PM value that kept a sensor `ok`, so the readings of the
     status window are kept. Of older ones, only when each sensor was last seen is remembered.
     """
-    recent, window = DayTable(workspace.live / "recent_readings", READINGS), status_window(settings)
+    recent = Table(workspace.live / "recent_readings", _STATUS_INPUTS)
+    window = status_window(settings)
 
     def handle(deliveries: DataFrame) -> None:
         now = utc(clock())
-        merge_deliveries(recent, deliveries.where(within_last(window, now)), settings)
+        in_window = within_last(window, now)
+        updates = screen(deliveries, settings).where(in_window)
+        recent.rewrite(lambda stored: upsert(stored.where(in_window), updates, DELIVERY_ORDER))
 
         def assess(previous: DataFrame) -> DataFrame:
             seen = deliveries.select(KEY).dropna().union(previous.select("sn", "last_seen"))
-            return sensor_status(recent.read_from(now - window), now, settings, sightings=seen)
+            return sensor_status(recent.read(), now, settings, sightings=seen)
 
         workspace.status.rewrite(assess)
 
@@ -87,14 +89,27 @@ def keep_reporting_sessions(
 
     No reading is too late, so every key must be remembered. Keys are appended to a table, where
     a batch reads only its own dates, and sessions are linked up from their much fewer spans.
+    Only the sensors in a batch are linked up again; the others' sessions just age.
     """
-    keys = DayTable(workspace.live / "reading_keys", schema(sn=STRING, timestamp=TIMESTAMP))
+    keys = DayTable(workspace.live / "reading_keys", SIGHTINGS)
     spans = DayTable(workspace.live / "spans", SPANS, "first_obs")
 
     def handle(arrived: DataFrame) -> None:
-        dates = dates_in(arrived)
-        keys.extend_days(dates, lambda known: absent_from(known, arrived.distinct()))
-        spans.replace_days(unbroken_spans(keys.read(dates), settings))
-        workspace.sessions.overwrite(reporting_sessions(spans.read(), clock(), settings))
+        dates, sensors, now = dates_in(arrived), arrived.select("sn").distinct(), clock()
+
+        def with_others(stored: DataFrame, renewed: DataFrame) -> DataFrame:
+            return stored.join(sensors, "sn", "left_anti").unionByName(renewed)
+
+        def relink(stored: DataFrame) -> DataFrame:
+            is_recent = within_last(settings.offline_after, now, "session_end")
+            aged = stored.withColumn("still_online", F.col("still_online") & is_recent)
+            own_spans = spans.read(None if dates else []).join(sensors, "sn", "left_semi")
+            return with_others(aged, reporting_sessions(own_spans, now, settings))
+
+        if dates:
+            keys.insert_absent(dates, arrived.distinct())
+            fresh = unbroken_spans(keys.read(dates), settings).join(sensors, "sn", "left_semi")
+            spans.rewrite_days(dates, lambda stored: with_others(stored, fresh))
+        workspace.sessions.rewrite(relink)
 
     return inbox.start(inbox.read_with_heartbeat(DELIVERIES).select(KEY).dropna(), handle)

@@ -1,6 +1,7 @@
 """Streams that keep sensor-hours current."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,79 +9,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.config import DEFAULTS, Settings
-from hazeline.functions.times import interval_text, utc
+from hazeline.functions.times import HOUR, instant, utc
 from hazeline.operators.extracts import hourly_history
-from hazeline.operators.hourly import hourly_measures, hourly_qc, hourly_rollup
-from hazeline.operators.merge import absent_from, first_versions
+from hazeline.operators.hourly import hourly_qc, hourly_rollup
+from hazeline.operators.merge import first_versions
 from hazeline.operators.payloads import screen
+from hazeline.plans.archive import restore_if_missing
 from hazeline.plans.hourly import refresh_hourly, repair_hours
-from hazeline.plans.ingest import DELIVERY_ORDER, dates_in, merge_deliveries
-from hazeline.schemas import CHANNELS, DELIVERIES, POSITION
+from hazeline.plans.ingest import DELIVERY_ORDER, dates_in, ingest_deliveries
+from hazeline.schemas import DELIVERIES
 from hazeline.sources.exports import HISTORY
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.inbox import Clock, Inbox, wall_clock
-
-MAX_CLOCK_LEAD = timedelta(days=1)
+from hazeline.streaming.inbox import Clock, Inbox, newest_delivery, wall_clock
 
 
 def keep_first_copy_hours(
-    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Roll up an append-only feed: the first copy of a reading counts if it comes in time.
 
     Lateness is each delivery's own delay, not a watermark, so a sensor with a fast clock can't
     make the others' readings late. Counted readings are only ever appended to the store.
     """
-    store = workspace.readings
 
     def handle(deliveries: DataFrame) -> None:
-        dates = dates_in(deliveries)
-        firsts = first_versions(deliveries, DELIVERY_ORDER)
-        firsts = firsts.withColumnRenamed("delivered_at", "ingested_at")
-        store.extend_days(dates, lambda stored: absent_from(stored, firsts))
-        workspace.hourly.replace_days(hourly_rollup(store.read(dates)))
+        _count_first_copies(workspace, deliveries, clock, settings)
 
-    return inbox.start(_timely_deliveries(inbox, settings), handle)
+    return inbox.start(inbox.read(DELIVERIES), handle)
 
 
 def log_closed_hours(
-    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Append each hour of `keep_first_copy_hours` to `workspace.closed_hours` once it is final.
 
-    This suits consumers that can't take a correction. A watermark bounds the state to the open
-    hours, so delivery times must not run backwards. Readings dated over `MAX_CLOCK_LEAD` after
-    their delivery are left out, or one broken clock would close every sensor's hours too early.
+    This suits consumers that can't take a correction. An hour is final when the feed's delivery
+    times have passed its end by the repair window. The sensors' own clocks play no part, so a fast
+    one neither loses its readings nor closes an hour early.
     """
-    delay = timedelta(days=settings.repair_days) + MAX_CLOCK_LEAD
-    hours = (
-        _timely_deliveries(inbox, settings)
-        .where(F.col("timestamp") <= F.col("delivered_at") + F.lit(MAX_CLOCK_LEAD))
-        .withWatermark("timestamp", interval_text(delay))
-        # `dropDuplicates` would keep any one of the copies that share a batch, not the first.
-        .groupBy("sn", F.window("timestamp", "1 hour"), F.unix_micros("timestamp").alias("micros"))
-        .agg(F.min_by(F.struct(*POSITION, *CHANNELS), "delivery_id").alias("first"))
-        .select("sn", "window", F.timestamp_micros("micros").alias("timestamp"), "first.*")
-        .groupBy("sn", "window")
-        .agg(*hourly_measures())
-        .withColumn("hour_utc", F.col("window.start"))
-    )
-    return inbox.append_to(workspace.closed_hours, hours.drop("window"))
+    closed, wait = workspace.closed_hours, timedelta(days=settings.repair_days) + HOUR
+    progress = closed.notes / "progress.json"
+
+    def handle(deliveries: DataFrame) -> None:
+        touched = _count_first_copies(workspace, deliveries, clock, settings)
+        if newest := newest_delivery(closed.notes / "calendar.json", deliveries):
+            last_final = newest - wait
+            open_from = date.fromisoformat(progress.read_json().get("open_from", str(date.min)))
+            unsettled = {day for day in workspace.hourly.dates() if day >= open_from}.union(touched)
+            due = {day for day in unsettled if day <= last_final.date()}
+            final = workspace.hourly.read(due).where(F.col("hour_utc") <= instant(last_final))
+            closed.insert_absent(due, final)
+            progress.write_json({"open_from": str(last_final.date())})
+
+    return inbox.start(inbox.read(DELIVERIES), handle)
 
 
 def keep_labelled_hours(
-    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Merge late and revised readings, and relabel every sensor-day that they touch."""
-    readings, hourly = workspace.readings, workspace.hourly
-    summarise = partial(hourly_qc, settings=settings)
 
     def handle(deliveries: DataFrame) -> None:
-        dates = merge_deliveries(readings, deliveries, settings)
-        if hourly.exists():
-            repair_hours(readings, hourly, deliveries, dates, summarise)
-        else:
-            hourly.overwrite(summarise(readings.read()))
+        dates = ingest_deliveries(workspace, deliveries, clock(), settings)
+        _update_hours(workspace, deliveries, dates, partial(hourly_qc, settings=settings))
 
     return inbox.start(inbox.read(DELIVERIES), handle)
 
@@ -96,15 +87,40 @@ def keep_calibrated_history(
     """Keep the hours labelled and calibrated, and publish their history after every batch."""
 
     def handle(deliveries: DataFrame) -> None:
-        merge_deliveries(workspace.readings, deliveries, settings)
-        refresh_hourly(workspace, curves, devices, settings)
         now = utc(clock())
+        ingest_deliveries(workspace, deliveries, now, settings)
+        refresh_hourly(workspace, curves, devices, settings)
         hours = workspace.hourly.read_from(now - settings.history_window)
-        workspace.exports.publish(HISTORY, hourly_history(hours, now, settings))
+        workspace.exports.publish(HISTORY, hourly_history(hours, now, settings), now)
 
     return inbox.start(inbox.read(DELIVERIES), handle)
 
 
-def _timely_deliveries(inbox: Inbox, settings: Settings) -> DataFrame:
+def _count_first_copies(
+    workspace: Workspace, deliveries: DataFrame, clock: Clock, settings: Settings
+) -> list[date]:
     deadline = F.col("timestamp") + F.lit(timedelta(days=settings.repair_days))
-    return screen(inbox.read(DELIVERIES), settings).where(F.col("delivered_at") <= deadline)
+    timely = screen(deliveries, settings).where(F.col("delivered_at") <= deadline)
+    firsts = first_versions(timely, DELIVERY_ORDER).withColumnRenamed("delivered_at", "ingested_at")
+    dates = dates_in(timely)
+    restore_if_missing(workspace.readings, workspace.archive, clock())
+    workspace.readings.insert_absent(dates, firsts)
+    _update_hours(workspace, timely, dates, hourly_rollup)
+    return dates
+
+
+def _update_hours(
+    workspace: Workspace,
+    arrivals: DataFrame,
+    dates: list[date],
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Recompute the sensor-days with an arrival, and build the dates that have no hours yet."""
+    readings, hourly = workspace.readings, workspace.hourly
+    with hourly.writing():
+        built = hourly.dates() if hourly.exists() else set()
+        if known := built.intersection(dates):
+            on_known_dates = arrivals.where(F.to_date("timestamp").isin(list(known)))
+            repair_hours(readings, hourly, on_known_dates, known, summarise)
+        if missing := readings.dates() - built:
+            hourly.replace_days(summarise(readings.read(missing)))

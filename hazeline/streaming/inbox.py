@@ -1,6 +1,7 @@
 """A folder of arriving Parquet files, and how far a job has read it."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from hazeline.functions.times import interval_text
+from hazeline.session import cached
 from hazeline.sources.files import Location
-from hazeline.sources.tables import Table, conform, land
+from hazeline.sources.tables import conform, land
 
 Clock = Callable[[], datetime]
 Handler = Callable[[DataFrame], object]
@@ -56,27 +58,27 @@ class Inbox:
         no_rows = pulse.options(rowsPerBatch=1, numPartitions=1).load().where(F.col("value") < 0)
         return self.read(schema).union(conform(no_rows, schema))
 
-    def start(self, stream: DataFrame, handle: Handler) -> StreamingQuery:
-        """Hand each batch of a stream to `handle`, which may get its last one again on restart."""
-        return self._writer(stream).foreachBatch(lambda batch, _: handle(batch)).start()
+    def start(self, stream: DataFrame, handle: Handler, *, cache: bool = True) -> StreamingQuery:
+        """Hand each batch of a stream to `handle`, which may get its last one again on restart.
 
-    def start_aggregation(self, totals: DataFrame, handle: Handler) -> StreamingQuery:
-        """Hand the whole result of a streaming aggregation to `handle` after each batch."""
-        writer = self._writer(totals).outputMode("complete")
-        return self._start_with_state(writer.foreachBatch(lambda batch, _: handle(batch)))
+        Turn `cache` off for a handler that reads its batch only once.
+        """
+
+        def on_batch(batch: DataFrame, _: int) -> None:
+            with cached(batch) if cache else nullcontext():
+                handle(batch)
 
-    def append_to(self, log: Table, stream: DataFrame) -> StreamingQuery:
-        """Append each row of a stateful stream exactly once to a table that nothing else writes."""
-        writer = self._writer(stream).format("parquet").option("path", log.folder.path)
-        return self._start_with_state(writer)
+        return self._writer(stream).foreachBatch(on_batch).start()
 
-    def _start_with_state(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start_aggregation(self, totals: DataFrame, handle: Handler) -> StreamingQuery:
+        """Hand the rows of a streaming aggregation that each batch changed to `handle`."""
+        writer = self._writer(totals).outputMode("update")
         # A query copies the session's settings when it starts.
         conf = self.folder.spark.conf
         for_batches = conf.get(_SHUFFLE_PARTITIONS)
         conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or for_batches)
         try:
-            return writer.start()
+            return writer.foreachBatch(lambda changed, _: handle(changed)).start()
         finally:
             conf.set(_SHUFFLE_PARTITIONS, for_batches)
 
@@ -87,6 +89,16 @@ class Inbox:
         return writer.trigger(availableNow=True)
 
 
+def newest_delivery(note: Location, deliveries: DataFrame) -> datetime | None:
+    """The latest delivery time of this and all earlier batches, which is kept in `note`."""
+    in_batch = deliveries.agg(F.max("delivered_at")).toArrow()[0][0].as_py()
+    earlier = [datetime.fromisoformat(moment) for moment in note.read_json().values()]
+    newest = max(filter(None, [in_batch, *earlier]), default=None)
+    if newest and newest not in earlier:
+        note.write_json({"delivered_at": newest.isoformat()})
+    return newest
+
+
 def replay(
     recorded: DataFrame,
     id_column: str,

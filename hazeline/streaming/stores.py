@@ -1,55 +1,61 @@
-"""Streams that keep the stores and the archive current."""
-
-from datetime import date
-from functools import partial
+"""Streams that keep the stores and the archive current. Each restores a lost store first."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.config import DEFAULTS, Settings
 from hazeline.operators.payloads import Feed
 from hazeline.operators.spans import point_spans
 from hazeline.plans.archive import archive_days
-from hazeline.plans.ingest import ingest_pulls, merge_deliveries
+from hazeline.plans.ingest import ingest_deliveries, ingest_pulls
 from hazeline.schemas import DELIVERIES, PULLS
-from hazeline.sources.files import Location
 from hazeline.sources.workspace import Workspace
-from hazeline.streaming.inbox import Inbox
+from hazeline.streaming.inbox import Clock, Inbox, newest_delivery, wall_clock
 
 
 def keep_ingesting(
-    inbox: Inbox, workspace: Workspace, feed: Feed, settings: Settings = DEFAULTS
+    inbox: Inbox,
+    workspace: Workspace,
+    feed: Feed,
+    clock: Clock = wall_clock,
+    settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Merge pulls into their feed's store as they land. No pull is too old."""
-    return inbox.start(inbox.read(PULLS), partial(ingest_pulls, workspace, feed, settings=settings))
+
+    def handle(pulls: DataFrame) -> None:
+        ingest_pulls(workspace, feed, pulls, clock(), settings)
+
+    return inbox.start(inbox.read(PULLS), handle, cache=False)
+
+
+def keep_merging(
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
+) -> StreamingQuery:
+    """Merge deliveries into the store of readings as they land."""
+
+    def handle(deliveries: DataFrame) -> None:
+        ingest_deliveries(workspace, deliveries, clock(), settings)
+
+    return inbox.start(inbox.read(DELIVERIES), handle)
 
 
 def keep_archiving(
-    inbox: Inbox, workspace: Workspace, settings: Settings = DEFAULTS
+    inbox: Inbox, workspace: Workspace, clock: Clock = wall_clock, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Merge deliveries, archive the days that are over, and replace those that grew since.
 
-    The feed is the clock: today is the date of the latest delivery so far. A batch looks only at
-    the days that it touched and at those not archived yet.
+    The feed is the calendar: today is the date of the latest delivery so far. A batch looks only
+    at the days that it touched and at those not archived yet.
     """
     store, archive = workspace.readings, workspace.archive
 
     def handle(deliveries: DataFrame) -> None:
-        touched = merge_deliveries(store, deliveries, settings)
-        today = _advance_calendar(workspace.live / "delivery_dates", deliveries)
+        touched = ingest_deliveries(workspace, deliveries, clock(), settings)
+        newest = newest_delivery(workspace.live / "archive_calendar.json", deliveries)
         unsettled = (store.dates() - archive.dates()).union(touched)
-        past = {day for day in unsettled if day < today}
+        past = {day for day in unsettled if newest and day < newest.date()}
         if past:
             spans = point_spans(store.read(past))
-            archive_days(archive, spans, store.read, today, settings, dates=past)
+            archive_days(archive, spans, store.read, newest.date(), settings, dates=past)
 
     return inbox.start(inbox.read(DELIVERIES), handle)
-
-
-def _advance_calendar(markers: Location, deliveries: DataFrame) -> date:
-    """The latest delivery date of this and all earlier batches, kept as names of empty files."""
-    latest = deliveries.agg(F.to_date(F.max("delivered_at"))).first()[0]
-    if latest:
-        (markers / latest.isoformat()).write_bytes(b"")
-    return max((date.fromisoformat(marker.name) for marker in markers.glob("*")), default=date.min)

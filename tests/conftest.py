@@ -38,6 +38,8 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def snapshots():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample snapshots", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

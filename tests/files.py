@@ -14,3 +14,8 @@ def data_files(folder, pattern="*.parquet"):
 def codecs(files):
     """The compression codecs of some Parquet files."""
     return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+
+def file_states(folder):
+    """Each Parquet file below a folder, with a value that changes if it is written again."""
+    return {file: (file.stat().st_ino, file.stat().st_mtime_ns) for file in data_files(folder)}

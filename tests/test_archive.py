@@ -43,6 +43,14 @@ def single_file(archive, day, content):
     return path
 
 
+def break_pages(path):
+    """Spoil one column of a file and leave its footer sound."""
+    pages = pq.read_metadata(path).row_group(0).column(READINGS.names.index("pm25"))
+    with path.open("r+b") as file:
+        file.seek(pages.dictionary_page_offset)
+        file.write(b"\xff" * pages.total_compressed_size)
+
+
 def run_archive(archive, readings, **options):
     return archive_days(archive, point_spans(readings), day_reader(readings), TODAY, **options)
 
@@ -103,11 +111,7 @@ def test_audit_tells_empty_absent_and_damaged_days_apart(make, archive):
     single_file(archive, 2, [])
     single_file(archive, 4, b"PAR1 not a footer PAR1")
     single_file(archive, 5, b"")
-    rotten = single_file(archive, 6, full_day(6, 9, pm25=1.0))
-    pages = pq.read_metadata(rotten).row_group(0).column(READINGS.names.index("pm25"))
-    with rotten.open("r+b") as file:
-        file.seek(pages.dictionary_page_offset)
-        file.write(b"\xff" * pages.total_compressed_size)
+    break_pages(single_file(archive, 6, full_day(6, 9, pm25=1.0)))
     archive.append(make.readings(*full_day(7, 1), *full_day(8, 1)))
     data_files(archive.folder)[-1].with_name("part-99999.parquet").write_bytes(b"cut off")
 
@@ -176,3 +180,21 @@ def test_a_day_lost_in_a_killed_refresh_is_not_mistaken_for_a_new_one(make, arch
         refresh_revised_days(archive, day_reader(stored))
     assert run_archive(archive, stored).written == []
     assert archive.read().count() == 3
+
+
+def test_an_empty_file_is_readable_however_large_its_footer(archive):
+    columns = to_arrow_schema(READINGS).with_metadata({"remarks": "x" * 70_000})
+    pq.write_table(columns.empty_table(), single_file(archive, 1, b""))
+    assert rows_of(archive.audit(), "file_state", "n_rows") == [("readable", 0)]
+
+
+def test_a_day_is_decoded_once_per_version_and_replaced_if_broken(make, archive, monkeypatch):
+    day = full_day(1, 9, pm25=1.0)
+    file, readings = single_file(archive, 1, day), make.readings(*day)
+    assert actions(run_archive(archive, readings)) == {1: "skip_present"}
+    with monkeypatch.context() as patch:
+        patch.setattr(archive, "salvage", None)
+        assert actions(run_archive(archive, readings)) == {1: "skip_present"}
+    break_pages(file)
+    assert actions(run_archive(archive, readings)) == {1: "replace"}
+    assert_same_rows(archive.read(), readings)

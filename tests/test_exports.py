@@ -1,15 +1,20 @@
 """The published files, as a client without Spark sees them."""
 
 import gzip
+import json
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators.extracts import minute_feed
 from hazeline.plans.publish import publish_wind
 from hazeline.schemas import MINUTE_FEED
+from hazeline.sources import exports
 from hazeline.sources.exports import FEED, FEED_CSV, LATEST, WIND_FEED
+from hazeline.sources.files import Location
 from hazeline.sources.tables import conform
 from tests.builders import NOW, ago, at, reading
 from tests.compare import rows_of
@@ -18,7 +23,7 @@ from tests.files import codecs, data_files
 
 def test_csv_feed_is_gzip_with_a_header_na_and_the_time_of_midnight(make, workspace):
     readings = make.readings(reading(at(9, microsecond=5), pm25=1.5), reading(at(9)))
-    assert workspace.exports.publish(FEED_CSV, readings) == 2
+    assert workspace.exports.publish(FEED_CSV, readings, NOW) == 2
     (file,) = data_files(workspace.exports.folder, "*.gz")
     assert gzip.decompress(file.read_bytes()).decode().splitlines() == [
         "sn,timestamp,geo_lat,geo_lon,co,no,no2,o3,pm1,pm10,pm25,rh,temp",
@@ -33,7 +38,7 @@ def test_parquet_feed_is_typed_and_sorted_across_its_parts(spark, spark_conf, wo
         (F.col("id") % 3).cast("string").alias("sn"),
         F.timestamp_micros(-F.col("id")).alias("timestamp"),
     )
-    assert workspace.exports.publish(FEED, conform(rows, MINUTE_FEED)) == 2000
+    assert workspace.exports.publish(FEED, conform(rows, MINUTE_FEED), NOW) == 2000
     files = data_files(workspace.exports.folder)
     feed = pa.concat_tables(map(pq.read_table, files))
     assert len(files) == 8
@@ -44,23 +49,60 @@ def test_parquet_feed_is_typed_and_sorted_across_its_parts(spark, spark_conf, wo
 
 def test_awkward_serials_come_back_unchanged(make, workspace):
     serials = sorted(["NA", "", " a ", 'x,"y"', "two\nlines", "#1", "back\\"])
-    workspace.exports.publish(LATEST, make.readings(*[reading(NOW, sn) for sn in serials]))
+    workspace.exports.publish(LATEST, make.readings(*[reading(NOW, sn) for sn in serials]), NOW)
     assert [sn for (sn,) in rows_of(workspace.exports.read(LATEST), "sn")] == serials
 
 
 def test_publishing_again_drops_rows_that_left_the_window(make, workspace):
     readings = make.readings(reading(ago(days=8)), reading(ago(hours=-1)))
-    assert workspace.exports.publish(FEED, minute_feed(readings, NOW)) == 2
-    assert workspace.exports.publish(FEED, minute_feed(readings, ago(microseconds=-1))) == 1
+    assert workspace.exports.publish(FEED, minute_feed(readings, NOW), NOW) == 2
+    assert workspace.exports.publish(FEED, minute_feed(readings, ago(microseconds=-1)), NOW) == 1
     assert rows_of(workspace.exports.read(FEED), "timestamp") == [(ago(hours=-1),)]
-    assert workspace.exports.publish(FEED, minute_feed(readings, at(30))) == 0
+    assert workspace.exports.publish(FEED, minute_feed(readings, at(30)), NOW) == 0
     assert workspace.exports.read(FEED).isEmpty()
 
 
 def test_wind_file_keeps_calm_readings_and_leaves_the_other_files_alone(make, workspace):
-    workspace.exports.publish(FEED, make.readings(reading(NOW)))
+    workspace.exports.publish(FEED, make.readings(reading(NOW)), NOW)
     others = data_files(workspace.exports.folder)
     wind = make.wind(reading(at(8), ws=0.0, wd=0.0), reading(at(9), ws=3.0))
     assert publish_wind(workspace.exports, wind, NOW) == 1
     assert rows_of(workspace.exports.read(WIND_FEED)) == [("A", at(8), 0.0, 0.0)]
     assert all(file.exists() for file in others)
+
+
+def announced_speeds(workspace):
+    """What a client finds from the wind index alone."""
+    folder = Path(workspace.exports.folder.path, "wind_30d.parquet")
+    parts = json.loads((folder / "index.json").read_text())["parts"][folder.name]
+    return [ws for part in parts for ws in pq.read_table(folder / part)["ws"].to_pylist()]
+
+
+@pytest.fixture
+def publish_speed(make, workspace):
+    return lambda ws: publish_wind(workspace.exports, make.wind(reading(NOW, ws=ws, wd=0.0)), NOW)
+
+
+@pytest.mark.parametrize(("owner", "step"), [(exports, "_write"), (Location, "install_as")])
+def test_a_stopped_publish_leaves_the_old_edition_whole(
+    workspace, publish_speed, monkeypatch, owner, step
+):
+    def stop(*arguments):
+        raise InterruptedError
+
+    publish_speed(1.0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, step, stop)
+        publish_speed(2.0)
+    assert announced_speeds(workspace) == [1.0]
+    publish_speed(3.0)
+    assert announced_speeds(workspace) == [3.0]
+    assert len(data_files(workspace.exports.folder)) == 1
+
+
+def test_separate_runs_never_keep_more_than_two_editions(workspace, publish_speed, monkeypatch):
+    for speed in (1.0, 2.0, 3.0, 4.0):
+        monkeypatch.setattr(exports, "_own_editions", {})
+        publish_speed(speed)
+        assert announced_speeds(workspace) == [speed]
+    assert len(data_files(workspace.exports.folder)) == 2

@@ -18,8 +18,10 @@ from hazeline.operators.hourly import (
 )
 from hazeline.plans.hourly import refresh_hourly, repair_hours
 from hazeline.plans.ingest import merge_deliveries
+from hazeline.plans.summary import summarise_history
 from tests.builders import NOW, at, pm_curve, reading
 from tests.compare import assert_same_rows, rows_of
+from tests.files import file_states
 
 ALL_INPUTS = {"pm25": 4.0, "pm1": 1.0, "pm10": 9.0, "rh": 20.0, "temp": 25.0}
 
@@ -142,7 +144,43 @@ def test_refresh_rebuilds_exactly_the_dates_whose_inputs_changed(make, workspace
     workspace.hourly.replace_days(hourly_qc(store.read([at(9).date()])))
     assert refreshed(curves) == [9]
     revised = make.curves(pm_curve("A", 2.0))
-    assert refreshed(revised) == [7, 8, 9]
+    assert refreshed(revised) == []
     assert refreshed(revised, replace(DEFAULTS, complete_hour_obs=1)) == [7, 8, 9]
     store.overwrite(make.readings(reading(at(7))))
     assert refreshed(curves) == [7]
+
+
+def test_only_a_changed_value_makes_a_refresh_write(make, workspace, monkeypatch):
+    store, curves = workspace.readings, [pm_curve("A", 1.0), pm_curve("B", 1.0)]
+    readings = [reading(at(7), **ALL_INPUTS), reading(at(8), "B", **ALL_INPUTS)]
+    store.append(make.readings(*readings))
+    refresh_hourly(workspace, make.curves(*curves), make.devices("A", "B"))
+    before = file_states(workspace.hourly.folder)
+
+    merge_deliveries(store, make.deliveries(*readings))
+    assert rows_of(store.read(), "ingested_at") == [(NOW,)] * 2
+    monkeypatch.setattr(store, "read", None)
+    curves = [curves[0] | {"notes": "edited"}, curves[1], pm_curve("silent", 5.0)]
+    devices = make.devices("A", "B", "silent", excluded=["silent"])
+    refresh_hourly(workspace, make.curves(*curves), devices)
+    assert file_states(workspace.hourly.folder) == before
+
+    old = dict(rows_of(workspace.hourly.read(), "sn", "pm25_cal"))
+    refresh = refresh_hourly(workspace, make.curves(pm_curve("B", 3.0), *curves), devices)
+    assert (refresh.dates, refresh.recalibrated) == (set(), {at(8).date()})
+    assert dict(rows_of(workspace.hourly.read(), "sn", "pm25_cal")) == old | {"B": old["B"] + 2}
+
+
+def test_a_summary_reads_only_the_dates_written_since_the_last(make, workspace, monkeypatch):
+    hourly, asked = workspace.hourly, []
+    hourly.overwrite(hourly_qc(make.readings(reading(at(7), "B"), reading(at(8), pm25=1.0))))
+    summarise_history(workspace)
+    hourly.replace_days(hourly_qc(make.readings(reading(at(9, 5)))))
+
+    read = hourly.read
+    monkeypatch.setattr(hourly, "read", lambda dates: asked.extend(dates) or read(dates))
+    history = summarise_history(workspace)
+    assert set(asked) == {at(9).date()}
+    assert history.hours == {"n_hours": 3, "ok": 1, "opc_down": 2}
+    assert rows_of(history.last_seen) == [("A", at(9, 5)), ("B", at(7))]
+    assert rows_of(history.days, "last_obs", "n_obs") == [(at(7), 1), (at(8), 1), (at(9, 5), 1)]

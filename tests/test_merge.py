@@ -80,7 +80,7 @@ def test_ingest_creates_the_store_and_repeating_it_changes_nothing(make, workspa
         pull([record(at(9), pm25=4), record(at(9), pm25=3, pm1=-1, geo={"lat": 2})]),
     )
     for _ in range(2):
-        report = ingest_pulls(workspace, PROCESSED, pulls)
+        report = ingest_pulls(workspace, PROCESSED, pulls, NOW)
         assert (report.attempted, report.failures, report.staged_rows) == (3, 1, 4)
         stored = rows_of(workspace.readings.read(), "geo_lat", "pm1", "pm25", "ingested_at")
         assert stored == [(1.0, None, 3.0, NOW)]
@@ -88,7 +88,8 @@ def test_ingest_creates_the_store_and_repeating_it_changes_nothing(make, workspa
 
 
 def test_wind_goes_to_its_own_store(make, workspace):
-    ingest_pulls(workspace, RAW, make.pulls(pull([record(at(9), **{"met.ws": 2, "met.wd": 400})])))
+    pulls = make.pulls(pull([record(at(9), **{"met.ws": 2, "met.wd": 400})]))
+    ingest_pulls(workspace, RAW, pulls, NOW)
     assert rows_of(workspace.wind.read()) == [("A", at(9), 2.0, None, NOW)]
     assert not workspace.readings.exists()
 

@@ -9,12 +9,14 @@ from pathlib import Path
 import pytest
 
 from hazeline.operators.payloads import PROCESSED
+from hazeline.queries.streams_sql import STREAM_HOURLY_QC_WITH_REVISIONS
 from hazeline.sources.exports import HISTORY
+from hazeline.sources.snapshot import Snapshot
 from hazeline.sources.tables import land
 from hazeline.streaming import alerts, fleet, hours, stores
-from hazeline.streaming.inbox import Inbox
+from hazeline.streaming.inbox import Inbox, replay
 from tests.builders import NOW, ago, at, o3_curve, pull, reading, record
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, sql_result
 
 
 class Feeder:
@@ -152,10 +154,13 @@ def test_a_day_is_archived_once_the_feed_passes_it_and_again_when_it_grows(works
     assert workspace.archive.read().count() == 2
 
 
-def test_a_silent_sensor_raises_its_alert_through_the_others_deliveries(workspace, feeder):
-    feed = feeder(alerts.log_status_changes)
+def test_each_change_of_status_is_logged_once(workspace, feeder):
+    now = at(9, 1)
+    feed = feeder(alerts.log_status_changes, clock=lambda: now)
     feed.deliver(on_time(at(9, 1), pm25=1.0))
+    now = at(9, 7, 30)
     feed.deliver(on_time(at(9, 7, 30), "B"))
+    now = at(9, 9, 15)
     feed.deliver(on_time(at(9, 7, 45), temp=50.0), on_time(at(9, 9, 15), "B"))
     assert rows_of(workspace.status_changes.read()) == [
         ("A", at(9, 1), "offline", "ok"),
@@ -165,6 +170,56 @@ def test_a_silent_sensor_raises_its_alert_through_the_others_deliveries(workspac
     ]
 
 
+def test_late_files_reach_the_alerts_and_a_dead_feed_turns_all_offline(workspace, feeder):
+    now = at(9, 2, 30)
+    feed = feeder(alerts.log_status_changes, clock=lambda: now)
+    feed.deliver(on_time(at(9, 2), pm25=1.0))
+    feed.deliver(on_time(at(9, 1), "late", pm25=1.0))
+    now += timedelta(hours=4)
+    feed.poll()
+    feed.poll()
+    assert rows_of(workspace.status_changes.read(), "sn", "changed_at", "status") == [
+        ("A", at(9, 2), "ok"),
+        ("A", at(9, 6), "offline"),
+        ("late", at(9, 3), "ok"),
+        ("late", at(9, 5), "offline"),
+    ]
+
+
+def test_a_reading_far_ahead_of_its_delivery_counts_in_its_closed_hour(workspace, feeder):
+    feed = feeder(hours.log_closed_hours)
+    feed.deliver(reading(at(2, 1), pm25=100.0, delivered_at=at(1)), on_time(at(2, 1, 5), pm25=2.0))
+    feed.deliver(on_time(at(5, 2)))
+    assert rows_of(workspace.closed_hours.read(), "n_obs", "pm25") == [(2, 51.0)]
+
+
+def test_the_status_job_forgets_readings_that_left_its_window(spark, workspace, feeder):
+    now = at(1)
+    feed = feeder(fleet.keep_sensor_status, clock=lambda: now)
+    feed.deliver(reading(at(1), "old"), reading(at(9)))
+    now = at(9)
+    feed.poll()
+    assert rows_of(spark.read.parquet((workspace.live / "recent_readings").path), "sn") == [("A",)]
+    assert workspace.status.read().count() == 2
+
+
+@pytest.mark.parametrize(
+    "job", [stores.keep_archiving, hours.keep_first_copy_hours, hours.keep_labelled_hours]
+)
+def test_a_stream_restores_a_lost_store_before_it_merges(make, workspace, feeder, job):
+    workspace.archive.append(make.readings(reading(at(1)), reading(at(2))))
+    feeder(job, clock=lambda: NOW).deliver(reading(at(9)))
+    assert rows_of(workspace.readings.read(), "ingested_at") == [(NOW,)] * 3
+
+
+def test_many_small_batches_give_the_hours_of_one_large_one(spark, workspace, snapshots):
+    folder = snapshots / "sf0.001"
+    job = partial(hours.keep_labelled_hours, workspace=workspace)
+    replay(Snapshot(spark, folder)["reading_deliveries"], "delivery_id", workspace.root, job, 12)
+    expected = sql_result(folder, STREAM_HOURLY_QC_WITH_REVISIONS)
+    assert_same_rows(workspace.hourly.read().select(expected.column_names), expected)
+
+
 def wait_until_read(job, rows):
     deadline = time.monotonic() + 60
     while rows > sum(

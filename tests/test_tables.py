@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from hazeline.plans.ingest import merge_deliveries
 from hazeline.schemas import READINGS
+from hazeline.sources import lease
+from hazeline.sources.files import Location
 from hazeline.sources.tables import DayTable, Table
 from tests.builders import at, reading
 from tests.compare import rows_of
-from tests.files import data_files
+from tests.files import data_files, file_states
 
 
 class Killed(Exception):
@@ -55,7 +57,8 @@ def test_a_merge_rewrites_only_the_dates_it_touches(make, store):
 def test_the_next_writer_finishes_an_update_that_was_killed_mid_swap(make, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Killed):
         kill_between_delete_and_move(patch, store.folder / "obs_date=2030-03-08")
-        merge_deliveries(store, make.deliveries(reading(at(8), pm25=2.0)))
+        revised = F.when(F.col("sn") == "A", 2.0).otherwise(F.col("pm25"))
+        store.rewrite_days([at(8).date()], lambda stored: stored.withColumn("pm25", revised))
     assert store.read().count() == 4
 
     reopened, day = DayTable(store.folder, READINGS), [at(8).date()]
@@ -94,3 +97,55 @@ def test_one_busy_sensor_day_is_split_evenly_over_tasks(spark, spark_conf, works
     sizes = [pq.read_metadata(file).num_rows for file in data_files(workspace.readings.folder)]
     assert len(sizes) == 8
     assert max(sizes) < 20_000
+
+
+def test_a_merge_writes_only_the_files_in_which_a_row_changes(make, store):
+    store.append(make.readings(reading(at(8), "C")))
+    before = file_states(store.folder)
+    late = make.deliveries(reading(at(8, 5)))
+    merge_deliveries(store, late)
+    with_late = file_states(store.folder)
+    assert before.items() < with_late.items()
+
+    merge_deliveries(store, late)
+    assert file_states(store.folder) == with_late
+
+    merge_deliveries(store, make.deliveries(reading(at(8), "C", pm25=2.0)))
+    ((revised, _),) = file_states(store.folder).items() - with_late.items()
+    assert revised in before
+    assert pq.ParquetFile(revised).read(["sn", "pm25"]).to_pylist() == [{"sn": "C", "pm25": 2.0}]
+
+
+@pytest.mark.parametrize("files_moved", [0, 2, 5])
+def test_the_next_writer_finishes_a_merge_that_was_killed(make, store, monkeypatch, files_moved):
+    install, moved = Location.install_as, []
+
+    def install_some(file, target):
+        if len(moved) == files_moved:
+            raise Killed
+        moved.append(install(file, target))
+
+    batch = make.deliveries(*[reading(at(day), pm25=2.0) for day in (7, 8, 10)])
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Location, "install_as", install_some)
+        merge_deliveries(store, batch)
+    assert store.read().count() == 6
+
+    reopened = DayTable(store.folder, READINGS)
+    merge_deliveries(reopened, make.deliveries(reading(at(8), "B", pm25=3.0)))
+    values = [pm25 for *_, pm25 in rows_of(reopened.read(), "sn", "timestamp", "pm25")]
+    assert values == [2.0, 2.0, 1.0, 2.0, 1.0, 3.0, 1.0]
+
+
+def test_a_second_writer_is_refused_until_the_first_is_done(make, store):
+    second, batch = DayTable(store.folder, READINGS), make.deliveries(reading(at(8), "C"))
+    with store.writing(), pytest.raises(lease.WriterBusy):
+        merge_deliveries(second, batch)
+    merge_deliveries(second, batch)
+    assert store.read().count() == 7
+
+
+def test_the_claim_of_a_killed_writer_expires_by_itself(make, store, monkeypatch):
+    monkeypatch.setattr(lease, "EXPIRY_SECONDS", 1.5)
+    (store.notes / "writers" / "killed" / "alive").write_bytes(b".")
+    assert store.append(make.readings(reading(at(8), "C"))) == 1
