@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from hazeline.llm.arrays import Ragged, portions, runs
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array]
+Built = TypeVar("Built")
 
 # Working arrays are some tens of times larger than the text that they describe.
 PORTION_BYTES = 2 << 20
@@ -79,17 +81,17 @@ def convert_column(
     return source.mapInArrow(run, result)
 
 
-class PerWorker:
+class PerWorker(Generic[Built]):
     """An object that each Python worker builds once and then keeps for all tasks of a job.
 
     A worker holds on to a broadcast value between tasks, so the object is kept inside that value.
     """
 
-    def __init__(self, spark: SparkSession, build: Callable[[str], object], source: str) -> None:
+    def __init__(self, spark: SparkSession, build: Callable[[str], Built], source: str) -> None:
         self._build = build
         self._shared = spark.sparkContext.broadcast({"source": source})
 
-    def get(self):
+    def get(self) -> Built:
         """This worker's `build(source)`."""
         held = self._shared.value
         if "built" not in held:

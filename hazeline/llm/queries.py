@@ -99,7 +99,7 @@ def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quantise(component: Column) -> Column:
         scaled = component.cast("double") * 256
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
 
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", F.transform("embedding", quantise).alias("vector"))

@@ -43,7 +43,7 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
 
 
-def library_encoder(spark: SparkSession, path: str | None = None) -> PerWorker:
+def library_encoder(spark: SparkSession, path: str | None = None) -> PerWorker["LibraryEncoder"]:
     """A `LibraryEncoder` for each worker. Executors need no copy of the file."""
     return PerWorker(spark, LibraryEncoder, read_tokenizer(path))
 

@@ -26,8 +26,7 @@ BAND_VECTORS = 1 << 14
 BLOCK_QUERIES = 1 << 11
 MAX_BANDS = 4096
 
-# Two vectors shorter than this have an inner product that fits 64 bits.
-_MAX_NORM = 3e9
+_LARGEST = np.iinfo(np.int64).max
 _LEADING_ENERGY = 0.8
 _ROUNDING = 1e-9
 _VECTORS_AT_ONCE, _PAIRS_AT_ONCE = 256, 1 << 12
@@ -45,9 +44,9 @@ def top_inner_products(
 
     Both frames have `vec_id` and an integer array `vector`; other columns are ignored. A query
     never matches its own id, and ties go to the smaller id. Shorter vectors count as padded with
-    zeros. Rows take no part if their id, vector or a component is null, or if they are so long
-    that a score could overflow. Repeated vectors each match, and a repeated query id counts once,
-    with its greatest vector. The two sizes affect only how work is shared.
+    zeros, and a score beyond 64 bits is given as the nearest that fits. Rows take no part if their
+    id, vector or a component is null. Repeated vectors each match, and a repeated query id counts
+    once, with its greatest vector. The two sizes affect only how work is shared.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -144,7 +143,7 @@ class _Leaderboard:
         for at in range(0, len(rows), _PAIRS_AT_ONCE):
             some = slice(at, at + _PAIRS_AT_ONCE)
             query, vector = active[rows[some]], columns[some]
-            scores = np.einsum("ij,ij->i", self._queries[query], vectors[vector])
+            scores = _inner_products(self._queries[query], vectors[vector], reach.max())
             good = (scores >= self._floors[query]) & (self._ids[query] != ids[vector])
             found.append(np.stack([query[good], ids[vector[good]], scores[good]]))
         self._keep_best(np.concatenate(found, axis=1))
@@ -167,7 +166,7 @@ class _Leaderboard:
 def _usable(rows: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return typed.withColumn("norm", norm).where(F.isnotnull("vec_id") & (F.col("norm") < _MAX_NORM))
+    return typed.withColumn("norm", norm).dropna(subset=["vec_id", "norm"])
 
 
 def _search(
@@ -206,6 +205,15 @@ def _search_tile(tile: Batches, k: int, rotation: _Rotation) -> Batches:
         yield board.matches()
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """Row by row. Sums wrap, so a result that fits is exact even if its terms don't."""
+    scores = np.einsum("ij,ij->i", left, right)
+    if bound >= _LARGEST:
+        estimates = np.einsum("ij,ij->i", left, right, dtype=np.float64)
+        scores[estimates >= _LARGEST], scores[estimates <= -_LARGEST] = _LARGEST, -_LARGEST
+    return scores
+
+
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows of `width`. What a query has beyond that would only meet zeros."""
     lengths = vectors.value_lengths().to_numpy()

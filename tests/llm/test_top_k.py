@@ -39,8 +39,8 @@ def test_pruning_loses_nothing_across_bands_blocks_and_ties(frame, scale):
 
 
 def test_odd_vectors_are_padded_or_left_out(frame):
-    usable = [(0, [1, 2]), (1, [-3]), (2, []), (3, [0, -1, 9]), (3, [0, -1, 9])]
-    unusable = [(4, None), (5, [1, None]), (None, [1, 1]), (6, [2**62, 1])]
+    usable = [(0, [1, 2]), (1, [-3]), (2, []), (3, [0, -1, 9]), (3, [0, -1, 9]), (6, [2**62, 1])]
+    unusable = [(4, None), (5, [1, None]), (None, [1, 1])]
     asked = [(0, [1, 2]), (9, [0, 0, 1, 7])]
     found = top_inner_products(frame([*asked, (0, [1]), *unusable]), frame(usable + unusable), 9)
     assert rows_of(found) == list(every_pair(asked, usable, 9))
@@ -61,4 +61,4 @@ def test_the_query_floors_components_and_skips_those_that_are_not_finite(spark,
     table = pa.table({"vec_id": range(7), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     found = queries.inner_product_top_k(spark, str(tmp_path))
-    assert rows_of(found) == [(0, 1, 1, 256 * 128 - 512)]
+    assert rows_of(found) == [(0, 1, 6, 2**63 - 1), (0, 2, 1, 256 * 128 - 512)]
