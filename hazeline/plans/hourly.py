@@ -94,15 +94,16 @@ def repair_hours(
     hourly.patch(dates, of_sensor_days(summarise(readings.read(dates)), arrivals))
 
 
-def of_sensor_days(hours: DataFrame, arrivals: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The hours on the sensor-days that have an arrival or, with `left_anti`, all others.
+def of_sensor_days(hours: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The hours on the sensor-days that have an arrival.
 
-    Hours are joined rather than readings, so a busy sensor-day can't skew the join. While the
-    touched days are few enough to broadcast, Spark moves the filter below the rollup by itself.
+    Hours are joined rather than readings, so a busy sensor can't skew the join. While the touched
+    sensors are few enough to broadcast, Spark moves the first join below the rollup by itself.
     """
     touched = arrivals.select(F.col("sn").alias("touched_sn"), date_of()).distinct()
-    same_day = (F.col("sn") == F.col("touched_sn")) & (F.to_date("hour_utc") == F.col("obs_date"))
-    return hours.join(touched, same_day, how)
+    same_sensor = F.col("sn") == F.col("touched_sn")
+    same_day = same_sensor & (F.to_date("hour_utc") == F.col("obs_date"))
+    return hours.join(touched, same_sensor, "left_semi").join(touched, same_day, "left_semi")
 
 
 def report_labels(hours: DataFrame) -> dict[str, int]:

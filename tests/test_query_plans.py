@@ -12,6 +12,7 @@ from hazeline.operators.payloads import PROCESSED, parse_pulls, screen
 from hazeline.operators.status import sensor_status
 from hazeline.operators.thermal import warm_counts
 from hazeline.plans.archive import day_reader
+from hazeline.plans.hourly import of_sensor_days
 from hazeline.queries.catalogue import snapshot_queries
 from hazeline.session import freeze
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
@@ -110,3 +111,8 @@ def test_a_study_joins_the_monitors_once(spark, sample, plan_of, monkeypatch, na
 
 def test_ozone_lines_are_fitted_without_python(spark, sample, plan_of):
     assert "Python" not in plan_of(snapshot_queries()["fit_o3_curves"](spark, sample))
+
+
+def test_a_repair_drops_untouched_sensors_before_the_rollup(tables, plan_of):
+    plan = plan_of(of_sensor_days(hourly_qc(tables["sensor_data"]), tables["reading_deliveries"]))
+    assert plan.rindex("LeftSemi") > plan.rindex("partial_avg")
