@@ -30,11 +30,11 @@ class Training:
     In each, a share `word_dropout` of the words is known by its characters alone, as a new word is.
     """
 
-    steps: int = 150
+    steps: int = 300
     toxic_per_step: int = 8
     clean_per_step: int = 16
     rate: float = 0.02
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.5
     word_dropout: float = 0.5
     seed: int = 0
 
