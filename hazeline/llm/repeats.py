@@ -215,16 +215,26 @@ def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _count_windows(segments: DataFrame, length: int) -> DataFrame:
-    """Find repeats by grouping single windows by their SHA-256, which spreads any anchor evenly."""
+    """Find repeats by grouping single windows by their SHA-256, which spreads any anchor evenly.
+
+    A unique window's group names its own place, so no common window has to be joined back.
+    """
     starts = F.sequence(F.lit(0), F.octet_length("content") - length)
     window = F.unhex(F.sha2(F.substring("content", F.col("start") + 1, length), 256))
-    windows = segments.withColumn("start", F.explode(starts)).select(
-        "digest", "count", "start", window.alias("window")
+    unique = (
+        segments.withColumn("start", F.explode(starts))
+        .groupBy(window)
+        .agg(F.sum("count").alias("uses"), *[F.min(c).alias(c) for c in ("digest", "start")])
+        .where("uses = 1")
+        .groupBy("digest")
+        .agg(F.collect_list("start").alias("unique"))
     )
-    repeated = windows.groupBy("window").agg(F.sum("count").alias("uses")).where("uses > 1")
+    repeated = F.array_except("starts", F.coalesce("unique", F.array()))
     # Windows that start within `length` of each other overlap, so each such group is one range.
     return (
-        windows.join(repeated, "window", "left_semi")
+        segments.select("digest", starts.alias("starts"))
+        .join(unique, "digest", "left")
+        .select("digest", F.explode(repeated).alias("start"))
         .groupBy("digest", F.floor(F.col("start") / length))
         .agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop"))
         .select("digest", "start", "stop")
