@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,19 +13,23 @@ from hazeline.sources.files import Location, ScratchFolder
 
 Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Nothing reads a written table's shuffles again, so their disk is given back at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, on both sides, and are cut much smaller anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 _LOTS = 1 << 40
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet table, and give back the disk of the shuffles that it needed."""
+    """Write a new Parquet table, with settings that spare the executors' disk and memory."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in _WHILE_WRITING.items():
+            afterwards.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
