@@ -6,7 +6,6 @@ changed is exact.
 
 import hashlib
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -22,10 +21,10 @@ from hazeline.operators.calibration import (
     calibration_coverage,
     calibration_version,
 )
-from hazeline.operators.hourly import hourly_qc
+from hazeline.operators.hourly import hourly_qc, hourly_rollup
 from hazeline.plans.ingest import dates_in
 from hazeline.session import in_parallel
-from hazeline.sources.tables import Dates, DayTable
+from hazeline.sources.tables import Change, Dates, DayTable
 from hazeline.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -85,17 +84,17 @@ def repair_hours(
     hourly: DayTable,
     arrivals: DataFrame,
     dates: Dates,
-    summarise: Callable[[DataFrame], DataFrame],
+    label: Change,
 ) -> None:
     """Recompute the sensor-days of `arrivals`, which lie on `dates` and are merged already.
 
-    `summarise` turns whole sensor-days of readings into hours. All other hours stay as they are.
+    `label` completes the rolled-up hours of whole sensor-days. All other hours stay as they are.
     """
-    hourly.patch(dates, of_sensor_days(summarise(readings.read(dates)), arrivals))
+    hourly.patch(dates, label(of_sensor_days(hourly_rollup(readings.read(dates)), arrivals)))
 
 
 def of_sensor_days(hours: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The hours on the sensor-days that have an arrival.
+    """The hours on the sensor-days that have an arrival. Use it straight after the rollup.
 
     Hours are joined rather than readings, so a busy sensor can't skew the join. While the touched
     sensors are few enough to broadcast, Spark moves the first join below the rollup by itself.

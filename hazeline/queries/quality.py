@@ -44,7 +44,7 @@ def repair_hourly_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = merge_deliveries(store, deliveries)
     previous = F.col("pm_status").alias("previous_status")
     before = freeze(table.read(dates).select("sn", "hour_utc", previous))
-    repair_hours(store, table, deliveries, dates, hourly.hourly_qc)
+    repair_hours(store, table, deliveries, dates, hourly.label_hours)
     return (
         of_sensor_days(table.read(dates), deliveries)
         .select("sn", "hour_utc", "n_obs", "n_pm25", "pm25", "temp_max", "pm_status")

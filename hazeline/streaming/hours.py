@@ -1,6 +1,5 @@
 """Streams that keep sensor-hours current."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.config import DEFAULTS, Settings
 from hazeline.functions.times import HOUR, instant, utc
 from hazeline.operators.extracts import hourly_history
-from hazeline.operators.hourly import hourly_qc, hourly_rollup
+from hazeline.operators.hourly import hourly_rollup, label_hours
 from hazeline.operators.merge import first_versions
 from hazeline.operators.payloads import screen
 from hazeline.plans.archive import restore_if_missing
@@ -19,6 +18,7 @@ from hazeline.plans.hourly import refresh_hourly, repair_hours
 from hazeline.plans.ingest import DELIVERY_ORDER, dates_in, ingest_deliveries
 from hazeline.schemas import DELIVERIES
 from hazeline.sources.exports import HISTORY
+from hazeline.sources.tables import Change
 from hazeline.sources.workspace import Workspace
 from hazeline.streaming.inbox import Clock, Inbox, newest_delivery, wall_clock
 
@@ -71,7 +71,7 @@ def keep_labelled_hours(
 
     def handle(deliveries: DataFrame) -> None:
         dates = ingest_deliveries(workspace, deliveries, clock(), settings)
-        _update_hours(workspace, deliveries, dates, partial(hourly_qc, settings=settings))
+        _update_hours(workspace, deliveries, dates, partial(label_hours, settings=settings))
 
     return inbox.start(inbox.read(DELIVERIES), handle)
 
@@ -105,15 +105,12 @@ def _count_first_copies(
     dates = dates_in(timely)
     restore_if_missing(workspace.readings, workspace.archive, clock())
     workspace.readings.insert_absent(dates, firsts)
-    _update_hours(workspace, timely, dates, hourly_rollup)
+    _update_hours(workspace, timely, dates, label=lambda hours: hours)
     return dates
 
 
 def _update_hours(
-    workspace: Workspace,
-    arrivals: DataFrame,
-    dates: list[date],
-    summarise: Callable[[DataFrame], DataFrame],
+    workspace: Workspace, arrivals: DataFrame, dates: list[date], label: Change
 ) -> None:
     """Recompute the sensor-days with an arrival, and build the dates that have no hours yet."""
     readings, hourly = workspace.readings, workspace.hourly
@@ -121,6 +118,6 @@ def _update_hours(
         built = hourly.dates() if hourly.exists() else set()
         if known := built.intersection(dates):
             on_known_dates = arrivals.where(F.to_date("timestamp").isin(list(known)))
-            repair_hours(readings, hourly, on_known_dates, known, summarise)
+            repair_hours(readings, hourly, on_known_dates, known, label)
         if missing := readings.dates() - built:
-            hourly.replace_days(summarise(readings.read(missing)))
+            hourly.replace_days(label(hourly_rollup(readings.read(missing))))

@@ -12,6 +12,7 @@ from hazeline.operators.hourly import (
     gas_validity,
     hourly_qc,
     hourly_rollup,
+    label_hours,
     outage_episodes,
     recent_hourly_qc,
     status_histogram,
@@ -119,7 +120,7 @@ def test_a_late_reading_relabels_its_sensor_day_and_no_other(make, workspace):
     hourly.overwrite(hourly_qc(store.read()).withColumn("o3_cal", F.lit(7.0)))
 
     late = make.deliveries(reading(at(9, 2), pm25=3.0), reading(None, "B"))
-    repair_hours(store, hourly, late, merge_deliveries(store, late), hourly_qc)
+    repair_hours(store, hourly, late, merge_deliveries(store, late), label_hours)
 
     rebuilt = hourly_qc(store.read())
     assert_same_rows(hourly.read().select(rebuilt.columns), rebuilt)

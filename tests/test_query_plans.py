@@ -1,18 +1,19 @@
 """The shape of physical plans, for the properties that only matter on a large cluster."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from hazeline.operators.calibration import calibrate
 from hazeline.operators.extracts import minute_feed
-from hazeline.operators.hourly import hourly_qc
+from hazeline.operators.hourly import hourly_qc, label_hours
 from hazeline.operators.merge import upsert
 from hazeline.operators.payloads import PROCESSED, parse_pulls, screen
 from hazeline.operators.status import sensor_status
 from hazeline.operators.thermal import warm_counts
 from hazeline.plans.archive import day_reader
-from hazeline.plans.hourly import of_sensor_days
+from hazeline.plans.hourly import repair_hours
 from hazeline.queries.catalogue import snapshot_queries
 from hazeline.session import freeze
 from hazeline.sources.snapshot import DEFAULT_AS_OF, Snapshot
@@ -114,5 +115,8 @@ def test_ozone_lines_are_fitted_without_python(spark, sample, plan_of):
 
 
 def test_a_repair_drops_untouched_sensors_before_the_rollup(tables, plan_of):
-    plan = plan_of(of_sensor_days(hourly_qc(tables["sensor_data"]), tables["reading_deliveries"]))
+    store, plans = SimpleNamespace(read=lambda dates: tables["sensor_data"]), []
+    hourly = SimpleNamespace(patch=lambda dates, hours: plans.append(plan_of(hours)))
+    repair_hours(store, hourly, tables["reading_deliveries"], [], label_hours)
+    (plan,) = plans
     assert plan.rindex("LeftSemi") > plan.rindex("partial_avg")
