@@ -41,14 +41,16 @@ def upsert(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataF
     return _old_and_new(stored, updates, order).select(*KEY, *merged)
 
 
-def changed_rows(stored: DataFrame, latest: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+def changed_rows(
+    stored: DataFrame, latest: DataFrame, key: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """The rows that applying `latest`, which has one per key, would insert or alter.
 
-    As in `upsert`, a position once held stays. `is_news` is false if only `ingested_at` differs.
+    A stored row's `keep` columns stay. `is_news` is false if only `ingested_at` differs.
     Columns that only `stored` has are passed on, and are null for a new key.
     """
     values = [name for name in latest.columns if name not in key]
-    revisable = [name for name in values if name not in POSITION]
+    revisable = [name for name in values if name not in keep]
     held = [name for name in stored.columns if name not in key]
     is_new = F.isnull("old")
 

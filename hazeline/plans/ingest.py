@@ -27,7 +27,7 @@ from hazeline.operators.payloads import (
 )
 from hazeline.operators.pulls import Source, fetch, in_repair_window, number_requests, pull_plan
 from hazeline.plans.archive import restore_if_missing
-from hazeline.schemas import PULLS
+from hazeline.schemas import POSITION, PULLS
 from hazeline.session import cached, freeze, in_parallel
 from hazeline.sources.files import Location
 from hazeline.sources.tables import DayTable, land
@@ -147,7 +147,8 @@ def failure_log(workspace: Workspace) -> DataFrame:
 
 
 def _merge(store: DayTable, dates: list[date], updates: DataFrame, order: list[str]) -> None:
-    store.patch(dates, latest_versions(updates.select(*store.schema.names, *order), order))
+    latest = latest_versions(updates.select(*store.schema.names, *order), order)
+    store.patch(dates, latest, keep=POSITION)
 
 
 def _take_stock(parsed: DataFrame, feed: Feed) -> IngestReport:

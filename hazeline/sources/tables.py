@@ -6,7 +6,7 @@ therefore first written beside the table, and the next writer finishes it if nee
 """
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from typing import Any
@@ -180,8 +180,8 @@ class DayTable(Table):
                 return 0
             return self.append(rows.join(self.read(dates), self.key, "left_anti"))
 
-    def patch(self, dates: Dates, rows: DataFrame) -> None:
-        """Insert or revise rows, one per key and all on `dates`. A position once stored stays.
+    def patch(self, dates: Dates, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Insert or revise rows, one per key and all on `dates`. Stored `keep` columns stay.
 
         Only files with a row that really changes are written again, and only once: each staged
         file takes the place of its predecessor in a single step.
@@ -191,8 +191,8 @@ class DayTable(Table):
             if not places:
                 self.insert_absent(dates, rows)
                 return
-            stored = self._scan_with_files(places)
-            with cached(changed_rows(stored, conform(rows, self.schema), self.key)) as changes:
+            stored, latest = self._scan_with_files(places), conform(rows, self.schema)
+            with cached(changed_rows(stored, latest, self.key, keep)) as changes:
                 touched = changes.groupBy(date_of(self.time_column), "file")
                 if files := touched.agg(F.bool_or("is_news")).collect():
                     self._commit(self._stage_patch(changes.drop("is_news"), files))

@@ -128,6 +128,15 @@ def test_a_late_reading_relabels_its_sensor_day_and_no_other(make, workspace):
     assert hourly.read().where("o3_cal = 7").count() == 3
 
 
+def test_a_late_earlier_reading_gives_its_hour_a_new_position(make, workspace):
+    store, hourly = workspace.readings, workspace.hourly
+    store.append(make.readings(reading(at(9, 0, 30), geo_lat=2.0)))
+    hourly.overwrite(hourly_qc(store.read()))
+    late = make.deliveries(reading(at(9, 0, 10), geo_lat=1.0))
+    repair_hours(store, hourly, late, merge_deliveries(store, late), label_hours)
+    assert rows_of(hourly.read(), "n_obs", "geo_lat") == [(2, 1.0)]
+
+
 def test_refresh_rebuilds_exactly_the_dates_whose_inputs_changed(make, workspace):
     store, devices, curves = workspace.readings, make.devices("A"), make.curves(pm_curve("A", 1.0))
     store.append(make.readings(*[reading(at(day), **ALL_INPUTS) for day in (7, 8, 9)]))
