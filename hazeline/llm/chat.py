@@ -33,6 +33,7 @@ _SEGMENT = pa.schema(
         "conv_id": _LONG,
         "section": _LONG,
         "segment": _LONG,
+        "whole": pa.bool_(),
         "n_turns": _LONG,
         "text": _TEXT,
         "loss_spans": pa.list_(pa.struct({"start": _LONG, "stop": _LONG})),
@@ -71,9 +72,9 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of `PART`.
 
     Each row has the `text`, the `loss_spans` of the assistant's words, and the `attachments` behind
-    its placeholders with the tokens that they expand to. A usual conversation gives one row. A huge
-    one is split into a `section` per `section_turns` turn numbers, which tasks share, and those
-    into a `segment` per `segment_chars`; in that order, their texts add up to the whole.
+    its placeholders with the tokens that they expand to. A usual conversation gives one row, marked
+    `whole`. A huge one is split into a `section` per `section_turns` turn numbers, which tasks
+    share, and those into a `segment` per `segment_chars`; in that order, their texts add up.
 
     Every row is a turn. Null turn numbers come last, and ties go by role, then parts. A null role,
     part or text is empty. Rows without a conv_id are one conversation. Other columns are ignored.
@@ -85,7 +86,8 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         "parts",
     )
-    openings = rows.groupBy("conv_id").agg(F.min("section").alias("section"))
+    first, last = F.min("section"), F.max("section")
+    openings = rows.groupBy("conv_id").agg(first.alias("section"), (first == last).alias("whole"))
     ordered = (
         rows.unionByName(openings.withColumn("opens", F.lit(True)), allowMissingColumns=True)
         .repartition("conv_id", "section")
@@ -102,14 +104,12 @@ def audit(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, as counts and digests to compare with their source.
 
     `turns_sha256` covers each role and text, each followed by a line break, and `loss_sha256` the
-    text under the loss mask. A digest is sequential, so a conversation's segments stream through
-    one task, which holds only a few at a time.
+    text under the loss mask. Whole conversations are read where they are. A digest is sequential,
+    so the segments of any other stream through one task, which holds only a few at a time.
     """
-    ordered = (
-        formatted.select("conv_id", "section", "segment", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "segment")
-    )
+    rows = formatted.select("conv_id", "section", "segment", "whole", "text", "loss_spans")
+    split = rows.where("NOT whole").repartition("conv_id")
+    ordered = rows.where("whole").union(split.sortWithinPartitions("conv_id", "section", "segment"))
 
     def audit_all(batches: Batches) -> Batches:
         conversations = groupby(_as_rows(batches), itemgetter("conv_id"))
@@ -119,22 +119,23 @@ def audit(formatted: DataFrame) -> DataFrame:
 
 
 def _segments(rows: Iterable[dict], expansion: Expansion, segment_chars: int) -> Iterator[tuple]:
-    def transcripts(turns: Iterable[dict]) -> Iterator[Transcript]:
-        current = Transcript(expansion)
+    def transcripts(turns: Iterable[dict]) -> Iterator[tuple[bool, Transcript]]:
+        whole, current = False, Transcript(expansion)
         for turn in turns:
             if current.n_turns and current.length >= segment_chars:
-                yield current
-                current = Transcript(expansion)
+                yield False, current
+                whole, current = False, Transcript(expansion)
             if turn["opens"]:
+                whole = turn["whole"]
                 current.write(CONVERSATION_START)
             else:
                 current.add_turn(turn["role"], turn["parts"] or [])
-        yield current
+        yield whole, current
 
     for key, turns in groupby(rows, itemgetter("conv_id", "section")):
-        for number, done in enumerate(transcripts(turns)):
+        for number, (whole, done) in enumerate(transcripts(turns)):
             text, tokens = "".join(done.pieces), sum(n_tokens for *_, n_tokens in done.attachments)
-            yield *key, number, done.n_turns, text, done.loss_spans, done.attachments, tokens
+            yield *key, number, whole, done.n_turns, text, done.loss_spans, done.attachments, tokens
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict]) -> tuple:
