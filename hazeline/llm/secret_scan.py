@@ -9,6 +9,7 @@ import string
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -114,34 +115,44 @@ def scan(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     adds only tokens that no pattern's finding covers. Rows are scanned one by one, and an empty or
     null text has no findings.
     """
-    return docs.withColumn("secrets", _findings(F.coalesce("text", F.lit("")), model))
+    return docs.withColumn("secrets", _findings(F.coalesce("text", F.lit("")), model, F.length))
 
 
 def redact(docs: DataFrame, model: RandomnessModel, marker: str = REDACTED) -> DataFrame:
-    """Replace each secret value by `marker`, once where findings overlap. Null texts stay null."""
-    text = F.col("text")
+    """Replace each secret value by `marker`, once where findings overlap.
 
-    def rebuild(spans: Column, reached: Column) -> Column:
+    Texts without a secret, null ones included, stay as they are. In the others, bytes that aren't
+    valid UTF-8 become U+FFFD.
+    """
+    # Texts are cut by bytes: a cut by characters would count from the start for every secret.
+    text = F.make_valid_utf8("text")
+
+    def rebuild(data: Column, spans: Column, reached: Column) -> Column:
         def lead_in(span: Column, place: Column) -> Column:
             done = F.coalesce(F.get(reached, place - 1), F.lit(0))
-            kept = F.concat(F.substring(text, done + 1, span.value_start - done), F.lit(marker))
+            kept = F.substring(data, done + 1, span.value_start - done)
             return F.when((place == 0) | (span.value_start > done), kept)
 
-        rest = F.substr(text, F.array_max(reached) + 1)
-        return F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
+        rest = F.substr(data, F.array_max(reached) + 1)
+        pieces = F.concat(F.transform(spans, lead_in), F.array(rest))
+        return F.concat_ws(marker, pieces.cast("array<string>"))
 
     def without(spans: Column) -> Column:
-        rebuilt = _let(_running(spans.end, F.greatest), lambda reached: rebuild(spans, reached))
-        return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
+        reached = _running(spans.end, F.greatest)
+        rebuilt = _let(text.cast("binary"), lambda d: _let(reached, partial(rebuild, d, spans)))
+        return F.when(F.size(spans) > 0, rebuilt).otherwise(F.col("text"))
 
     values = F.transform(
-        _findings(text, model),
+        _findings(text, model, F.octet_length),
         lambda found: F.struct(found.value_start.alias("value_start"), found.end.alias("end")),
     )
     return docs.withColumn("text", _let(F.sort_array(values), without))
 
 
-def _findings(text: Column, model: RandomnessModel) -> Column:
+def _findings(text: Column, model: RandomnessModel, measure: Callable[[Column], Column]) -> Column:
+    """The findings that `scan` describes, with places in the unit that `measure` counts."""
+    matches = partial(_matches, text, measure)
+
     def assigned(match: Column) -> Column:
         return F.regexp_extract(match, ASSIGNMENT, 2)
 
@@ -156,10 +167,10 @@ def _findings(text: Column, model: RandomnessModel) -> Column:
         return F.filter(ordered, adds_something)
 
     everything = F.concat(
-        F.filter(_matches(text, ASSIGNMENT, "assign", assigned), long_enough),
-        _matches(text, ACCESS_KEY, "access"),
-        _matches(text, HEX_RUN, "hex"),
-        F.filter(_matches(text, LONG_TOKEN, "random"), lambda found: model.is_random(found.match)),
+        F.filter(matches(ASSIGNMENT, "assign", assigned), long_enough),
+        matches(ACCESS_KEY, "access"),
+        matches(HEX_RUN, "hex"),
+        F.filter(matches(LONG_TOKEN, "random"), lambda found: model.is_random(found.match)),
     )
     kept = _let(
         F.sort_array(everything),
@@ -170,23 +181,27 @@ def _findings(text: Column, model: RandomnessModel) -> Column:
 
 
 def _matches(
-    text: Column, pattern: str, kind: str, value: Callable[[Column], Column] = lambda match: match
+    text: Column,
+    measure: Callable[[Column], Column],
+    pattern: str,
+    kind: str,
+    value: Callable[[Column], Column] = lambda match: match,
 ) -> Column:
     """Leftmost matches with their places, which follow from the lengths of matches and gaps."""
 
     def describe(match: Column, end: Column) -> Column:
         return F.struct(
-            (end - F.length(match)).alias("start"),
+            (end - measure(match)).alias("start"),
             F.lit(KINDS.index(kind)).alias("precedence"),
             F.lit(kind).alias("kind"),
             end.alias("end"),
-            (end - F.length(value(match))).alias("value_start"),
+            (end - measure(value(match))).alias("value_start"),
             match.alias("match"),
         )
 
     def locate(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), 1, F.size(found)))
-        sizes = F.zip_with(gaps.otherwise(found), found, lambda a, b: F.length(a) + F.length(b))
+        sizes = F.zip_with(gaps.otherwise(found), found, lambda a, b: measure(a) + measure(b))
         return F.zip_with(found, _running(sizes, lambda a, b: a + b), describe)
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
@@ -233,10 +248,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """The running sum or maximum of non-negative numbers, in log(n) passes instead of n."""
 
     def scan_all(start: Column) -> Column:
-        def widen(partial: Column, level: Column) -> Column:
+        def widen(so_far: Column, level: Column) -> Column:
             reach = F.pow(2, level).cast("int")
             return F.transform(
-                partial, lambda x, at: combine(x, F.coalesce(F.get(partial, at - reach), F.lit(0)))
+                so_far, lambda x, at: combine(x, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
             )
 
         levels = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(start), F.lit(1)))))

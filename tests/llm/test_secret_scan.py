@@ -71,6 +71,23 @@ def test_redaction_replaces_each_value_once_and_nothing_else(corpus, model):
     assert redacted == list(enumerate(cases.values()))
 
 
+def test_a_very_long_text_full_of_secrets_is_redacted_throughout(corpus, model):
+    line = "é😀 token={} and more\n"
+    text = line.format("0123456789abcdef") * 40_000
+    redacted = secret_scan.redact(corpus([text]), model).first().text
+    assert redacted.splitlines(keepends=True) == [line.format(secret_scan.REDACTED)] * 40_000
+
+
+def test_broken_utf8_before_a_secret_leaves_none_of_it_behind(spark, model):
+    texts = [(0, b"\xff\xe9 0123456789abcdef end"), (1, b"\xff clean")]
+    docs = spark.createDataFrame(texts, "doc_id long, text binary")
+    redacted = secret_scan.redact(docs.withColumn("text", docs.text.cast("string")), model)
+    assert rows_of(redacted.withColumn("text", redacted.text.cast("binary"))) == [
+        (0, "\ufffd\ufffd [SECRET] end".encode()),
+        texts[1],
+    ]
+
+
 def test_without_samples_only_the_patterns_report(corpus):
     untrained = secret_scan.train(secret_scan.labelled_samples(corpus([])))
     (row,) = secret_scan.scan(corpus([f"{RANDOM_TOKEN} {'f' * 16}"]), untrained).collect()
