@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hazeline.llm.arrays import TOKEN_ID, Ragged, leftmost_pairs, run_starts, runs
+from hazeline.llm.arrays import TOKEN_ID, Ragged, leftmost_pairs, ranges, run_starts, runs
 from hazeline.llm.batches import Columns, PerWorker, convert_column
 from hazeline.llm.tokenizer import WordCache, read_tokenizer
 from hazeline.llm.words import as_bytes
@@ -70,11 +70,17 @@ class MergeTable:
         np.maximum.at(last_made, self._merged, ranks)
         self._ordered = bool(np.all(np.maximum(last_made[left], last_made[right]) < ranks))
 
+        sizes = [1] * len(last_made)
+        for first, second, merged in merges.reshape(-1, 3).tolist():
+            sizes[merged] = sizes[first] + sizes[second]
+        self._longest_token = max(sizes)
+
     def apply(self, words: Ragged) -> Ragged:
         """Merge each word's lowest-ranked pair, in all words at once, until none is left.
 
         A pass takes every occurrence of that pair if no merge can create a pair that outranks
-        it, as holds for trained vocabularies. Otherwise it takes only the leftmost.
+        it, as holds for trained vocabularies, and distant parts of a long word advance side by
+        side. Otherwise it takes only the leftmost.
         """
         symbols, owners = words.values.astype(np.int64), words.owners()
         ranks = self._rank_pairs(symbols, owners, np.arange(len(symbols)))
@@ -85,7 +91,10 @@ class MergeTable:
             active = lowest != _NO_MERGE
             finished.append((symbols[~active], owners[~active]))
 
-            places = np.flatnonzero(active & (ranks == lowest))
+            if self._ordered and lengths.max() > 2 * self._longest_token:
+                places = self._lowest_nearby(ranks, firsts, lengths)
+            else:
+                places = np.flatnonzero(active & (ranks == lowest))
             places = places[leftmost_pairs(places) if self._ordered else run_starts(owners[places])]
             symbols[places], ranks[places] = self._merged[ranks[places]], -1
             active[places + 1] = False
@@ -98,6 +107,26 @@ class MergeTable:
         in_order = symbols[np.argsort(owners, kind="stable")].astype(TOKEN_ID)
         return Ragged.of_lengths(in_order, np.bincount(owners, minlength=len(words)))
 
+    def _lowest_nearby(
+        self, ranks: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
+        """The pairs that none outranks in their own block of a word or in the two beside it.
+
+        A block is as long as the longest token, so no earlier merge can grow to reach such a pair.
+        """
+        counts = -(-lengths // self._longest_token)
+        numbers = ranges(0, counts)
+        blocks = np.repeat(firsts, counts) + numbers * self._longest_token
+        own = np.minimum.reduceat(ranks, blocks)
+        before = np.where(numbers > 0, np.roll(own, 1), own)
+        after = np.where(np.roll(numbers, -1) > 0, np.roll(own, -1), own)
+        due = np.where((own <= before) & (own <= after) & (own != _NO_MERGE), own, -1)
+        places = np.flatnonzero(ranks == np.repeat(due, np.diff(blocks, append=len(ranks))))
+
+        # A run of one symbol is paired off from its start, so its rest waits if the start does.
+        heads, sizes = runs(places - np.arange(len(places)))
+        return places[np.repeat(ranks[places[heads] - 1] != ranks[places[heads]], sizes)]
+
     def _rank_pairs(self, symbols: np.ndarray, owners: np.ndarray, at: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(symbols) - 1)
         keys = symbols[at] << 32 | symbols[after]

@@ -1,6 +1,8 @@
 """Batched merges and the word cache against the tokenizers library."""
 
 import json
+import random
+import string
 from hashlib import sha256
 
 import numpy as np
@@ -45,6 +47,30 @@ def test_any_texts_match_the_library(assert_like_library, texts):
     assert_like_library(texts)
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "aeo", "-=*._", "的一是é"])
+def test_very_long_words_with_long_runs_match_the_library(assert_like_library, letters):
+    dice, repeats = random.Random(0), [1] * 12 + [2, 3, 33, 64, 301]
+    words = [
+        "".join(dice.choice(letters) * dice.choice(repeats) for _ in range(size))
+        for size in (3, 20, 100, 1500) * 3
+    ]
+    assert_like_library([*words, " ".join(words)])
+
+
+def test_a_longer_word_needs_hardly_more_passes(monkeypatch):
+    codec, passes, pair_off = bpe.Codec(read_tokenizer()), [], bpe.leftmost_pairs
+
+    def counting(places):
+        passes[-1] += 1
+        return pair_off(places)
+
+    monkeypatch.setattr(bpe, "leftmost_pairs", counting)
+    for size in (2000, 100_000):
+        passes.append(0)
+        codec.encode(ragged(["".join(random.Random(0).choices(string.ascii_lowercase, k=size))]))
+    assert passes[1] < 2 * passes[0]
+
+
 def test_a_full_cache_changes_no_result(assert_like_library, monkeypatch):
     monkeypatch.setattr("hazeline.llm.tokenizer.CACHED_WORDS", 20)
     for seed in (0, 1, 0):
