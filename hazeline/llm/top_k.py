@@ -6,7 +6,8 @@ singular vectors: the leading coordinates give a partial sum, and Cauchy-Schwarz
 Floating-point bounds only prune. Whatever passes is scored in integers.
 
 Spark cuts the vectors into bands of length and the queries into blocks. All blocks search the
-longest band first. A query is then sent only to the bands that can still beat what it found there.
+longest band first. A query is then sent only to the bands that can still beat what it found there,
+and a band is copied only as often as its remaining queries fill blocks.
 """
 
 import math
@@ -15,7 +16,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.typing import DTypeLike
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import ranges, runs
@@ -60,19 +62,17 @@ def top_inner_products(
         longest = dict(banded.groupBy("band").max("norm").collect())
 
         rotation = _Rotation.of(banded, max(width or 1, 1))
-        n_blocks = max(math.ceil(asked.count() / block_queries), 1)
-        search = partial(_search, k=k, rotation=rotation, n_blocks=n_blocks)
+        search = partial(_search, k=k, rotation=rotation, block_queries=block_queries)
         unbounded = asked.withColumns({"band": F.lit(0), "floor": F.lit(-math.inf)})
         first = store(search(unbounded, banded.where("band = 0")))
 
         full = first.groupBy(F.col("query_id").alias("vec_id")).agg(
             F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
         )
-        norms = F.lit(np.array([longest.get(band, 0.0) for band in range(max([0, *longest]) + 1)]))
         hopeful = (
             asked.join(full, "vec_id", "left")
             .fillna({"floor": -math.inf})
-            .select("*", F.posexplode(norms).alias("band", "longest"))
+            .select("*", F.posexplode(_by_band(longest, np.float64)).alias("band", "longest"))
             .where(f"band > 0 AND norm * longest * (1 + {_ROUNDING}) >= floor")
         )
         matches = first.union(search(hopeful.drop("longest"), banded.where("band > 0")))
@@ -170,7 +170,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search(
-    queries: DataFrame, vectors: DataFrame, k: int, rotation: _Rotation, n_blocks: int
+    queries: DataFrame, vectors: DataFrame, k: int, rotation: _Rotation, block_queries: int
 ) -> DataFrame:
     """The best `k` of each query in its band. A task holds one block and streams the band."""
 
@@ -178,17 +178,30 @@ def _search(
         for tile in by_key(batches, "band", "block"):
             yield from _search_tile(tile, k, rotation)
 
-    dealt = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
-    copies = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     return (
-        dealt.unionByName(copies, allowMissingColumns=True)
-        .withColumn("is_query", F.isnotnull("floor"))
+        _deal_tiles(queries, vectors, block_queries)
         .repartition("band", "block")
         .sortWithinPartitions("band", "block", F.desc("is_query"), F.desc("norm"), "vec_id")
         .mapInArrow(search_tiles, _MATCH)
     )
 
 
+def _deal_tiles(queries: DataFrame, vectors: DataFrame, block_queries: int) -> DataFrame:
+    """Each band's queries in blocks, and its vectors once per block: never, if none asks."""
+    asking = queries.groupBy("band").agg(F.ceil(F.count("*") / block_queries)).collect()
+    n_blocks = F.get(_by_band(dict(asking), np.int32), "band")
+    dealt = queries.withColumn("block", F.pmod(F.hash("vec_id"), n_blocks))
+    wanted = vectors.where(F.col("band").isin([band for band, _ in asking]))
+    copies = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    rows = dealt.unionByName(copies, allowMissingColumns=True)
+    return rows.withColumn("is_query", F.isnotnull("floor"))
+
+
+def _by_band(values: dict[int, float], dtype: DTypeLike) -> Column:
+    """An array literal with each band's value, or 0. It has at most `MAX_BANDS` entries."""
+    return F.lit(np.array([values.get(band, 0) for band in range(max([0, *values]) + 1)], dtype))
+
+
 def _search_tile(tile: Batches, k: int, rotation: _Rotation) -> Batches:
     sides = by_key(tile, "is_query")
     queries = [batch for batch in next(sides) if batch["is_query"][0].as_py()]

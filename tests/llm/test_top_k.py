@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from hazeline.llm import queries
+from hazeline.llm import queries, top_k
 from hazeline.llm.queries_sql import INNER_PRODUCT_TOP_K
 from hazeline.llm.top_k import top_inner_products
 from tests.compare import assert_same_rows, rows_of, sql_result
@@ -38,6 +38,21 @@ def test_pruning_loses_nothing_across_bands_blocks_and_ties(frame, scale):
     assert rows_of(found) == list(every_pair(rows[1::20], rows, 5))
 
 
+def test_bands_too_short_for_every_query_are_not_shuffled(frame, monkeypatch):
+    rows = [(n, [1000 + n, 1000] if n < 50 else [n % 7, 1]) for n in range(1000)]
+    deal, shuffled = top_k._deal_tiles, []
+
+    def counting(*arguments):
+        tiles = deal(*arguments)
+        shuffled.append(tiles.where("NOT is_query").count())
+        return tiles
+
+    monkeypatch.setattr(top_k, "_deal_tiles", counting)
+    found = top_inner_products(frame(rows[::50]), frame(rows), 5, 100, block_queries=5)
+    assert rows_of(found) == list(every_pair(rows[::50], rows, 5))
+    assert shuffled[0] > 0 and shuffled[1] == 0
+
+
 def test_odd_vectors_are_padded_or_left_out(frame):
     usable = [(0, [1, 2]), (1, [-3]), (2, []), (3, [0, -1, 9]), (3, [0, -1, 9]), (6, [2**62, 1])]
     unusable = [(4, None), (5, [1, None]), (None, [1, 1])]
