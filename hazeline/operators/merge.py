@@ -64,7 +64,10 @@ def changed_rows(
         return F.when(is_new, first).otherwise(F.col(f"old.{name}")).alias(name)
 
     is_news = differs([name for name in revisable if name != "ingested_at"]).alias("is_news")
-    paired = latest.join(stored.select(*key, F.struct(*held).alias("old")), list(key), "left")
+    # A left join can't broadcast its left side, but a semi join can broadcast the keys. Spark does
+    # so while they are few, and then shuffles only the stored rows that have an update.
+    touched = stored.join(latest, list(key), "left_semi")
+    paired = latest.join(touched.select(*key, F.struct(*held).alias("old")), list(key), "left")
     return paired.where(differs(revisable)).select(*key, *map(merged, held), is_news)
 
 

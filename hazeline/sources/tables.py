@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 
 from hazeline.functions.times import date_of, utc
 from hazeline.operators.merge import changed_rows
-from hazeline.session import cached, small_frame
+from hazeline.session import cached, measured, small_frame
 from hazeline.sources.files import Location, ScratchFolder
 from hazeline.sources.lease import Lease
 
@@ -191,8 +191,11 @@ class DayTable(Table):
             if not places:
                 self.insert_absent(dates, rows)
                 return
-            stored, latest = self._scan_with_files(places), conform(rows, self.schema)
-            with cached(changed_rows(stored, latest, self.key, keep)) as changes:
+            stored = self._scan_with_files(places)
+            with (
+                measured(conform(rows, self.schema)) as latest,
+                cached(changed_rows(stored, latest, self.key, keep)) as changes,
+            ):
                 touched = changes.groupBy(date_of(self.time_column), "file")
                 if files := touched.agg(F.bool_or("is_news")).collect():
                     self._commit(self._stage_patch(changes.drop("is_news"), files))

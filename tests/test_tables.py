@@ -1,12 +1,14 @@
 """Stored tables: what an update touches, and what a killed update leaves."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans.ingest import merge_deliveries
 from hazeline.schemas import READINGS
-from hazeline.sources import lease
+from hazeline.sources import lease, tables
 from hazeline.sources.files import Location
 from hazeline.sources.tables import DayTable, Table
 from tests.builders import at, reading
@@ -54,6 +56,25 @@ def test_a_merge_rewrites_only_the_dates_it_touches(make, store):
     assert not data_files(store.folder.with_suffix(".staged"))
 
 
+@pytest.mark.parametrize("limit, join", [("1k", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
+def test_a_merge_broadcasts_its_keys_only_while_they_are_few(
+    make, store, spark_conf, monkeypatch, capsys, limit, join
+):
+    compare = tables.changed_rows
+
+    def explained(*arguments):
+        changes = compare(*arguments)
+        changes.explain()
+        return changes
+
+    monkeypatch.setattr(tables, "changed_rows", explained)
+    spark_conf("spark.sql.autoBroadcastJoinThreshold", limit)
+    merge_deliveries(store, make.deliveries(*[reading(at(8), sn, pm25=2.0) for sn in "AC"] * 200))
+    assert re.search(f"{join} .* LeftSemi", capsys.readouterr().out)
+    merged = rows_of(store.read([at(8).date()]), "sn", "pm25")
+    assert merged == [("A", 2.0), ("B", 1.0), ("C", 2.0)]
+
+
 def test_the_next_writer_finishes_an_update_that_was_killed_mid_swap(make, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Killed):
         kill_between_delete_and_move(patch, store.folder / "obs_date=2030-03-08")
