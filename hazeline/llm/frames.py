@@ -18,6 +18,8 @@ _WHILE_WRITING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches for Python lie outside the heap, on both sides, and are cut much smaller anyway.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Spark would otherwise leave a hot key whole to save the shuffle of a following aggregate.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _LOTS = 1 << 40
 

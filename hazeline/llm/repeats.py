@@ -176,7 +176,8 @@ def _repeats_in_segments(
     crowded = store(sizes.where(F.col("size") > crowded_segments).select("anchor"))
 
     def distinct(how: str) -> DataFrame:
-        chosen = segments.join(crowded, "anchor", how).groupBy("anchor", "content").count()
+        # Copies are combined first, since a join by anchor would bring them all to one task.
+        chosen = segments.groupBy("anchor", "content").count().join(crowded, "anchor", how)
         return chosen.withColumn("digest", F.unhex(F.sha2("content", 256)))
 
     shares = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor")
