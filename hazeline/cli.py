@@ -92,7 +92,8 @@ def _archive(args: argparse.Namespace) -> None:
     store, archive = workspace.readings, workspace.archive
     store.recover()
     spans = point_spans(store.read())
-    archive_days(archive, spans, store.read, today, args.settings, include_today=args.include_today)
+    options = {"include_today": args.include_today, "from_store": True}
+    archive_days(archive, spans, store.read, today, args.settings, **options)
     if args.revisions:
         _show_all(refresh_revised_days(archive, store.read).where("rewritten"))
 

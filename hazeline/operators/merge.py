@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import date_of
 from hazeline.schemas import CHANNELS, KEY, POSITION
 
+# The Bloom filter of `likely_matches`. Each key sets a few bits in one of its 64-bit words.
+_FILTERED_FROM_KEYS = 1000
+_KEYS_PER_WORD, _BITS_PER_KEY, _MOST_WORDS = 4, 3, 1 << 20
+
 
 def latest_versions(updates: DataFrame, order: Sequence[str]) -> DataFrame:
     """One row per key: the values of its last update by `order` and the position of its first.
@@ -41,6 +45,28 @@ def upsert(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataF
     return _old_and_new(stored, updates, order).select(*KEY, *merged)
 
 
+def likely_matches(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], n_updates: int
+) -> DataFrame:
+    """All stored rows whose key has an update, and a few others, found without shuffling any.
+
+    Use it ahead of an exact join. The keys are broadcast as a Bloom filter of bounded size, which
+    lets more other rows pass once there are over four million. A few keys need no filter, since
+    Spark broadcasts them as they are.
+    """
+    if n_updates < _FILTERED_FROM_KEYS:
+        return stored
+    digest = F.xxhash64(*key)
+    word = F.shiftrightunsigned(digest, 32) % min(n_updates // _KEYS_PER_WORD, _MOST_WORDS)
+    bits = F.lit(0).cast("long")
+    for n in range(_BITS_PER_KEY):
+        place = F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = updates.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    is_likely = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(words), is_likely, "left_semi")
+
+
 def changed_rows(
     stored: DataFrame, latest: DataFrame, key: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:

@@ -56,11 +56,13 @@ def archive_days(
     *,
     dates: Dates | None = None,
     include_today: bool = False,
+    from_store: bool = False,
 ) -> ArchiveReport:
     """Write, in one job, each finished day that the archive lacks, holds short or can't read.
 
     `spans` summarises the stored readings; the hourly table will do. If the `dates` that it
-    covers are given, the archive's other days aren't looked at.
+    covers are given, the archive's other days aren't looked at. Set `from_store` if `read_days`
+    reads a `DayTable`, whose sorted files are cheaper to move.
     """
     archive.recover()
     days = day_inventory(spans, today, settings)
@@ -69,7 +71,8 @@ def archive_days(
     decided = plan.toArrow().sort_by("obs_date").to_pylist()
     due = [day["obs_date"] for day in decided if day["action"] in (WRITE, REPLACE)]
     if due:
-        archive.replace_days(read_days(due))
+        write = archive.copy_days if from_store else archive.replace_days
+        write(read_days(due))
     skipped = len(decided) - len(due)
     log.info("archive: %d days written, %d skipped", len(due), skipped)
     return ArchiveReport(small_frame(archive.spark, decided, plan.schema), due, skipped)

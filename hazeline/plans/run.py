@@ -104,7 +104,13 @@ def _process_readings(
     archived, manifest = in_parallel(
         workspace.spark,
         lambda: archive_days(
-            workspace.archive, history.days, store.read, now.date(), settings, dates=store.dates()
+            workspace.archive,
+            history.days,
+            store.read,
+            now.date(),
+            settings,
+            dates=store.dates(),
+            from_store=True,
         ),
         lambda: publish_dashboard(
             workspace.exports, store.read_from, workspace.hourly, history, now, version, settings
@@ -134,7 +140,8 @@ def _process_wind(
     if settings.archive_wind:
         with _reported("archiving wind"):
             spans = point_spans(store.read())
-            archive_days(archive, spans, store.read, now.date(), settings, dates=store.dates())
+            today, dates = now.date(), store.dates()
+            archive_days(archive, spans, store.read, today, settings, dates=dates, from_store=True)
     with _reported("publishing wind"):
         recent = store.read_from(now - settings.wind_window)
         counts["wind_rows"] = publish_wind(workspace.exports, recent, now, settings)

@@ -78,14 +78,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `cached`, but filled at once, so that Spark plans joins by the rows' true size."""
-    with cached(rows):
-        rows.select().write.format("noop").mode("append").save()
-        yield rows
-
-
 def small_frame(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from hazeline.functions.times import date_of, utc
-from hazeline.operators.merge import changed_rows
-from hazeline.session import cached, measured, small_frame
+from hazeline.operators.merge import changed_rows, likely_matches
+from hazeline.operators.parcels import revise_parts, sorted_ranges
+from hazeline.schemas import DATE, INT, STRING
+from hazeline.session import cached, small_frame
 from hazeline.sources.files import Location, ScratchFolder
 from hazeline.sources.lease import Lease
 
@@ -31,6 +33,7 @@ _CREATED, _READY, _APPLIED, _TAG = "_CREATED", "_READY", "_APPLIED", "_TAG_"
 _PATCH, _REVISION = "_PATCH", "_REVISION"
 # In a staged patch, the folder of the rows that belong to no stored file.
 _NEW_FILE = "new"
+_FILE_NUMBERS = StructType().add("obs_date", DATE).add("file", STRING).add("part", INT)
 _LANDING_ROW_GROUP = 4 * 1024 * 1024
 
 
@@ -168,6 +171,12 @@ class DayTable(Table):
         with self.writing():
             self._replace(rows)
 
+    def copy_days(self, rows: DataFrame) -> None:
+        """`replace_days` with a far smaller shuffle, for rows as another `DayTable` reads them."""
+        with self.writing():
+            writer = self._writer(rows, presorted=True).mode("overwrite")
+            self._save(writer.option("partitionOverwriteMode", "dynamic"))
+
     def rewrite_days(self, dates: Dates, change: Change) -> None:
         """Replace the given dates by what `change` makes of their stored rows."""
         with self.writing():
@@ -191,14 +200,14 @@ class DayTable(Table):
             if not places:
                 self.insert_absent(dates, rows)
                 return
-            stored = self._scan_with_files(places)
-            with (
-                measured(conform(rows, self.schema)) as latest,
-                cached(changed_rows(stored, latest, self.key, keep)) as changes,
-            ):
-                touched = changes.groupBy(date_of(self.time_column), "file")
-                if files := touched.agg(F.bool_or("is_news")).collect():
-                    self._commit(self._stage_patch(changes.drop("is_news"), files))
+            with cached(conform(rows, self.schema)) as latest:
+                # Counting also fills the cache, so that Spark plans joins by the rows' true size.
+                n_keys = latest.count()
+                stored = likely_matches(self._scan_with_files(places), latest, self.key, n_keys)
+                with cached(changed_rows(stored, latest, self.key, keep)) as changes:
+                    touched = changes.groupBy(date_of(self.time_column), "file")
+                    if files := touched.agg(F.bool_or("is_news")).collect():
+                        self._commit(self._stage_patch(changes.drop("is_news"), files))
 
     def day_versions(self, dates: Dates | None = None) -> dict[date, int]:
         """Per date, a number that changes whenever its files do. No file is opened."""
@@ -246,14 +255,11 @@ class DayTable(Table):
 
     def _stage_patch(self, changes: DataFrame, files: Collection[tuple]) -> ScratchFolder:
         """`files` has the date and name of each changed file, and whether a measurement changed."""
-        days, staged, file = self._days(), ScratchFolder(self._staging), F.col("file")
-        day = date_of(self.time_column)
+        staged, file, day = ScratchFolder(self._staging), F.col("file"), date_of(self.time_column)
         added = changes.where(file.isNull()).fillna({"file": _NEW_FILE}).select("*", day)
         rows = added.repartitionByRange("obs_date", *self.key)
-        if revised := [days[on] / name for on, name, _ in files if name]:
-            kept = self._scan_with_files(revised).join(changes, self.key, "left_anti")
-            whole_files = kept.unionByName(changes.where(file.isNotNull())).select("*", day)
-            rows = rows.unionByName(whole_files.repartition("obs_date", "file"))
+        if revised := [(on, name) for on, name, _ in files if name]:
+            rows = rows.unionByName(self._revised_files(revised, changes))
         writer = rows.sortWithinPartitions("obs_date", "file", *self.key).write
         writer.option("maxRecordsPerFile", 0).parquet(
             staged.path, partitionBy=["obs_date", "file"], compression="zstd"
@@ -264,6 +270,18 @@ class DayTable(Table):
         (staged / _PATCH).write_bytes(b"")
         return staged
 
+    def _revised_files(self, files: Sequence[tuple[date, str]], changes: DataFrame) -> DataFrame:
+        """All rows of the given files after the changes, with each file in one partition."""
+        days, day = self._days(), date_of(self.time_column)
+        listed = [{"obs_date": on, "file": name, "part": n} for n, (on, name) in enumerate(files)]
+        numbers = F.broadcast(small_frame(self.spark, listed, _FILE_NUMBERS))
+        stored, revised = (
+            side.select("*", day).join(numbers, ["obs_date", "file"]).drop("obs_date", "file")
+            for side in (self._scan_with_files([days[on] / name for on, name in files]), changes)
+        )
+        whole_files = revise_parts(stored, revised, self.key, len(files))
+        return whole_files.join(numbers, "part").drop("part")
+
     def _apply(self, staged: Location) -> None:
         if not (staged / _PATCH).exists():
             super()._apply(staged)
@@ -298,13 +316,16 @@ class DayTable(Table):
         details = ["path", "length", "modificationTime", day.try_cast("date").alias("obs_date")]
         return self._files(dates).select(file_id(), *details)
 
-    def _writer(self, rows: DataFrame, counter: Observation | None = None) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, counter: Observation | None = None, presorted: bool = False
+    ) -> DataFrameWriter:
         # Ranges split a large date, or a busy sensor, evenly over tasks. They also keep a sensor's
         # readings together, so files compress well and later rollups shrink before their shuffle.
         folders, key = self._folder_columns(), self.key
-        dated = conform(rows, self.schema).withColumns(folders)
-        ranges = counted(dated.repartitionByRange("obs_date", *key), counter)
-        return ranges.sortWithinPartitions(*folders, *key).write.partitionBy(*folders)
+        dated, order = conform(rows, self.schema).withColumns(folders), ["obs_date", *key]
+        ranges = sorted_ranges(dated, order) if presorted else dated.repartitionByRange(*order)
+        in_order = counted(ranges, counter).sortWithinPartitions(*folders, *key)
+        return in_order.write.partitionBy(*folders)
 
     def _folder_columns(self) -> dict[str, Column]:
         return {"obs_date": F.to_date(self.time_column)}

@@ -55,7 +55,7 @@ def keep_archiving(
         unsettled = (store.dates() - archive.dates()).union(touched)
         past = {day for day in unsettled if newest and day < newest.date()}
         if past:
-            spans = point_spans(store.read(past))
-            archive_days(archive, spans, store.read, newest.date(), settings, dates=past)
+            spans, today = point_spans(store.read(past)), newest.date()
+            archive_days(archive, spans, store.read, today, settings, dates=past, from_store=True)
 
     return inbox.start(inbox.read(DELIVERIES), handle)
