@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hazeline.operators import parcels
 from hazeline.operators.merge import likely_matches
 from hazeline.schemas import CHANNELS, DELIVERIES, KEY
+from hazeline.sources.exports import HISTORY
 from hazeline.sources.tables import conform, land
-from hazeline.streaming import stores
+from hazeline.streaming import hours, stores
 from hazeline.streaming.inbox import Inbox
 from tests.builders import NOW, at, reading
 from tests.compare import assert_same_rows, rows_of
@@ -86,6 +87,18 @@ def test_a_stream_merges_and_archives_without_shuffling_stored_rows(
     assert all(a < b for a, b in pairwise(key for part in keys for key in part))
 
 
+def test_a_stream_keeps_the_history_current_without_shuffling_stored_rows(
+    make, workspace, revisions, shuffling_at_most
+):
+    arguments = make.curves(), make.devices(), lambda: NOW
+    with shuffling_at_most(2 * bytes_of(workspace.readings)):
+        hours.keep_calibrated_history(revisions, workspace, *arguments).awaitTermination()
+    # Without its revisions, an hour's mean is close to 50.
+    totals = F.count("*"), F.sum("n_obs"), F.min("pm25") > 52.5
+    history = workspace.exports.read(HISTORY)
+    assert rows_of(history.agg(*totals)) == [(SENSORS * 24, SENSORS * SECONDS, True)]
+
+
 def test_the_filter_keeps_every_match_and_few_other_rows(busy_day):
     is_updated, n_updates = F.col("id") % 100 == 0, SENSORS * SECONDS // 100
     passed = likely_matches(busy_day, busy_day.where(is_updated), KEY, n_updates)
