@@ -97,19 +97,29 @@ def changed_rows(
     return paired.where(differs(revisable)).select(*key, *map(merged, held), is_news)
 
 
-def upsert_gains(stored: DataFrame, updates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """What `upsert` would insert and change in each sensor-day that has an update."""
+def upsert_gains(
+    stored: DataFrame, updates: DataFrame, order: Sequence[str], n_updates: int = 0
+) -> DataFrame:
+    """What `upsert` would insert and change in each sensor-day that has an update.
+
+    Given roughly the number of updates, stored rows without one are only counted, not shuffled.
+    """
     old, new = (F.struct(*[f"{side}.{name}" for name in CHANNELS]) for side in ("old", "new"))
-    changed = F.isnotnull("old") & F.isnotnull("new") & (old != new)
+    touched = likely_matches(stored.select(*KEY, *CHANNELS), updates, KEY, n_updates)
+    arrived = _old_and_new(touched, updates, order).where(F.isnotnull("new"))
+    outcomes = arrived.select(
+        *KEY, F.isnull("old").alias("is_new"), (F.isnotnull("old") & (old != new)).alias("differs")
+    )
+    is_stored = F.isnull("is_new")
     days = (
-        _old_and_new(stored.select(*KEY, *CHANNELS), updates, order)
+        outcomes.unionByName(stored.select(*KEY), allowMissingColumns=True)
         .groupBy("sn", date_of())
         .agg(
-            F.count("old").alias("rows_before"),
-            F.count_if(F.isnull("old")).alias("rows_inserted"),
-            F.count_if(changed).alias("rows_changed"),
-            F.count("*").alias("rows_after"),
-            F.count("new").alias("received"),
+            F.count_if(is_stored).alias("rows_before"),
+            F.count_if("is_new").alias("rows_inserted"),
+            F.count_if("differs").alias("rows_changed"),
+            F.count_if(is_stored | F.col("is_new")).alias("rows_after"),
+            F.count("is_new").alias("received"),
         )
     )
     return days.where(F.col("received") > 0).drop("received")

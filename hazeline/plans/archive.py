@@ -119,13 +119,13 @@ def restore(store: DayTable, archive: Archive, as_of: datetime) -> int:
     read is restored, since one bad file must not keep a cold start from ever finishing.
     """
 
-    def insert(archived: DataFrame) -> int:
+    def insert(archived: DataFrame, presorted: bool = False) -> int:
         offered = archived.withColumn("ingested_at", instant(as_of))
-        return store.insert_absent(archive.dates(), offered)
+        return store.insert_absent(archive.dates(), offered, presorted=presorted)
 
     archive.recover()
     try:
-        restored = insert(archive.read())
+        restored = insert(archive.read(), presorted=not archive.has_single_files())
     except (Py4JJavaError, PySparkException):
         unreadable = archive.audit().where(F.col("file_state") == "unreadable")
         damaged = {row.file_date for row in unreadable.collect()}

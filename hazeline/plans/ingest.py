@@ -113,7 +113,8 @@ def backfill(
     restore_if_missing(store, workspace.archive, as_of)
     with cached(parse_pulls(in_repair_window(pulls, as_of, days), PROCESSED.fields)) as parsed:
         report, updates = _take_stock(parsed, PROCESSED), _pulled_updates(parsed, settings)
-        gains = freeze(upsert_gains(store.read(report.dates), updates, PULL_ORDER))
+        stored = store.read(report.dates)
+        gains = freeze(upsert_gains(stored, updates, PULL_ORDER, report.staged_rows))
         _merge_pulls(workspace, PROCESSED, parsed, report, settings)
     return gains
 

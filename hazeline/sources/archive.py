@@ -33,6 +33,10 @@ class Archive(DayTable):
         folders = [place for place in places if not place.name.endswith(".parquet")]
         return self._scan(folders).unionByName(self._scan(single_files).dropDuplicates(KEY))
 
+    def has_single_files(self) -> bool:
+        """Whether any day is kept as another tool's file, whose rows may be in any order."""
+        return any(place.name.endswith(".parquet") for place in self._places(None))
+
     def salvage(self, dates: Dates | None = None) -> DataFrame:
         """Whatever rows can still be read, skipping damaged files."""
         return self._scan(self._places(dates), ignoreCorruptFiles=True)

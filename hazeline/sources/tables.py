@@ -182,11 +182,18 @@ class DayTable(Table):
         with self.writing():
             self._stage_and_replace(change(self.read(dates)))
 
-    def insert_absent(self, dates: Dates, rows: DataFrame) -> int:
-        """Append those rows, all on `dates`, whose key isn't stored. No stored file changes."""
+    def insert_absent(self, dates: Dates, rows: DataFrame, *, presorted: bool = False) -> int:
+        """Append those rows, all on `dates`, whose key isn't stored. No stored file changes.
+
+        Set `presorted` for rows as another `DayTable` reads them, which are cheaper to move.
+        """
         with self.writing():
             if self.exists() and not dates:
                 return 0
+            if presorted and not self._places(dates):
+                written = Observation()
+                self._save(self._writer(rows, written, presorted).mode("append"))
+                return written.get.get("rows", 0)
             return self.append(rows.join(self.read(dates), self.key, "left_anti"))
 
     def patch(self, dates: Dates, rows: DataFrame, keep: Sequence[str] = ()) -> None:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators import parcels
-from hazeline.operators.merge import likely_matches
+from hazeline.operators.merge import likely_matches, upsert_gains
+from hazeline.plans.archive import restore_if_missing
 from hazeline.schemas import CHANNELS, DELIVERIES, KEY
 from hazeline.sources.exports import HISTORY
 from hazeline.sources.tables import conform, land
@@ -99,6 +100,28 @@ def test_a_stream_keeps_the_history_current_without_shuffling_stored_rows(
     assert rows_of(history.agg(*totals)) == [(SENSORS * 24, SENSORS * SECONDS, True)]
 
 
+def test_a_lost_store_is_restored_without_shuffling_archived_rows(
+    busy_day, workspace, shuffling_at_most
+):
+    store, archive = workspace.readings, workspace.archive
+    archive.append(busy_day)
+    with shuffling_at_most(1.5 * bytes_of(archive)):
+        assert restore_if_missing(store, archive, NOW) == SENSORS * SECONDS
+    digest = F.bit_xor(F.xxhash64(*KEY, *CHANNELS))
+    restored = store.read().groupBy("ingested_at").agg(digest)
+    assert rows_of(restored) == [(NOW, busy_day.agg(digest).first()[0])]
+
+
+def test_gains_are_counted_without_shuffling_untouched_rows(busy_day, workspace, shuffling_at_most):
+    store, each = workspace.readings, SECONDS // 100
+    store.append(busy_day)
+    revised = busy_day.where("id % 100 = 0 AND sn < 'S2'").withColumn("pm25", F.lit(500.0))
+    added = revised.withColumn("timestamp", F.timestamp_add("microsecond", F.lit(1), "timestamp"))
+    with shuffling_at_most(0.5 * bytes_of(store)):
+        gains = rows_of(upsert_gains(store.read(), revised.union(added), ["id"], 4 * each))
+    assert gains == [(sn, at(8).date(), SECONDS, each, each, SECONDS + each) for sn in ("S0", "S1")]
+
+
 def test_the_filter_keeps_every_match_and_few_other_rows(busy_day):
     is_updated, n_updates = F.col("id") % 100 == 0, SENSORS * SECONDS // 100
     passed = likely_matches(busy_day, busy_day.where(is_updated), KEY, n_updates)
