@@ -68,6 +68,6 @@ class Snapshot:
         targets = {_STORE_TABLES[feed.name]: workspace.store_of(feed) for feed in feeds}
         if archive:
             targets["archive_rows"] = workspace.archive
-        copies = [partial(table.append, self[name]) for name, table in targets.items()]
+        copies = [partial(table.load, self[name]) for name, table in targets.items()]
         in_parallel(self.spark, *copies)
         return workspace

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
@@ -35,6 +36,10 @@ _PATCH, _REVISION = "_PATCH", "_REVISION"
 _NEW_FILE = "new"
 _FILE_NUMBERS = StructType().add("obs_date", DATE).add("file", STRING).add("part", INT)
 _LANDING_ROW_GROUP = 4 * 1024 * 1024
+# A merge sorts each file that it changes in one task. This many readings fit in its memory.
+_ROWS_PER_FILE = 1 << 19
+# Ranges are cut by a sample, so they aim below the size of a file.
+_ROWS_PER_WRITER = _ROWS_PER_FILE * 3 // 4
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -144,7 +149,8 @@ class DayTable(Table):
     """A table with a folder per UTC date, so that reads and updates touch only their dates.
 
     A date is written in as many files as its size needs, sorted by sensor and time across them.
-    Keys that arrive later go into files of their own.
+    Keys that arrive later go into files of their own. Files don't grow with the fleet, so neither
+    does the cost of revising one row.
     """
 
     def __init__(
@@ -166,6 +172,11 @@ class DayTable(Table):
         first = utc(start).date()
         return self._scan([place for day, place in self._days().items() if day >= first])
 
+    def load(self, rows: DataFrame) -> None:
+        """`append` a plain scan of files in any order. It is counted first, to get enough tasks."""
+        with self.writing():
+            self._save(self._writer(rows, n_rows=rows.count()).mode("append"))
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace each date that occurs in rows that don't derive from this table."""
         with self.writing():
@@ -213,7 +224,7 @@ class DayTable(Table):
                 stored = likely_matches(self._scan_with_files(places), latest, self.key, n_keys)
                 with cached(changed_rows(stored, latest, self.key, keep)) as changes:
                     touched = changes.groupBy(date_of(self.time_column), "file")
-                    if files := touched.agg(F.bool_or("is_news")).collect():
+                    if files := touched.agg(F.count("*"), F.bool_or("is_news")).collect():
                         self._commit(self._stage_patch(changes.drop("is_news"), files))
 
     def day_versions(self, dates: Dates | None = None) -> dict[date, int]:
@@ -261,17 +272,18 @@ class DayTable(Table):
         return {date.fromisoformat(folder[-10:]): text for folder, _, text in notes}
 
     def _stage_patch(self, changes: DataFrame, files: Collection[tuple]) -> ScratchFolder:
-        """`files` has the date and name of each changed file, and whether a measurement changed."""
+        """`files` has each file's date, name, changed rows and whether a measurement changed."""
         staged, file, day = ScratchFolder(self._staging), F.col("file"), date_of(self.time_column)
         added = changes.where(file.isNull()).fillna({"file": _NEW_FILE}).select("*", day)
-        rows = added.repartitionByRange("obs_date", *self.key)
-        if revised := [(on, name) for on, name, _ in files if name]:
+        n_added = sum(n_rows for _, name, n_rows, _ in files if not name)
+        rows = _ranges(added, ["obs_date", *self.key], n_added)
+        if revised := [(on, name) for on, name, *_ in files if name]:
             rows = rows.unionByName(self._revised_files(revised, changes))
         writer = rows.sortWithinPartitions("obs_date", "file", *self.key).write
         writer.option("maxRecordsPerFile", 0).parquet(
             staged.path, partitionBy=["obs_date", "file"], compression="zstd"
         )
-        for on in {on for on, _, is_news in files if is_news}:
+        for on in {on for on, *_, is_news in files if is_news}:
             marker = staged / f"obs_date={on}" / f"file={_REVISION}" / "part-0"
             marker.write_bytes(f'{{"patch": "{staged.name}"}}'.encode())
         (staged / _PATCH).write_bytes(b"")
@@ -324,15 +336,19 @@ class DayTable(Table):
         return self._files(dates).select(file_id(), *details)
 
     def _writer(
-        self, rows: DataFrame, counter: Observation | None = None, presorted: bool = False
+        self,
+        rows: DataFrame,
+        counter: Observation | None = None,
+        presorted: bool = False,
+        n_rows: int = 0,
     ) -> DataFrameWriter:
         # Ranges split a large date, or a busy sensor, evenly over tasks. They also keep a sensor's
         # readings together, so files compress well and later rollups shrink before their shuffle.
         folders, key = self._folder_columns(), self.key
         dated, order = conform(rows, self.schema).withColumns(folders), ["obs_date", *key]
-        ranges = sorted_ranges(dated, order) if presorted else dated.repartitionByRange(*order)
+        ranges = sorted_ranges(dated, order) if presorted else _ranges(dated, order, n_rows)
         in_order = counted(ranges, counter).sortWithinPartitions(*folders, *key)
-        return in_order.write.partitionBy(*folders)
+        return in_order.write.partitionBy(*folders).option("maxRecordsPerFile", _ROWS_PER_FILE)
 
     def _folder_columns(self) -> dict[str, Column]:
         return {"obs_date": F.to_date(self.time_column)}
@@ -355,3 +371,11 @@ def counted(rows: DataFrame, counter: Observation | None) -> DataFrame:
 def file_id() -> Column:
     """A hash of the file that a row is read from. Grouping by the long path is far slower."""
     return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
+def _ranges(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by range. Rows known to be many get enough ranges to sort each without spilling."""
+    if n_rows <= _ROWS_PER_WRITER:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, ceil(n_rows / _ROWS_PER_WRITER)), *order)

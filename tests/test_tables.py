@@ -1,20 +1,25 @@
 """Stored tables: what an update touches, and what a killed update leaves."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.operators.payloads import PROCESSED
 from hazeline.plans.ingest import merge_deliveries
 from hazeline.schemas import READINGS
 from hazeline.sources import lease, tables
 from hazeline.sources.files import Location
+from hazeline.sources.snapshot import Snapshot
 from hazeline.sources.tables import DayTable, Table
 from tests.builders import at, reading
 from tests.compare import rows_of
 from tests.files import data_files, file_states
 
+LARGE_DATE, SORTED_AT_ONCE = 600_000, 1 << 19
+
 
 class Killed(Exception):
     """Stands for the job being killed."""
@@ -27,6 +32,18 @@ def store(make, workspace):
     return workspace.readings
 
 
+@pytest.fixture
+def large_date(spark, spark_conf):
+    """More readings of one date than a task should sort, in a session with too few partitions."""
+    spark_conf("spark.sql.shuffle.partitions", "1")
+    moment = F.timestamp_add("millisecond", "id", F.to_timestamp(F.lit(str(at(8)))))
+    return spark.range(LARGE_DATE).select(F.lit("C").alias("sn"), moment.alias("timestamp"))
+
+
+def rows_in(file):
+    return pq.read_metadata(file).num_rows
+
+
 def kill_between_delete_and_move(monkeypatch, folder):
     def replace(table, rows):
         for file in data_files(folder):
@@ -137,6 +154,33 @@ def test_a_merge_writes_only_the_files_in_which_a_row_changes(make, store):
     assert pq.ParquetFile(revised).read(["sn", "pm25"]).to_pylist() == [{"sn": "C", "pm25": 2.0}]
 
 
+def test_a_revision_rewrites_a_bounded_part_of_a_large_date(make, workspace, large_date):
+    store = workspace.readings
+    store.append(large_date)
+    before = file_states(store.folder)
+    merge_deliveries(store, make.deliveries(reading(at(8), "C", pm25=2.0)))
+    ((revised, _),) = file_states(store.folder).items() - before.items()
+    assert rows_in(revised) <= SORTED_AT_ONCE
+    totals = F.count("*"), F.count_distinct("timestamp"), F.sum("pm25")
+    assert rows_of(store.read().agg(*totals)) == [(LARGE_DATE, LARGE_DATE, 2.0)]
+
+
+def test_many_new_keys_go_into_files_of_bounded_size(store, large_date):
+    store.patch([at(8).date()], large_date)
+    sizes = [rows_in(file) for file in data_files(store.folder)]
+    assert sum(sizes) == LARGE_DATE + 6
+    assert max(sizes) <= SORTED_AT_ONCE
+
+
+def test_a_large_snapshot_is_loaded_by_tasks_of_bounded_size(spark, large_date, tmp_path):
+    large_date.write.parquet(str(tmp_path / "sensor_data.parquet"))
+    per_task = Counter()
+    for file in data_files(Snapshot(spark, tmp_path).workspace(PROCESSED).readings.folder):
+        per_task[file.name.split("-")[1]] += rows_in(file)
+    assert per_task.total() == LARGE_DATE
+    assert max(per_task.values()) <= SORTED_AT_ONCE
+
+
 @pytest.mark.parametrize("files_moved", [0, 2, 5])
 def test_the_next_writer_finishes_a_merge_that_was_killed(make, store, monkeypatch, files_moved):
     install, moved = Location.install_as, []
