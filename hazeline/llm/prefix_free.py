@@ -56,7 +56,7 @@ class Parser:
         is_last = nexts == texts.offsets[texts.rows_at(firsts) + 1]
         phrases = excerpts(texts.values, firsts, nexts + self.width * ~is_last)
         encoded = phrases.to_arrow().dictionary_encode()
-        dictionary = Ragged.from_arrow(encoded.dictionary)
+        dictionary = Ragged.from_arrow(encoded.dictionary, texts.values.dtype)
         entries = dictionary.offsets[encoded.indices.to_numpy()]
 
         tail_ranks = suffix_ranks(dictionary)

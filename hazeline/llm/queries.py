@@ -15,6 +15,7 @@ from hazeline.session import scratch_folder
 
 SHARD_END_ID = 2
 PACKING_END_ID = 0
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,13 +108,19 @@ def inner_product_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that repeat, and a digest of the rest.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, which can be too short
+    in bytes to be removed.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return repeats.find_repeats(docs).select(
+    n_words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p.stop - p.start)
+    return repeats.find_repeats(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("remainder")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remainder", 256).alias("kept_sha256"),
+        n_words.alias("n_passage_words"),
     )

@@ -11,9 +11,13 @@ No machine could hold the corpus's suffix array, so it is built in shares:
 
 A collision of rolling hashes only sends more windows to step 3, so the result is exact. An anchor
 with too many different segments for one task has its windows counted by Spark one by one.
+
+Passages that are measured in words take the same steps, over a 64-bit hash of each word in place of
+each byte.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,19 +29,53 @@ from hazeline.llm.arrays import Ragged, merge_spans, offsets_of, ranges, runs
 from hazeline.llm.batches import Batches, in_portions
 from hazeline.llm.frames import Store, intermediates, materialize
 from hazeline.llm.prefix_free import Parser
+from hazeline.llm.words import hash_words
 
 MIN_BYTES = 400
 CROWDED_SEGMENTS = 512
 
 _ROW_KEY = ["name", "version"]
 _PHRASES_PER_WINDOW = 8
+_PHRASES_PER_PASSAGE = 6
 _WINDOWS_PER_SEGMENT = 1024
 _PARSED_AT_ONCE = 1 << 19
 _SORTED_AT_ONCE = 1 << 18
+_SPANS = "array<struct<start: long, stop: long>>"
+_ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
+
+
+@dataclass(frozen=True)
+class _Window:
+    """What has to repeat: `length` symbols in a row, which are bytes or words."""
+
+    length: int
+    of_words: bool = False
+
+    def __post_init__(self) -> None:
+        if self.length < 2:
+            name = "passage_words" if self.of_words else "min_bytes"
+            raise ValueError(f"{name} must be at least 2")
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.dtype(np.uint64 if self.of_words else np.uint8)
+
+    @property
+    def parser(self) -> Parser:
+        widest, phrases = (4, _PHRASES_PER_PASSAGE) if self.of_words else (16, _PHRASES_PER_WINDOW)
+        width = min(widest, 1 << self.length.bit_length() - 2)
+        return Parser(width, max(1, (self.length - width) // phrases))
+
+    def symbols(self, texts: pa.Array) -> Ragged:
+        data = Ragged.from_arrow(texts)
+        return hash_words(data) if self.of_words else data
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, crowded_segments: int = CROWDED_SEGMENTS
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    crowded_segments: int = CROWDED_SEGMENTS,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add `spans`, the maximal runs of repeated bytes, and `remainder`, the bytes between them.
 
@@ -45,11 +83,16 @@ def find_repeats(
     anywhere else, in its own document or another. Strings never cross documents. Every occurrence
     counts, the first too, so long repeated rows lose all their bytes. An empty or null text has no
     spans. A doc_id may be null or repeated. `crowded_segments` affects only how work is shared.
+
+    With `passage_words`, also add `passages`: the maximal runs of words, numbered from 0, that lie
+    in a repeat of that many words, however few bytes it has. Words lie between ASCII white space,
+    whose kind and amount don't matter. Passages are only reported, not cut from `remainder`.
     """
-    return _cut(docs, min_bytes, crowded_segments).select(
-        *[F.col("row")[name].alias(name) for name in docs.drop("spans", "remainder").columns],
-        "cut.spans",
-        "cut.remainder",
+    added, passage = {"spans": "cut.spans", "remainder": "cut.remainder"}, None
+    if passage_words is not None:
+        added["passages"], passage = "passages", _Window(passage_words, of_words=True)
+    return _cut(docs, _Window(min_bytes), crowded_segments, passage=passage).select(
+        *[F.col("row")[name].alias(name) for name in docs.drop(*added).columns], *added.values()
     )
 
 
@@ -59,53 +102,65 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A character that is cut in part goes as a whole. Rows of which the cuts leave only white space
     are dropped; rows without a span, null texts included, are unchanged.
     """
-    rows = _cut(docs, min_bytes, CROWDED_SEGMENTS, whole_characters=True)
+    rows = _cut(docs, _Window(min_bytes), CROWDED_SEGMENTS, whole_characters=True)
     untouched, remainder = F.size("cut.spans") == 0, F.col("cut.remainder").cast("string")
     text = F.when(untouched, F.col("row.text")).otherwise(remainder)
     left = rows.where(untouched | remainder.rlike(r"\S"))
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _cut(docs: DataFrame, length: int, crowded: int, whole_characters: bool = False) -> DataFrame:
-    if length < 2:
-        raise ValueError("min_bytes must be at least 2")
-    width = min(16, 1 << length.bit_length() - 2)
-    parser = Parser(width, max(1, (length - width) // _PHRASES_PER_WINDOW))
+def _cut(
+    docs: DataFrame,
+    window: _Window,
+    crowded: int,
+    whole_characters: bool = False,
+    passage: _Window | None = None,
+) -> DataFrame:
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("name"),
         F.hash("text").alias("version"),
         F.struct("*").alias("row"),
     )
-    texts = rows.select(*_ROW_KEY, "row.text").where(F.octet_length("text") >= length)
-    with intermediates(docs.sparkSession) as store:
-        unique = store(_unique_phrases(texts, parser))
+
+    def apply_spans(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+        return _apply_spans(texts, bounds, whole_characters)
+
+    # Marked nondeterministic only so that a filter on the result doesn't compute it a second time.
+    cut = F.arrow_udf(apply_spans, f"spans {_SPANS}, remainder binary").asNondeterministic()
+    found = rows.join(_repeated_bounds(rows, window, crowded), _ROW_KEY, "left")
+    columns = [cut("row.text", "bounds").alias("cut")]
+    if passage:
+        words = _repeated_bounds(rows, passage, crowded).withColumnRenamed("bounds", "words")
+        found = found.join(words, _ROW_KEY, "left")
+        columns.append(F.arrow_udf(_merge_bounds, _SPANS)("words").alias("passages"))
+    return found.select("row", *columns)
+
+
+def _repeated_bounds(rows: DataFrame, window: _Window, crowded: int) -> DataFrame:
+    """Per text with a repeat, `bounds`: starts and stops in turn, of ranges that may overlap."""
+    texts = rows.select(*_ROW_KEY, "row.text").where(F.octet_length("text") >= window.length)
+    with intermediates(rows.sparkSession) as store:
+        unique = store(_unique_phrases(texts, window))
         segments = texts.join(unique, _ROW_KEY, "left").mapInArrow(
-            partial(_cut_segments, parser=parser, length=length),
+            partial(_cut_segments, window=window),
             "name long, version int, offset long, anchor long, content binary",
         )
         segments = store(segments.withColumn("digest", F.unhex(F.sha2("content", 256))))
-        spans = materialize(
-            segments.join(_repeats_in_segments(segments, parser, length, crowded, store), "digest")
+        return materialize(
+            segments.join(_repeats_in_segments(segments, window, crowded, store), "digest")
             .groupBy(_ROW_KEY)
             .agg(F.flatten(F.collect_set(F.expr("array(offset + start, offset + stop)"))))
             .toDF(*_ROW_KEY, "bounds")
         )
-    kind = "spans array<struct<start: long, stop: long>>, remainder binary"
-
-    def apply_spans(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-        return _apply_spans(texts, bounds, whole_characters)
-
-    # Marked nondeterministic only so that a filter on the result doesn't compute it a second time.
-    cut = F.arrow_udf(apply_spans, kind).asNondeterministic()("row.text", "bounds")
-    return rows.join(spans, _ROW_KEY, "left").select("row", cut.alias("cut"))
 
 
-def _unique_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
+def _unique_phrases(texts: DataFrame, window: _Window) -> DataFrame:
     """Per text, the numbers of its phrases that occur nowhere else."""
+    parser = window.parser
 
     def fingerprint(batches: Batches) -> Batches:
         for batch in in_portions(batches, "text", _PARSED_AT_ONCE):
-            data = Ragged.from_arrow(batch["text"])
+            data = window.symbols(batch["text"])
             hashes = parser.hashes(data.values)
             triggers = parser.triggers(data, hashes)
             rows = data.rows_at(triggers)
@@ -126,10 +181,11 @@ def _unique_phrases(texts: DataFrame, parser: Parser) -> DataFrame:
     )
 
 
-def _cut_segments(batches: Batches, parser: Parser, length: int) -> Batches:
+def _cut_segments(batches: Batches, window: _Window) -> Batches:
     """The windows without a unique phrase, as runs that share an anchor."""
+    parser, length, size = window.parser, window.length, window.dtype.itemsize
     for batch in in_portions(batches, "text", _PARSED_AT_ONCE):
-        data = Ragged.from_arrow(batch["text"])
+        data = window.symbols(batch["text"])
         hashes = parser.hashes(data.values)
         triggers = parser.triggers(data, hashes)
         counts = batch["unique"].value_lengths().fill_null(0).to_numpy()
@@ -154,7 +210,8 @@ def _cut_segments(batches: Batches, parser: Parser, length: int) -> Batches:
 
         starts, text = windows[heads], data.values.tobytes()
         rows, ends = data.rows_at(starts), starts + counts + length - 1
-        contents = pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+        places = zip((starts * size).tolist(), (ends * size).tolist())
+        contents = pa.array([text[a:b] for a, b in places])
         keys = batch.select(_ROW_KEY).take(rows).columns
         columns = [*keys, starts - data.offsets[rows], anchors[heads].view(np.int64), contents]
         yield pa.record_batch(columns, names=[*_ROW_KEY, "offset", "anchor", "content"])
@@ -169,7 +226,7 @@ def _sliding_minima(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _repeats_in_segments(
-    segments: DataFrame, parser: Parser, length: int, crowded_segments: int, store: Store
+    segments: DataFrame, window: _Window, crowded_segments: int, store: Store
 ) -> DataFrame:
     """The repeated byte ranges, as `start` and `stop`, of each distinct segment's `digest`."""
     sizes = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
@@ -182,19 +239,25 @@ def _repeats_in_segments(
 
     shares = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor")
     found = shares.mapInArrow(
-        partial(_search_shares, parser=parser, length=length),
+        partial(_search_shares, window=window),
         "digest binary, start long, stop long",
     )
     if crowded.isEmpty():
         return found
-    return found.unionByName(_count_windows(distinct("left_semi"), length))
+    return found.unionByName(_count_windows(distinct("left_semi"), window))
 
 
-def _search_shares(batches: Batches, parser: Parser, length: int) -> Batches:
+def _search_shares(batches: Batches, window: _Window) -> Batches:
+    parser, length = window.parser, window.length
     for share in _whole_anchors(batches):
-        texts = Ragged.from_arrow(share["content"])
-        repeated = parser.repeated_windows(texts, length)
-        copied = share["count"].to_numpy() > 1
+        texts = Ragged.from_arrow(share["content"], window.dtype)
+        copied, anchors = share["count"].to_numpy() > 1, share["anchor"].to_numpy()
+        # A copied segment repeats as a whole, so an anchor without any other needs no sorting.
+        undecided = np.isin(anchors, anchors[~copied])
+        chosen = np.repeat(undecided, texts.lengths)
+        searched = Ragged.of_lengths(texts.values[chosen], texts.lengths[undecided])
+        repeated = np.zeros(len(chosen), bool)
+        repeated[chosen] = parser.repeated_windows(searched, length)
         repeated[ranges(texts.offsets[:-1][copied], texts.lengths[copied] - length + 1)] = True
         windows = np.flatnonzero(repeated)
         heads, counts = runs(windows - np.arange(len(windows)))
@@ -215,16 +278,17 @@ def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from waiting
 
 
-def _count_windows(segments: DataFrame, length: int) -> DataFrame:
+def _count_windows(segments: DataFrame, window: _Window) -> DataFrame:
     """Find repeats by grouping single windows by their SHA-256, which spreads any anchor evenly.
 
     A unique window's group names its own place, so no common window has to be joined back.
     """
-    starts = F.sequence(F.lit(0), F.octet_length("content") - length)
-    window = F.unhex(F.sha2(F.substring("content", F.col("start") + 1, length), 256))
+    length, size = window.length, window.dtype.itemsize
+    starts = F.sequence(F.lit(0), (F.octet_length("content") / size).cast("int") - length)
+    content = F.substring("content", F.col("start") * size + 1, length * size)
     unique = (
         segments.withColumn("start", F.explode(starts))
-        .groupBy(window)
+        .groupBy(F.unhex(F.sha2(content, 256)))
         .agg(F.sum("count").alias("uses"), *[F.min(c).alias(c) for c in ("digest", "start")])
         .where("uses = 1")
         .groupBy("digest")
@@ -242,6 +306,15 @@ def _count_windows(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _merge_bounds(bounds: pa.Array) -> pa.Array:
+    all_spans = [[] for _ in range(len(bounds))]
+    for spans, found in zip(all_spans, bounds):
+        if found.is_valid:
+            starts, stops = merge_spans(*found.values.to_numpy().reshape(-1, 2).T)
+            spans.extend(zip(starts.tolist(), stops.tolist()))
+    return pa.array(all_spans, _ARROW_SPANS)
+
+
 def _apply_spans(texts: pa.Array, bounds: pa.Array, whole_characters: bool) -> pa.Array:
     data, all_spans, remainders = Ragged.from_arrow(texts), [], []
     for row, found in enumerate(bounds):
@@ -254,6 +327,5 @@ def _apply_spans(texts: pa.Array, bounds: pa.Array, whole_characters: bool) -> p
                 pieces = [piece.decode(errors="ignore").encode() for piece in pieces]
         all_spans.append(spans)
         remainders.append(b"".join(pieces))
-    span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-    columns = [pa.array(all_spans, pa.list_(span)), pa.array(remainders, pa.binary())]
+    columns = [pa.array(all_spans, _ARROW_SPANS), pa.array(remainders, pa.binary())]
     return pa.StructArray.from_arrays(columns, ["spans", "remainder"])

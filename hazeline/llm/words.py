@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-from hazeline.llm.arrays import Ragged
+from hazeline.llm.arrays import Ragged, excerpts, scramble
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,27 @@ def split_words(texts: Ragged, cuts: np.ndarray | None = None) -> Words:
     return Words(Ragged.from_arrow(encoded.dictionary), numbered)
 
 
+def hash_words(texts: Ragged) -> Ragged:
+    """Each text as a 64-bit hash of each of its words, which is the same in every batch."""
+    visible = is_visible(texts.values)
+    inside = np.zeros(len(visible) + 1, bool)
+    inside[1:-1] = visible[:-1] & visible[1:]
+    inside[texts.offsets] = False
+    starts = np.flatnonzero(visible & ~inside[:-1])
+    stops = np.flatnonzero(visible & ~inside[1:]) + 1
+    lengths = (stops - starts).astype(np.uint64)
+
+    # Its length and its first and last eight bytes spell out a word of up to 16 bytes.
+    eights = np.ndarray(len(visible), "<u8", np.pad(texts.values, (0, 8)), strides=(1,))
+    hashes = scramble(eights[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths
+    long = np.flatnonzero(lengths > 8)
+    hashes[long] = scramble(scramble(hashes[long]) ^ eights[stops[long] - 8])
+    longer = long[lengths[long] > 16]
+    spellings = as_bytes(excerpts(texts.values, starts[longer], stops[longer]))
+    hashes[longer] = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+    return Ragged(hashes, np.searchsorted(starts, texts.offsets))
+
+
 def as_bytes(rows: Ragged) -> list[bytes]:
     """Each row as a Python bytes object."""
     return rows.to_arrow().to_numpy(zero_copy_only=False).tolist()

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from hazeline.llm import queries
 from hazeline.llm.prefix_free import Parser
 from hazeline.llm.repeats import find_repeats, remove_repeats
+from hazeline.llm.words import hash_words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, prose, ragged
 
@@ -30,6 +31,18 @@ def count_every_window(texts, length):
         yield spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def count_every_passage(texts, length):
+    """For each text, the runs of its words that lie in repeated passages."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[row[at : at + length] for at in range(len(row) - length + 1)] for row in split]
+    uses = Counter(window for row in windows for window in row)
+    for words, row in zip(split, windows):
+        covered = bytearray(len(words))
+        for at in (at for at, window in enumerate(row) if uses[window] > 1):
+            covered[at : at + length] = b"\1" * length
+        yield [run.span() for run in re.finditer(b"\1+", covered)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("ab\0", min_size=1, max_size=60), min_size=1), st.sampled_from([1, 2, 4]))
 def test_dictionary_and_parse_combine_into_suffix_order(texts, width):
@@ -39,6 +52,16 @@ def test_dictionary_and_parse_combine_into_suffix_order(texts, width):
     assert [suffixes[at] for at in order] == sorted(suffixes)
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    variants = [f"{'a' * i}{odd}{'a' * j}" for i in range(20) for j in range(20) for odd in "ab\0"]
+    texts = [*ODD_TEXTS, *variants, " ".join(variants), "\t\n".join(reversed(variants))]
+    split = [(text or "").encode().split() for text in texts]
+    hashed = hash_words(ragged(texts))
+    assert hashed.lengths.tolist() == list(map(len, split))
+    words, hashes = [word for row in split for word in row], hashed.values.tolist()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
 @pytest.mark.parametrize(("length", "crowded"), [(400, 512), (400, 3), (40, 512), (5, 512)])
 def test_spans_equal_those_of_counting_every_window(corpus, length, crowded):
     dice, passage = random.Random(length), prose(0, 400)
@@ -53,6 +76,32 @@ def test_spans_equal_those_of_counting_every_window(corpus, length, crowded):
     assert rows == list(count_every_window(texts, length))
 
 
+@pytest.mark.parametrize(("length", "crowded"), [(51, 512), (51, 3), (3, 512)])
+def test_passages_equal_those_of_counting_every_run_of_words(corpus, length, crowded):
+    dice, passage = random.Random(length), prose(0, 300).split()
+    quoting = [
+        dice.choice([" ", "\n", " \t"]).join(
+            [prose(seed, 90), *passage[at : at + dice.randrange(2 * length)], prose(seed + 999, 30)]
+        )
+        for seed, at in enumerate(dice.choices(range(0, 200, 20), k=60), 1)
+    ]
+    periodic = ["z " * length, "y " * (length + 1), "u v w " * length, f"{prose(77, 9)} " * 30]
+    texts = [*ODD_TEXTS, *quoting, *periodic, f"{prose(88, 200)} {prose(88, 100)}"]
+    docs = corpus(texts, passages="clash")
+    found = find_repeats(docs, crowded_segments=crowded, passage_words=length)
+    rows = [list(map(tuple, row.passages)) for row in found.orderBy("doc_id").collect()]
+    assert rows == list(count_every_passage(texts, length))
+
+
+def test_passages_allow_repeated_ids_and_partitions_without_words(corpus):
+    copied = prose(0, 51)
+    docs = corpus([copied, copied, prose(1, 60), copied], [1, 1, 1, None])
+    found = find_repeats(docs.union(corpus([" " * 500], [2])), passage_words=51)
+    assert Counter((row.doc_id, *map(tuple, row.passages)) for row in found.collect()) == Counter(
+        [(1, (0, 51)), (1, (0, 51)), (1,), (None, (0, 51)), (2,)]
+    )
+
+
 def test_a_string_one_byte_too_short_or_split_over_documents_stays(corpus):
     text = prose(0, 200).encode("ascii", "ignore").decode()
     texts = [text, text[:399], text[399:798], text[-400:]]
@@ -72,8 +121,21 @@ def test_removal_leaves_whole_characters_and_other_rows_as_they_are(corpus):
 
 def test_the_query_equals_counting_every_window(spark, tiny, tiny_texts):
     counted = count_every_window(tiny_texts.values(), 400)
+    passages = count_every_passage(tiny_texts.values(), 51)
+    words = [sum(stop - start for start, stop in found) for found in passages]
     assert rows_of(queries.repeated_substrings(spark, tiny)) == [
-        (doc_id, size, size - len(left), len(spans), sha256(left).hexdigest())
-        for (doc_id, text), (spans, left) in zip(tiny_texts.items(), counted)
+        (doc_id, size, size - len(left), len(spans), sha256(left).hexdigest(), n_words)
+        for (doc_id, text), (spans, left), n_words in zip(tiny_texts.items(), counted, words)
         for size in [len(text.encode())]
     ]
+
+
+def test_the_query_reports_over_fifty_repeated_words_of_under_400_bytes(spark, corpus, tmp_path):
+    over, fifty = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    shared = [over, over, fifty, fifty, ""]
+    texts = [f"{prose(n, 80)} {passage} {prose(n + 9, 80)}" for n, passage in enumerate(shared)]
+    corpus([*texts, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_substrings(spark, str(tmp_path))
+    assert rows_of(found, "doc_id", "n_removed", "n_passage_words") == [
+        (doc_id, 0, n_words) for doc_id, n_words in enumerate([51, 51, 0, 0, 0, 0])
+    ]
