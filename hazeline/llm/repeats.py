@@ -9,8 +9,10 @@ No machine could hold the corpus's suffix array, so it is built in shares:
 3. Each task's share is highly repetitive. It combines the suffix arrays of that share's dictionary
    and parse into text order, and compares neighbours.
 
-A collision of rolling hashes only sends more windows to step 3, so the result is exact. An anchor
-with too many different segments for one task has its windows counted by Spark one by one.
+A collision of rolling hashes only sends more windows to step 3, so the result is exact. If an
+anchor has too many different segments for one task, they are cut into strips of a few windows and
+shared out again, by nearly all of their text. Only strips that still crowd together, as at the very
+edge of a common passage, have their windows counted by Spark one by one.
 
 Passages that are measured in words take the same steps, over a 64-bit hash of each word in place of
 each byte.
@@ -19,6 +21,7 @@ each byte.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,7 @@ _PHRASES_PER_PASSAGE = 6
 _WINDOWS_PER_SEGMENT = 1024
 _PARSED_AT_ONCE = 1 << 19
 _SORTED_AT_ONCE = 1 << 18
+_CUT_AT_ONCE = 1 << 16
 _SPANS = "array<struct<start: long, stop: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
@@ -66,6 +70,11 @@ class _Window:
         width = min(widest, 1 << self.length.bit_length() - 2)
         return Parser(width, max(1, (self.length - width) // phrases))
 
+    @property
+    def per_strip(self) -> int:
+        """The most windows in a strip. The root keeps both the strips and their windows few."""
+        return isqrt(self.length)
+
     def symbols(self, texts: pa.Array) -> Ragged:
         data = Ragged.from_arrow(texts)
         return hash_words(data) if self.of_words else data
@@ -146,8 +155,9 @@ def _repeated_bounds(rows: DataFrame, window: _Window, crowded: int) -> DataFram
             "name long, version int, offset long, anchor long, content binary",
         )
         segments = store(segments.withColumn("digest", F.unhex(F.sha2("content", 256))))
+        found = _repeats_in_segments(segments.withColumn("count", F.lit(1)), window, crowded, store)
         return materialize(
-            segments.join(_repeats_in_segments(segments, window, crowded, store), "digest")
+            segments.join(found, "digest")
             .groupBy(_ROW_KEY)
             .agg(F.flatten(F.collect_set(F.expr("array(offset + start, offset + stop)"))))
             .toDF(*_ROW_KEY, "bounds")
@@ -183,7 +193,7 @@ def _unique_phrases(texts: DataFrame, window: _Window) -> DataFrame:
 
 def _cut_segments(batches: Batches, window: _Window) -> Batches:
     """The windows without a unique phrase, as runs that share an anchor."""
-    parser, length, size = window.parser, window.length, window.dtype.itemsize
+    parser, length = window.parser, window.length
     for batch in in_portions(batches, "text", _PARSED_AT_ONCE):
         data = window.symbols(batch["text"])
         hashes = parser.hashes(data.values)
@@ -208,15 +218,19 @@ def _cut_segments(batches: Batches, window: _Window) -> Batches:
         heads, counts = runs(anchors, windows - np.arange(len(windows)))
         heads, counts = runs(np.repeat(heads, counts), ranges(0, counts) // _WINDOWS_PER_SEGMENT)
 
-        starts, text = windows[heads], data.values.tobytes()
-        rows, ends = data.rows_at(starts), starts + counts + length - 1
-        places = zip((starts * size).tolist(), (ends * size).tolist())
-        contents = pa.array([text[a:b] for a, b in places])
+        starts = windows[heads]
+        rows, contents = data.rows_at(starts), _slices(data.values, starts, counts + length - 1)
         keys = batch.select(_ROW_KEY).take(rows).columns
         columns = [*keys, starts - data.offsets[rows], anchors[heads].view(np.int64), contents]
         yield pa.record_batch(columns, names=[*_ROW_KEY, "offset", "anchor", "content"])
 
 
+def _slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    text, size = values.tobytes(), values.itemsize
+    places = zip((starts * size).tolist(), ((starts + lengths) * size).tolist())
+    return pa.array([text[a:b] for a, b in places], pa.binary())
+
+
 def _sliding_minima(values: np.ndarray, reach: int) -> np.ndarray:
     covered = 1
     while covered < reach:
@@ -226,15 +240,23 @@ def _sliding_minima(values: np.ndarray, reach: int) -> np.ndarray:
 
 
 def _repeats_in_segments(
-    segments: DataFrame, window: _Window, crowded_segments: int, store: Store
+    segments: DataFrame,
+    window: _Window,
+    crowded_segments: int,
+    store: Store,
+    are_strips: bool = False,
 ) -> DataFrame:
-    """The repeated byte ranges, as `start` and `stop`, of each distinct segment's `digest`."""
+    """The repeated byte ranges, as `start` and `stop`, of each distinct segment's `digest`.
+
+    A row of `segments` stands for `count` occurrences of its `content`.
+    """
     sizes = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("size"))
     crowded = store(sizes.where(F.col("size") > crowded_segments).select("anchor"))
 
     def distinct(how: str) -> DataFrame:
         # Copies are combined first, since a join by anchor would bring them all to one task.
-        chosen = segments.groupBy("anchor", "content").count().join(crowded, "anchor", how)
+        combined = segments.groupBy("anchor", "content").agg(F.sum("count").alias("count"))
+        chosen = combined.join(crowded, "anchor", how)
         return chosen.withColumn("digest", F.unhex(F.sha2("content", 256)))
 
     shares = distinct("left_anti").repartition("anchor").sortWithinPartitions("anchor")
@@ -244,7 +266,65 @@ def _repeats_in_segments(
     )
     if crowded.isEmpty():
         return found
-    return found.unionByName(_count_windows(distinct("left_semi"), window))
+    rest = distinct("left_semi")
+    if are_strips:
+        return found.unionByName(_count_windows(rest, window))
+    return found.unionByName(_repeats_by_strips(rest, window, crowded_segments, store))
+
+
+def _repeats_by_strips(
+    segments: DataFrame, window: _Window, crowded_segments: int, store: Store
+) -> DataFrame:
+    """Search distinct segments again as strips, each anchored by the hash of its core."""
+    length, size = window.length, window.dtype.itemsize
+    strips = segments.mapInArrow(
+        partial(_cut_strips, window=window),
+        "segment binary, first long, last long, count long, core int, content binary",
+    )
+    core = F.substring("content", F.col("core") * size + 1, (length - window.per_strip + 1) * size)
+    digest = F.unhex(F.sha2("content", 256))
+    strips = store(strips.withColumns({"anchor": F.xxhash64(core), "digest": digest}))
+    found = _repeats_in_segments(strips, window, crowded_segments, store, are_strips=True)
+    # Ranges that start within `length` of each other overlap, so each such group is one range.
+    return (
+        strips.join(found, "digest")
+        .selectExpr("segment AS digest", "first + start AS start", "last + stop AS stop")
+        .groupBy("digest", F.floor(F.col("start") / length))
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .select("digest", "start", "stop")
+    )
+
+
+def _cut_strips(batches: Batches, window: _Window) -> Batches:
+    """The windows of each segment, as runs that share a core: all but a few symbols of each.
+
+    Cores start on a grid that is laid from the first place of the anchor in a window, so equal
+    windows have equal cores. Periodic text gives equal strips in a row. These repeat as a whole and
+    go as one, with the offsets of the `first` and the `last`.
+    """
+    length = window.length
+    for batch in in_portions(batches, "content", _CUT_AT_ONCE):
+        texts = Ragged.from_arrow(batch["content"], window.dtype)
+        hashes = window.parser.hashes(texts.values).view(np.int64)
+        places = np.flatnonzero(hashes == np.repeat(batch["anchor"].to_numpy(), texts.lengths))
+        windows = ranges(texts.offsets[:-1], texts.lengths - length + 1)
+        cores = (places[np.searchsorted(places, windows)] - windows) % window.per_strip
+        heads, counts = runs(windows + cores)
+
+        starts = windows[heads]
+        rows, contents = texts.rows_at(starts), _slices(texts.values, starts, counts + length - 1)
+        firsts, copies = runs(rows, contents.dictionary_encode().indices.to_numpy())
+        offsets, owners = starts - texts.offsets[rows], rows[firsts]
+        yield pa.record_batch(
+            {
+                "segment": batch["digest"].take(owners),
+                "first": offsets[firsts],
+                "last": offsets[firsts + copies - 1],
+                "count": batch["count"].to_numpy()[owners] * copies,
+                "core": cores[heads[firsts]].astype(np.int32),
+                "content": contents.take(firsts),
+            }
+        )
 
 
 def _search_shares(batches: Batches, window: _Window) -> Batches:
@@ -278,7 +358,7 @@ def _whole_anchors(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from waiting
 
 
-def _count_windows(segments: DataFrame, window: _Window) -> DataFrame:
+def _count_windows(strips: DataFrame, window: _Window) -> DataFrame:
     """Find repeats by grouping single windows by their SHA-256, which spreads any anchor evenly.
 
     A unique window's group names its own place, so no common window has to be joined back.
@@ -287,7 +367,7 @@ def _count_windows(segments: DataFrame, window: _Window) -> DataFrame:
     starts = F.sequence(F.lit(0), (F.octet_length("content") / size).cast("int") - length)
     content = F.substring("content", F.col("start") * size + 1, length * size)
     unique = (
-        segments.withColumn("start", F.explode(starts))
+        strips.withColumn("start", F.explode(starts))
         .groupBy(F.unhex(F.sha2(content, 256)))
         .agg(F.sum("count").alias("uses"), *[F.min(c).alias(c) for c in ("digest", "start")])
         .where("uses = 1")
@@ -295,14 +375,13 @@ def _count_windows(segments: DataFrame, window: _Window) -> DataFrame:
         .agg(F.collect_list("start").alias("unique"))
     )
     repeated = F.array_except("starts", F.coalesce("unique", F.array()))
-    # Windows that start within `length` of each other overlap, so each such group is one range.
+    start, stop = F.array_min(repeated), F.array_max(repeated) + length
+    # All windows of a strip overlap, so those that repeat make one range.
     return (
-        segments.select("digest", starts.alias("starts"))
+        strips.select("digest", starts.alias("starts"))
         .join(unique, "digest", "left")
-        .select("digest", F.explode(repeated).alias("start"))
-        .groupBy("digest", F.floor(F.col("start") / length))
-        .agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop"))
-        .select("digest", "start", "stop")
+        .select("digest", start.alias("start"), stop.alias("stop"))
+        .where("start IS NOT NULL")
     )
 
 

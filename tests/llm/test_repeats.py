@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hazeline.llm import queries
+from hazeline.llm import queries, repeats
 from hazeline.llm.prefix_free import Parser
 from hazeline.llm.repeats import find_repeats, remove_repeats
 from hazeline.llm.words import hash_words
@@ -93,6 +93,40 @@ def test_passages_equal_those_of_counting_every_run_of_words(corpus, length, cro
     assert rows == list(count_every_passage(texts, length))
 
 
+def test_few_windows_of_a_crowded_anchor_become_rows_of_their_own(corpus, monkeypatch):
+    counted, count_windows = [], repeats._count_windows
+
+    def counting(rows, window):
+        counted.extend(len(row.content) - window.length + 1 for row in rows.collect())
+        return count_windows(rows, window)
+
+    monkeypatch.setattr(repeats, "_count_windows", counting)
+    # Every phrase recurs, so none of these windows can be ruled out beforehand.
+    texts = [
+        f"{prose(before, 60)} {common} {prose(after, 60)}"
+        for common in (prose(0, 25), prose(1, 70), "to and fro " * 90, "=" * 700)
+        for before in range(10, 14)
+        for after in range(20, 24)
+    ]
+    found = find_repeats(corpus(texts), crowded_segments=3)
+    rows = [(list(map(tuple, r.spans)), r.remainder) for r in found.orderBy("doc_id").collect()]
+    assert rows == list(count_every_window(texts, 400))
+    assert 0 < sum(counted) < sum(map(len, texts)) / 50
+
+
+@pytest.mark.parametrize("length", [2, 9, 40])
+def test_crowded_periodic_text_keeps_the_bytes_that_break_its_period(corpus, length):
+    dice = random.Random(length)
+    texts = [
+        f"{unit * dice.randrange(2 * length)}{chr(odd)}{unit * dice.randrange(2 * length)}"
+        for odd, unit in enumerate(["a", "ab", "aab", "a" * 20 + "b", "abcdefg"] * 12, 33)
+    ]
+    texts += [text[dice.randrange(len(text)) :] for text in texts[::3]]
+    found = find_repeats(corpus(texts), length, crowded_segments=2)
+    rows = [(list(map(tuple, r.spans)), r.remainder) for r in found.orderBy("doc_id").collect()]
+    assert rows == list(count_every_window(texts, length))
+
+
 def test_passages_allow_repeated_ids_and_partitions_without_words(corpus):
     copied = prose(0, 51)
     docs = corpus([copied, copied, prose(1, 60), copied], [1, 1, 1, None])
